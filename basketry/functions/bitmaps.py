@@ -1,0 +1,36 @@
+"""Sets of basket ids as 64-bit words: id i is bit ``i mod 64`` of the ``bits`` of ``block`` ``floor(i / 64)``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_FIRST_ID = "shiftleft(block, 6)"
+
+
+def block_of(basket_id: str) -> Column:
+    return F.expr(f"shiftright(bigint({basket_id}), 6) AS block")
+
+
+def bits_of(basket_id: str) -> Column:
+    """The aggregate that packs the ids of one block into a word."""
+    return F.expr(f"bit_or(shiftleft(1L, int({basket_id} & 63))) AS bits")
+
+
+def lowest_id() -> Column:
+    """The smallest id of a non-zero word."""
+    return F.expr(f"{_FIRST_ID} + (instr(reverse(bin(bits)), '1') - 1)")
+
+
+def highest_id() -> Column:
+    """The largest id of a non-zero word."""
+    return F.expr(f"{_FIRST_ID} + (length(bin(bits)) - 1)")
+
+
+def id_checksum() -> Column:
+    """The exclusive or of a word's ids. Each bit of it is the parity of the ids that have this bit."""
+    parts = [f"{_FIRST_ID} * (bit_count(bits) & 1)"]
+    for bit in range(6):
+        places = sum(1 << place for place in range(64) if place >> bit & 1)
+        parts.append(f"shiftleft(bit_count(bits & {places - (1 << 64)}L) & 1, {bit})")
+    return F.expr(" + ".join(parts))
