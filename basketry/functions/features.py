@@ -1,0 +1,36 @@
+"""Rows of numeric features as baskets: a feature above zero is an item, and so, on request, is the class label."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+FEATURE_PREFIX = "feat_"
+LABEL_COLUMN = "target"
+LABEL_PREFIX = "target_"
+
+
+def feature_items(columns: Sequence[str], with_label: bool = False, prefix: str = FEATURE_PREFIX) -> Column:
+    """The items of a row that has these columns: its positive features in column order, then its label.
+
+    Features may be numbers or text; null, NaN and text that is no number give no item. Neither does a label
+    that is null, empty or not among the columns.
+    """
+    items = [
+        f"if(nanvl(try_cast({_identifier(name)} AS double), 0D) > 0D, {_text(name)}, null)"
+        for name in columns
+        if name.startswith(prefix)
+    ]
+    if with_label and LABEL_COLUMN in columns:
+        items.append(f"concat('{LABEL_PREFIX}', nullif(string({LABEL_COLUMN}), ''))")
+    return F.expr(f"array_compact(array({', '.join(items) or 'string(null)'}))")
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 WHITESPACE_DELIMITER = "whitespace"
 
-# What surrounds or separates items: Unicode's white space and the separators U+001C to U+001F.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
-    "           "
-    "    　"
-)
+# What surrounds or separates items: Unicode's white space, which ends at U+3000, and U+001C to U+001F.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_WHITE_SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def check_delimiter(delimiter: str) -> str:
@@ -23,26 +20,38 @@ def check_delimiter(delimiter: str) -> str:
     return delimiter
 
 
-def strip_item(item: Column | str) -> Column:
-    return F.btrim(item, F.lit(WHITE_SPACE))
+def strip_item(item: Column) -> Column:
+    """The text without white space at its ends. Looking at the ends first is much cheaper than trimming."""
+    white = F.lit(WHITE_SPACE)
+    padded = F.contains(white, F.substring(item, 1, 1)) | F.contains(white, F.substring(item, -1, 1))
+    return F.when(padded, F.btrim(item, white)).otherwise(item)
 
 
-def clean_item(item: Column | str) -> Column:
+def clean_item(column: str) -> Column:
     """The stripped item, or null if nothing is left of it."""
-    return F.nullif(strip_item(item), F.lit(""))
+    return F.nullif(strip_item(F.col(column)), F.lit(""))
+
+
+def strip_items(items: Column | str) -> Column:
+    """The stripped, non-empty texts of a list, in its order and with repeats. That is all the miners need."""
+    return F.array_remove(F.transform(items, lambda item: F.coalesce(strip_item(item.cast("string")), F.lit(""))), "")
+
+
+def split_items(line: Column | str, delimiter: str = ",") -> Column:
+    """Like ``strip_items``, for a line. The delimiter is literal, except for the word ``whitespace``."""
+    if delimiter == WHITESPACE_DELIMITER:
+        return F.array_remove(F.split(line, _WHITE_SPACE_PATTERN), "")
+    return F.array_remove(F.transform(F.split(line, _literal_pattern(delimiter)), strip_item), "")
 
 
 def normalize_items(items: Column | str) -> Column:
     """The canonical form of a list: stripped, distinct, non-empty texts in code point order. Null is empty."""
-    stripped = F.transform(items, lambda item: F.coalesce(strip_item(item.cast("string")), F.lit("")))
-    return _canonical(stripped)
+    return _canonical(strip_items(items))
 
 
 def parse_items(line: Column | str, delimiter: str = ",") -> Column:
-    """The canonical items of a line. The delimiter is literal, except for the word ``whitespace``."""
-    if delimiter == WHITESPACE_DELIMITER:
-        return _canonical(F.split(line, f"[{WHITE_SPACE}]+"))
-    return _canonical(F.transform(F.split(line, _literal_pattern(delimiter)), strip_item))
+    """The canonical form of the items of a line."""
+    return _canonical(split_items(line, delimiter))
 
 
 def split_pieces(line: Column | str, delimiter: str = ",") -> Column:
@@ -56,7 +65,7 @@ def split_pieces(line: Column | str, delimiter: str = ",") -> Column:
 
 
 def _canonical(stripped: Column) -> Column:
-    return F.coalesce(F.sort_array(F.array_distinct(F.array_remove(stripped, ""))), F.array())
+    return F.coalesce(F.sort_array(F.array_distinct(stripped)), F.array())
 
 
 def _literal_pattern(delimiter: str) -> str:

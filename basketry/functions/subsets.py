@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNROLLED_CHECKS = 8
 
 
-def full_mask(items: str) -> Column:
-    return F.expr(f"shiftleft(1L, size({items})) - 1")
-
-
 def proper_subset_masks(items: str) -> Column:
     """The masks of all non-empty proper subsets, or null for fewer than two items."""
     return F.expr(f"if(size({items}) > 1, sequence(1L, shiftleft(1L, size({items})) - 2), null)")
@@ -29,23 +23,23 @@ def without_one(items: str) -> Column:
     return F.expr(f"transform({items}, item -> array_remove({items}, item))")
 
 
-def contains_all(items: str, wanted: str, longest: int, skip: int = 0) -> Column:
-    """Whether ``items`` holds every element of ``wanted`` after its first ``skip``; ``longest`` bounds its length.
+def contains_all(items: str, wanted: str, longest: int) -> Column:
+    """Whether ``items`` holds every element of ``wanted``, which has at most ``longest``.
 
     The first elements are looked up one by one. That stays in generated code, allocates nothing and stops at the
-    first miss, which makes it several times faster than a set operation as the condition of a join.
+    first miss, which suits the condition of a join better than a set operation.
     """
-    places = range(skip, min(longest, _UNROLLED_CHECKS))
+    places = range(min(longest, _UNROLLED_CHECKS))
     checks = [f"(size({wanted}) <= {place} OR array_contains({items}, get({wanted}, {place})))" for place in places]
     if longest > _UNROLLED_CHECKS:
         checks.append(f"(size({wanted}) <= {_UNROLLED_CHECKS} OR size(array_except({wanted}, {items})) = 0)")
     return F.expr(" AND ".join(checks) or "true")
 
 
-def only_if(value: Column, condition: Callable[[Column], Column]) -> Column:
-    """A generator that yields ``value`` if it meets the condition, and no row otherwise.
+def if_at_least(items: Column, size: int) -> Column:
+    """A generator that yields the list if it has ``size`` items or more, and no row otherwise.
 
     It stands in for a ``where`` on a costly column: Catalyst pushes a filter below the projection that computes
     the column and then computes it twice.
     """
-    return F.explode(F.filter(F.array(value), condition))
+    return F.explode(F.filter(F.array(items), lambda found: F.size(found) >= size))

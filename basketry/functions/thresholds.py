@@ -40,6 +40,11 @@ class Threshold:
     def __post_init__(self) -> None:
         object.__setattr__(self, "min_support", check_min_support(self.min_support))
 
+    @classmethod
+    def at_least(cls, count: int) -> Threshold:
+        """A number of baskets, which here may also be 1."""
+        return cls(math.ulp(0.0), floor=max(count, 1))
+
     def count(self, basket_count: int) -> int:
         if basket_count == 0:
             return 0

@@ -5,28 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.pairs import pairs_within
+from basketry.operators.joins import lookup_join, pairs_within
+from basketry.sources.scratch import Stored
 
 
-def extend_itemsets(known: DataFrame, row_bound: int | None = None) -> DataFrame:
+def extend_itemsets(known: Stored) -> DataFrame:
     """itemset, missing_subsets for the union of every two known itemsets that differ in their last item only.
 
-    ``known`` holds distinct, sorted, non-empty ``itemset`` values of any lengths, at most ``row_bound`` of them if
-    that is given. ``missing_subsets`` counts the subsets with one item fewer that are not known. A candidate with
-    a missing subset cannot be frequent.
+    ``known`` holds distinct, sorted, non-empty ``itemset`` values of any lengths. ``missing_subsets`` counts the
+    subsets with one item fewer that are not known. A candidate with a missing subset cannot be frequent.
     """
-    siblings = known.selectExpr("slice(itemset, 1, size(itemset) - 1) AS prefix", "element_at(itemset, -1) AS member")
-    candidates = pairs_within(siblings, ["prefix"], row_bound).selectExpr(
-        "prefix", "concat(prefix, array(first, second)) AS itemset"
+    siblings = known.select("slice(itemset, 1, size(itemset) - 1) AS prefix", "element_at(itemset, -1) AS member")
+    subsets = (
+        pairs_within(siblings, ["prefix"])
+        .selectExpr("prefix", "concat(prefix, array(first, second)) AS itemset")
+        .selectExpr("itemset", "explode_outer(transform(prefix, item -> array_remove(itemset, item))) AS subset")
     )
     return (
-        candidates.selectExpr("itemset", "explode_outer(transform(prefix, item -> array_remove(itemset, item))) AS subset")
-        .join(known.selectExpr("itemset AS subset", "true AS is_known"), "subset", "left")
+        lookup_join(subsets, known.select("itemset AS subset", "true AS is_known"), ["subset"], "left")
         .groupBy("itemset")
         .agg(F.expr("int(count(subset) - count(is_known)) AS missing_subsets"))
     )
 
 
-def viable_candidates(known: DataFrame, row_bound: int | None = None) -> DataFrame:
+def viable_candidates(known: Stored) -> DataFrame:
     """The candidates all of whose subsets are known."""
-    return extend_itemsets(known, row_bound).where("missing_subsets = 0").select("itemset")
+    return extend_itemsets(known).where("missing_subsets = 0").select("itemset")

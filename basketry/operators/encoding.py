@@ -1,187 +1,161 @@
-"""The step that all miners share: count the items, and rewrite the baskets as numbers.
+"""The step that all miners share: find the items that may be frequent, and rewrite the baskets as numbers.
 
-Every frequent item gets a code, the rarest the lowest. Baskets keep the codes of their frequent items only, and
-baskets that are then equal merge into one row with a weight, so any number of copies costs as much as one.
-When groups are mined separately, each group's items get codes of their own. The miners therefore know nothing
-of groups or item types: they see sorted ``codes``, a ``weight`` and the ``min_count`` that applies to them.
+Each such item gets a code, the rarest the lowest. Baskets keep only these codes, and baskets that are then equal
+merge into one row with a weight, so any number of copies costs as much as one. When groups are mined separately,
+each group's items get codes of their own. The miners therefore know nothing of groups or item types: they see
+sorted ``codes``, a ``weight`` and the ``min_count`` that applies to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from basketry.functions.subsets import only_if
 from basketry.functions.thresholds import Threshold
 from basketry.operators import lookup
-from basketry.sources.scratch import Materialized, materialize
-
-
-@dataclass(frozen=True)
-class Baskets:
-    """Baskets in either layout, with the columns ``by`` that divide them into separately mined groups.
-
-    Without a ``key`` every row is a basket: ``items`` is its array, and ``weight``, if there is such a column, the
-    number of baskets it stands for. With a ``key`` every row names one ``item`` of the basket that the key columns
-    identify. Null and repeated items are ignored, as are baskets without items and rows with a null group.
-    """
-
-    frame: DataFrame
-    key: Sequence[str] = ()
-    by: Sequence[str] = ()
-
-    @property
-    def weight(self) -> Column:
-        weighted = not self.key and "weight" in self.frame.columns
-        return (F.col("weight") if weighted else F.lit(1)).cast("long").alias("weight")
-
-    def count_items(self) -> DataFrame:
-        """``by``, item, support_count. Each group's row with a null item holds its number of baskets."""
-        rows = self.frame.dropna(subset=list(self.by)) if self.by else self.frame
-        if self.key:
-            members = (
-                rows.select(*self.by, *self.key, F.expr("explode(if(item IS NULL, null, array(item, null))) AS item"))
-                .distinct()
-                .select(*self.by, self.weight, "item")
-            )
-        else:
-            members = rows.select(*self.by, self.weight, F.expr("array_distinct(array_compact(items)) AS items"))
-            marked = F.expr("explode(if(size(items) > 0, concat(items, array(null)), null)) AS item")
-            members = members.select(*self.by, "weight", marked)
-        return members.groupBy(*self.by, "item").agg(F.sum("weight").alias("support_count"))
+from basketry.operators.baskets import Baskets, store_tally
+from basketry.operators.joins import lookup_join, with_row_id
+from basketry.sources.scratch import Stored, store
 
 
 class InlineCodebook:
-    """Up to a few thousand frequent items of one group, built into the plan. Codes run from 0 without gaps."""
+    """Up to a few thousand items of one group, built into the plan. Codes run from 0 without gaps."""
 
-    def __init__(self, counts: DataFrame, frequent: Sequence[Row], basket_count: int, min_count: int) -> None:
-        self._spark = counts.sparkSession
-        self._item_type = counts.schema["item"].dataType
-        self._frequent = frequent
+    def __init__(self, tally: DataFrame, entries: Sequence[Row], basket_count: int, min_count: int) -> None:
+        self._spark = tally.sparkSession
+        self._item_type = tally.schema["item"].dataType
+        self._entries = entries
         self._min_count = min_count
         self.basket_count = basket_count
-        self.item_count = len(frequent)
+        self.item_count = len(entries)
 
     @classmethod
-    def fit(cls, counts: DataFrame, threshold: Threshold) -> InlineCodebook | None:
-        """The codebook, or None if there are too many frequent items for one."""
+    def fit(cls, tally: DataFrame, threshold: Threshold) -> InlineCodebook | None:
+        """The codebook, or None if too many items may be frequent for one."""
         commonest = (
-            counts.orderBy(F.desc("support_count"), "item")
-            .limit(lookup.INLINE_LIMIT + 2)
-            .selectExpr("item", "hash(item) AS item_hash", "support_count")
-            .collect()
+            tally.selectExpr("item", "hash(item) AS item_hash", "mentions")
+            .orderBy(F.expr("item IS NOT NULL"), F.desc("mentions"), "item")
+            .take(lookup.INLINE_LIMIT + 2)
         )
-        basket_count = commonest[0].support_count if commonest else 0
+        basket_count = commonest[0].mentions if commonest else 0
         min_count = threshold.count(basket_count)
-        frequent = [row for row in reversed(commonest[1:]) if row.support_count >= min_count]
-        return cls(counts, frequent, basket_count, min_count) if len(frequent) <= lookup.INLINE_LIMIT else None
+        entries = [row for row in reversed(commonest[1:]) if row.mentions >= min_count]
+        return cls(tally, entries, basket_count, min_count) if len(entries) <= lookup.INLINE_LIMIT else None
 
     def group_sizes(self) -> DataFrame:
-        return self._spark.range(1 if self.basket_count else 0).selectExpr(f"{self.basket_count}L AS basket_count")
-
-    def singles(self) -> DataFrame:
-        counts = lookup.list_literal([row.support_count for row in self._frequent], LongType())
-        return (
-            self._spark.range(0, 1, 1, 1)
-            .select(F.posexplode(counts))
-            .selectExpr("array(bigint(pos)) AS itemset", "col AS support_count")
-        )
+        return self._spark.range(1).selectExpr(f"{self.basket_count}L AS basket_count")
 
     def encode(self, baskets: Baskets) -> DataFrame:
-        entries = [(row.item, row.item_hash, code) for code, row in enumerate(self._frequent)]
+        entries = [(row.item, row.item_hash, code) for code, row in enumerate(self._entries)]
         code_of = lookup.inline_lookup(entries, self._item_type, LongType())
         min_count = F.expr(f"{self._min_count}L AS min_count")
         if baskets.key:
-            coded = baskets.frame.groupBy(*baskets.key).agg(F.collect_set(code_of(F.col("item"))).alias("codes"))
-            return coded.select("codes", baskets.weight, min_count)
-        codes = F.array_distinct(F.array_compact(F.transform("items", code_of)))
-        return baskets.frame.select(codes.alias("codes"), baskets.weight, min_count)
+            coded = baskets.frame.select(*baskets.key, code_of(F.col("item")).alias("code"))
+            gathered = coded.groupBy(*baskets.key).agg(F.expr("sort_array(collect_set(code)) AS codes"))
+            return gathered.select("codes", baskets.weight, min_count)
+        codes = F.sort_array(F.array_distinct(F.array_compact(F.transform("items", code_of))))
+        return baskets.frame.select(F.coalesce(codes, F.array()).alias("codes"), baskets.weight, min_count)
 
     def decode(self, counted: DataFrame) -> DataFrame:
-        items = lookup.list_literal([row.item for row in self._frequent], self._item_type)
+        items = lookup.list_literal([row.item for row in self._entries], self._item_type)
         return counted.select(
             F.sort_array(F.transform("itemset", lambda code: F.get(items, code.cast("int")))).alias("itemset"),
             "support_count",
             F.expr(f"support_count / {max(self.basket_count, 1)}L AS support"),
+            F.expr("itemset AS codes"),
         )
 
 
 class TableCodebook:
-    """Any number of frequent items and groups, held in a table and applied by joins."""
+    """Any number of items and groups, held in a table and applied by joins."""
 
-    def __init__(self, counts: DataFrame, threshold: Threshold, by: Sequence[str]) -> None:
+    def __init__(self, tally: DataFrame, threshold: Threshold, by: Sequence[str]) -> None:
         self._by = list(by)
-        counted = materialize(counts, baskets=F.expr("coalesce(sum(if(item IS NULL, support_count, 0)), 0)"))
+        counted = store_tally(tally)
         self.basket_count = counted.measures["baskets"]
-        self._sizes = counted.frame.where("item IS NULL").selectExpr(*by, "support_count AS basket_count")
-        items = counted.frame.where("item IS NOT NULL")
+        self._sizes = counted.where("item IS NULL").select(*by, "mentions AS basket_count")
+        items = counted.where("item IS NOT NULL").spread(counted.rows)
         if by:
-            items = items.join(self._sizes, self._by)
+            items = lookup_join(items, self._sizes, by)
         else:
-            items = items.withColumn("basket_count", F.lit(self.basket_count).cast("long"))
-        self._table = materialize(
+            items = items.selectExpr("*", f"{self.basket_count}L AS basket_count")
+        self._table = store(
             items.withColumn("min_count", threshold.column(F.col("basket_count")))
-            .where("support_count >= min_count")
-            .orderBy("support_count", F.desc("item"), *by)
-            .withColumn("code", F.monotonically_increasing_id())
+            .where("mentions >= min_count")
+            .orderBy("mentions", F.desc("item"), *by)
+            .selectExpr(*by, "item", "basket_count", "min_count", "monotonically_increasing_id() AS code")
         )
         self.item_count = self._table.rows
 
     def group_sizes(self) -> DataFrame:
-        return self._sizes
-
-    def singles(self) -> DataFrame:
-        return self._table.frame.selectExpr("array(code) AS itemset", "support_count")
+        return self._sizes.frame
 
     def encode(self, baskets: Baskets) -> DataFrame:
+        key = baskets.key or ["_basket"]
         if baskets.key:
-            members = baskets.frame.select(*self._by, F.struct(*baskets.key).alias("basket"), baskets.weight, "item")
+            members = baskets.frame.select(*key, *self._by, baskets.weight, "item")
         else:
-            numbered = lookup.number_baskets(baskets.frame.select(*self._by, baskets.weight, "items"), "basket")
-            members = numbered.select(*self._by, "basket", "weight", F.explode("items").alias("item"))
+            numbered = with_row_id(baskets.frame.select(*self._by, baskets.weight, "items"), "_basket")
+            members = numbered.selectExpr(*key, *self._by, "weight", "explode(items) AS item")
         return (
-            members.join(self._table.for_join(), [*self._by, "item"])
-            .groupBy(*self._by, "basket", "weight", "min_count")
-            .agg(F.collect_set("code").alias("codes"))
+            lookup_join(members, self._table, [*self._by, "item"])
+            .groupBy(*key, *self._by, "weight", "min_count")
+            .agg(F.expr("sort_array(collect_set(code)) AS codes"))
             .select("codes", "weight", "min_count")
         )
 
     def decode(self, counted: DataFrame) -> DataFrame:
+        members = counted.selectExpr("itemset AS codes", "support_count", "explode_outer(itemset) AS code")
         return (
-            counted.selectExpr("itemset AS codes", "support_count", "explode(itemset) AS code")
-            .join(self._table.for_join().drop("support_count"), "code")
+            lookup_join(members, self._table, ["code"])
             .groupBy(*self._by, "codes", "support_count", "basket_count")
-            .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
-            .selectExpr(*self._by, "itemset", "support_count", "support_count / basket_count AS support")
+            .agg(F.expr("sort_array(collect_list(item)) AS itemset"))
+            .selectExpr(*self._by, "itemset", "support_count", "support_count / basket_count AS support", "codes")
         )
 
 
 @dataclass(frozen=True)
 class EncodedBaskets:
-    """Merged baskets of two or more codes, and the codebook that leads back to items.
+    """Baskets as codes, weight and min_count, and the codebook that leads back to items.
 
-    ``codebook.singles()`` lists the frequent single codes as (itemset, support_count), and ``codebook.decode``
-    turns such rows into ``by``, itemset, support_count, support.
+    ``codebook.decode`` turns rows of (itemset, support_count) that are in codes into rows of the group columns,
+    itemset, support_count, support and codes.
     """
 
-    baskets: Materialized
+    coded: DataFrame
     codebook: InlineCodebook | TableCodebook
 
+    @cached_property
+    def baskets(self) -> Stored:
+        return merge_equal(self.coded)
+
+
+def encode_baskets(baskets: Baskets, threshold: Threshold, tally: DataFrame | None = None) -> EncodedBaskets:
+    """Reads the input twice, unless its ``tally`` is given, so it must give the same rows both times."""
+    tally = baskets.tally() if tally is None else tally
+    inlinable = not baskets.by and lookup.can_inline(tally.schema["item"].dataType)
+    codebook = (inlinable and InlineCodebook.fit(tally, threshold)) or TableCodebook(tally, threshold, baskets.by)
+    return EncodedBaskets(codebook.encode(baskets), codebook)
+
 
-def encode_baskets(baskets: Baskets, threshold: Threshold) -> EncodedBaskets:
-    """Reads the input twice, so it must give the same rows both times."""
-    counts = baskets.count_items()
-    inlinable = not baskets.by and lookup.can_inline(counts.schema["item"].dataType)
-    codebook = (inlinable and InlineCodebook.fit(counts, threshold)) or TableCodebook(counts, threshold, baskets.by)
-    codes = only_if(F.sort_array("codes"), lambda found: F.size(found) > 1)
-    return EncodedBaskets(merge_equal(codebook.encode(baskets).withColumn("codes", codes)), codebook)
+def merge_equal(coded: DataFrame) -> Stored:
+    """Store equal baskets once, with their total weight. Measures the ``longest`` and all their ``pairs``."""
+    merged = coded.groupBy("codes", "min_count").agg(F.expr("sum(weight) AS weight"))
+    return store(merged, longest="max(size(codes))", pairs="sum(pow(size(codes), 2) / 2)")
 
 
-def merge_equal(coded: DataFrame) -> Materialized:
-    """Store equal baskets once, with their total weight, and measure the ``longest``."""
-    merged = coded.groupBy("codes", "min_count").agg(F.sum("weight").alias("weight"))
-    return materialize(merged, longest=F.expr("coalesce(max(size(codes)), 0)"))
+def frequent_single_codes(baskets: Stored) -> DataFrame:
+    """itemset, support_count for the codes that are frequent on their own."""
+    return (
+        baskets.spread(baskets.rows)
+        .selectExpr("min_count", "weight", "explode(codes) AS code")
+        .groupBy("code", "min_count")
+        .agg(F.expr("sum(weight) AS support_count"))
+        .where("support_count >= min_count")
+        .selectExpr("array(code) AS itemset", "support_count")
+    )

@@ -4,9 +4,10 @@ Frequent itemsets that differ in their last code form a *family*: a ``prefix`` a
 frequent with it. Every longer frequent itemset is the prefix of one family plus some of its extensions, so a scan
 only has to record, for each family whose prefix a basket holds, which extensions the basket holds as well.
 
-A narrow family has at most 2^12 such patterns however many baskets there are, and they give the counts of all its
-longer itemsets at once. A wide family advances by one level and falls apart into narrower ones. Codes ascend with
-frequency, which keeps families narrow: most inputs need two scans of the encoded baskets, whatever their depth.
+A narrow family has at most 2^NARROW such patterns however many baskets there are, and they give the counts of all
+its longer itemsets at once. A wide family advances by one level and falls apart into narrower ones. Codes ascend
+with frequency, so the commonest items have the fewest extensions, and most inputs need two scans of the encoded
+baskets whatever the length of their itemsets.
 """
 
 from __future__ import annotations
@@ -16,126 +17,145 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.subsets import contains_all, picked
-from basketry.operators.encoding import EncodedBaskets, InlineCodebook, merge_equal
+from basketry.functions.subsets import picked
+from basketry.operators.containment import ItemsetMatcher
+from basketry.operators.encoding import EncodedBaskets, InlineCodebook, frequent_single_codes, merge_equal
+from basketry.operators.joins import lookup_join, shuffle_width
 from basketry.operators.lookup import translate_items
-from basketry.operators.pairs import frequent_code_pairs
-from basketry.sources.scratch import Materialized, materialize, shuffle_width
+from basketry.operators.pairs import frequent_code_pairs, pairs_of
+from basketry.sources.scratch import Stored, store
 
-NARROW = 12
+NARROW = 16
+
+_FAMILY = ["depth", "set_id"]
+_FEW_PATTERNS = 20_000
 
 
 def mine_horizontally(encoded: EncodedBaskets) -> DataFrame:
-    """The frequent itemsets of two or more codes, from scans of the same baskets."""
+    """itemset, support_count for the frequent itemsets of codes, from scans of the same baskets."""
     codebook = encoded.codebook
     if isinstance(codebook, InlineCodebook) and codebook.item_count <= NARROW:
-        return _finish_all_codes(encoded.baskets.frame)
-    levels = [_pair_families(encoded.baskets)]
+        return _finish_all_codes(encoded.coded, codebook.item_count)
+    baskets = encoded.baskets
+    levels = [_pair_families(baskets)]
     while levels[-1].measures["widest"] > NARROW:
-        levels.append(_advance_wide(encoded.baskets, levels[-1], len(levels)))
-    families = Materialized(
-        reduce(DataFrame.unionByName, (level.frame for level in levels)),
+        levels.append(_advance_wide(baskets, levels[-1]))
+    families = Stored(
+        reduce(DataFrame.union, (level.frame for level in levels)),
         rows=sum(level.rows for level in levels),
         size=sum(level.size for level in levels),
-        measures={},
+        measures={name: max(level.measures[name] for level in levels) for name in levels[0].measures},
     )
-    return _members(families).unionByName(_finish_narrow(encoded.baskets, families, len(levels)))
+    found = frequent_single_codes(baskets).union(_members(families))
+    return found.union(_finish_narrow(baskets, families)) if families.measures["widest"] > 1 else found
 
 
 def mine_shrinking(encoded: EncodedBaskets) -> DataFrame:
     """The same itemsets, rewriting the baskets before each scan without the codes that can no longer matter."""
-    baskets, depth = encoded.baskets, 1
+    baskets = encoded.baskets
     families = _pair_families(baskets)
-    found = [_members(families)]
+    found = [frequent_single_codes(baskets), _members(families)]
     while families.measures["widest"] > 1:
-        baskets = _shrink(baskets, families, depth)
-        found.append(_finish_narrow(baskets, families, depth))
+        baskets = _shrink(baskets, families)
+        found.append(_finish_narrow(baskets, families))
         if families.measures["widest"] <= NARROW:
             break
-        families = _advance_wide(baskets, families, depth)
+        families = _advance_wide(baskets, families)
         found.append(_members(families))
-        depth += 1
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.union, found)
 
 
-def _pair_families(baskets: Materialized) -> Materialized:
-    pairs = frequent_code_pairs(baskets.spread(), baskets.measures["longest"])
-    return _families(pairs.withColumn("prefix", F.array("first")))
+def _pair_families(baskets: Stored) -> Stored:
+    return _families(pairs_of(baskets), prefix="array(first)")
 
 
-def _advance_wide(baskets: Materialized, families: Materialized, depth: int) -> Materialized:
-    """The families one level below the wide ones, whose prefixes have ``depth`` codes."""
-    wide = families.for_join().where(f"size(extensions) > {NARROW}")
-    patterns = (
-        _meet(baskets, wide, depth)
-        .groupBy("prefix", "min_count", F.array_intersect("codes", "extensions").alias("codes"))
-        .agg(F.sum("weight").alias("weight"))
+def _advance_wide(baskets: Stored, families: Stored) -> Stored:
+    """The families one level below the wide ones."""
+    wide = families.where(f"size(extensions) > {NARROW}")
+    held = _meet(baskets, wide).selectExpr(
+        "set_id", "min_count", "weight", "array_intersect(codes, extensions) AS codes"
     )
-    longest = min(families.measures["widest"], baskets.measures["longest"])
-    pairs = frequent_code_pairs(patterns, longest, keys=["prefix"])
-    return _families(pairs.withColumn("prefix", F.concat("prefix", F.array("first"))))
+    pairs = frequent_code_pairs(held, min(families.measures["widest"], baskets.measures["longest"]), ["set_id"])
+    return _families(lookup_join(pairs, wide, ["set_id"]), prefix="concat(prefix, array(first))")
 
 
-def _finish_narrow(baskets: Materialized, families: Materialized, depth: int) -> DataFrame:
+def _finish_narrow(baskets: Stored, families: Stored) -> DataFrame:
     """All frequent itemsets that add two or more extensions to the prefix of a narrow family."""
-    narrow = families.for_join().where(f"size(extensions) BETWEEN 2 AND {NARROW}")
-    held = " + ".join(f"if(array_contains(codes, get(extensions, {bit})), {1 << bit}, 0)" for bit in range(NARROW))
-    patterns = (
-        _meet(baskets, narrow, depth)
-        .groupBy("prefix", "extensions", "min_count", F.expr(f"{held} AS held"))
-        .agg(F.sum("weight").alias("weight"))
-        .repartition(shuffle_width(narrow), "prefix")
-    )
-    return _frequent_subsets(patterns, ["prefix", "extensions"]).select(
-        F.concat("prefix", picked("extensions", "subset")).alias("itemset"), "support_count"
+    narrow = families.where(f"size(extensions) BETWEEN 2 AND {NARROW}")
+    width = min(families.measures["widest"], NARROW)
+    held = " + ".join(f"if(array_contains(codes, get(extensions, {bit})), {1 << bit}, 0)" for bit in range(width))
+    keys = [*_FAMILY, "min_count"]
+    patterns = _meet(baskets, narrow).groupBy(*keys, F.expr(f"{held} AS held")).agg(F.expr("sum(weight) AS weight"))
+    if families.measures["patterns"] > _FEW_PATTERNS:
+        patterns = patterns.repartition(shuffle_width(patterns), *_FAMILY)
+    frequent = _subset_totals(patterns, keys, width).where("weight >= min_count AND bit_count(held) > 1")
+    return lookup_join(frequent, narrow, _FAMILY).select(
+        F.concat("prefix", picked("extensions", "held")).alias("itemset"), F.expr("weight AS support_count")
     )
 
 
-def _finish_all_codes(baskets: DataFrame) -> DataFrame:
-    """With few enough codes, all of them are one narrow family and the merged baskets are its patterns."""
-    patterns = baskets.selectExpr("*", "aggregate(codes, 0, (held, code) -> held + shiftleft(1, int(code))) AS held")
-    return _frequent_subsets(patterns, []).select(
-        picked(f"sequence(0L, {NARROW - 1}L)", "subset").alias("itemset"), "support_count"
+def _finish_all_codes(coded: DataFrame, width: int) -> DataFrame:
+    """With few enough codes, all of them are one narrow family, and the baskets need not even be stored."""
+    held = F.expr("aggregate(codes, 0, (held, code) -> held + shiftleft(1, int(code))) AS held")
+    patterns = coded.groupBy("min_count", held).agg(F.expr("sum(weight) AS weight"))
+    return (
+        _subset_totals(patterns, ["min_count"], width)
+        .where("weight >= min_count AND held > 0")
+        .select(picked(f"sequence(0L, {NARROW}L)", "held").alias("itemset"), F.expr("weight AS support_count"))
     )
 
 
-def _frequent_subsets(patterns: DataFrame, family: list[str]) -> DataFrame:
-    return (
-        patterns.selectExpr(*family, "min_count", "weight", "held", "explode(sequence(0, held)) AS subset")
-        .where("subset & held = subset AND bit_count(subset) > 1")
-        .groupBy(*family, "min_count", "subset")
-        .agg(F.sum("weight").alias("support_count"))
-        .where("support_count >= min_count")
-    )
+def _subset_totals(patterns: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """From the weight of each exact pattern ``held`` to the weight of all patterns that include it.
+
+    Patterns pass their weight to their subsets one byte at a time, which merges them before they multiply again.
+    """
+    for shift in range(0, width, 8):
+        byte = f"(shiftright(held, {shift}) & 255)"
+        patterns = (
+            patterns.selectExpr("*", f"explode(sequence(0, {byte})) AS dropped")
+            .where(f"dropped & {byte} = dropped")
+            .groupBy(*keys, F.expr(f"held - shiftleft(dropped, {shift}) AS held"))
+            .agg(F.expr("sum(weight) AS weight"))
+        )
+    return patterns
 
 
-def _meet(baskets: Materialized, families: DataFrame, depth: int) -> DataFrame:
-    """Each basket with each family whose prefix it holds, joined on the prefix's rarest code."""
-    anchored = baskets.spread().selectExpr("codes", "weight", "explode(slice(codes, 1, size(codes) - 2)) AS anchor")
-    return anchored.join(families, F.expr("anchor = prefix[0]") & contains_all("codes", "prefix", depth, skip=1))
+def _meet(baskets: Stored, families: Stored) -> DataFrame:
+    """Each basket with each family whose prefix it holds. Shorter baskets have no room for two extensions."""
+    long_enough = baskets.where("size(codes) > 2").spread(baskets.measures["pairs"])
+    return ItemsetMatcher(families, "prefix", families.measures["depth"]).match(long_enough, "codes")
 
 
-def _families(pairs: DataFrame) -> Materialized:
+def _families(pairs: DataFrame, prefix: str) -> Stored:
     families = (
-        pairs.groupBy("prefix", "min_count")
+        pairs.groupBy(F.expr(f"{prefix} AS prefix"))
         .agg(F.expr("sort_array(collect_list(struct(second, support_count))) AS members"))
-        .selectExpr("prefix", "min_count", "members.second AS extensions", "members.support_count AS counts")
+        .selectExpr(
+            "prefix",
+            "members.second AS extensions",
+            "members.support_count AS counts",
+            "prefix[0] AS anchor",
+            "size(prefix) AS depth",
+            "monotonically_increasing_id() AS set_id",
+        )
     )
-    return materialize(families, widest=F.expr("coalesce(max(size(extensions)), 0)"))
+    patterns = f"sum(if(size(extensions) > {NARROW}, 0, pow(2, size(extensions))))"
+    return store(families, widest="max(size(extensions))", depth="max(depth)", patterns=patterns)
 
 
-def _members(families: Materialized) -> DataFrame:
-    return families.frame.selectExpr("prefix", "inline(arrays_zip(extensions, counts))").selectExpr(
-        "concat(prefix, array(extensions)) AS itemset", "counts AS support_count"
-    )
+def _members(families: Stored) -> DataFrame:
+    members = families.frame.selectExpr("prefix", "inline(arrays_zip(extensions, counts)) AS (code, support_count)")
+    return members.selectExpr("concat(prefix, array(code)) AS itemset", "support_count")
 
 
-def _shrink(baskets: Materialized, families: Materialized, depth: int) -> Materialized:
+def _shrink(baskets: Stored, families: Stored) -> Stored:
     """Keep the codes of families that can still grow, and the baskets long enough for a further level."""
     live = (
-        families.frame.where("size(extensions) > 1")
+        families.where("size(extensions) > 1")
+        .spread(families.rows * families.measures["widest"])
         .selectExpr("explode(concat(prefix, extensions)) AS item")
         .distinct()
         .selectExpr("item", "item AS value")
     )
-    return merge_equal(translate_items(baskets.frame, live, "codes", min_size=depth + 2))
+    return merge_equal(translate_items(baskets.spread(baskets.rows), live, "codes", families.measures["depth"] + 2))

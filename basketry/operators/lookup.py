@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType
 
-from basketry.functions.subsets import only_if
-from basketry.sources.scratch import Materialized, checkpoint, materialize
+from basketry.functions.subsets import if_at_least
+from basketry.operators.joins import lookup_join, with_row_id
+from basketry.sources.scratch import Stored, store
 
 INLINE_LIMIT = 4096
 
@@ -57,28 +58,21 @@ def translate_items(baskets: DataFrame, table: DataFrame, column: str = "items",
 
     Items without an entry drop out, and so do baskets left with fewer than ``min_size`` values.
     """
-    stored = materialize(table.select("item", "value"))
+    stored = store(table.select("item", "value"))
     item_type, value_type = (field.dataType for field in stored.frame.schema)
-    if stored.rows > INLINE_LIMIT or not can_inline(item_type):
+    if stored.rows > INLINE_LIMIT or not stored.broadcastable or not can_inline(item_type):
         return _translate_by_join(baskets, stored, column).where(F.size(column) >= min_size)
-    rows = stored.frame.select("item", F.hash("item").alias("hash"), "value").collect()
+    rows = stored.frame.selectExpr("item", "hash(item) AS item_hash", "value").collect()
     value_of = inline_lookup([tuple(row.asDict(True).values()) for row in rows], item_type, value_type)
     values = F.sort_array(F.array_compact(F.transform(column, value_of)))
-    return baskets.withColumn(column, only_if(values, lambda found: F.size(found) >= min_size))
+    return baskets.withColumn(column, if_at_least(values, min_size))
 
 
-def number_baskets(baskets: DataFrame, column: str) -> DataFrame:
-    """Give every row an id. The checkpoint keeps the ids from changing when a task runs again."""
-    return checkpoint(baskets.withColumn(column, F.monotonically_increasing_id()))
-
-
-def _translate_by_join(baskets: DataFrame, table: Materialized, column: str) -> DataFrame:
+def _translate_by_join(baskets: DataFrame, table: Stored, column: str) -> DataFrame:
     others = [name for name in baskets.columns if name != column]
-    entries = table.for_join().toDF("_item", "_value")
+    members = with_row_id(baskets, "_basket").select("_basket", *others, F.explode(column).alias("_item"))
     return (
-        number_baskets(baskets, "_basket")
-        .select("_basket", *others, F.explode(column).alias("_item"))
-        .join(entries, "_item")
+        lookup_join(members, table.select("item AS _item", "value AS _value"), ["_item"])
         .groupBy("_basket", *others)
         .agg(F.sort_array(F.collect_list("_value")).alias(column))
         .select(*baskets.columns)

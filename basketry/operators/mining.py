@@ -1,4 +1,4 @@
-"""Frequent itemsets: the one entry point in front of the three miners."""
+"""Frequent itemsets and their rules: the one entry point in front of the three miners."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from basketry.functions.thresholds import Threshold
-from basketry.operators.encoding import Baskets, EncodedBaskets, encode_baskets
+from basketry.functions.thresholds import Threshold, check_min_confidence
+from basketry.operators.baskets import Baskets
+from basketry.operators.encoding import EncodedBaskets, encode_baskets
 from basketry.operators.horizontal import mine_horizontally, mine_shrinking
+from basketry.operators.rules import RULE_COLUMNS, derive_rules, store_itemsets
 from basketry.operators.vertical import mine_vertically
-from basketry.sources.scratch import materialize
+from basketry.sources.scratch import Stored
 
 DEFAULT_STRATEGY = "horizontal"
 STRATEGIES: dict[str, Callable[[EncodedBaskets], DataFrame]] = {
@@ -23,12 +25,27 @@ STRATEGIES: dict[str, Callable[[EncodedBaskets], DataFrame]] = {
 
 @dataclass(frozen=True)
 class MiningResult:
-    """Stored ``itemsets``, the totals of the run, and ``group_sizes`` with the basket_count of every group."""
+    """The stored frequent ``itemsets`` of a run, whose groups the columns ``by`` name."""
 
-    itemsets: DataFrame
-    itemset_count: int
-    basket_count: int
-    group_sizes: DataFrame
+    itemsets: Stored
+    by: Sequence[str]
+    encoded: EncodedBaskets
+
+    @property
+    def basket_count(self) -> int:
+        """The number of non-empty baskets in all groups together."""
+        return self.encoded.codebook.basket_count
+
+    def group_sizes(self) -> DataFrame:
+        """``by``, basket_count."""
+        return self.encoded.codebook.group_sizes()
+
+    def splits(self, min_confidence: float) -> DataFrame:
+        """The rules with the figures they came from: itemset, antecedent_count and antecedent_support."""
+        return derive_rules(self.itemsets, self.itemsets, min_confidence, self.by)
+
+    def rules(self, min_confidence: float) -> DataFrame:
+        return self.splits(min_confidence).select(*self.by, *RULE_COLUMNS)
 
 
 def check_strategy(strategy: str) -> str:
@@ -58,23 +75,34 @@ def frequent_itemsets(
         by: the columns that divide the baskets into groups, each mined as if it were alone.
         min_count: the fewest baskets that make an itemset frequent, however small its group is.
     """
-    return mine(Baskets(baskets, key, by), Threshold(min_support, min_count), strategy).itemsets
+    return mine(Baskets(baskets, key, by), Threshold(min_support, min_count), strategy).itemsets.frame
 
 
-def mine(baskets: Baskets, threshold: Threshold, strategy: str = DEFAULT_STRATEGY) -> MiningResult:
-    """Like ``frequent_itemsets``, for callers that also need the totals."""
-    strategy = check_strategy(strategy)
-    return mine_encoded(encode_baskets(baskets, threshold), strategy)
+def mine_rules(
+    baskets: DataFrame,
+    min_support: float,
+    min_confidence: float,
+    strategy: str = DEFAULT_STRATEGY,
+    *,
+    key: Sequence[str] = (),
+    by: Sequence[str] = (),
+    min_count: int = 1,
+) -> DataFrame:
+    """The ``association_rules`` of the ``frequent_itemsets`` of the baskets."""
+    check_min_confidence(min_confidence)
+    return mine(Baskets(baskets, key, by), Threshold(min_support, min_count), strategy).rules(min_confidence)
 
 
-def mine_encoded(encoded: EncodedBaskets, strategy: str = DEFAULT_STRATEGY) -> MiningResult:
-    codebook = encoded.codebook
-    itemsets = materialize(codebook.decode(frequent_codes(encoded, strategy)))
-    return MiningResult(itemsets.frame, itemsets.rows, codebook.basket_count, codebook.group_sizes())
+def mine(baskets: Baskets, threshold: Threshold, strategy: str = DEFAULT_STRATEGY) -> MiningResult:
+    """Like ``frequent_itemsets``, for callers that go on from the result."""
+    strategy = check_strategy(strategy)
+    encoded = encode_baskets(baskets, threshold)
+    itemsets = encoded.codebook.decode(frequent_codes(encoded, strategy)).drop("codes")
+    return MiningResult(store_itemsets(itemsets), baskets.by, encoded)
 
 
 def frequent_codes(encoded: EncodedBaskets, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """itemset, support_count for all frequent itemsets, still in codes."""
-    miner = STRATEGIES[check_strategy(strategy)]
-    singles = encoded.codebook.singles()
-    return singles.unionByName(miner(encoded)) if encoded.baskets.rows else singles
+    if not encoded.codebook.item_count:
+        return encoded.coded.selectExpr("codes AS itemset", "weight AS support_count").where("false")
+    return STRATEGIES[strategy](encoded)

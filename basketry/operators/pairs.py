@@ -1,90 +1,132 @@
-"""Counting the pairs of items that share a basket, without letting one long basket dominate the work."""
+"""Counting the pairs of items that share a basket, without letting one long basket dominate the work.
+
+A basket of up to ``LONG_BASKET`` items is expanded where it is read, and its pairs are summed inside that task, so
+only partial counts are shuffled. Longer baskets count in full too, but are not expanded: see ``_with_long_baskets``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.lookup import number_baskets
-from basketry.sources.scratch import checkpoint, shuffle_width
+from basketry.functions.thresholds import Threshold
+from basketry.operators.baskets import Baskets
+from basketry.operators.encoding import encode_baskets
+from basketry.operators.joins import lookup_join, pairs_within, with_row_id
+from basketry.sources.scratch import Stored, checkpoint, store
 
 LONG_BASKET = 500
-TILE_SIDE = 500
+
+
+class PairCounter:
+    """Item and pair counts of long-form rows (``key``, item), for thresholds so low that they rule out few items.
+
+    Baskets are sized first. Only the short ones are gathered into arrays; the long ones stay one row per item.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        members = rows.where("item IS NOT NULL").selectExpr(f"{key} AS basket", "item AS member")
+        long = store(members.groupBy("basket").count().where(f"count > {LONG_BASKET}").select("basket"))
+        self._long_members = None
+        if long.rows:
+            of_long = lookup_join(members, long, ["basket"], "semi").distinct()
+            self._long_members = checkpoint(of_long.selectExpr("*", "1L AS weight"))
+            members = lookup_join(members, long, ["basket"], "anti")
+        short = members.groupBy("basket").agg(F.expr("sort_array(collect_set(member)) AS codes"))
+        self._short = store(short.selectExpr("codes", "1L AS weight"), pairs="sum(pow(size(codes), 2) / 2)")
+        self.basket_count = self._short.rows + long.rows
+
+    def items(self) -> DataFrame:
+        """item, item_count: the number of baskets that hold each item."""
+        members = self._short.frame.selectExpr("explode(codes) AS item")
+        if self._long_members is not None:
+            members = members.union(self._long_members.select("member"))
+        return members.groupBy("item").agg(F.expr("count(*) AS item_count"))
+
+    def pairs(self, min_count: int) -> DataFrame:
+        """first, second, support_count for the pairs in at least ``min_count`` baskets, the smaller item first."""
+        limit = f"{min_count}L AS min_count"
+        short = self._short.spread(self._short.measures["pairs"]).selectExpr("*", limit)
+        counted = _total(expand_pairs(short, "codes"), ["min_count"])
+        if self._long_members is not None:
+            counted = _with_long_baskets(counted, self._long_members.selectExpr("*", limit), ["min_count"])
+        return counted.where("support_count >= min_count").drop("min_count")
+
+    def companions(self, min_count: int, limit: int | None = None) -> DataFrame:
+        """item, companion, support_count, confidence: each pair both ways, as a rule from item to companion.
+
+        With a ``limit`` an item keeps its commonest companions, numbered by companion_rank; ties go to the smaller.
+        """
+        directed = self.pairs(min_count).selectExpr("support_count", both_ways("item", "companion"))
+        if limit is not None:
+            rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("support_count"), "companion"))
+            directed = directed.withColumn("companion_rank", rank).where(f"companion_rank <= {limit}")
+        counted = lookup_join(directed, store(self.items()), ["item"])
+        return counted.selectExpr("* EXCEPT (item_count)", "support_count / item_count AS confidence")
+
+
+def frequent_pairs(baskets: Baskets, threshold: Threshold) -> tuple[DataFrame, int]:
+    """The frequent itemsets of exactly two items, and the number of baskets."""
+    encoded = encode_baskets(baskets, threshold)
+    pairs = encoded.codebook.decode(as_itemsets(pairs_of(encoded.baskets))).drop("codes")
+    return pairs, encoded.codebook.basket_count
+
+
+def pairs_of(baskets: Stored) -> DataFrame:
+    """``frequent_code_pairs`` of stored, merged baskets."""
+    return frequent_code_pairs(baskets.spread(baskets.measures["pairs"]), baskets.measures["longest"])
+
+
+def as_itemsets(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("array(first, second) AS itemset", "support_count")
 
 
 def frequent_code_pairs(baskets: DataFrame, longest: int, keys: Sequence[str] = ()) -> DataFrame:
     """``keys``, min_count, first, second, support_count for the pairs of codes that reach ``min_count``.
 
-    ``baskets`` has sorted ``codes``, ``weight`` and ``min_count``; ``longest`` bounds the number of codes. Pairs
-    are summed inside the task that reads the basket, so only partial counts are shuffled.
+    ``baskets`` has sorted ``codes``, ``weight`` and ``min_count``; ``longest`` bounds the number of codes.
     """
     keys = [*keys, "min_count"]
     if longest <= LONG_BASKET:
         return _total(expand_pairs(baskets, "codes"), keys).where("support_count >= min_count")
-    is_long = F.size("codes") > LONG_BASKET
-    seen = checkpoint(_total(expand_pairs(baskets.where(~is_long), "codes"), keys))
-    added = _pairs_of_long_baskets(baskets.where(is_long), seen, keys)
-    return _total(added.unionByName(seen.withColumnRenamed("support_count", "weight")), keys).where(
-        "support_count >= min_count"
-    )
+    short = _total(expand_pairs(baskets.where(f"size(codes) <= {LONG_BASKET}"), "codes"), keys)
+    long = with_row_id(baskets.where(f"size(codes) > {LONG_BASKET}"), "basket")
+    members = long.selectExpr(*keys, "basket", "weight", "explode(codes) AS member")
+    return _with_long_baskets(short, members, keys).where("support_count >= min_count")
 
 
 def expand_pairs(rows: DataFrame, column: str) -> DataFrame:
     """One row for each item of a list as ``first`` and each later item as ``second``. For short lists only."""
     others = [name for name in rows.columns if name != column]
-    return rows.selectExpr("*", f"posexplode(slice({column}, 1, greatest(size({column}) - 1, 0))) AS (place, first)").selectExpr(
-        *others, "first", f"explode(slice({column}, place + 2, size({column}))) AS second"
-    )
+    firsts = rows.selectExpr("*", f"posexplode_outer({column}) AS (place, first)")
+    return firsts.selectExpr(*others, "first", f"explode(slice({column}, place + 2, size({column}))) AS second")
 
 
-def pairs_within(members: DataFrame, keys: Sequence[str], largest: int | None = None) -> DataFrame:
-    """``keys``, first, second for every two distinct values of ``member`` with equal keys, the smaller first.
+def both_ways(one: str, other: str) -> str:
+    """SQL for a generator that gives the pair (first, second) in both orders, under new names."""
+    return f"stack(2, first, second, second, first) AS ({one}, {other})"
 
-    For callers whose result is those pairs. A large group is cut into square tiles that go to different tasks;
-    that step is skipped if ``largest``, a bound on the group size, shows that no group needs it.
-    """
-    keys = list(keys)
-    if largest is not None and largest <= TILE_SIDE:
-        left, right = (members.selectExpr(*keys, f"member AS {name}") for name in ("first", "second"))
-        return left.join(right, keys).where("first < second")
-    large = members.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {TILE_SIDE})) AS tiles")).where("tiles > 1")
-    tiled = members.join(large, keys, "left").fillna({"tiles": 1})
-    own, every = "pmod(hash(member), tiles)", "explode(sequence(0, tiles - 1))"
-    left = tiled.selectExpr(*keys, "member AS first", f"{own} AS tile_row", f"{every} AS tile_column")
-    right = tiled.selectExpr(*keys, "member AS second", f"{every} AS tile_row", f"{own} AS tile_column")
-    tile = [*keys, "tile_row", "tile_column"]
-    return (
-        left.repartition(shuffle_width(members), *tile)
-        .join(right.hint("merge"), tile)
-        .where("first < second")
-        .select(*keys, "first", "second")
-    )
-
-
-def _pairs_of_long_baskets(baskets: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
-    """What long baskets add to the pairs that can be frequent, as ``keys``, first, second, weight.
+
+def _with_long_baskets(short_counts: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the long baskets, given as one row per ``member``, to the counts of all pairs that can be frequent.
 
     A pair that no short basket holds is frequent only if both its items are *core*: in enough long baskets to be
-    frequent through those alone. Only core items are paired up. Every other pair that matters is in ``seen`` and
-    is looked up, so a handful of giant baskets costs no more than reading them.
+    frequent through those alone. Only core items are paired up. Every other pair that matters has been seen in a
+    short basket and is looked up, so a handful of giant baskets costs no more than reading them.
     """
-    members = number_baskets(baskets, "basket").selectExpr(*keys, "basket", "weight", "explode(codes) AS member")
-    reach = members.groupBy(*keys, "member").agg(F.expr("sum(weight) >= min_count AS core"))
-    members = checkpoint(members.join(reach, [*keys, "member"]))
-    paired = pairs_within(members.where("core"), [*keys, "basket", "weight"])
-
-    both_ways = seen.selectExpr("*", "inline(array((first AS member, second AS other), (second AS member, first AS other)))")
-    partners = members.selectExpr(*keys, "basket", "member AS other", "core AS other_core")
-    looked_up = (
-        both_ways.join(members.where("NOT core"), [*keys, "member"])
-        .join(partners, [*keys, "basket", "other"])
-        .where("other_core OR member < other")
-    )
-    columns = [*keys, "first", "second", "weight"]
-    return paired.select(*columns).unionByName(looked_up.select(*columns))
+    seen = checkpoint(short_counts.withColumnRenamed("support_count", "weight"))
+    reach = store(members.groupBy(*keys, "member").agg(F.expr("sum(weight) >= min_count AS core")))
+    marked = store(lookup_join(members, reach, [*keys, "member"]))
+    paired = pairs_within(marked.where("core"), [*keys, "basket", "weight"])
+
+    directed = seen.selectExpr(*keys, "first", "second", both_ways("member", "other"))
+    reached = lookup_join(directed, marked.where("NOT core"), [*keys, "member"])
+    partners = marked.select(*keys, "basket", "member AS other", "core AS other_core")
+    looked_up = lookup_join(reached, partners, [*keys, "basket", "other"]).where("other_core OR member < other")
+    return _total(seen.union(paired.select(*seen.columns)).union(looked_up.select(*seen.columns)), keys)
 
 
 def _total(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return pairs.groupBy(*keys, "first", "second").agg(F.sum("weight").alias("support_count"))
+    return pairs.groupBy(*keys, "first", "second").agg(F.expr("sum(weight) AS support_count"))

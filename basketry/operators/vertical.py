@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import bitmaps
+from basketry.functions.thresholds import Threshold
+from basketry.operators.baskets import Baskets
 from basketry.operators.candidates import viable_candidates
-from basketry.operators.encoding import EncodedBaskets
-from basketry.operators.pairs import frequent_code_pairs
-from basketry.sources.scratch import checkpoint, workspace
+from basketry.operators.encoding import EncodedBaskets, frequent_single_codes
+from basketry.operators.joins import lookup_join, with_row_id
+from basketry.operators.pairs import as_itemsets, frequent_pairs, pairs_of
+from basketry.sources.scratch import Stored, checkpoint, store, workspace
+
+# The two itemsets that a candidate extends: itself without its last and without its last but one item.
+_PARENTS = (
+    "array_remove(itemset, element_at(itemset, -1)) AS left_parent",
+    "array_remove(itemset, element_at(itemset, -2)) AS right_parent",
+)
 
 
 def index_items(baskets: DataFrame, basket_id: str, column: str = "items", keep: Sequence[str] = ()) -> DataFrame:
     """item, ``keep``, block, bits: the baskets of every item, identified by the integer column ``basket_id``."""
-    return (
-        baskets.select(*keep, basket_id, F.explode_outer(column).alias("item"))
-        .where("item IS NOT NULL")
-        .groupBy("item", *keep, bitmaps.block_of(basket_id))
-        .agg(bitmaps.bits_of(basket_id))
-    )
+    members = baskets.select(*keep, basket_id, F.explode_outer(column).alias("item"))
+    return _pack(members.where("item IS NOT NULL"), basket_id, keep)
 
 
 def summarize_index(index: DataFrame, key: str = "item") -> DataFrame:
@@ -39,51 +44,75 @@ def summarize_index(index: DataFrame, key: str = "item") -> DataFrame:
     )
 
 
-def as_singletons(index: DataFrame) -> DataFrame:
-    return index.withColumn("itemset", F.array("item")).drop("item")
-
-
-def with_parents(candidates: DataFrame) -> DataFrame:
-    """Add the two itemsets that a candidate extends: itself without its last and without its last but one item."""
-    return candidates.selectExpr(
-        "*",
-        "array_remove(itemset, element_at(itemset, -1)) AS left_parent",
-        "array_remove(itemset, element_at(itemset, -2)) AS right_parent",
-    )
-
-
-def intersect_parents(candidates: DataFrame, words: DataFrame) -> DataFrame:
-    """The words of each candidate ``itemset``, from the ``words`` of its two parents. Empty words are left out."""
-    shared = [name for name in words.columns if name not in ("itemset", "bits")]
-    left = words.selectExpr(*shared, "itemset AS left_parent", "bits AS left_bits")
-    right = words.selectExpr(*shared, "itemset AS right_parent", "bits AS right_bits")
+def intersect_parents(candidates: Stored, words: DataFrame) -> DataFrame:
+    """The words of each candidate (itemset, left_parent, right_parent) from the ``words`` of its parents."""
+    shared = [name for name in words.columns if name not in ("itemset", "block", "bits")]
+    left = words.selectExpr("block", *shared, "itemset AS left_parent", "bits AS left_bits")
+    right = words.selectExpr("block", *shared, "itemset AS right_parent", "bits AS right_bits")
     return (
-        left.join(with_parents(candidates.select("itemset")), "left_parent")
-        .join(right, ["right_parent", *shared])
-        .selectExpr("itemset", *shared, "left_bits & right_bits AS bits")
+        lookup_join(left, candidates, ["left_parent"])
+        .join(right.hint("merge"), ["block", *shared, "right_parent"])
+        .selectExpr("itemset", *shared, "block", "left_bits & right_bits AS bits")
         .where("bits != 0")
     )
 
 
 def mine_vertically(encoded: EncodedBaskets) -> DataFrame:
-    """The frequent itemsets of two or more codes, level by level, by intersecting the baskets of their parents.
+    """The frequent itemsets of codes, level by level, by intersecting the baskets of their parents.
 
-    Pairs are counted from the baskets, as most pairs of frequent items never meet. Ids are given in a fixed order
-    of the stored baskets, so a task that runs again gives the same ones.
+    Pairs are counted from the baskets, as most pairs of frequent items never meet. A word holds baskets of one
+    weight only, so these get neighbouring ids.
     """
     baskets = encoded.baskets
-    numbered = baskets.frame.sortWithinPartitions("weight", "codes").withColumn("id", F.monotonically_increasing_id())
-    pairs = frequent_code_pairs(baskets.spread(), baskets.measures["longest"])
+    numbered = with_row_id(baskets.frame.where("size(codes) > 2").sortWithinPartitions("weight", "codes"), "id")
+    levels = [store(as_itemsets(pairs_of(baskets)).selectExpr("*", *_PARENTS))]
     with workspace(numbered.sparkSession) as space:
-        words = space.store(as_singletons(index_items(numbered, "id", "codes", keep=["weight", "min_count"])))
-        levels = [space.store(pairs.selectExpr("array(first, second) AS itemset", "support_count"))]
-        words = space.store(intersect_parents(levels[0].for_join(), words.frame))
+        singles = _as_singletons(index_items(numbered, "id", "codes", keep=["weight", "min_count"]))
+        words = space.store(intersect_parents(levels[0], singles))
         # An itemset of k + 1 codes needs k + 1 frequent subsets of k codes.
         while levels[-1].rows > len(levels) + 1:
-            candidates = viable_candidates(levels[-1].frame, levels[-1].rows)
-            words = space.store(intersect_parents(candidates, words.frame))
-            levels.append(space.store(_frequent(words.frame)))
-        return checkpoint(reduce(DataFrame.unionByName, (level.frame for level in levels)))
+            candidates = store(viable_candidates(levels[-1]).selectExpr("itemset", *_PARENTS))
+            words = space.store(intersect_parents(candidates, words.spread(words.rows)))
+            levels.append(store(_frequent(words.spread(words.rows))))
+    found = (level.frame.select("itemset", "support_count") for level in levels)
+    return reduce(DataFrame.union, found, frequent_single_codes(baskets))
+
+
+def triple_intersections(baskets: DataFrame, basket_id: str, min_support: float) -> DataFrame:
+    """The vertical miner's third level laid open, for every three items whose pairs are all frequent.
+
+    Gives itemset; left_count and right_count, the baskets of its parents; support_count and id_xor, the number and
+    checksum of the baskets they share; and is_frequent.
+    """
+    threshold = Threshold(min_support)
+    counted, basket_count = frequent_pairs(Baskets(baskets), threshold)
+    pairs = store(counted.selectExpr("itemset", "support_count", *_PARENTS))
+    triples = viable_candidates(pairs).selectExpr("itemset", *_PARENTS)
+    for side in ("left", "right"):
+        counts = pairs.select(f"itemset AS {side}_parent", f"support_count AS {side}_count")
+        triples = lookup_join(triples, counts, [f"{side}_parent"])
+    candidates = store(triples)
+
+    needed = store(candidates.spread(candidates.rows).selectExpr("explode(itemset) AS item").distinct())
+    members = lookup_join(baskets.select(basket_id, F.explode_outer("items").alias("item")), needed, ["item"], "semi")
+    singles = checkpoint(_as_singletons(_pack(members, basket_id)))
+    shared = summarize_index(intersect_parents(candidates, intersect_parents(pairs, singles)), "itemset")
+    return candidates.frame.join(shared.hint("merge"), "itemset", "left").selectExpr(
+        "itemset",
+        "left_count",
+        "right_count",
+        "coalesce(basket_count, 0) AS support_count",
+        "coalesce(id_xor, 0) AS id_xor",
+        f"coalesce(basket_count, 0) >= {threshold.count(basket_count)} AS is_frequent",
+    )
+
+
+def _pack(members: DataFrame, basket_id: str, keep: Sequence[str] = ()) -> DataFrame:
+    return members.groupBy("item", *keep, bitmaps.block_of(basket_id)).agg(bitmaps.bits_of(basket_id))
+
+
+def _as_singletons(index: DataFrame) -> DataFrame:
+    return index.selectExpr("array(item) AS itemset", "* EXCEPT (item)")
 
 
 def _frequent(words: DataFrame) -> DataFrame:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
+    context = spark.sparkContext
+    location = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
@@ -16,14 +24,45 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output {path} already exists")
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or something in it."""
+    inner, outer = (
+        system.makeQualified(location).toString().rstrip("/") + "/"
+        for system, location in (resolve(spark, path), resolve(spark, folder))
+    )
+    return inner.startswith(outer)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of a folder, none if it is missing."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+class OwnFolders:
+    """The folders that one run has made. It is the only way this library removes anything."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, folder: str) -> None:
+        """Make a folder. One that is there already belongs to someone else and will never be removed."""
+        system, location = resolve(self._spark, folder)
+        if not system.exists(location) and system.mkdirs(location):
+            self._made.add(folder)
+
+    def release(self, folder: str) -> None:
+        """Remove a folder if ``make`` made it."""
+        if folder in self._made:
+            system, location = resolve(self._spark, folder)
+            system.delete(location, True)
+            self._made.remove(folder)

@@ -1,60 +1,72 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Everything stored here outlives the executor that wrote it, so a lost executor costs its running tasks only.
+Results are measured while they are written, and those measures, not estimates, decide what may be broadcast.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from typing import Any
-from urllib.parse import urlparse
+from dataclasses import dataclass, replace
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+
+from basketry.sources.filesystem import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 32 << 20
+ROWS_PER_TASK = 250_000
 
-# Adaptive execution packs a table of this size into very few partitions.
-_FEW_PARTITIONS_BYTES = 64 << 20
-_WORTH_SPREADING_BYTES = 256 << 10
+# Adaptive execution gives a result at least one partition for this many bytes, as long as cores are free.
+_BYTES_PER_PARTITION = 8 << 20
 
 
 @dataclass(frozen=True)
-class Materialized:
-    """A stored DataFrame with what was measured while it was written."""
+class Stored:
+    """A stored DataFrame with its number of rows, its size in bytes and further measures."""
 
     frame: DataFrame
     rows: int
     size: int
-    measures: Mapping[str, Any]
+    measures: Mapping[str, int]
 
-    def for_join(self) -> DataFrame:
-        """The frame as a join side: broadcast if its measured size allows that, otherwise shuffled.
+    @property
+    def broadcastable(self) -> bool:
+        return self.size <= BROADCAST_LIMIT_BYTES
 
-        The choice is made here because the planner only has estimates for a checkpoint, and would shuffle the
-        other, large side before it learnt better. Adaptive execution splits hot keys of the shuffled join.
-        """
-        return self.frame.hint("broadcast" if self.size <= BROADCAST_LIMIT_BYTES else "merge")
+    def where(self, condition: str) -> Stored:
+        """Some of the rows. The measures remain as upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
 
-    def spread(self) -> DataFrame:
-        """The frame over all cores, for steps that do much work per stored byte."""
-        if _WORTH_SPREADING_BYTES < self.size < _FEW_PARTITIONS_BYTES:
-            return self.frame.repartition(self.frame.sparkSession.sparkContext.defaultParallelism)
-        return self.frame
+    def select(self, *expressions: str) -> Stored:
+        """Other columns of about the same width, given as SQL."""
+        return replace(self, frame=self.frame.selectExpr(*expressions))
 
+    def spread(self, work: float) -> DataFrame:
+        """The frame in as many partitions as suit a step that expands it into ``work`` rows.
 
-def materialize(frame: DataFrame, **measures: Column) -> Materialized:
-    """Checkpoint a frame, counting its rows, its bytes and the given aggregates in the same job."""
-    shared_folder(frame.sparkSession)
+        Spark sizes tasks by their input, so it would leave a small table with much work to one core. With little
+        work, on the other hand, a single partition saves the shuffles of the following joins and aggregations.
+        """
+        needed = math.ceil(max(work, self.rows) / ROWS_PER_TASK)
+        tasks = min(needed, self.frame.sparkSession.sparkContext.defaultParallelism)
+        if self.size > tasks * _BYTES_PER_PARTITION:
+            return self.frame
+        return self.frame.repartition(tasks) if needed > 1 else self.frame.coalesce(1)
+
+
+def store(frame: DataFrame, **measures: str) -> Stored:
+    """Checkpoint a frame and measure it in the same job. Measures are SQL aggregates; they are 0 without rows."""
     observed, observation = _observed(frame, measures)
-    return _measured(observed.checkpoint(), observation)
+    return _measured(checkpoint(observed), observation)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -62,17 +74,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def shuffle_width(frame: DataFrame) -> int:
-    """The configured number of shuffle partitions, for shuffles that adaptive execution must not narrow."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset, and then gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
-    if current and (not configured or urlparse(configured).path.rstrip("/") in current):
+    if current and (not configured or _plain_path(current).startswith(_plain_path(configured))):
         return current
     if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
@@ -95,7 +102,7 @@ class Workspace:
     def __init__(self, folder: str) -> None:
         self._folder = folder
 
-    def store(self, frame: DataFrame, **measures: Column) -> Materialized:
+    def store(self, frame: DataFrame, **measures: str) -> Stored:
         path = f"{self._folder}/{uuid.uuid4().hex}"
         observed, observation = _observed(frame, measures)
         observed.write.parquet(path)
@@ -105,12 +112,12 @@ class Workspace:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace in a folder of its own, removed on exit. Checkpoint whatever is needed afterwards."""
-    folder = new_folder(spark, "workspace")
+    folder, own = new_folder(spark, "workspace"), OwnFolders(spark)
+    own.make(folder)
     try:
         yield Workspace(folder)
     finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        own.release(folder)
 
 
 @functools.cache
@@ -118,32 +125,32 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="basketry-", ignore_cleanup_errors=True)
 
 
-def _observed(frame: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+def _plain_path(folder: str) -> str:
+    return unquote(urlparse(folder).path).rstrip("/") + "/"
+
+
+def _observed(frame: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+    aggregates = {"rows": "count(*)", "size": f"sum({row_bytes})", **measures}
     observation = Observation()
-    observed = frame.observe(
-        observation,
-        F.expr("count(*) AS rows"),
-        F.expr(f"coalesce(sum({row_bytes}), 0) AS size"),
-        *(aggregate.alias(name) for name, aggregate in measures.items()),
-    )
-    return observed, observation
+    columns = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items())
+    return frame.observe(observation, *columns), observation
 
 
-def _measured(frame: DataFrame, observation: Observation) -> Materialized:
-    measures = dict(observation.get)
-    return Materialized(frame, measures.pop("rows"), measures.pop("size"), measures)
+def _measured(frame: DataFrame, observation: Observation) -> Stored:
+    measures = {name: int(value or 0) for name, value in observation.get.items()}
+    return Stored(frame, measures.pop("rows"), measures.pop("size"), measures)
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in Spark's row format, padding included."""
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(["16L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
     if not isinstance(data_type, ArrayType):
         return "8L"
-    if isinstance(data_type.elementType, (StringType, StructType, ArrayType)):
+    if isinstance(data_type.elementType, (StringType, BinaryType, StructType, ArrayType)):
         element = _bytes_of("element", data_type.elementType)
         return f"24L + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
     return f"24L + 8L * coalesce(array_size({value}), 0)"
