@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+
+from basketry.functions.quoting import quote_name, quote_text
 
 FEATURE_PREFIX = "feat_"
 LABEL_COLUMN = "target"
 LABEL_PREFIX = "target_"
 
 
-def feature_items(columns: Sequence[str], with_label: bool = False, prefix: str = FEATURE_PREFIX) -> Column:
-    """The items of a row that has these columns: its positive features in column order, then its label.
+def feature_items(schema: StructType, with_label: bool = False, prefix: str = FEATURE_PREFIX) -> Column:
+    """The items of a row of this schema: its positive features in column order, then its label.
 
     Features may be numbers or text; null, NaN and text that is no number give no item. Neither does a label
     that is null, empty or not among the columns.
     """
-    items = [
-        f"if(nanvl(try_cast({_identifier(name)} AS double), 0D) > 0D, {_text(name)}, null)"
-        for name in columns
-        if name.startswith(prefix)
-    ]
-    if with_label and LABEL_COLUMN in columns:
+    features = [field for field in schema if field.name.startswith(prefix)]
+    items = [f"if({_is_positive(field)}, {quote_text(field.name)}, null)" for field in features]
+    if with_label and LABEL_COLUMN in schema.names:
         items.append(f"concat('{LABEL_PREFIX}', nullif(string({LABEL_COLUMN}), ''))")
-    return F.expr(f"array_compact(array({', '.join(items) or 'string(null)'}))")
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return F.expr(f"filter(array({', '.join(items) or 'string(null)'}), item -> item IS NOT NULL)")
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _is_positive(field: StructField) -> str:
+    """Spark ranks NaN above all numbers, so it is replaced. Most texts are "0", which is not worth parsing."""
+    value = quote_name(field.name)
+    if isinstance(field.dataType, IntegralType):
+        return f"{value} > 0"
+    if isinstance(field.dataType, StringType):
+        return f"{value} != '0' AND nanvl(try_cast({value} AS double), 0D) > 0D"
+    return f"nanvl(double({value}), 0D) > 0D"

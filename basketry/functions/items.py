@@ -11,7 +11,7 @@ WHITESPACE_DELIMITER = "whitespace"
 
 # What surrounds or separates items: Unicode's white space, which ends at U+3000, and U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-_WHITE_SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 
 def check_delimiter(delimiter: str) -> str:
@@ -20,28 +20,29 @@ def check_delimiter(delimiter: str) -> str:
     return delimiter
 
 
-def strip_item(item: Column) -> Column:
-    """The text without white space at its ends. Looking at the ends first is much cheaper than trimming."""
-    white = F.lit(WHITE_SPACE)
-    padded = F.contains(white, F.substring(item, 1, 1)) | F.contains(white, F.substring(item, -1, 1))
-    return F.when(padded, F.btrim(item, white)).otherwise(item)
-
-
-def clean_item(column: str) -> Column:
-    """The stripped item, or null if nothing is left of it."""
-    return F.nullif(strip_item(F.col(column)), F.lit(""))
+def clean_item(item: Column | str) -> Column:
+    """The text without white space at its ends, or null if nothing is left of it."""
+    return F.nullif(F.btrim(item, F.lit(WHITE_SPACE)), F.lit(""))
 
 
 def strip_items(items: Column | str) -> Column:
     """The stripped, non-empty texts of a list, in its order and with repeats. That is all the miners need."""
-    return F.array_remove(F.transform(items, lambda item: F.coalesce(strip_item(item.cast("string")), F.lit(""))), "")
+    stripped = F.transform(items, lambda item: F.coalesce(F.btrim(item.cast("string"), F.lit(WHITE_SPACE)), F.lit("")))
+    return F.array_remove(stripped, "")
 
 
 def split_items(line: Column | str, delimiter: str = ",") -> Column:
-    """Like ``strip_items``, for a line. The delimiter is literal, except for the word ``whitespace``."""
+    """Like ``strip_items``, for a line. The delimiter is literal, except for the word ``whitespace``.
+
+    Where a pattern can describe the items themselves, one pass in generated code both splits and strips.
+    """
     if delimiter == WHITESPACE_DELIMITER:
-        return F.array_remove(F.split(line, _WHITE_SPACE_PATTERN), "")
-    return F.array_remove(F.transform(F.split(line, _literal_pattern(delimiter)), strip_item), "")
+        return F.regexp_extract_all(line, F.lit(f"[^{_WHITE_SPACE_CLASS}]+"), 0)
+    separator = _literal_pattern(delimiter)
+    if len(delimiter) > 1:
+        return strip_items(F.split(line, separator))
+    end = f"[^{separator}{_WHITE_SPACE_CLASS}]"
+    return F.regexp_extract_all(line, F.lit(f"{end}(?:[^{separator}]*{end})?"), 0)
 
 
 def normalize_items(items: Column | str) -> Column:
@@ -60,7 +61,7 @@ def split_pieces(line: Column | str, delimiter: str = ",") -> Column:
     Only plain spaces are trimmed, and ``whitespace`` means ASCII white space; miners clean up the rest.
     """
     if delimiter == WHITESPACE_DELIMITER:
-        return F.array_remove(F.split(line, r"\s+"), "")
+        return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
     return F.array_remove(F.transform(F.split(line, _literal_pattern(delimiter)), lambda piece: F.trim(piece)), "")
 
 

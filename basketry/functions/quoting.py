@@ -1,0 +1,11 @@
+"""Names and texts from outside, made safe for use in a Spark SQL expression."""
+
+from __future__ import annotations
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

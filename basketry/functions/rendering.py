@@ -1,4 +1,4 @@
-"""The text form of results, and the order in which result files list them."""
+"""The text form of results, the way back from it, and the order in which result files list them."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ResultFormat:
-    """One kind of result: its typed columns, and SQL for its text line and its sort keys."""
+    """One kind of result: its typed columns, and SQL for its line, its columns ``parsed`` from that, its order."""
 
     schema: str
     line: str
+    parsed: tuple[str, ...]
     order: tuple[str, ...]
 
     def with_line(self, results: DataFrame) -> DataFrame:
@@ -32,10 +33,30 @@ def _six_decimals(number: str) -> str:
     return f"format_number({number}, '0.000000')"
 
 
+def _before(marker: str, text: str = "line") -> str:
+    return f"substring_index({text}, '{marker}', 1)"
+
+
+def _after(marker: str, text: str = "line") -> str:
+    return f"substring_index({text}, '{marker}', -1)"
+
+
+def _figure(name: str) -> str:
+    return _before(r"\t", _after(rf"\t{name}="))
+
+
+_ITEMS = _before(r"\tcount=")
+_SIDES = _before(r"\tconfidence=")
+
 # bread,milk<TAB>count=3<TAB>support=0.250000
 ITEMSETS = ResultFormat(
     schema="itemset array<string>, support_count bigint, support double",
     line=rf"concat({_joined('itemset')}, '\tcount=', support_count, '\tsupport=', {_six_decimals('support')})",
+    parsed=(
+        f"split({_ITEMS}, ',') AS itemset",
+        f"bigint({_figure('count')}) AS support_count",
+        f"double({_figure('support')}) AS support",
+    ),
     order=("size(itemset)", "itemset"),
 )
 
@@ -49,5 +70,12 @@ RULES = ResultFormat(
         rf" '\tconfidence=', {_six_decimals('confidence')},"
         rf" '\tsupport_count=', support_count, '\tsupport=', {_six_decimals('support')})"
     ),
+    parsed=(
+        f"split({_before(' -> ', _SIDES)}, ',') AS antecedent",
+        f"split({_after(' -> ', _SIDES)}, ',') AS consequent",
+        f"double({_figure('confidence')}) AS confidence",
+        f"bigint({_figure('support_count')}) AS support_count",
+        f"double({_figure('support')}) AS support",
+    ),
     order=("size(antecedent) + size(consequent)", "antecedent", "consequent"),
 )

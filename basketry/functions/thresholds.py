@@ -5,9 +5,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _LARGEST_COUNT = 2**63 - 1
 
 
@@ -51,7 +48,7 @@ class Threshold:
         demanded = self.min_support * basket_count if self.min_support <= 1 else self.min_support
         return min(max(self.floor, math.ceil(demanded)), _LARGEST_COUNT)
 
-    def column(self, basket_count: Column) -> Column:
-        support = F.lit(self.min_support)
-        demanded = support * basket_count if self.min_support <= 1 else support
-        return F.when(basket_count > 0, F.greatest(F.lit(self.floor), F.ceil(demanded))).otherwise(0)
+    def sql(self, basket_count: str) -> str:
+        """``count`` as an expression over a column."""
+        demanded = f"{self.min_support!r}D" + (f" * {basket_count}" if self.min_support <= 1 else "")
+        return f"if({basket_count} > 0, greatest({self.floor}L, ceil({demanded})), 0L)"

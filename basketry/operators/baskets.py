@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.items import normalize_items, parse_items
 from basketry.functions.subsets import if_at_least
+from basketry.functions.thresholds import Threshold
+from basketry.operators.joins import lookup_join
 from basketry.sources.scratch import Stored, store
 
 
@@ -17,44 +20,73 @@ from basketry.sources.scratch import Stored, store
 class Baskets:
     """Baskets in either layout, with the columns ``by`` that divide them into separately mined groups.
 
-    Without a ``key`` every row is a basket with the array ``items``; if they are ``weighted``, it stands for
-    ``weight`` equal baskets. With a ``key`` every row names one ``item`` of the basket that the key columns
-    identify. Null and repeated items are ignored, as are baskets without items and rows with a null group.
+    Without a ``key`` every row has the array ``items`` and stands for one basket, or for as many equal ones as the
+    column ``copies`` says. With a ``key`` every row names one ``item`` of the basket that the key columns identify.
+    Null and repeated items are ignored, as are baskets without items and rows with a null group. Mining reads the
+    frame twice, so it must give the same rows both times.
     """
 
     frame: DataFrame
     key: Sequence[str] = ()
     by: Sequence[str] = ()
-    weighted: bool = False
+    copies: str | None = None
 
     @property
-    def weight(self) -> Column:
-        return F.expr("bigint(weight) AS weight" if self.weighted else "1L AS weight")
+    def weight(self) -> str:
+        """SQL for the number of baskets that a list stands for."""
+        return f"bigint({self.copies or 1})"
 
-    def tally(self) -> DataFrame:
-        """``by``, item, mentions. Each group's row with a null item holds its number of baskets.
+    @cached_property
+    def tally(self) -> Stored:
+        """``by``, item, mentions. Each group's row with a null item holds its number of non-empty baskets.
 
         An item that a basket lists twice counts twice, so mentions are an upper bound of an item's support. That
         is enough to rule items out, and spares long-form rows the shuffle that removing their repeats would take.
         """
         rows = self.frame.dropna(subset=list(self.by)) if self.by else self.frame
-        if self.key:
-            named, mentions = rows.where("item IS NOT NULL"), F.expr("count(*) AS mentions")
-            sizes = named.select(*self.by, *self.key).distinct().groupBy(*self.by).agg(mentions)
-            return named.groupBy(*self.by, "item").agg(mentions).unionByName(sizes, allowMissingColumns=True)
+        counted = self._tally_rows(rows) if self.key else self._tally_lists(rows)
+        return store(counted, baskets="sum(if(item IS NULL, mentions, 0))")
+
+    @property
+    def count(self) -> int:
+        """The number of non-empty baskets in all groups together."""
+        return self.tally.measures["baskets"]
+
+    @property
+    def group_sizes(self) -> Stored:
+        """``by``, basket_count."""
+        return self.tally.where("item IS NULL").select(*self.by, "mentions AS basket_count").tightened()
+
+    def shortlist(self, threshold: Threshold) -> Stored:
+        """``by``, item, mentions, basket_count, min_count for the items that may be frequent."""
+        items = self.tally.frame.where("item IS NOT NULL")
+        if self.by:
+            items = lookup_join(items, self.group_sizes, self.by)
+            items = items.selectExpr("*", f"{threshold.sql('basket_count')} AS min_count")
+        else:
+            items = items.selectExpr("*", f"{self.count}L AS basket_count", f"{threshold.count(self.count)}L AS min_count")
+        return self.tally.bounding(items.where("mentions >= min_count"), factor=2).tightened()
+
+    def no_itemsets(self) -> DataFrame:
+        """An empty result of mining these baskets."""
+        nothing = self.tally.frame.where("false")
+        return nothing.selectExpr(*self.by, "array(item) AS itemset", "mentions AS support_count", "0D AS support")
+
+    def _tally_rows(self, rows: DataFrame) -> DataFrame:
+        named, mentions = rows.where("item IS NOT NULL"), F.expr("count(*) AS mentions")
+        sizes = named.selectExpr(*self.by, *self.key).distinct().groupBy(*self.by).agg(mentions)
+        return named.groupBy(*self.by, "item").agg(mentions).unionByName(sizes, allowMissingColumns=True)
+
+    def _tally_lists(self, rows: DataFrame) -> DataFrame:
         return (
-            rows.select(*self.by, self.weight, F.expr("array_compact(items) AS items"))
-            .selectExpr(*self.by, "weight", "explode(if(size(items) > 0, concat(items, array(null)), null)) AS item")
+            rows.selectExpr(*self.by, "items", f"if(array_max(items) IS NULL, 0, {self.weight}) AS weight")
+            .selectExpr(*self.by, "weight", "posexplode_outer(concat(array(null), items)) AS (place, item)")
+            .where("item IS NOT NULL OR coalesce(place, 0) = 0")
             .groupBy(*self.by, "item")
             .agg(F.expr("sum(weight) AS mentions"))
         )
 
 
-def store_tally(tally: DataFrame) -> Stored:
-    """Store a tally and measure its total number of ``baskets``."""
-    return store(tally, baskets="sum(if(item IS NULL, mentions, 0))")
-
-
 def parse_baskets(lines: DataFrame, delimiter: str = ",", column: str = "value") -> DataFrame:
     """Replace a column of basket text by its canonical ``items``, and drop the lines that hold none."""
     return lines.withColumn("items", if_at_least(parse_items(column, delimiter), 1)).drop(column)
@@ -68,12 +100,6 @@ def clean_baskets(rows: DataFrame, column: str = "items") -> DataFrame:
 def gather_baskets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``key``, items from long-form rows of ``key``, item; for writing baskets out, as the miners take either form.
 
-    Repeats go first, in a shuffle that spreads even the largest basket, so a task gathers no more than it returns.
+    Repeats go before the shuffle, so however many rows a basket has, a task holds no more than the list it returns.
     """
-    members = rows.where("item IS NOT NULL").select(*key, "item").distinct()
-    return members.groupBy(*key).agg(F.expr("sort_array(collect_list(item)) AS items"))
-
-
-def merge_copies(baskets: DataFrame) -> DataFrame:
-    """Equal rows once, with their number as ``weight``."""
-    return baskets.groupBy(*baskets.columns).agg(F.expr("count(*) AS weight"))
+    return rows.where("item IS NOT NULL").groupBy(*key).agg(F.expr("sort_array(collect_set(item)) AS items"))

@@ -32,23 +32,22 @@ class ItemsetMatcher:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "itemset", order: Sequence[Column | str] = ()) -> ItemsetMatcher:
         """Anchor each row at the item it shares with the fewest others. ``set_id`` ascends in the given order."""
-        numbered = (rows.orderBy(*order) if order else rows).selectExpr("*", "monotonically_increasing_id() AS set_id")
         length = f"size({column})"
-        sets = store(numbered, longest=f"max({length})", members=f"sum({length})", empty=f"count_if({length} = 0)")
+        sets = store(
+            rows.selectExpr("*", "monotonically_increasing_id() AS set_id"),
+            longest=f"max({length})",
+            members=f"sum({length})",
+            empty=f"count_if({length} = 0)",
+        )
         spread = sets.spread(sets.measures["members"])
         members = spread.selectExpr("set_id", f"explode({column}) AS anchor")
-        sharing = store(members.groupBy("anchor").agg(F.expr("count(*) AS sharing")))
+        sharing = sets.bounding(members.groupBy("anchor").agg(F.expr("count(*) AS sharing")), factor=2).tightened()
         anchors = lookup_join(members, sharing, ["anchor"]).groupBy("set_id")
         anchors = anchors.agg(F.expr("min(struct(sharing, anchor)).anchor AS anchor"))
-        anchored = store(spread.join(anchors.hint("merge"), "set_id", "left"))
-        return cls(anchored, column, sets.measures["longest"], sets.measures["empty"] > 0)
-
-    @classmethod
-    def of_codes(cls, itemsets: DataFrame) -> ItemsetMatcher:
-        """Anchor non-empty itemsets of sorted codes at their first code, which is their rarest."""
-        anchored = itemsets.selectExpr("*", "itemset[0] AS anchor", "monotonically_increasing_id() AS set_id")
-        sets = store(anchored, longest="max(size(itemset))")
-        return cls(sets, "itemset", sets.measures["longest"])
+        anchored = spread.join(anchors.hint("merge"), "set_id", "left")
+        if order:
+            anchored = anchored.orderBy(*order).withColumn("set_id", F.monotonically_increasing_id())
+        return cls(store(anchored), column, sets.measures["longest"], sets.measures["empty"] > 0)
 
     def match(self, baskets: DataFrame, items: str = "items", by: Sequence[str] = ()) -> DataFrame:
         """Every basket joined with every set that it contains and whose ``by`` columns equal its own.
@@ -65,20 +64,15 @@ class ItemsetMatcher:
             met = met.where(contains_all(items, self.column, self.longest))
         return met.drop("anchor", "_basket")
 
-    def count(self, baskets: DataFrame, items: str = "items", weight: str = "1", per: Sequence[str] = ()) -> DataFrame:
-        """The sets that some basket contains, with their support_count, separately for the groups ``per``."""
-        counts = self.match(baskets, items).groupBy("set_id", *per).agg(F.expr(f"sum({weight}) AS support_count"))
-        return lookup_join(counts, self.sets, ["set_id"]).drop("set_id", "anchor")
-
-    def count_all(self, baskets: DataFrame, items: str = "items", weight: str = "1") -> DataFrame:
+    def count(self, baskets: DataFrame) -> DataFrame:
         """All sets with their support_count, which may be 0."""
-        counts = self.match(baskets, items).groupBy("set_id").agg(F.expr(f"sum({weight}) AS support_count"))
+        counts = self.match(baskets.select("items")).groupBy("set_id").agg(F.expr("count(*) AS support_count"))
         counted = self.sets.frame.join(counts.hint("merge"), "set_id", "left")
         return counted.fillna({"support_count": 0}).drop("set_id", "anchor")
 
     def _meet(self, baskets: DataFrame, keep: Sequence[str], items: str, by: Sequence[str]) -> DataFrame:
         if not self.has_empty:
-            probes = baskets.select(*keep, F.explode_outer(items).alias("anchor"))
+            probes = baskets.select(*keep, F.expr(f"explode_outer({items}) AS anchor"))
             return lookup_join(probes, self.sets, ["anchor", *by])
         # Inside a struct, null equals null.
         probes = baskets.select(*keep, F.expr(f"explode(concat({items}, array(null))) AS anchor"))
@@ -86,23 +80,6 @@ class ItemsetMatcher:
         return lookup_join(probes.withColumn("anchor", F.struct("anchor")), sets, ["anchor", *by])
 
 
-def count_itemsets(baskets: DataFrame, itemsets: DataFrame) -> Stored:
-    """itemset, support_count for each distinct ``itemset``, frequent or not, from one scan of canonical baskets.
-
-    The empty itemset is always among them; its count is also given as the measure ``baskets``.
-    """
-    empty = baskets.sparkSession.range(0, 1, 1, 1).selectExpr("array() AS itemset")
-    matcher = ItemsetMatcher.of(itemsets.select("itemset").union(empty).distinct())
-    return store(matcher.count_all(baskets.select("items")), baskets="max(support_count)")
-
-
-def with_support(baskets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add support_count and support to rows with a canonical ``itemset``. Without baskets, support is null."""
-    counts = count_itemsets(baskets, entries)
-    support = F.expr(f"try_divide(support_count, {counts.measures['baskets']}L) AS support")
-    return lookup_join(entries, counts, ["itemset"]).select(*entries.columns, "support_count", support)
-
-
 def tag_baskets(baskets: DataFrame, basket_id: str, entries: DataFrame, entry_id: str) -> DataFrame:
     """``basket_id``, match_count, best_match, covered_items for the baskets that contain some entry's ``itemset``.
 

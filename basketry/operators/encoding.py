@@ -1,112 +1,87 @@
-"""The step that all miners share: find the items that may be frequent, and rewrite the baskets as numbers.
+"""Rewriting baskets as numbers, for the miners that work by joins.
 
-Each such item gets a code, the rarest the lowest. Baskets keep only these codes, and baskets that are then equal
-merge into one row with a weight, so any number of copies costs as much as one. When groups are mined separately,
-each group's items get codes of their own. The miners therefore know nothing of groups or item types: they see
-sorted ``codes``, a ``weight`` and the ``min_count`` that applies to them.
+Each item that may be frequent gets a code, the rarest the lowest. Baskets keep only these codes, and baskets that
+are then equal merge into one row with a weight, so any number of copies costs as much as one. When groups are mined
+separately, each group's items get codes of their own. The miners therefore know nothing of groups or item types:
+they see sorted ``codes``, a ``weight`` and the ``min_count`` that applies to them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DataType, LongType
 
-from basketry.functions.thresholds import Threshold
 from basketry.operators import lookup
-from basketry.operators.baskets import Baskets, store_tally
+from basketry.operators.baskets import Baskets
 from basketry.operators.joins import lookup_join, with_row_id
 from basketry.sources.scratch import Stored, store
 
 
+class Codebook(Protocol):
+    item_count: int
+
+    def encode(self, baskets: Baskets) -> DataFrame:
+        """codes, weight, min_count."""
+
+    def decode(self, counted: DataFrame) -> DataFrame:
+        """From (itemset, support_count) in codes to the group columns, itemset, support_count and support."""
+
+
 class InlineCodebook:
     """Up to a few thousand items of one group, built into the plan. Codes run from 0 without gaps."""
 
-    def __init__(self, tally: DataFrame, entries: Sequence[Row], basket_count: int, min_count: int) -> None:
-        self._spark = tally.sparkSession
-        self._item_type = tally.schema["item"].dataType
-        self._entries = entries
-        self._min_count = min_count
-        self.basket_count = basket_count
+    def __init__(self, entries: Sequence[Row], item_type: DataType) -> None:
+        self._entries = sorted(entries, key=lambda row: (row.mentions, row.item))
+        self._item_type = item_type
         self.item_count = len(entries)
 
-    @classmethod
-    def fit(cls, tally: DataFrame, threshold: Threshold) -> InlineCodebook | None:
-        """The codebook, or None if too many items may be frequent for one."""
-        commonest = (
-            tally.selectExpr("item", "hash(item) AS item_hash", "mentions")
-            .orderBy(F.expr("item IS NOT NULL"), F.desc("mentions"), "item")
-            .take(lookup.INLINE_LIMIT + 2)
-        )
-        basket_count = commonest[0].mentions if commonest else 0
-        min_count = threshold.count(basket_count)
-        entries = [row for row in reversed(commonest[1:]) if row.mentions >= min_count]
-        return cls(tally, entries, basket_count, min_count) if len(entries) <= lookup.INLINE_LIMIT else None
-
-    def group_sizes(self) -> DataFrame:
-        return self._spark.range(1).selectExpr(f"{self.basket_count}L AS basket_count")
-
     def encode(self, baskets: Baskets) -> DataFrame:
         entries = [(row.item, row.item_hash, code) for code, row in enumerate(self._entries)]
         code_of = lookup.inline_lookup(entries, self._item_type, LongType())
-        min_count = F.expr(f"{self._min_count}L AS min_count")
         if baskets.key:
             coded = baskets.frame.select(*baskets.key, code_of(F.col("item")).alias("code"))
-            gathered = coded.groupBy(*baskets.key).agg(F.expr("sort_array(collect_set(code)) AS codes"))
-            return gathered.select("codes", baskets.weight, min_count)
-        codes = F.sort_array(F.array_distinct(F.array_compact(F.transform("items", code_of))))
-        return baskets.frame.select(F.coalesce(codes, F.array()).alias("codes"), baskets.weight, min_count)
+            coded = coded.groupBy(*baskets.key).agg(F.expr("collect_set(code) AS codes"))
+        else:
+            codes = F.array_distinct(F.array_compact(F.transform("items", code_of)))
+            coded = baskets.frame.withColumn("codes", F.coalesce(codes, F.array()))
+        min_count = self._entries[0].min_count
+        return coded.selectExpr("sort_array(codes) AS codes", f"{baskets.weight} AS weight", f"{min_count}L AS min_count")
 
     def decode(self, counted: DataFrame) -> DataFrame:
         items = lookup.list_literal([row.item for row in self._entries], self._item_type)
-        return counted.select(
-            F.sort_array(F.transform("itemset", lambda code: F.get(items, code.cast("int")))).alias("itemset"),
+        return counted.withColumn("items", items).selectExpr(
+            "sort_array(transform(itemset, code -> items[int(code)])) AS itemset",
             "support_count",
-            F.expr(f"support_count / {max(self.basket_count, 1)}L AS support"),
-            F.expr("itemset AS codes"),
+            f"support_count / {self._entries[0].basket_count}L AS support",
         )
 
 
 class TableCodebook:
     """Any number of items and groups, held in a table and applied by joins."""
 
-    def __init__(self, tally: DataFrame, threshold: Threshold, by: Sequence[str]) -> None:
+    def __init__(self, shortlist: Stored, by: Sequence[str]) -> None:
         self._by = list(by)
-        counted = store_tally(tally)
-        self.basket_count = counted.measures["baskets"]
-        self._sizes = counted.where("item IS NULL").select(*by, "mentions AS basket_count")
-        items = counted.where("item IS NOT NULL").spread(counted.rows)
-        if by:
-            items = lookup_join(items, self._sizes, by)
-        else:
-            items = items.selectExpr("*", f"{self.basket_count}L AS basket_count")
-        self._table = store(
-            items.withColumn("min_count", threshold.column(F.col("basket_count")))
-            .where("mentions >= min_count")
-            .orderBy("mentions", F.desc("item"), *by)
-            .selectExpr(*by, "item", "basket_count", "min_count", "monotonically_increasing_id() AS code")
-        )
+        ordered = shortlist.spread(shortlist.rows).orderBy("mentions", "item", *by)
+        self._table = store(ordered.selectExpr("* EXCEPT (mentions)", "monotonically_increasing_id() AS code"))
         self.item_count = self._table.rows
 
-    def group_sizes(self) -> DataFrame:
-        return self._sizes.frame
-
     def encode(self, baskets: Baskets) -> DataFrame:
         key = baskets.key or ["_basket"]
+        weight = f"{baskets.weight} AS weight"
         if baskets.key:
-            members = baskets.frame.select(*key, *self._by, baskets.weight, "item")
+            members = baskets.frame.selectExpr(*key, *self._by, weight, "item")
         else:
-            numbered = with_row_id(baskets.frame.select(*self._by, baskets.weight, "items"), "_basket")
+            numbered = with_row_id(baskets.frame.selectExpr(*self._by, weight, "items"), "_basket")
             members = numbered.selectExpr(*key, *self._by, "weight", "explode(items) AS item")
         return (
             lookup_join(members, self._table, [*self._by, "item"])
             .groupBy(*key, *self._by, "weight", "min_count")
             .agg(F.expr("sort_array(collect_set(code)) AS codes"))
-            .select("codes", "weight", "min_count")
+            .selectExpr("codes", "weight", "min_count")
         )
 
     def decode(self, counted: DataFrame) -> DataFrame:
@@ -115,32 +90,17 @@ class TableCodebook:
             lookup_join(members, self._table, ["code"])
             .groupBy(*self._by, "codes", "support_count", "basket_count")
             .agg(F.expr("sort_array(collect_list(item)) AS itemset"))
-            .selectExpr(*self._by, "itemset", "support_count", "support_count / basket_count AS support", "codes")
+            .selectExpr(*self._by, "itemset", "support_count", "support_count / basket_count AS support")
         )
 
 
-@dataclass(frozen=True)
-class EncodedBaskets:
-    """Baskets as codes, weight and min_count, and the codebook that leads back to items.
-
-    ``codebook.decode`` turns rows of (itemset, support_count) that are in codes into rows of the group columns,
-    itemset, support_count, support and codes.
-    """
-
-    coded: DataFrame
-    codebook: InlineCodebook | TableCodebook
-
-    @cached_property
-    def baskets(self) -> Stored:
-        return merge_equal(self.coded)
-
-
-def encode_baskets(baskets: Baskets, threshold: Threshold, tally: DataFrame | None = None) -> EncodedBaskets:
-    """Reads the input twice, unless its ``tally`` is given, so it must give the same rows both times."""
-    tally = baskets.tally() if tally is None else tally
-    inlinable = not baskets.by and lookup.can_inline(tally.schema["item"].dataType)
-    codebook = (inlinable and InlineCodebook.fit(tally, threshold)) or TableCodebook(tally, threshold, baskets.by)
-    return EncodedBaskets(codebook.encode(baskets), codebook)
+def codebook_for(baskets: Baskets, shortlist: Stored) -> Codebook:
+    item_type = shortlist.frame.schema["item"].dataType
+    if not baskets.by and shortlist.broadcastable and lookup.can_inline(item_type):
+        entries = lookup.inline_rows(shortlist)
+        if entries:
+            return InlineCodebook(entries, item_type)
+    return TableCodebook(shortlist, baskets.by)
 
 
 def merge_equal(coded: DataFrame) -> Stored:

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.subsets import picked
+from basketry.operators.baskets import Baskets
 from basketry.operators.containment import ItemsetMatcher
-from basketry.operators.encoding import EncodedBaskets, InlineCodebook, frequent_single_codes, merge_equal
+from basketry.operators.encoding import InlineCodebook, codebook_for, frequent_single_codes, merge_equal
 from basketry.operators.joins import lookup_join, shuffle_width
 from basketry.operators.lookup import translate_items
 from basketry.operators.pairs import frequent_code_pairs, pairs_of
@@ -31,38 +32,43 @@ _FAMILY = ["depth", "set_id"]
 _FEW_PATTERNS = 20_000
 
 
-def mine_horizontally(encoded: EncodedBaskets) -> DataFrame:
-    """itemset, support_count for the frequent itemsets of codes, from scans of the same baskets."""
-    codebook = encoded.codebook
+def mine_horizontally(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
+    """The frequent itemsets, from scans of the same encoded baskets."""
+    codebook = codebook_for(baskets, shortlist)
     if isinstance(codebook, InlineCodebook) and codebook.item_count <= NARROW:
-        return _finish_all_codes(encoded.coded, codebook.item_count)
-    baskets = encoded.baskets
-    levels = [_pair_families(baskets)]
-    while levels[-1].measures["widest"] > NARROW:
-        levels.append(_advance_wide(baskets, levels[-1]))
+        return codebook.decode(_finish_all_codes(codebook.encode(baskets), codebook.item_count))
+    merged = merge_equal(codebook.encode(baskets))
+    levels = [_pair_families(merged)]
+    while _must_advance(levels[-1], max_length):
+        levels.append(_advance_wide(merged, levels[-1]))
     families = Stored(
         reduce(DataFrame.union, (level.frame for level in levels)),
         rows=sum(level.rows for level in levels),
         size=sum(level.size for level in levels),
         measures={name: max(level.measures[name] for level in levels) for name in levels[0].measures},
     )
-    found = frequent_single_codes(baskets).union(_members(families))
-    return found.union(_finish_narrow(baskets, families)) if families.measures["widest"] > 1 else found
+    found = frequent_single_codes(merged).union(_members(families))
+    return codebook.decode(found.union(_finish_narrow(merged, families)) if families.measures["widest"] > 1 else found)
 
 
-def mine_shrinking(encoded: EncodedBaskets) -> DataFrame:
+def mine_shrinking(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
     """The same itemsets, rewriting the baskets before each scan without the codes that can no longer matter."""
-    baskets = encoded.baskets
-    families = _pair_families(baskets)
-    found = [frequent_single_codes(baskets), _members(families)]
+    codebook = codebook_for(baskets, shortlist)
+    merged = merge_equal(codebook.encode(baskets))
+    families = _pair_families(merged)
+    found = [frequent_single_codes(merged), _members(families)]
     while families.measures["widest"] > 1:
-        baskets = _shrink(baskets, families)
-        found.append(_finish_narrow(baskets, families))
-        if families.measures["widest"] <= NARROW:
+        merged = _shrink(merged, families)
+        found.append(_finish_narrow(merged, families))
+        if not _must_advance(families, max_length):
             break
-        families = _advance_wide(baskets, families)
+        families = _advance_wide(merged, families)
         found.append(_members(families))
-    return reduce(DataFrame.union, found)
+    return codebook.decode(reduce(DataFrame.union, found))
+
+
+def _must_advance(families: Stored, max_length: float) -> bool:
+    return families.measures["widest"] > NARROW and families.measures["depth"] + 1 < max_length
 
 
 def _pair_families(baskets: Stored) -> Stored:
@@ -151,7 +157,7 @@ def _members(families: Stored) -> DataFrame:
 
 def _shrink(baskets: Stored, families: Stored) -> Stored:
     """Keep the codes of families that can still grow, and the baskets long enough for a further level."""
-    live = (
+    live = store(
         families.where("size(extensions) > 1")
         .spread(families.rows * families.measures["widest"])
         .selectExpr("explode(concat(prefix, extensions)) AS item")

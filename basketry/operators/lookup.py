@@ -9,13 +9,13 @@ import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType
 
 from basketry.functions.subsets import if_at_least
 from basketry.operators.joins import lookup_join, with_row_id
-from basketry.sources.scratch import Stored, store
+from basketry.sources.scratch import Stored
 
 INLINE_LIMIT = 4096
 
@@ -25,6 +25,15 @@ def can_inline(item_type: DataType) -> bool:
     return isinstance(item_type, (StringType, IntegralType))
 
 
+def inline_rows(table: Stored) -> list[Row] | None:
+    """The rows of a table of checked size, each with its item_hash, or None if they do not fit into a plan.
+
+    Text that is not valid UTF-8 does not fit either: it arrives in Python with replacement characters.
+    """
+    rows = table.frame.selectExpr("*", "hash(item) AS item_hash").take(INLINE_LIMIT + 1)
+    return rows if len(rows) <= INLINE_LIMIT and not any("\ufffd" in str(row.item) for row in rows) else None
+
+
 def list_literal(values: Sequence[Any], value_type: DataType) -> Column:
     """A constant array. As JSON it is one node of the plan, however long it is."""
     return F.from_json(F.lit(json.dumps(values)), ArrayType(value_type), {"mode": "FAILFAST"})
@@ -53,17 +62,17 @@ def inline_lookup(
     return value_of
 
 
-def translate_items(baskets: DataFrame, table: DataFrame, column: str = "items", min_size: int = 1) -> DataFrame:
+def translate_items(baskets: DataFrame, table: Stored, column: str = "items", min_size: int = 1) -> DataFrame:
     """Replace ``column`` by the sorted values that ``table`` (item, value) holds for its items.
 
     Items without an entry drop out, and so do baskets left with fewer than ``min_size`` values.
     """
-    stored = store(table.select("item", "value"))
-    item_type, value_type = (field.dataType for field in stored.frame.schema)
-    if stored.rows > INLINE_LIMIT or not stored.broadcastable or not can_inline(item_type):
-        return _translate_by_join(baskets, stored, column).where(F.size(column) >= min_size)
-    rows = stored.frame.selectExpr("item", "hash(item) AS item_hash", "value").collect()
-    value_of = inline_lookup([tuple(row.asDict(True).values()) for row in rows], item_type, value_type)
+    item_type, value_type = (table.frame.schema[name].dataType for name in ("item", "value"))
+    rows = inline_rows(table) if table.broadcastable and can_inline(item_type) else None
+    if rows is None:
+        return _translate_by_join(baskets, table, column).where(F.size(column) >= min_size)
+    entries = [(row.item, row.item_hash, row.asDict(recursive=True)["value"]) for row in rows]
+    value_of = inline_lookup(entries, item_type, value_type)
     values = F.sort_array(F.array_compact(F.transform(column, value_of)))
     return baskets.withColumn(column, if_at_least(values, min_size))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,14 +10,13 @@ from pyspark.sql import DataFrame
 
 from basketry.functions.thresholds import Threshold, check_min_confidence
 from basketry.operators.baskets import Baskets
-from basketry.operators.encoding import EncodedBaskets, encode_baskets
 from basketry.operators.horizontal import mine_horizontally, mine_shrinking
-from basketry.operators.rules import RULE_COLUMNS, derive_rules, store_itemsets
+from basketry.operators.rules import RULE_COLUMNS, derive_item_rules, derive_rules, store_itemsets
 from basketry.operators.vertical import mine_vertically
 from basketry.sources.scratch import Stored
 
 DEFAULT_STRATEGY = "horizontal"
-STRATEGIES: dict[str, Callable[[EncodedBaskets], DataFrame]] = {
+STRATEGIES: dict[str, Callable[[Baskets, Stored, float], DataFrame]] = {
     "horizontal": mine_horizontally,
     "shrinking": mine_shrinking,
     "vertical": mine_vertically,
@@ -25,27 +25,22 @@ STRATEGIES: dict[str, Callable[[EncodedBaskets], DataFrame]] = {
 
 @dataclass(frozen=True)
 class MiningResult:
-    """The stored frequent ``itemsets`` of a run, whose groups the columns ``by`` name."""
+    """The stored frequent ``itemsets`` of some ``baskets``."""
 
     itemsets: Stored
-    by: Sequence[str]
-    encoded: EncodedBaskets
-
-    @property
-    def basket_count(self) -> int:
-        """The number of non-empty baskets in all groups together."""
-        return self.encoded.codebook.basket_count
-
-    def group_sizes(self) -> DataFrame:
-        """``by``, basket_count."""
-        return self.encoded.codebook.group_sizes()
+    baskets: Baskets
 
     def splits(self, min_confidence: float) -> DataFrame:
         """The rules with the figures they came from: itemset, antecedent_count and antecedent_support."""
-        return derive_rules(self.itemsets, self.itemsets, min_confidence, self.by)
+        return derive_rules(self.itemsets, self.itemsets, min_confidence, self.baskets.by)
 
     def rules(self, min_confidence: float) -> DataFrame:
-        return self.splits(min_confidence).select(*self.by, *RULE_COLUMNS)
+        """``by``, antecedent, consequent, confidence, support_count, support."""
+        return self.splits(min_confidence).selectExpr(*self.baskets.by, *RULE_COLUMNS)
+
+    def item_rules(self, min_confidence: float) -> DataFrame:
+        """The rules that predict one ``item``, found without listing the other splits."""
+        return derive_item_rules(self.itemsets, min_confidence, self.baskets.by)
 
 
 def check_strategy(strategy: str) -> str:
@@ -70,7 +65,8 @@ def frequent_itemsets(
         baskets: one row per basket with the array ``items``, or, if ``key`` is given, one row per basket and
             ``item``. Items are compared as they are; ``clean_baskets`` brings text items into canonical form.
         min_support: up to 1 a share of the non-empty baskets, above 1 a number of baskets.
-        strategy: ``horizontal``, ``shrinking`` or ``vertical``, in any case. All give the same result.
+        strategy: ``horizontal``, ``shrinking`` or ``vertical``, in any case. All give the same result. Up to about
+            a thousand frequent items ``vertical`` is the fastest, beyond that ``horizontal``.
         key: the columns that identify a basket in long-form rows.
         by: the columns that divide the baskets into groups, each mined as if it were alone.
         min_count: the fewest baskets that make an itemset frequent, however small its group is.
@@ -93,16 +89,12 @@ def mine_rules(
     return mine(Baskets(baskets, key, by), Threshold(min_support, min_count), strategy).rules(min_confidence)
 
 
-def mine(baskets: Baskets, threshold: Threshold, strategy: str = DEFAULT_STRATEGY) -> MiningResult:
-    """Like ``frequent_itemsets``, for callers that go on from the result."""
-    strategy = check_strategy(strategy)
-    encoded = encode_baskets(baskets, threshold)
-    itemsets = encoded.codebook.decode(frequent_codes(encoded, strategy)).drop("codes")
-    return MiningResult(store_itemsets(itemsets), baskets.by, encoded)
-
-
-def frequent_codes(encoded: EncodedBaskets, strategy: str = DEFAULT_STRATEGY) -> DataFrame:
-    """itemset, support_count for all frequent itemsets, still in codes."""
-    if not encoded.codebook.item_count:
-        return encoded.coded.selectExpr("codes AS itemset", "weight AS support_count").where("false")
-    return STRATEGIES[strategy](encoded)
+def mine(
+    baskets: Baskets, threshold: Threshold, strategy: str = "vertical", max_length: float = math.inf
+) -> MiningResult:
+    """Like ``frequent_itemsets``, for analyses that go on from the result and mostly have few frequent items."""
+    miner = STRATEGIES[check_strategy(strategy)]
+    found = miner(baskets, baskets.shortlist(threshold), max_length) if baskets.count else baskets.no_itemsets()
+    if max_length < math.inf:
+        found = found.where(f"size(itemset) <= {max_length}")
+    return MiningResult(store_itemsets(found), baskets)

@@ -11,9 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.thresholds import Threshold
-from basketry.operators.baskets import Baskets
-from basketry.operators.encoding import encode_baskets
 from basketry.operators.joins import lookup_join, pairs_within, with_row_id
 from basketry.sources.scratch import Stored, checkpoint, store
 
@@ -67,22 +64,11 @@ class PairCounter:
         return counted.selectExpr("* EXCEPT (item_count)", "support_count / item_count AS confidence")
 
 
-def frequent_pairs(baskets: Baskets, threshold: Threshold) -> tuple[DataFrame, int]:
-    """The frequent itemsets of exactly two items, and the number of baskets."""
-    encoded = encode_baskets(baskets, threshold)
-    pairs = encoded.codebook.decode(as_itemsets(pairs_of(encoded.baskets))).drop("codes")
-    return pairs, encoded.codebook.basket_count
-
-
 def pairs_of(baskets: Stored) -> DataFrame:
     """``frequent_code_pairs`` of stored, merged baskets."""
     return frequent_code_pairs(baskets.spread(baskets.measures["pairs"]), baskets.measures["longest"])
 
 
-def as_itemsets(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("array(first, second) AS itemset", "support_count")
-
-
 def frequent_code_pairs(baskets: DataFrame, longest: int, keys: Sequence[str] = ()) -> DataFrame:
     """``keys``, min_count, first, second, support_count for the pairs of codes that reach ``min_count``.
 

@@ -41,12 +41,20 @@ def derive_rules(entries: Stored, known: Stored, min_confidence: float, by: Sequ
     Confidence divides the two supports, not the two counts. The results can differ in the last bit, which decides
     a rule that lies exactly on the limit: (4/6)/(5/6) is below 0.8.
     """
-    return (
-        known_splits(entries, known.where("support > 0"), by)
-        .selectExpr("*", "try_divide(support, antecedent_support) AS confidence")
-        .where(F.col("confidence") >= check_min_confidence(min_confidence))
-        .selectExpr("*", "array_except(itemset, antecedent) AS consequent")
+    confident = _confident(known_splits(entries, known.where("support > 0"), by), min_confidence)
+    return confident.selectExpr("*", "array_except(itemset, antecedent) AS consequent")
+
+
+def derive_item_rules(itemsets: Stored, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
+    """``by``, antecedent, item, confidence, support_count, support for the rules whose consequent is one item."""
+    splits = (
+        itemsets.where("size(itemset) > 1")
+        .spread(itemsets.rows)
+        .selectExpr("*", "explode(itemset) AS item")
+        .selectExpr("*", "array_remove(itemset, item) AS antecedent")
     )
+    rules = _confident(lookup_join(splits, _as_antecedents(itemsets, by), [*by, "antecedent"]), min_confidence)
+    return rules.selectExpr(*by, "antecedent", "item", "confidence", "support_count", "support")
 
 
 def known_splits(entries: Stored, known: Stored, by: Sequence[str] = ()) -> DataFrame:
@@ -55,9 +63,7 @@ def known_splits(entries: Stored, known: Stored, by: Sequence[str] = ()) -> Data
     The subset is added as antecedent, with antecedent_count and antecedent_support. Short itemsets list their
     subsets and look them up. A long one has too many for that, and is searched for known itemsets like a basket.
     """
-    antecedents = known.select(
-        *by, "itemset AS antecedent", "support_count AS antecedent_count", "support AS antecedent_support"
-    )
+    antecedents = _as_antecedents(known, by)
     short = entries.where(f"size(itemset) <= {ENUMERATED_LENGTH}").spread(entries.measures["splits"])
     splits = lookup_join(with_subsets(short, "itemset", "antecedent"), antecedents, [*by, "antecedent"])
     if entries.measures["longest"] <= ENUMERATED_LENGTH:
@@ -71,4 +77,15 @@ def known_splits(entries: Stored, known: Stored, by: Sequence[str] = ()) -> Data
 def with_subsets(rows: DataFrame, column: str, name: str) -> DataFrame:
     """One row for each non-empty proper subset of a short list."""
     masked = rows.withColumn("_mask", F.explode(proper_subset_masks(column)))
-    return masked.select(*rows.columns, picked(column, "_mask").alias(name))
+    return masked.withColumn(name, picked(column, "_mask")).drop("_mask")
+
+
+def _as_antecedents(itemsets: Stored, by: Sequence[str]) -> Stored:
+    return itemsets.select(
+        *by, "itemset AS antecedent", "support_count AS antecedent_count", "support AS antecedent_support"
+    )
+
+
+def _confident(splits: DataFrame, min_confidence: float) -> DataFrame:
+    measured = splits.selectExpr("*", "try_divide(support, antecedent_support) AS confidence")
+    return measured.where(f"confidence >= {check_min_confidence(min_confidence)!r}D")

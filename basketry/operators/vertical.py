@@ -1,118 +1,52 @@
-"""The vertical layout, from an itemset to the baskets that hold it, and the miner that works on it.
+"""The ``vertical`` miner, which counts an itemset by intersecting bitmaps of baskets.
 
-A set of baskets is stored as rows of one 64-bit word each. An item found in most baskets is therefore spread over
-many tasks like any other, and a rare one takes no more rows than it has baskets.
+While the candidates are few enough to send to every task, the bitmaps stay where the baskets were read (see
+``packed``). Beyond that, candidates and bitmaps are both tables (see ``index``) and meet in a join for each level.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import bitmaps
-from basketry.functions.thresholds import Threshold
 from basketry.operators.baskets import Baskets
 from basketry.operators.candidates import viable_candidates
-from basketry.operators.encoding import EncodedBaskets, frequent_single_codes
-from basketry.operators.joins import lookup_join, with_row_id
-from basketry.operators.pairs import as_itemsets, frequent_pairs, pairs_of
-from basketry.sources.scratch import Stored, checkpoint, store, workspace
-
-# The two itemsets that a candidate extends: itself without its last and without its last but one item.
-_PARENTS = (
-    "array_remove(itemset, element_at(itemset, -1)) AS left_parent",
-    "array_remove(itemset, element_at(itemset, -2)) AS right_parent",
-)
-
-
-def index_items(baskets: DataFrame, basket_id: str, column: str = "items", keep: Sequence[str] = ()) -> DataFrame:
-    """item, ``keep``, block, bits: the baskets of every item, identified by the integer column ``basket_id``."""
-    members = baskets.select(*keep, basket_id, F.explode_outer(column).alias("item"))
-    return _pack(members.where("item IS NOT NULL"), basket_id, keep)
-
-
-def summarize_index(index: DataFrame, key: str = "item") -> DataFrame:
-    """``key``, basket_count, first_id, last_id and id_xor, a checksum for comparing sets of baskets."""
-    return index.groupBy(key).agg(
-        F.sum(F.bit_count("bits")).alias("basket_count"),
-        F.min(bitmaps.lowest_id()).alias("first_id"),
-        F.max(bitmaps.highest_id()).alias("last_id"),
-        F.bit_xor(bitmaps.id_checksum()).alias("id_xor"),
-    )
-
-
-def intersect_parents(candidates: Stored, words: DataFrame) -> DataFrame:
-    """The words of each candidate (itemset, left_parent, right_parent) from the ``words`` of its parents."""
-    shared = [name for name in words.columns if name not in ("itemset", "block", "bits")]
-    left = words.selectExpr("block", *shared, "itemset AS left_parent", "bits AS left_bits")
-    right = words.selectExpr("block", *shared, "itemset AS right_parent", "bits AS right_bits")
-    return (
-        lookup_join(left, candidates, ["left_parent"])
-        .join(right.hint("merge"), ["block", *shared, "right_parent"])
-        .selectExpr("itemset", *shared, "block", "left_bits & right_bits AS bits")
-        .where("bits != 0")
-    )
-
-
-def mine_vertically(encoded: EncodedBaskets) -> DataFrame:
-    """The frequent itemsets of codes, level by level, by intersecting the baskets of their parents.
-
-    Pairs are counted from the baskets, as most pairs of frequent items never meet. A word holds baskets of one
-    weight only, so these get neighbouring ids.
-    """
-    baskets = encoded.baskets
+from basketry.operators.encoding import codebook_for, frequent_single_codes, merge_equal
+from basketry.operators.index import PARENTS, as_singletons, index_items, intersect_parents
+from basketry.operators.joins import with_row_id
+from basketry.operators.packed import mine_packed
+from basketry.operators.pairs import pairs_of
+from basketry.sources.scratch import Stored, store, workspace
+
+
+def mine_vertically(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
+    """The frequent itemsets. With many items most pairs never meet, so pairs are then counted from the baskets."""
+    found = mine_packed(baskets, shortlist, max_length)
+    if found is not None:
+        return found
+    codebook = codebook_for(baskets, shortlist)
+    merged = merge_equal(codebook.encode(baskets))
+    pairs = pairs_of(merged).selectExpr("array(first, second) AS itemset", "support_count")
+    longer = pairs if max_length <= 2 else _grow_by_joins(merged, pairs, max_length)
+    return codebook.decode(frequent_single_codes(merged).union(longer))
+
+
+def _grow_by_joins(baskets: Stored, pairs: DataFrame, max_length: float) -> DataFrame:
+    """The frequent pairs and all longer itemsets. A word holds baskets of one weight, so these get adjacent ids."""
     numbered = with_row_id(baskets.frame.where("size(codes) > 2").sortWithinPartitions("weight", "codes"), "id")
-    levels = [store(as_itemsets(pairs_of(baskets)).selectExpr("*", *_PARENTS))]
+    levels, length = [store(pairs.selectExpr("*", *PARENTS))], 2
     with workspace(numbered.sparkSession) as space:
-        singles = _as_singletons(index_items(numbered, "id", "codes", keep=["weight", "min_count"]))
+        singles = as_singletons(index_items(numbered, "id", "codes", keep=["weight", "min_count"]))
         words = space.store(intersect_parents(levels[0], singles))
         # An itemset of k + 1 codes needs k + 1 frequent subsets of k codes.
-        while levels[-1].rows > len(levels) + 1:
-            candidates = store(viable_candidates(levels[-1]).selectExpr("itemset", *_PARENTS))
+        while levels[-1].rows > length and length < max_length:
+            candidates = store(viable_candidates(levels[-1]).selectExpr("itemset", *PARENTS))
             words = space.store(intersect_parents(candidates, words.spread(words.rows)))
             levels.append(store(_frequent(words.spread(words.rows))))
-    found = (level.frame.select("itemset", "support_count") for level in levels)
-    return reduce(DataFrame.union, found, frequent_single_codes(baskets))
-
-
-def triple_intersections(baskets: DataFrame, basket_id: str, min_support: float) -> DataFrame:
-    """The vertical miner's third level laid open, for every three items whose pairs are all frequent.
-
-    Gives itemset; left_count and right_count, the baskets of its parents; support_count and id_xor, the number and
-    checksum of the baskets they share; and is_frequent.
-    """
-    threshold = Threshold(min_support)
-    counted, basket_count = frequent_pairs(Baskets(baskets), threshold)
-    pairs = store(counted.selectExpr("itemset", "support_count", *_PARENTS))
-    triples = viable_candidates(pairs).selectExpr("itemset", *_PARENTS)
-    for side in ("left", "right"):
-        counts = pairs.select(f"itemset AS {side}_parent", f"support_count AS {side}_count")
-        triples = lookup_join(triples, counts, [f"{side}_parent"])
-    candidates = store(triples)
-
-    needed = store(candidates.spread(candidates.rows).selectExpr("explode(itemset) AS item").distinct())
-    members = lookup_join(baskets.select(basket_id, F.explode_outer("items").alias("item")), needed, ["item"], "semi")
-    singles = checkpoint(_as_singletons(_pack(members, basket_id)))
-    shared = summarize_index(intersect_parents(candidates, intersect_parents(pairs, singles)), "itemset")
-    return candidates.frame.join(shared.hint("merge"), "itemset", "left").selectExpr(
-        "itemset",
-        "left_count",
-        "right_count",
-        "coalesce(basket_count, 0) AS support_count",
-        "coalesce(id_xor, 0) AS id_xor",
-        f"coalesce(basket_count, 0) >= {threshold.count(basket_count)} AS is_frequent",
-    )
-
-
-def _pack(members: DataFrame, basket_id: str, keep: Sequence[str] = ()) -> DataFrame:
-    return members.groupBy("item", *keep, bitmaps.block_of(basket_id)).agg(bitmaps.bits_of(basket_id))
-
-
-def _as_singletons(index: DataFrame) -> DataFrame:
-    return index.selectExpr("array(item) AS itemset", "* EXCEPT (item)")
+            length += 1
+    return reduce(DataFrame.union, (level.frame.select("itemset", "support_count") for level in levels))
 
 
 def _frequent(words: DataFrame) -> DataFrame:

@@ -50,6 +50,14 @@ class Stored:
         """Other columns of about the same width, given as SQL."""
         return replace(self, frame=self.frame.selectExpr(*expressions))
 
+    def bounding(self, frame: DataFrame, factor: int = 1) -> Stored:
+        """A frame derived from this one that is at most ``factor`` times as large."""
+        return replace(self, frame=frame, size=self.size * factor)
+
+    def tightened(self) -> Stored:
+        """Store and measure the frame anew if its upper bounds are too loose to allow a broadcast."""
+        return self if self.broadcastable else store(self.frame)
+
     def spread(self, work: float) -> DataFrame:
         """The frame in as many partitions as suit a step that expands it into ``work`` rows.
 
@@ -69,6 +77,13 @@ def store(frame: DataFrame, **measures: str) -> Stored:
     return _measured(checkpoint(observed), observation)
 
 
+def store_table(frame: DataFrame, path: str, **measures: str) -> Stored:
+    """Like ``store``, as a new Parquet folder."""
+    observed, observation = _observed(frame, measures)
+    observed.write.parquet(path)
+    return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
@@ -103,10 +118,7 @@ class Workspace:
         self._folder = folder
 
     def store(self, frame: DataFrame, **measures: str) -> Stored:
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        observed, observation = _observed(frame, measures)
-        observed.write.parquet(path)
-        return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
+        return store_table(frame, f"{self._folder}/{uuid.uuid4().hex}", **measures)
 
 
 @contextmanager
