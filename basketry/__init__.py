@@ -1,0 +1,45 @@
+"""Market-basket analysis on Spark: frequent itemsets, association rules, and the jobs around them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+from basketry.functions.features import feature_items
+from basketry.functions.items import normalize_items, parse_items
+from basketry.functions.thresholds import Threshold
+from basketry.jobs.convert import rows_to_records, text_to_records, wide_csv_to_text
+from basketry.jobs.mine import MiningTask, mine_text_files, mine_wide_csv
+from basketry.operators.baskets import Baskets, clean_baskets, parse_baskets
+from basketry.operators.mining import frequent_itemsets, mine, mine_rules
+from basketry.operators.rules import association_rules
+from basketry.sources.inputs import read_text_baskets
+from basketry.streaming.mining import Outputs, mine_file_stream, mine_stream
+from basketry.streaming.source import read_stream
+
+# The few functions that run inside tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+__all__ = [
+    "Baskets",
+    "MiningTask",
+    "Outputs",
+    "Threshold",
+    "association_rules",
+    "clean_baskets",
+    "feature_items",
+    "frequent_itemsets",
+    "mine",
+    "mine_file_stream",
+    "mine_rules",
+    "mine_stream",
+    "mine_text_files",
+    "mine_wide_csv",
+    "normalize_items",
+    "parse_baskets",
+    "parse_items",
+    "read_stream",
+    "read_text_baskets",
+    "rows_to_records",
+    "text_to_records",
+    "wide_csv_to_text",
+]
