@@ -4,12 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
-from basketry.functions.features import feature_items
 from basketry.functions.items import normalize_items, parse_items
 from basketry.functions.thresholds import Threshold
 from basketry.jobs.convert import rows_to_records, text_to_records, wide_csv_to_text
 from basketry.jobs.mine import MiningTask, mine_text_files, mine_wide_csv
 from basketry.operators.baskets import Baskets, clean_baskets, parse_baskets
+from basketry.operators.features import feature_baskets
 from basketry.operators.mining import frequent_itemsets, mine, mine_rules
 from basketry.operators.rules import association_rules
 from basketry.sources.inputs import read_text_baskets
@@ -26,7 +26,7 @@ __all__ = [
     "Threshold",
     "association_rules",
     "clean_baskets",
-    "feature_items",
+    "feature_baskets",
     "frequent_itemsets",
     "mine",
     "mine_file_stream",

@@ -33,11 +33,11 @@ def item_bitmaps(batch: pa.RecordBatch, vocabulary: pa.Table) -> tuple[np.ndarra
     Columns of the vocabulary other than ``item`` must equal those of the basket.
     """
     rows = _basket_of_each_item(batch)
-    keys = {name: batch[name].take(rows) for name in vocabulary.column_names if name != "item"}
-    members = pa.table({**keys, "item": batch["items"].flatten()})
-    numbered = vocabulary.select(members.column_names).cast(members.schema)
-    numbered = numbered.append_column("_number", pa.array(np.arange(len(vocabulary), dtype=np.int32)))
-    found = members.append_column("_row", rows).join(numbered, members.column_names, join_type="inner", use_threads=False)
+    groups = {name: batch[name].take(rows) for name in vocabulary.column_names if name != "item"}
+    members = pa.table({**groups, "item": batch["items"].flatten()})
+    keys = members.column_names
+    numbered = vocabulary.select(keys).cast(members.schema).append_column("_number", [np.arange(len(vocabulary))])
+    found = members.append_column("_row", rows).join(numbered, keys, join_type="inner", use_threads=False)
     numbers, rows = found["_number"].to_numpy(), found["_row"].to_numpy()
 
     occurs = np.bincount(numbers) > 0
@@ -48,18 +48,26 @@ def item_bitmaps(batch: pa.RecordBatch, vocabulary: pa.Table) -> tuple[np.ndarra
 
 
 def set_bits(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every bit that is set, the row of its bitmap and the basket it stands for."""
-    bitmaps, places = np.nonzero(words)
-    bits = np.flatnonzero(np.unpackbits(words[bitmaps, places].astype("<u8").view(np.uint8), bitorder="little"))
-    return bitmaps[bits // 64], places[bits // 64] * 64 + bits % 64
+    """For every bit that is set in a matrix of words, its row and its place within the row."""
+    rows, places = np.nonzero(words)
+    bits = np.flatnonzero(np.unpackbits(words[rows, places].astype("<u8").view(np.uint8), bitorder="little").view(bool))
+    return rows[bits // 64], places[bits // 64] * 64 + bits % 64
+
+
+def masks_to_items(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Add as ``items`` the places of the bits set in each basket's ``mask``, a list of equally many words."""
+    rows, places = set_bits(batch["mask"].flatten().to_numpy().reshape(batch.num_rows, -1))
+    offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+    return batch.append_column("items", pa.ListArray.from_arrays(offsets, places))
 
 
 def pack(vocabulary: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``BLOCK_SCHEMA``: the number of non-empty baskets of a block, and its ``item_bitmaps``."""
     for batch in slices(batches):
         items, words = item_bitmaps(batch, vocabulary)
-        filled = pc.count_distinct(_basket_of_each_item(batch).filter(batch["items"].flatten().is_valid()))
-        yield pa.record_batch({"baskets": [filled.as_py()], "items": [items.tobytes()], "words": [words.tobytes()]})
+        owners = _basket_of_each_item(batch).filter(batch["items"].flatten().is_valid())
+        filled = np.count_nonzero(np.bincount(owners))
+        yield pa.record_batch({"baskets": [filled], "items": [items.tobytes()], "words": [words.tobytes()]})
 
 
 def count(levels: Sequence[np.ndarray], blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +80,33 @@ def count(levels: Sequence[np.ndarray], blocks: Iterable[pa.RecordBatch]) -> Ite
     yield pa.record_batch({"candidate": seen, "support_count": totals[seen]})
 
 
+class RuleBitmaps:
+    """Rules, with up to ``BLOCK_ITEMS`` items in all, as row numbers in the bitmaps of a block.
+
+    The last bitmap is that of every basket, and is one more condition of each rule, so an antecedent may be empty.
+    The one before it is that of no basket, and stands for a null ``item``.
+    """
+
+    def __init__(self, antecedents: pa.ListArray, items: pa.Array) -> None:
+        self.vocabulary = pa.concat_arrays([antecedents.flatten(), items]).drop_null().unique()
+        self.outcomes = pc.index_in(items, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+        lengths = antecedents.value_lengths().to_numpy()
+        starts = lengths.cumsum() - lengths
+        self._conditions = np.insert(pc.index_in(antecedents.flatten(), self.vocabulary).to_numpy(), starts, -1)
+        self._first_condition = starts + np.arange(len(starts))
+
+    def held(self, batch: pa.RecordBatch) -> np.ndarray:
+        present, words = item_bitmaps(batch, pa.table({"item": self.vocabulary}))
+        held = np.zeros((len(self.vocabulary) + 2, words.shape[1]), np.uint64)
+        held[present] = words
+        held[-1] = np.packbits(np.arange(64 * words.shape[1]) < batch.num_rows, bitorder="little").view("<u8")
+        return held
+
+    def unmet(self, held: np.ndarray) -> np.ndarray:
+        """For each rule, the words of the baskets that hold its antecedent and lack its item."""
+        return np.bitwise_and.reduceat(held[self._conditions], self._first_condition) & ~held[self.outcomes]
+
+
 def _count_level(level: np.ndarray, block: dict) -> np.ndarray:
     if level.shape[1] == 0:
         return np.full(len(level), block["baskets"])

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.features import FEATURE_PREFIX, feature_items
 from basketry.functions.items import check_delimiter
 from basketry.operators.exports import export_baskets
+from basketry.operators.features import feature_baskets
 from basketry.operators.index import index_items
 from basketry.operators.records import RECORD_SCHEMA, count_faults, records_from_lines, records_from_rows, with_fault
 from basketry.sources import filesystem
@@ -25,10 +25,10 @@ def wide_csv_to_text(
 ) -> DataFrame:
     """Write a line of basket text for each CSV row, and return the ``line`` beside the columns that are no features."""
     mode = _save_mode(spark, output, overwrite, source)
-    rows = read_wide_csv(spark, source)
-    lines = rows.withColumn("line", F.array_join(feature_items(rows.schema, with_label), ","))
+    baskets = feature_baskets(read_wide_csv(spark, source), with_label)
+    lines = baskets.selectExpr("* EXCEPT (items)", "array_join(items, ',') AS line")
     lines.select("line").write.mode(mode).text(output)
-    return lines.drop(*(name for name in rows.columns if name.startswith(FEATURE_PREFIX)))
+    return lines
 
 
 def exports_to_text(lines: DataFrame, output: str, rejects: str) -> DataFrame:
@@ -65,9 +65,9 @@ def audit_records(records: DataFrame, rejects: str, by: Sequence[str] = (), deli
 
 
 def write_item_index(baskets: DataFrame, basket_id: str, output: str) -> DataFrame:
-    """Store ``index_items`` and return it as stored. Files are sorted, so a search for an item skips most of each."""
+    """Store ``index_items`` and return it as stored."""
     index = index_items(baskets, basket_id)
-    index.sortWithinPartitions("item", "block").write.parquet(output)
+    index.write.parquet(output)
     return baskets.sparkSession.read.schema(index.schema).parquet(output)
 
 

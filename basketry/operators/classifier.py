@@ -52,7 +52,8 @@ def classify(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     Without any rule the antecedent is empty and the other two are null.
     """
     others = [name for name in baskets.columns if name != "items"]
-    matcher = ItemsetMatcher.of(rules, "antecedent", [F.desc("strength"), F.size("antecedent"), "antecedent", "label"])
+    precedence = [F.desc("strength"), F.size("antecedent"), "antecedent", "label"]
+    matcher = ItemsetMatcher(rules, "antecedent", order=precedence)
     if matcher.sets.rows:
         decided = matcher.match(baskets).groupBy(*others).agg(F.expr("min(set_id) AS set_id"))
     else:

@@ -3,70 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry.functions import blocks
 from basketry.operators.containment import ItemsetMatcher
-from basketry.operators.suggestions import unmet_rules
-from basketry.sources.scratch import checkpoint, store, workspace
+from basketry.sources.scratch import checkpoint, workspace
 
 
 def implied_items(baskets: DataFrame, basket_id: str, rules: DataFrame) -> DataFrame:
-    """``basket_id``, item, added_round for each item that rules (a non-empty antecedent, item) add to a basket.
+    """``basket_id``, item, added_round for each item that rules (antecedent, item) add to a basket.
 
     All rules fire at once, again and again until none adds anything; added_round counts these steps from 1. Rules
     that fit into a task are followed to the end where the baskets are read. More rules take a join for each step.
     """
-    stored = store(rules.select("antecedent", "item").distinct(), members="sum(size(antecedent) + 1)")
-    fits = stored.broadcastable and 0 < stored.measures["members"] <= blocks.BLOCK_ITEMS
-    return (_close_in_tasks if fits else _close_by_joins)(baskets.select(basket_id, "items"), basket_id, stored.frame)
-
-
-def _close_in_tasks(baskets: DataFrame, basket_id: str, rules: DataFrame) -> DataFrame:
-    listed = rules.toArrow().sort_by("item")
-    antecedents, implied = listed["antecedent"].combine_chunks(), listed["item"].combine_chunks()
-    items = pa.concat_arrays([antecedents.flatten(), implied]).unique().sort()
-    conditions, lengths = pc.index_in(antecedents.flatten(), items).to_numpy(), antecedents.value_lengths().to_numpy()
-    first_condition = lengths.cumsum() - lengths
-    outcomes, first_rule = np.unique(pc.index_in(implied, items).to_numpy(), return_index=True)
+    matcher = ItemsetMatcher(rules.select("antecedent", "item"), "antecedent", lacking="item")
+    baskets = baskets.select(basket_id, "items")
+    if not matcher.bitmaps:
+        return _close_by_joins(baskets, basket_id, matcher)
+    schema = StructType([baskets.schema[basket_id], rules.schema["item"]]).add("added_round", "integer")
+    return baskets.mapInArrow(partial(_close_in_task, matcher.bitmaps, basket_id), schema)
 
-    def close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks.slices(batches):
-            present, words = blocks.item_bitmaps(batch, pa.table({"item": items}))
-            held = np.zeros((len(items), words.shape[1]), np.uint64)
-            held[present] = words
-            for step in count(1):
-                fired = np.bitwise_and.reduceat(held[conditions], first_condition)
-                gained = np.bitwise_or.reduceat(fired, first_rule) & ~held[outcomes]
-                if not gained.any():
-                    break
-                held[outcomes] |= gained
-                outcome, row = blocks.set_bits(gained)
-                added = [batch[basket_id].take(row), items.take(outcomes[outcome]), np.full(len(row), step, np.int32)]
-                yield pa.record_batch(added, [basket_id, "item", "added_round"])
 
-    schema = StructType([baskets.schema[basket_id], rules.schema["item"]]).add("added_round", "integer")
-    return baskets.mapInArrow(close, schema)
+def _close_in_task(
+    rules: blocks.RuleBitmaps, basket_id: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    by_outcome = np.argsort(rules.outcomes)
+    outcomes, first_rule = np.unique(rules.outcomes[by_outcome], return_index=True)
+    for batch in blocks.slices(batches):
+        held = rules.held(batch)
+        for step in count(1):
+            gained = np.bitwise_or.reduceat(rules.unmet(held)[by_outcome], first_rule)
+            if not gained.any():
+                break
+            held[outcomes] |= gained
+            outcome, row = blocks.set_bits(gained)
+            items, steps = rules.vocabulary.take(outcomes[outcome]), np.full(len(row), step, np.int32)
+            yield pa.record_batch({basket_id: batch[basket_id].take(row), "item": items, "added_round": steps})
 
 
-def _close_by_joins(baskets: DataFrame, basket_id: str, rules: DataFrame) -> DataFrame:
+def _close_by_joins(growing: DataFrame, basket_id: str, rules: ItemsetMatcher) -> DataFrame:
     """Only baskets that have just grown take part in the next step."""
-    matcher = ItemsetMatcher.of(rules, "antecedent")
-    growing, steps = baskets.withColumn("items", F.array_distinct("items")), []
-    with workspace(baskets.sparkSession) as space:
+    steps = []
+    with workspace(growing.sparkSession) as space:
         for step in count(1):
-            gains = unmet_rules(growing, basket_id, matcher).groupBy(basket_id).agg(F.expr("collect_set(item) AS added"))
+            gains = rules.match(growing).groupBy(basket_id).agg(F.expr("collect_set(item) AS added"))
             grown = space.store(growing.join(gains.hint("merge"), basket_id))
             steps.append(grown.frame.selectExpr(basket_id, "explode(added) AS item", f"{step} AS added_round"))
             if not grown.rows:
                 break
-            growing = grown.frame.selectExpr(basket_id, "concat(items, added) AS items")
+            growing = grown.frame.selectExpr(basket_id, "concat(coalesce(items, array()), added) AS items")
         return checkpoint(reduce(DataFrame.union, steps))

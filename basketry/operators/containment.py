@@ -1,27 +1,30 @@
-"""Which baskets contain which of a given list of itemsets.
-
-Comparing every basket with every itemset would be a cross join. Instead each itemset names one of its items as its
-*anchor*. Baskets are joined with the itemsets anchored at their items, and only those are checked in full.
-"""
+"""Which baskets contain which of a given list of itemsets, without comparing every basket with every itemset."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from basketry.functions import blocks
 from basketry.functions.subsets import contains_all
 from basketry.operators.joins import lookup_join, with_row_id
 from basketry.sources.scratch import Stored, store
 
+# Keeps a batch of matches at about a million rows, even if every basket contains every set.
+_SETS_PER_BATCH = 64
+
 
 @dataclass(frozen=True)
-class ItemsetMatcher:
-    """Stored ``sets``, each with an ``anchor``, a ``set_id`` and at most ``longest`` distinct items in ``column``.
+class AnchoredSets:
+    """Any number of stored ``sets`` of at most ``longest`` distinct items, one of which each names as its ``anchor``.
 
-    An empty itemset has a null anchor and is in every basket.
+    Baskets are joined with the sets anchored at their items, and only those are checked in full. An empty set has a
+    null anchor and is in every basket.
     """
 
     sets: Stored
@@ -30,24 +33,15 @@ class ItemsetMatcher:
     has_empty: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str = "itemset", order: Sequence[Column | str] = ()) -> ItemsetMatcher:
-        """Anchor each row at the item it shares with the fewest others. ``set_id`` ascends in the given order."""
-        length = f"size({column})"
-        sets = store(
-            rows.selectExpr("*", "monotonically_increasing_id() AS set_id"),
-            longest=f"max({length})",
-            members=f"sum({length})",
-            empty=f"count_if({length} = 0)",
-        )
+    def of(cls, sets: Stored, column: str) -> AnchoredSets:
+        """Anchor each of some ``numbered_sets`` at the item it shares with the fewest others."""
         spread = sets.spread(sets.measures["members"])
         members = spread.selectExpr("set_id", f"explode({column}) AS anchor")
-        sharing = sets.bounding(members.groupBy("anchor").agg(F.expr("count(*) AS sharing")), factor=2).tightened()
+        sharing = store(members.groupBy("anchor").agg(F.expr("count(*) AS sharing")))
         anchors = lookup_join(members, sharing, ["anchor"]).groupBy("set_id")
         anchors = anchors.agg(F.expr("min(struct(sharing, anchor)).anchor AS anchor"))
-        anchored = spread.join(anchors.hint("merge"), "set_id", "left")
-        if order:
-            anchored = anchored.orderBy(*order).withColumn("set_id", F.monotonically_increasing_id())
-        return cls(store(anchored), column, sets.measures["longest"], sets.measures["empty"] > 0)
+        anchored = store(spread.join(anchors.hint("merge"), "set_id", "left"))
+        return cls(anchored, column, sets.measures["longest"], sets.measures["empty"] > 0)
 
     def match(self, baskets: DataFrame, items: str = "items", by: Sequence[str] = ()) -> DataFrame:
         """Every basket joined with every set that it contains and whose ``by`` columns equal its own.
@@ -64,22 +58,65 @@ class ItemsetMatcher:
             met = met.where(contains_all(items, self.column, self.longest))
         return met.drop("anchor", "_basket")
 
-    def count(self, baskets: DataFrame) -> DataFrame:
-        """All sets with their support_count, which may be 0."""
-        counts = self.match(baskets.select("items")).groupBy("set_id").agg(F.expr("count(*) AS support_count"))
-        counted = self.sets.frame.join(counts.hint("merge"), "set_id", "left")
-        return counted.fillna({"support_count": 0}).drop("set_id", "anchor")
-
     def _meet(self, baskets: DataFrame, keep: Sequence[str], items: str, by: Sequence[str]) -> DataFrame:
         if not self.has_empty:
             probes = baskets.select(*keep, F.expr(f"explode_outer({items}) AS anchor"))
             return lookup_join(probes, self.sets, ["anchor", *by])
         # Inside a struct, null equals null.
-        probes = baskets.select(*keep, F.expr(f"explode(concat({items}, array(null))) AS anchor"))
+        probes = baskets.select(*keep, F.expr(f"explode_outer(concat({items}, array(null))) AS anchor"))
         sets = self.sets.select("* EXCEPT (anchor)", "struct(anchor) AS anchor")
         return lookup_join(probes.withColumn("anchor", F.struct("anchor")), sets, ["anchor", *by])
 
 
+class ItemsetMatcher:
+    """Rows with a set of items in ``column``, prepared once to be looked for in any baskets.
+
+    If the rows are rules, ``lacking`` names the column of the item that a basket must not hold. A short list is
+    sent to every task and tested on ``bitmaps``; a longer one is anchored and joined.
+    """
+
+    def __init__(
+        self, rows: DataFrame, column: str = "itemset", lacking: str | None = None, order: Sequence[Column | str] = ()
+    ) -> None:
+        self.sets = numbered_sets(rows.orderBy(*order) if order else rows, column)
+        self.bitmaps: blocks.RuleBitmaps | None = None
+        self._lacking = lacking
+        if self.sets.broadcastable and 0 < self.sets.rows + self.sets.measures["members"] <= blocks.BLOCK_ITEMS:
+            listed = self.sets.frame.selectExpr("set_id", column, f"{lacking or f'get({column}, -1)'} AS _lacking")
+            self._ids, antecedents, items = (values.combine_chunks() for values in listed.toArrow().columns)
+            self.bitmaps = blocks.RuleBitmaps(antecedents, items)
+        else:
+            self._anchored = AnchoredSets.of(self.sets, column)
+
+    def match(self, baskets: DataFrame) -> DataFrame:
+        """A basket's columns other than ``items``, beside each row that it matches and that row's ``set_id``."""
+        if self.bitmaps:
+            return lookup_join(self._match_on_bitmaps(baskets), self.sets, ["set_id"])
+        met = self._anchored.match(baskets.withColumn("items", F.expr("array_distinct(array_compact(items))")))
+        return (met.where(f"array_contains(items, {self._lacking}) IS NOT TRUE") if self._lacking else met).drop("items")
+
+    def _match_on_bitmaps(self, baskets: DataFrame) -> DataFrame:
+        bitmaps, ids = self.bitmaps, self._ids
+        others = [field for field in baskets.schema if field.name != "items"]
+
+        def matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in blocks.slices(batches):
+                words = bitmaps.unmet(bitmaps.held(batch))
+                for start in range(0, len(words), _SETS_PER_BATCH):
+                    sets, rows = blocks.set_bits(words[start : start + _SETS_PER_BATCH])
+                    kept = {field.name: batch[field.name].take(rows) for field in others}
+                    yield pa.record_batch({**kept, "set_id": ids.take(start + sets)})
+
+        return baskets.mapInArrow(matches, StructType(list(others)).add("set_id", "long"))
+
+
+def numbered_sets(rows: DataFrame, column: str) -> Stored:
+    """Store rows under ascending ``set_id`` values, measuring the ``longest`` list, all ``members`` and the ``empty``."""
+    length = f"size({column})"
+    numbered = rows.selectExpr("*", "monotonically_increasing_id() AS set_id")
+    return store(numbered, longest=f"max({length})", members=f"sum({length})", empty=f"count_if({length} = 0)")
+
+
 def tag_baskets(baskets: DataFrame, basket_id: str, entries: DataFrame, entry_id: str) -> DataFrame:
     """``basket_id``, match_count, best_match, covered_items for the baskets that contain some entry's ``itemset``.
 
@@ -87,7 +124,7 @@ def tag_baskets(baskets: DataFrame, basket_id: str, entries: DataFrame, entry_id
     basket that are part of a match.
     """
     distinct = entries.groupBy("itemset").agg(F.expr("count(*) AS entries"), F.min(entry_id).alias("first_entry"))
-    matcher = ItemsetMatcher.of(distinct, order=[F.size("itemset").desc(), "first_entry"])
+    matcher = ItemsetMatcher(distinct, order=[F.size("itemset").desc(), "first_entry"])
     best = F.expr("min_by(first_entry, set_id) AS first_entry")
     return (
         matcher.match(baskets.select(basket_id, "items"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType
 
+from basketry.functions.literals import list_literal
 from basketry.operators import lookup
 from basketry.operators.baskets import Baskets
 from basketry.operators.joins import lookup_join, with_row_id
@@ -52,7 +53,7 @@ class InlineCodebook:
         return coded.selectExpr("sort_array(codes) AS codes", f"{baskets.weight} AS weight", f"{min_count}L AS min_count")
 
     def decode(self, counted: DataFrame) -> DataFrame:
-        items = lookup.list_literal([row.item for row in self._entries], self._item_type)
+        items = list_literal([row.item for row in self._entries], self._item_type)
         return counted.withColumn("items", items).selectExpr(
             "sort_array(transform(itemset, code -> items[int(code)])) AS itemset",
             "support_count",

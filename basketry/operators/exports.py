@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.features import FEATURE_PREFIX, LABEL_COLUMN, LABEL_PREFIX
+from basketry.operators.features import FEATURE_PREFIX, LABEL_COLUMN, LABEL_PREFIX
 from basketry.operators.joins import lookup_join
 from basketry.sources.scratch import store
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.subsets import picked
 from basketry.operators.baskets import Baskets
-from basketry.operators.containment import ItemsetMatcher
+from basketry.operators.containment import AnchoredSets
 from basketry.operators.encoding import InlineCodebook, codebook_for, frequent_single_codes, merge_equal
 from basketry.operators.joins import lookup_join, shuffle_width
 from basketry.operators.lookup import translate_items
@@ -130,7 +130,7 @@ def _subset_totals(patterns: DataFrame, keys: list[str], width: int) -> DataFram
 def _meet(baskets: Stored, families: Stored) -> DataFrame:
     """Each basket with each family whose prefix it holds. Shorter baskets have no room for two extensions."""
     long_enough = baskets.where("size(codes) > 2").spread(baskets.measures["pairs"])
-    return ItemsetMatcher(families, "prefix", families.measures["depth"]).match(long_enough, "codes")
+    return AnchoredSets(families, "prefix", families.measures["depth"]).match(long_enough, "codes")
 
 
 def _families(pairs: DataFrame, prefix: str) -> Stored:

@@ -1,59 +1,26 @@
-"""The vertical layout as a table: from an item or itemset to the baskets that hold it.
-
-A set of baskets is stored as rows of one 64-bit word each. An item found in most baskets is therefore spread over
-many tasks like any other, and a rare one takes no more rows than it has baskets.
-"""
+"""The vertical layout as a table: from each item to the baskets that hold it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import bitmaps
-from basketry.operators.joins import lookup_join
-from basketry.sources.scratch import Stored
-
-# The two itemsets that a candidate extends: itself without its last and without its last but one item.
-PARENTS = (
-    "array_remove(itemset, element_at(itemset, -1)) AS left_parent",
-    "array_remove(itemset, element_at(itemset, -2)) AS right_parent",
-)
-
 
-def index_items(
-    baskets: DataFrame, basket_id: str, column: str = "items", keep: Sequence[str] = (), only: Stored | None = None
-) -> DataFrame:
-    """item, ``keep``, block, bits: the baskets, by their integer ``basket_id``, of every item or ``only`` of some."""
-    members = baskets.selectExpr(*keep, basket_id, f"explode_outer({column}) AS item").where("item IS NOT NULL")
-    if only is not None:
-        members = lookup_join(members, only, ["item"], "semi")
-    return members.groupBy("item", *keep, bitmaps.block_of(basket_id)).agg(bitmaps.bits_of(basket_id))
+def index_items(baskets: DataFrame, basket_id: str) -> DataFrame:
+    """item, ``basket_id``: a row for each distinct item of each basket, sorted within the task that read it.
 
+    Nothing is shuffled, so an item found in most baskets is spread like any other. In Parquet the sorted items take
+    almost no room, and a search for one skips most of every file.
+    """
+    members = baskets.selectExpr("explode(array_distinct(items)) AS item", basket_id).where("item IS NOT NULL")
+    return members.sortWithinPartitions("item")
 
-def as_singletons(index: DataFrame) -> DataFrame:
-    return index.selectExpr("array(item) AS itemset", "* EXCEPT (item)")
 
-
-def summarize_index(index: DataFrame, key: str = "item") -> DataFrame:
+def summarize_index(index: DataFrame, basket_id: str, key: str = "item") -> DataFrame:
     """``key``, basket_count, first_id, last_id and id_xor, a checksum for comparing sets of baskets."""
     return index.groupBy(key).agg(
-        F.expr("sum(bit_count(bits)) AS basket_count"),
-        F.min(bitmaps.lowest_id()).alias("first_id"),
-        F.max(bitmaps.highest_id()).alias("last_id"),
-        F.bit_xor(bitmaps.id_checksum()).alias("id_xor"),
-    )
-
-
-def intersect_parents(candidates: Stored, words: DataFrame) -> DataFrame:
-    """The words of each candidate (itemset, left_parent, right_parent) from the ``words`` of its parents."""
-    shared = [name for name in words.columns if name not in ("itemset", "block", "bits")]
-    left = words.selectExpr("block", *shared, "itemset AS left_parent", "bits AS left_bits")
-    right = words.selectExpr("block", *shared, "itemset AS right_parent", "bits AS right_bits")
-    return (
-        lookup_join(left, candidates, ["left_parent"])
-        .join(right.hint("merge"), ["block", *shared, "right_parent"])
-        .selectExpr("itemset", *shared, "block", "left_bits & right_bits AS bits")
-        .where("bits != 0")
+        F.expr("count(*) AS basket_count"),
+        F.expr(f"min({basket_id}) AS first_id"),
+        F.expr(f"max({basket_id}) AS last_id"),
+        F.expr(f"bit_xor({basket_id}) AS id_xor"),
     )

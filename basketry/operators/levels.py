@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from basketry.functions.thresholds import Threshold
 from basketry.operators.baskets import Baskets
 from basketry.operators.candidates import viable_candidates
-from basketry.operators.index import PARENTS, as_singletons, index_items, intersect_parents, summarize_index
+from basketry.operators.containment import ItemsetMatcher
+from basketry.operators.index import summarize_index
 from basketry.operators.joins import lookup_join
 from basketry.operators.lookup import translate_items
 from basketry.operators.mining import mine
 from basketry.operators.support import ItemsetCounter
-from basketry.sources.scratch import store
+from basketry.operators.vertical import PARENTS
 
 
 def negative_border(baskets: DataFrame, min_support: float) -> DataFrame:
@@ -38,15 +39,9 @@ def triple_intersections(baskets: DataFrame, basket_id: str, min_support: float)
     for side in ("left", "right"):
         counts = pairs.select(f"itemset AS {side}_parent", f"support_count AS {side}_count")
         triples = lookup_join(triples, counts, [f"{side}_parent"])
-    candidates = store(triples)
-
-    listed = candidates.spread(candidates.rows)
-    parents = listed.selectExpr("explode(array(left_parent, right_parent)) AS itemset").distinct()
-    parents = candidates.bounding(parents.selectExpr("itemset", *PARENTS), factor=2).tightened()
-    items = candidates.bounding(listed.selectExpr("explode(itemset) AS item").distinct())
-    singles = store(as_singletons(index_items(baskets, basket_id, only=items)))
-    words = intersect_parents(candidates, intersect_parents(parents, singles.spread(singles.rows)))
-    return listed.join(summarize_index(words, "itemset").hint("merge"), "itemset", "left").selectExpr(
+    candidates = ItemsetMatcher(triples.select("itemset", "left_count", "right_count"))
+    shared = summarize_index(candidates.match(baskets.select(basket_id, "items")), basket_id, "set_id")
+    return candidates.sets.frame.join(shared.hint("merge"), "set_id", "left").selectExpr(
         "itemset",
         "left_count",
         "right_count",

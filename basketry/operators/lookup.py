@@ -5,7 +5,6 @@ A small table is built into the plan, so that baskets are translated where they
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType
 
+from basketry.functions.literals import list_literal
 from basketry.functions.subsets import if_at_least
 from basketry.operators.joins import lookup_join, with_row_id
 from basketry.sources.scratch import Stored
@@ -34,11 +34,6 @@ def inline_rows(table: Stored) -> list[Row] | None:
     return rows if len(rows) <= INLINE_LIMIT and not any("\ufffd" in str(row.item) for row in rows) else None
 
 
-def list_literal(values: Sequence[Any], value_type: DataType) -> Column:
-    """A constant array. As JSON it is one node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(value_type), {"mode": "FAILFAST"})
-
-
 def inline_lookup(
     entries: Sequence[tuple[Any, int, Any]], item_type: DataType, value_type: DataType
 ) -> Callable[[Column], Column]:

@@ -31,14 +31,23 @@ _TESTS_AHEAD = 1 << 32
 
 
 class PackedBaskets:
-    """Baskets reduced to a ``vocabulary``: a table of the group columns, item and any figures of the group."""
+    """Baskets reduced to a ``vocabulary``: a sorted table of the group columns, item and figures of the group."""
 
     def __init__(self, baskets: Baskets, vocabulary: pa.Table) -> None:
         self._baskets = baskets
         self._vocabulary = vocabulary
+        self._groups = _number_groups(vocabulary.select(list(baskets.by)))
         keys = vocabulary.select([*baskets.by, "item"])
-        self._rows = _as_lists(baskets, keys)
-        self._to_blocks = partial(blocks.pack, keys)
+        if baskets.key:
+            places = [np.arange(len(keys)) - np.searchsorted(self._groups, self._groups)]
+            rows = _gather_masks(baskets, keys.append_column("_place", places))
+            keys = keys.set_column(len(baskets.by), "item", places)
+            self._to_blocks = lambda batches: blocks.pack(keys, map(blocks.masks_to_items, batches))
+        else:
+            rows = baskets.frame.selectExpr(*baskets.by, "items")
+            self._to_blocks = partial(blocks.pack, keys)
+        # A block that holds few groups needs the bitmaps and candidates of these only.
+        self._rows = rows.sortWithinPartitions(*baskets.by) if baskets.by else rows
 
     def count(self, candidates: Candidates, at_least: int = 0) -> DataFrame:
         """candidate, itemset, support_count and the vocabulary's group columns, for counts of ``at_least``."""
@@ -59,8 +68,7 @@ class PackedBaskets:
 
         ``keep`` must leave an itemset only together with its subsets.
         """
-        groups = self._group_of_item()
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        groups, cores = self._groups, self._rows.sparkSession.sparkContext.defaultParallelism
         ahead = min(_CANDIDATES_AHEAD, _TESTS_AHEAD * cores // max(self._baskets.count, 1))
         while True:
             candidates = known if known.is_final(max_length) else known.extended(groups, lattice.CANDIDATE_LIMIT)
@@ -81,13 +89,6 @@ class PackedBaskets:
             self._rows = checkpoint(self._rows.mapInArrow(self._to_blocks, blocks.BLOCK_SCHEMA))
             self._to_blocks = iter
 
-    def _group_of_item(self) -> np.ndarray:
-        starts_group = np.zeros(len(self._vocabulary), bool)
-        for name in self._baskets.by:
-            values = self._vocabulary[name].combine_chunks().dictionary_encode().indices.to_numpy()
-            starts_group[1:] |= values[1:] != values[:-1]
-        return starts_group.cumsum()
-
 
 def mine_packed(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame | None:
     """``by``, itemset, support_count, support for the frequent itemsets, or None if there are too many candidates."""
@@ -121,15 +122,25 @@ def as_candidates(itemsets: Stored) -> tuple[pa.Table, Candidates] | None:
     return (pa.table({"item": items}), Candidates.of(listed, items)) if len(items) <= blocks.BLOCK_ITEMS else None
 
 
-def _as_lists(baskets: Baskets, wanted: pa.Table) -> DataFrame:
-    """``by``, items. Long-form rows are gathered after the join, so no list outgrows the vocabulary."""
-    rows = baskets.frame
-    if baskets.key:
-        rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(wanted)), wanted.column_names, "semi")
-        rows = rows.groupBy(*baskets.by, *baskets.key).agg(F.expr("collect_set(item) AS items"))
-    rows = rows.selectExpr(*baskets.by, "items")
-    # A block that holds few groups needs the bitmaps and candidates of these only.
-    return rows.sortWithinPartitions(*baskets.by) if baskets.by else rows
+def _number_groups(groups: pa.Table) -> np.ndarray:
+    """For sorted rows, a number that rises whenever a row differs from the one before."""
+    starts_group = np.zeros(len(groups), bool)
+    for column in groups.columns:
+        values = column.combine_chunks().dictionary_encode().indices.to_numpy()
+        starts_group[1:] |= values[1:] != values[:-1]
+    return starts_group.cumsum()
+
+
+def _gather_masks(baskets: Baskets, places: pa.Table) -> DataFrame:
+    """``by``, mask for long-form rows: a bit for each wanted item, so a basket of any size takes a few words."""
+    words = range(pc.max(places["_place"]).as_py() // 64 + 1)
+    mask = ", ".join(f"bit_or(if(_place div 64 = {word}, shiftleft(1L, int(_place % 64)), 0L))" for word in words)
+    return (
+        baskets.frame.join(F.broadcast(baskets.frame.sparkSession.createDataFrame(places)), [*baskets.by, "item"])
+        .groupBy(*baskets.by, *baskets.key)
+        .agg(F.expr(f"array({mask}) AS mask"))
+        .selectExpr(*baskets.by, "mask")
+    )
 
 
 def _spell_out(totals: DataFrame, itemsets: pa.ListArray, vocabulary: pa.Table) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.subsets import picked, proper_subset_masks
 from basketry.functions.thresholds import check_min_confidence
-from basketry.operators.containment import ItemsetMatcher
+from basketry.operators.containment import AnchoredSets, numbered_sets
 from basketry.operators.joins import lookup_join
 from basketry.sources.scratch import Stored, store
 
@@ -69,8 +69,8 @@ def known_splits(entries: Stored, known: Stored, by: Sequence[str] = ()) -> Data
     if entries.measures["longest"] <= ENUMERATED_LENGTH:
         return splits
     long = entries.frame.where(f"size(itemset) > {ENUMERATED_LENGTH}")
-    matcher = ItemsetMatcher.of(antecedents.frame.where("size(antecedent) > 0"), "antecedent")
-    found = matcher.match(long, "itemset", by).where("size(antecedent) < size(itemset)")
+    sets = numbered_sets(antecedents.frame.where("size(antecedent) > 0"), "antecedent")
+    found = AnchoredSets.of(sets, "antecedent").match(long, "itemset", by).where("size(antecedent) < size(itemset)")
     return splits.unionByName(found.drop("set_id"))
 
 

@@ -1,4 +1,4 @@
-"""Applying rules to canonical baskets. A rule here is an antecedent, one ``item`` it predicts, and a confidence."""
+"""Applying rules to baskets. A rule here is an antecedent, one ``item`` that it predicts, and a confidence."""
 
 from __future__ import annotations
 
@@ -12,12 +12,12 @@ class Suggester:
     """Rules with a ``rule_id``, prepared once to be applied to any number of batches."""
 
     def __init__(self, rules: DataFrame) -> None:
-        self._rules = ItemsetMatcher.of(rules, "antecedent", order=[F.desc("confidence"), "rule_id"])
+        self._rules = ItemsetMatcher(rules, "antecedent", lacking="item", order=[F.desc("confidence"), "rule_id"])
 
     def suggest(self, baskets: DataFrame, basket_id: str) -> DataFrame:
         """``basket_id``, item, rule_id, confidence: each item a basket lacks, with the most confident rule for it."""
         return (
-            unmet_rules(baskets, basket_id, self._rules)
+            self._rules.match(baskets.select(basket_id, "items"))
             .groupBy(basket_id, "item")
             .agg(F.expr("min_by(rule_id, set_id) AS rule_id"), F.expr("max(confidence) AS confidence"))
         )
@@ -25,9 +25,9 @@ class Suggester:
 
 def broken_rules(baskets: DataFrame, basket_id: str, rules: DataFrame) -> DataFrame:
     """``basket_id``, item, rule_count, confidence: how many rules, and how strong at best, expect a missing item."""
-    matcher = ItemsetMatcher.of(rules.select("antecedent", "item", "confidence"), "antecedent")
     return (
-        unmet_rules(baskets, basket_id, matcher)
+        ItemsetMatcher(rules.select("antecedent", "item", "confidence"), "antecedent", lacking="item")
+        .match(baskets.select(basket_id, "items"))
         .groupBy(basket_id, "item")
         .agg(F.expr("count(*) AS rule_count"), F.expr("max(confidence) AS confidence"))
     )
@@ -38,8 +38,3 @@ def recommend(baskets: DataFrame, basket_id: str, rules: DataFrame, limit: int)
     rank = f"row_number() OVER (PARTITION BY {basket_id} ORDER BY confidence DESC, item) AS item_rank"
     ranked = broken_rules(baskets, basket_id, rules).selectExpr(basket_id, rank, "item", "confidence AS score")
     return ranked.where(f"item_rank <= {limit}")
-
-
-def unmet_rules(baskets: DataFrame, basket_id: str, rules: ItemsetMatcher) -> DataFrame:
-    """Each basket with each rule whose antecedent it holds and whose item it lacks."""
-    return rules.match(baskets.select(basket_id, "items")).where("NOT array_contains(items, item)")

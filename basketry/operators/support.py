@@ -21,7 +21,7 @@ class ItemsetCounter:
         empty = itemsets.sparkSession.range(0, 1, 1, 1).selectExpr("array() AS itemset")
         wanted = store(itemsets.select("itemset").union(empty).distinct())
         self._listed = as_candidates(wanted)
-        self._matcher = None if self._listed else ItemsetMatcher.of(wanted.frame)
+        self._matcher = None if self._listed else ItemsetMatcher(wanted.frame)
 
     def count(self, baskets: DataFrame) -> Stored:
         """itemset, support_count for each distinct itemset, from one scan of the baskets' ``items``.
@@ -32,8 +32,9 @@ class ItemsetCounter:
             vocabulary, candidates = self._listed
             counted = PackedBaskets(Baskets(baskets), vocabulary).count(candidates)
         else:
-            distinct = if_at_least(F.expr("array_distinct(array_compact(items))"), 1)
-            counted = self._matcher.count(baskets.select(distinct.alias("items")))
+            filled = baskets.select(if_at_least(F.array_compact("items"), 1).alias("items"))
+            seen = self._matcher.match(filled).groupBy("set_id").agg(F.expr("count(*) AS support_count"))
+            counted = self._matcher.sets.frame.join(seen.hint("merge"), "set_id", "left").fillna({"support_count": 0})
         return store(counted.selectExpr("itemset", "support_count"), baskets="max(support_count)")
 
 

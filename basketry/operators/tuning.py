@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions.quoting import quote_text
+from basketry.functions.literals import text_literal
 from basketry.functions.thresholds import Threshold, check_min_confidence
 from basketry.operators.baskets import Baskets
 from basketry.operators.joins import lookup_join
@@ -30,7 +30,7 @@ def support_demands(baskets: DataFrame, by: Sequence[str], settings: Sequence[st
     demands = [Threshold(float(setting)).sql("basket_count") for setting in settings]
     grouped = Baskets(baskets, by=by)
     outcomes = ", ".join(
-        f"struct({quote_text(setting)} AS min_support, basket_count, {demand} AS min_count,"
+        f"struct({text_literal(setting)} AS min_support, basket_count, {demand} AS min_count,"
         f" count_if(item IS NOT NULL AND mentions >= {demand}) AS frequent_items)"
         for setting, demand in zip(settings, demands, strict=True)
     )
@@ -55,7 +55,7 @@ def sweep_thresholds(baskets: DataFrame, supports: Sequence[str], confidences: S
     itemsets = mined.itemsets.frame.selectExpr("support_count", "size(itemset) AS length")
     rules = mined.splits(min(limits.values())).selectExpr("support_count", "confidence")
     outcomes = ", ".join(
-        f"struct({quote_text(support)} AS min_support, {quote_text(confidence)} AS min_confidence,"
+        f"struct({text_literal(support)} AS min_support, {text_literal(confidence)} AS min_confidence,"
         f" {demand}L AS min_count, count_if(support_count >= {demand} AND length > 0) AS itemset_count,"
         f" coalesce(max(if(support_count >= {demand}, length, 0)), 0) AS max_length,"
         f" count_if(support_count >= {demand} AND confidence >= {limit!r}D) AS rule_count)"

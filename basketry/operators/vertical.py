@@ -1,7 +1,9 @@
 """The ``vertical`` miner, which counts an itemset by intersecting bitmaps of baskets.
 
 While the candidates are few enough to send to every task, the bitmaps stay where the baskets were read (see
-``packed``). Beyond that, candidates and bitmaps are both tables (see ``index``) and meet in a join for each level.
+``packed``). Beyond that, candidates and bitmaps are both tables and meet in a join for each level. A bitmap is then
+rows of one 64-bit word each, so an item found in most baskets is spread over many tasks, and a rare one takes no
+more rows than it has baskets.
 """
 
 from __future__ import annotations
@@ -14,12 +16,18 @@ from pyspark.sql import functions as F
 from basketry.operators.baskets import Baskets
 from basketry.operators.candidates import viable_candidates
 from basketry.operators.encoding import codebook_for, frequent_single_codes, merge_equal
-from basketry.operators.index import PARENTS, as_singletons, index_items, intersect_parents
-from basketry.operators.joins import with_row_id
+from basketry.operators.joins import lookup_join, with_row_id
 from basketry.operators.packed import mine_packed
 from basketry.operators.pairs import pairs_of
 from basketry.sources.scratch import Stored, store, workspace
 
+# The two itemsets that a candidate extends: itself without its last and without its last but one item.
+PARENTS = (
+    "array_remove(itemset, element_at(itemset, -1)) AS left_parent",
+    "array_remove(itemset, element_at(itemset, -2)) AS right_parent",
+)
+_WORD = ["block", "weight", "min_count"]
+
 
 def mine_vertically(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
     """The frequent itemsets. With many items most pairs never meet, so pairs are then counted from the baskets."""
@@ -34,21 +42,41 @@ def mine_vertically(baskets: Baskets, shortlist: Stored, max_length: float) -> D
 
 
 def _grow_by_joins(baskets: Stored, pairs: DataFrame, max_length: float) -> DataFrame:
-    """The frequent pairs and all longer itemsets. A word holds baskets of one weight, so these get adjacent ids."""
-    numbered = with_row_id(baskets.frame.where("size(codes) > 2").sortWithinPartitions("weight", "codes"), "id")
+    """The frequent pairs and all longer itemsets."""
     levels, length = [store(pairs.selectExpr("*", *PARENTS))], 2
-    with workspace(numbered.sparkSession) as space:
-        singles = as_singletons(index_items(numbered, "id", "codes", keep=["weight", "min_count"]))
-        words = space.store(intersect_parents(levels[0], singles))
+    with workspace(pairs.sparkSession) as space:
+        words = space.store(_intersect_parents(levels[0], _words_of_single_codes(baskets)))
         # An itemset of k + 1 codes needs k + 1 frequent subsets of k codes.
         while levels[-1].rows > length and length < max_length:
             candidates = store(viable_candidates(levels[-1]).selectExpr("itemset", *PARENTS))
-            words = space.store(intersect_parents(candidates, words.spread(words.rows)))
+            words = space.store(_intersect_parents(candidates, words.spread(words.rows)))
             levels.append(store(_frequent(words.spread(words.rows))))
             length += 1
     return reduce(DataFrame.union, (level.frame.select("itemset", "support_count") for level in levels))
 
 
+def _words_of_single_codes(baskets: Stored) -> DataFrame:
+    """A word holds baskets of one weight only, so these get neighbouring ids."""
+    return (
+        with_row_id(baskets.frame.where("size(codes) > 2").sortWithinPartitions("weight", "codes"), "id")
+        .selectExpr("id", "shiftright(id, 6) AS block", "weight", "min_count", "explode(codes) AS code")
+        .groupBy(*_WORD, "code")
+        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
+        .selectExpr("array(code) AS itemset", *_WORD, "bits")
+    )
+
+
+def _intersect_parents(candidates: Stored, words: DataFrame) -> DataFrame:
+    left = words.selectExpr(*_WORD, "itemset AS left_parent", "bits AS left_bits")
+    right = words.selectExpr(*_WORD, "itemset AS right_parent", "bits AS right_bits")
+    return (
+        lookup_join(left, candidates, ["left_parent"])
+        .join(right.hint("merge"), [*_WORD, "right_parent"])
+        .selectExpr("itemset", *_WORD, "left_bits & right_bits AS bits")
+        .where("bits != 0")
+    )
+
+
 def _frequent(words: DataFrame) -> DataFrame:
     return (
         words.groupBy("itemset", "min_count")

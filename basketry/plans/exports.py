@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.jobs.convert import exports_to_text
 from basketry.sources.scratch import new_folder
-from basketry.sources.tables import read_spread
+from basketry.sources.tables import read_table
 
 
 def raw_csv_files_to_baskets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the sound lines as basket text and set the malformed ones aside; tell what became of each."""
     folder = new_folder(spark, "exports")
-    judged = exports_to_text(read_spread(spark, sf_dir, "feature_csv_lines"), f"{folder}/baskets", f"{folder}/rejects")
+    judged = exports_to_text(read_table(spark, sf_dir, "feature_csv_lines"), f"{folder}/baskets", f"{folder}/rejects")
     return judged.select("line_id", "status", "line")
 
 

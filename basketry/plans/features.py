@@ -4,26 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.functions.features import LABEL_PREFIX, feature_items
 from basketry.functions.thresholds import Threshold
 from basketry.jobs.models import evaluate_classifier
 from basketry.operators.baskets import Baskets
 from basketry.operators.condense import closed_itemsets
+from basketry.operators.features import LABEL_PREFIX, feature_baskets
 from basketry.operators.measures import contrast_groups, interest_measures
 from basketry.operators.mining import mine
 from basketry.operators.suggestions import broken_rules
 from basketry.operators.tuning import sweep_thresholds
 from basketry.plans import duckdb_sql as sql
 from basketry.sources.scratch import checkpoint, new_folder
-from basketry.sources.tables import read_spread
+from basketry.sources.tables import read_table
 
 _LABELLED_SQL = sql.features(with_label=True)
 
 
 def _products(spark: SparkSession, tables: str, with_label: bool = True) -> DataFrame:
     """id, target, items. They are stored, being far quicker to read again than a hundred sparse columns."""
-    rows = read_spread(spark, tables, "product_features")
-    return checkpoint(rows.select("id", "target", feature_items(rows.schema, with_label).alias("items")))
+    return checkpoint(feature_baskets(read_table(spark, tables, "product_features"), with_label))
 
 
 def class_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

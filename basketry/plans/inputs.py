@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.functions.items import parse_items, split_items
 from basketry.operators.baskets import clean_baskets
-from basketry.sources.tables import read_spread, read_table
+from basketry.sources.tables import read_table
 
 DELIMITERS = {"basket_lines": ",", "tag_lines": "|", "visit_lines": "whitespace"}
 
 
 def text_baskets(spark: SparkSession, tables: str, name: str = "basket_lines") -> DataFrame:
     """The rows of a table of basket text with their stripped ``items``, as the miners take them."""
-    return read_spread(spark, tables, name).withColumn("items", split_items("value", DELIMITERS[name])).drop("value")
+    return read_table(spark, tables, name).withColumn("items", split_items("value", DELIMITERS[name])).drop("value")
 
 
 def canonical_baskets(spark: SparkSession, tables: str, name: str = "basket_lines", key: str = "line_id") -> DataFrame:
     """The column ``key`` of a table of basket text, and its distinct, sorted ``items``."""
-    return read_spread(spark, tables, name).select(key, parse_items("value", DELIMITERS[name]).alias("items"))
+    return read_table(spark, tables, name).select(key, parse_items("value", DELIMITERS[name]).alias("items"))
 
 
 def watched_itemsets(spark: SparkSession, tables: str) -> DataFrame:

@@ -72,7 +72,8 @@ FREQUENT_ITEM_RANKING_SQL = f"""{_MEMBERS_SQL}
 def item_basket_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the index from every item to its baskets, and describe each item's entry from what was stored."""
     index = write_item_index(text_baskets(spark, sf_dir), "line_id", new_folder(spark, "item-index"))
-    return summarize_index(index).withColumnsRenamed({"first_id": "first_line_id", "last_id": "last_line_id"})
+    summary = summarize_index(index, "line_id")
+    return summary.withColumnsRenamed({"first_id": "first_line_id", "last_id": "last_line_id"})
 
 
 ITEM_BASKET_INDEX_SQL = f"""{_MEMBERS_SQL}

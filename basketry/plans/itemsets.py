@@ -11,7 +11,7 @@ from basketry.operators.ranking import top_itemsets
 from basketry.operators.sampling import estimate_itemsets
 from basketry.operators.support import with_support
 from basketry.plans import duckdb_sql as sql
-from basketry.plans.inputs import canonical_baskets, text_baskets, watched_itemsets
+from basketry.plans.inputs import text_baskets, watched_itemsets
 from basketry.sources.scratch import new_folder
 from basketry.sources.tables import read_table
 
@@ -37,7 +37,7 @@ WATCH_ITEMSET_SUPPORT_SQL = f"""
 
 def baskets_matching_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each basket, how many watched itemsets it contains, the longest of them, and the items they cover."""
-    tagged = tag_baskets(canonical_baskets(spark, sf_dir), "line_id", watched_itemsets(spark, sf_dir), "watch_id")
+    tagged = tag_baskets(text_baskets(spark, sf_dir), "line_id", watched_itemsets(spark, sf_dir), "watch_id")
     return tagged.withColumnRenamed("best_match", "best_watch_id")
 
 

@@ -13,7 +13,7 @@ from basketry.operators.baskets import Baskets, clean_baskets
 from basketry.operators.mining import STRATEGIES, mine
 from basketry.plans import duckdb_sql as sql
 from basketry.sources.scratch import new_folder
-from basketry.sources.tables import read_spread, read_table
+from basketry.sources.tables import read_table
 
 
 def normalize_basket_arrays(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ NORMALIZE_BASKET_ARRAYS_SQL = f"""
 
 def basket_record_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the records that the converter would not have written, and count each delivery's faults."""
-    return audit_records(read_spread(spark, sf_dir, "basket_records"), new_folder(spark, "faulty-records"), ["drop_no"])
+    return audit_records(read_table(spark, sf_dir, "basket_records"), new_folder(spark, "faulty-records"), ["drop_no"])
 
 
 BASKET_RECORD_AUDIT_SQL = f"""
@@ -45,7 +45,7 @@ BASKET_RECORD_AUDIT_SQL = f"""
 
 def itemsets_by_strategy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The itemsets of 30% support as each of the three miners finds them, side by side. They must agree."""
-    baskets = Baskets(read_spread(spark, sf_dir, "basket_records").select(strip_items("items").alias("items")))
+    baskets = Baskets(read_table(spark, sf_dir, "basket_records").select(strip_items("items").alias("items")))
     runs = (
         mine(baskets, Threshold(0.3), name).itemsets.frame.selectExpr(f"'{name}' AS strategy", "*") for name in STRATEGIES
     )

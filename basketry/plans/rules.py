@@ -13,7 +13,7 @@ from basketry.operators.rule_book import recheck_book, trusted_item_rules
 from basketry.operators.suggestions import recommend
 from basketry.operators.support import check_on_later
 from basketry.plans import duckdb_sql as sql
-from basketry.plans.inputs import canonical_baskets, text_baskets
+from basketry.plans.inputs import text_baskets
 from basketry.sources.scratch import new_folder
 from basketry.sources.tables import read_table
 
@@ -40,8 +40,9 @@ RULE_HOLDOUT_CHECK_SQL = f"""{sql.mined(f"{sql.LINES} WHERE drop_no <= 3", MIN_S
 
 def basket_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to three items that each basket lacks, by the confidence of the mined rules that suggest them."""
-    rules = mine(Baskets(text_baskets(spark, sf_dir)), Threshold(MIN_SUPPORT)).item_rules(MIN_CONFIDENCE)
-    return recommend(canonical_baskets(spark, sf_dir), "line_id", rules, 3)
+    baskets = text_baskets(spark, sf_dir)
+    rules = mine(Baskets(baskets), Threshold(MIN_SUPPORT)).item_rules(MIN_CONFIDENCE)
+    return recommend(baskets, "line_id", rules, 3)
 
 
 BASKET_RECOMMENDATIONS_SQL = f"""{sql.mined(sql.LINES, MIN_SUPPORT, MIN_CONFIDENCE)},

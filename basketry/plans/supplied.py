@@ -10,7 +10,7 @@ from basketry.operators.candidates import extend_itemsets
 from basketry.operators.supplied import audit_supplied, supplied_rules
 from basketry.plans import duckdb_sql as sql
 from basketry.sources.scratch import store
-from basketry.sources.tables import read_spread
+from basketry.sources.tables import read_table
 
 _ENTRIES_SQL = f"""
     WITH entries AS (SELECT * REPLACE ({sql.canonical("itemset")} AS itemset) FROM supplied_itemsets
@@ -21,7 +21,7 @@ _ENTRIES_SQL = f"""
 
 def rules_from_supplied_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules of 80% confidence that follow from each entry and the latest figures of its antecedents."""
-    return supplied_rules(read_spread(spark, sf_dir, "supplied_itemsets"), 0.8)
+    return supplied_rules(read_table(spark, sf_dir, "supplied_itemsets"), 0.8)
 
 
 RULES_FROM_SUPPLIED_ITEMSETS_SQL = f"""{_ENTRIES_SQL}
@@ -31,7 +31,7 @@ RULES_FROM_SUPPLIED_ITEMSETS_SQL = f"""{_ENTRIES_SQL}
 
 def supplied_itemset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each entry, how many antecedents are missing from the table, unusable, or rarer than the entry."""
-    return audit_supplied(read_spread(spark, sf_dir, "supplied_itemsets"))
+    return audit_supplied(read_table(spark, sf_dir, "supplied_itemsets"))
 
 
 SUPPLIED_ITEMSET_AUDIT_SQL = f"""{_ENTRIES_SQL}
@@ -44,7 +44,7 @@ SUPPLIED_ITEMSET_AUDIT_SQL = f"""{_ENTRIES_SQL}
 def candidate_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The next larger itemsets that the supplied ones suggest; those with no subset missing are worth counting."""
     listed = if_at_least(normalize_items("itemset"), 2).alias("itemset")
-    known = store(read_spread(spark, sf_dir, "supplied_itemsets").select(listed).distinct())
+    known = store(read_table(spark, sf_dir, "supplied_itemsets").select(listed).distinct())
     return extend_itemsets(known).selectExpr("itemset AS candidate", "missing_subsets", "missing_subsets = 0 AS kept")
 
 

@@ -11,7 +11,7 @@ from basketry.operators.baskets import Baskets
 from basketry.operators.mining import mine
 from basketry.plans import duckdb_sql as sql
 from basketry.sources.scratch import checkpoint
-from basketry.sources.tables import read_spread, read_table
+from basketry.sources.tables import read_table
 
 # The attributes of an order line, and the prefix that each has as an item.
 _ATTRIBUTES = {
@@ -74,7 +74,7 @@ USER_DAY_EVENT_RULES_SQL = f"{sql.mined(_USER_DAYS_SQL, 0.01, 0.2)} SELECT {sql.
 def conversation_word_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sets of words that occur together in a fifth of all messages."""
     words = split_items("text", WHITESPACE_DELIMITER).alias("items")
-    return mine(Baskets(read_spread(spark, sf_dir, "conversations").select(words)), Threshold(0.2)).itemsets.frame
+    return mine(Baskets(read_table(spark, sf_dir, "conversations").select(words)), Threshold(0.2)).itemsets.frame
 
 
 _MESSAGES_SQL = f"SELECT {sql.parsed('text', WHITESPACE_DELIMITER)} AS items FROM conversations"

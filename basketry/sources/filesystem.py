@@ -41,12 +41,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files below a folder."""
-    system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 class OwnFolders:
     """The folders that one run has made. It is the only way this library removes anything."""
 
