@@ -41,7 +41,9 @@ def exports_to_text(lines: DataFrame, output: str, rejects: str) -> DataFrame:
     return judged.drop("value")
 
 
-def text_to_records(spark: SparkSession, source: str, output: str, delimiter: str = ",", overwrite: bool = False) -> int:
+def text_to_records(
+    spark: SparkSession, source: str, output: str, delimiter: str = ",", overwrite: bool = False
+) -> int:
     """Convert basket text to a Parquet folder of basket records, and return their number."""
     check_delimiter(delimiter)
     mode = _save_mode(spark, output, overwrite, source)

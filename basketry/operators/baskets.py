@@ -52,7 +52,7 @@ class Baskets:
         """The number of non-empty baskets in all groups together."""
         return self.tally.measures["baskets"]
 
-    @property
+    @cached_property
     def group_sizes(self) -> Stored:
         """``by``, basket_count."""
         return self.tally.where("item IS NULL").select(*self.by, "mentions AS basket_count").tightened()
@@ -62,10 +62,10 @@ class Baskets:
         items = self.tally.frame.where("item IS NOT NULL")
         if self.by:
             items = lookup_join(items, self.group_sizes, self.by)
-            items = items.selectExpr("*", f"{threshold.sql('basket_count')} AS min_count")
         else:
-            items = items.selectExpr("*", f"{self.count}L AS basket_count", f"{threshold.count(self.count)}L AS min_count")
-        return self.tally.bounding(items.where("mentions >= min_count"), factor=2).tightened()
+            items = items.selectExpr("*", f"{self.count}L AS basket_count")
+        items = items.selectExpr("*", f"{threshold.sql('basket_count')} AS min_count")
+        return self.tally.bounding(items.where("least(mentions, basket_count) >= min_count"), factor=2).tightened()
 
     def no_itemsets(self) -> DataFrame:
         """An empty result of mining these baskets."""

@@ -30,7 +30,8 @@ def learn_class_rules(
     typical = mine(Baskets(stored.frame, by=["label"]), Threshold(min_support, _FEWEST_EXAMPLES), max_length=max_length)
     totals = ItemsetCounter(typical.itemsets.frame).count(stored.frame).select("itemset", "support_count AS total")
     figures = ("label", "support_count / total AS confidence", "(support_count + 1) / (total + 2) AS strength")
-    rules = store(lookup_join(typical.itemsets.frame, totals, ["itemset"]).selectExpr("itemset AS antecedent", *figures))
+    counted = lookup_join(typical.itemsets.frame, totals, ["itemset"])
+    rules = store(counted.selectExpr("itemset AS antecedent", *figures))
 
     parts = rules.spread(rules.rows).withColumn("part", F.explode(without_one("antecedent")))
     simpler = rules.select("antecedent AS part", "label", "strength AS part_strength")

@@ -9,7 +9,7 @@ from basketry.functions.thresholds import Threshold
 from basketry.operators.baskets import Baskets
 from basketry.operators.joins import lookup_join, with_rank
 from basketry.operators.mining import mine
-from basketry.sources.scratch import Stored
+from basketry.sources.scratch import Stored, store
 
 _FEWEST_EXAMPLES = 3
 
@@ -34,8 +34,8 @@ def rank_by_popularity(rows: DataFrame, key: str) -> DataFrame:
 
 def hide_last(rows: DataFrame, key: str, position: str) -> DataFrame:
     """``key``, hidden, item: the item at each basket's last ``position``, beside each of its other distinct items."""
-    last = rows.groupBy(key).agg(F.expr(f"max(struct({position}, item)).item AS hidden"))
-    return rows.select(key, "item").distinct().join(last.hint("merge"), key).where("item != hidden")
+    last = store(rows.groupBy(key).agg(F.expr(f"max(struct({position}, item)).item AS hidden")))
+    return lookup_join(rows.select(key, "item"), last, [key]).where("item != hidden").distinct()
 
 
 def complete(visible: DataFrame, keys: list[str], rules: Stored, limit: int) -> DataFrame:

@@ -93,7 +93,9 @@ class ItemsetMatcher:
         if self.bitmaps:
             return lookup_join(self._match_on_bitmaps(baskets), self.sets, ["set_id"])
         met = self._anchored.match(baskets.withColumn("items", F.expr("array_distinct(array_compact(items))")))
-        return (met.where(f"array_contains(items, {self._lacking}) IS NOT TRUE") if self._lacking else met).drop("items")
+        if self._lacking:
+            met = met.where(f"array_contains(items, {self._lacking}) IS NOT TRUE")
+        return met.drop("items")
 
     def _match_on_bitmaps(self, baskets: DataFrame) -> DataFrame:
         bitmaps, ids = self.bitmaps, self._ids
@@ -111,7 +113,7 @@ class ItemsetMatcher:
 
 
 def numbered_sets(rows: DataFrame, column: str) -> Stored:
-    """Store rows under ascending ``set_id`` values, measuring the ``longest`` list, all ``members`` and the ``empty``."""
+    """Store rows with an ascending ``set_id``. Measures the ``longest`` list, all ``members`` and the ``empty``."""
     length = f"size({column})"
     numbered = rows.selectExpr("*", "monotonically_increasing_id() AS set_id")
     return store(numbered, longest=f"max({length})", members=f"sum({length})", empty=f"count_if({length} = 0)")

@@ -49,8 +49,8 @@ class InlineCodebook:
         else:
             codes = F.array_distinct(F.array_compact(F.transform("items", code_of)))
             coded = baskets.frame.withColumn("codes", F.coalesce(codes, F.array()))
-        min_count = self._entries[0].min_count
-        return coded.selectExpr("sort_array(codes) AS codes", f"{baskets.weight} AS weight", f"{min_count}L AS min_count")
+        min_count = f"{self._entries[0].min_count}L AS min_count"
+        return coded.selectExpr("sort_array(codes) AS codes", f"{baskets.weight} AS weight", min_count)
 
     def decode(self, counted: DataFrame) -> DataFrame:
         items = list_literal([row.item for row in self._entries], self._item_type)

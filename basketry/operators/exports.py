@@ -43,5 +43,6 @@ def export_baskets(lines: DataFrame) -> DataFrame:
             "CASE WHEN size(_fields) > size(_names) THEN 'too_many_fields'"
             f" WHEN exists(_stated, at -> _fields[at] NOT RLIKE {_NUMBER}) THEN 'bad_number' ELSE 'ok' END AS status",
         )
-        .select(*lines.columns, "status", F.expr(f"if(status = 'ok', concat_ws(',', {features}, {label}), null) AS line"))
+        .withColumn("line", F.expr(f"if(status = 'ok', concat_ws(',', {features}, {label}), null)"))
+        .select(*lines.columns, "status", "line")
     )

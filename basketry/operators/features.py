@@ -21,7 +21,10 @@ def feature_baskets(rows: DataFrame, with_label: bool = False, prefix: str = FEA
     # A header can hold anything, so the expression knows features by their place.
     names = [f"_feature_{place}" if name.startswith(prefix) else name for place, name in enumerate(rows.columns)]
     features = {name: field for name, field in zip(names, rows.schema, strict=True) if name != field.name}
-    items = [f"if({_is_positive(name, field.dataType)}, {text_literal(field.name)}, null)" for name, field in features.items()]
+    items = [
+        f"if({_is_positive(name, field.dataType)}, {text_literal(field.name)}, null)"
+        for name, field in features.items()
+    ]
     if with_label and LABEL_COLUMN in names:
         items.append(f"concat('{LABEL_PREFIX}', nullif(string({LABEL_COLUMN}), ''))")
     others = f"* EXCEPT ({', '.join(features)})" if features else "*"

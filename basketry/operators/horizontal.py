@@ -23,7 +23,7 @@ from basketry.operators.containment import AnchoredSets
 from basketry.operators.encoding import InlineCodebook, codebook_for, frequent_single_codes, merge_equal
 from basketry.operators.joins import lookup_join, shuffle_width
 from basketry.operators.lookup import translate_items
-from basketry.operators.pairs import frequent_code_pairs, pairs_of
+from basketry.operators.pairs import as_itemsets, frequent_code_pairs, pairs_of
 from basketry.sources.scratch import Stored, store
 
 NARROW = 16
@@ -38,6 +38,8 @@ def mine_horizontally(baskets: Baskets, shortlist: Stored, max_length: float) ->
     if isinstance(codebook, InlineCodebook) and codebook.item_count <= NARROW:
         return codebook.decode(_finish_all_codes(codebook.encode(baskets), codebook.item_count))
     merged = merge_equal(codebook.encode(baskets))
+    if max_length <= 2:
+        return codebook.decode(frequent_single_codes(merged).union(as_itemsets(pairs_of(merged))))
     levels = [_pair_families(merged)]
     while _must_advance(levels[-1], max_length):
         levels.append(_advance_wide(merged, levels[-1]))

@@ -19,18 +19,21 @@ _PROBES_PER_HOT_KEY = 500
 _PLACE_BITS = 33
 
 
-def lookup_join(rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join of any number of rows with a table in which no key is hot.
 
     A table that was measured to be small is broadcast. Otherwise the hot keys of ``rows`` are found first, and the
     rows of such a key are dealt out over several tasks, each of which gets a copy of the key's table rows. Finding
-    them takes only an estimate, since it decides where rows meet and never whether they do.
+    them takes only an estimate, since it decides where rows meet and never whether they do. If the rows are costly
+    to compute, ``keys_from`` may name the frame that they took their keys from.
     """
     keys = list(keys)
     if table.broadcastable:
         return rows.join(F.broadcast(table.frame), keys, how)
     share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-    probes = rows.sample(share, seed=0).groupBy(*keys)
+    probes = (rows if keys_from is None else keys_from).sample(share, seed=0).groupBy(*keys)
     demand = probes.agg(F.expr(f"int(ceil(count(*) / {HOT_KEY_ROWS * share})) AS _salts"))
     hot = store(demand.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_SALTED_KEYS))
     if not hot.rows:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from basketry.functions.thresholds import Threshold, check_min_confidence
 from basketry.operators.baskets import Baskets
 from basketry.operators.horizontal import mine_horizontally, mine_shrinking
+from basketry.operators.packed import mine_packed
 from basketry.operators.rules import RULE_COLUMNS, derive_item_rules, derive_rules, store_itemsets
 from basketry.operators.vertical import mine_vertically
 from basketry.sources.scratch import Stored
@@ -90,11 +91,19 @@ def mine_rules(
 
 
 def mine(
-    baskets: Baskets, threshold: Threshold, strategy: str = "vertical", max_length: float = math.inf
+    baskets: Baskets, threshold: Threshold, strategy: str | None = None, max_length: float = math.inf
 ) -> MiningResult:
-    """Like ``frequent_itemsets``, for analyses that go on from the result and mostly have few frequent items."""
-    miner = STRATEGIES[check_strategy(strategy)]
+    """Like ``frequent_itemsets``, for analyses that go on from the result.
+
+    Without a strategy, it is ``vertical`` as long as the candidates fit into a task, and else ``horizontal``.
+    """
+    miner = _mine_either_way if strategy is None else STRATEGIES[check_strategy(strategy)]
     found = miner(baskets, baskets.shortlist(threshold), max_length) if baskets.count else baskets.no_itemsets()
     if max_length < math.inf:
         found = found.where(f"size(itemset) <= {max_length}")
     return MiningResult(store_itemsets(found), baskets)
+
+
+def _mine_either_way(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
+    found = mine_packed(baskets, shortlist, max_length)
+    return mine_horizontally(baskets, shortlist, max_length) if found is None else found

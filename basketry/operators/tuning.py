@@ -71,9 +71,10 @@ def profile_baskets(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     The first two figures are exact, the others come from sketches and are typically within 1%.
     """
     hashed = baskets.selectExpr(*by, "array_distinct(transform(items, item -> xxhash64(item))) AS hashes")
-    size = "if(place = 0, size(hashes), null)"
+    size = "if(place = 0, size, null)"
     profile = store(
-        hashed.selectExpr("*", "posexplode_outer(hashes) AS (place, item)")
+        hashed.selectExpr("*", "size(hashes) AS size")
+        .selectExpr(*by, "size", "posexplode_outer(hashes) AS (place, item)")
         .groupBy(*by)
         .agg(
             F.expr(f"count({size}) AS basket_count"),
@@ -110,10 +111,11 @@ def _split_by_colour(baskets: DataFrame) -> DataFrame:
     these estimates all (colourful counting, after Pagh and Tsourakakis). The longest basket of a group proves
     that enough pairs remain, and no basket yields more than about twice that many, whatever its length.
     """
+    tinted = "transform(hashes, item -> struct(pmod(item, colours) AS colour, item))"
     changes = "cut IN (0, size(tinted)) OR tinted[cut - 1].colour != tinted[cut].colour"
     run = "slice(tinted, cuts[place] + 1, stop - cuts[place]).item"
     return (
-        baskets.withColumn("tinted", F.expr("sort_array(transform(hashes, item -> struct(pmod(item, colours) AS colour, item)))"))
+        baskets.withColumn("tinted", F.expr(f"sort_array({tinted})"))
         .withColumn("cuts", F.expr(f"filter(sequence(0, greatest(size(tinted), 0)), cut -> {changes})"))
         .withColumn("hashes", F.expr(f"explode(transform(slice(cuts, 2, size(cuts)), (stop, place) -> {run}))"))
         .drop("tinted", "cuts")

@@ -18,7 +18,7 @@ from basketry.operators.candidates import viable_candidates
 from basketry.operators.encoding import codebook_for, frequent_single_codes, merge_equal
 from basketry.operators.joins import lookup_join, with_row_id
 from basketry.operators.packed import mine_packed
-from basketry.operators.pairs import pairs_of
+from basketry.operators.pairs import as_itemsets, pairs_of
 from basketry.sources.scratch import Stored, store, workspace
 
 # The two itemsets that a candidate extends: itself without its last and without its last but one item.
@@ -36,8 +36,7 @@ def mine_vertically(baskets: Baskets, shortlist: Stored, max_length: float) -> D
         return found
     codebook = codebook_for(baskets, shortlist)
     merged = merge_equal(codebook.encode(baskets))
-    pairs = pairs_of(merged).selectExpr("array(first, second) AS itemset", "support_count")
-    longer = pairs if max_length <= 2 else _grow_by_joins(merged, pairs, max_length)
+    longer = _grow_by_joins(merged, as_itemsets(pairs_of(merged)), max_length)
     return codebook.decode(frequent_single_codes(merged).union(longer))
 
 

@@ -70,7 +70,8 @@ def mined(baskets: str, min_support: float, min_confidence: float = 0, by: str =
         baskets AS MATERIALIZED (
             SELECT *, {by} AS grp, row_number() OVER () AS basket FROM ({baskets}) WHERE len(items) > 0),
         sizes AS (
-            SELECT grp, count(*) AS n, greatest({floor}, ceil({demand}))::BIGINT AS min_count FROM baskets GROUP BY grp),
+            SELECT grp, count(*) AS n, greatest({floor}, ceil({demand}))::BIGINT AS min_count
+            FROM baskets GROUP BY grp),
         members AS MATERIALIZED (
             FROM (SELECT grp, basket, unnest(items) AS item FROM baskets) JOIN sizes USING (grp)
             QUALIFY count(*) OVER (PARTITION BY grp, item) >= min_count),

@@ -107,7 +107,8 @@ def store_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mine(Baskets(_scans(spark, sf_dir), RECEIPT, by=["store_id"]), Threshold(0.05, floor=5)).itemsets.frame
 
 
-_STORES_SQL = f"SELECT store_id, {_PRODUCTS_SQL} FROM receipt_rows WHERE store_id NOT NULL GROUP BY store_id, receipt_id"
+_STORES_SQL = f"""
+    SELECT store_id, {_PRODUCTS_SQL} FROM receipt_rows WHERE store_id IS NOT NULL GROUP BY store_id, receipt_id"""
 STORE_ITEMSETS_SQL = f"""{sql.mined(_STORES_SQL, 0.05, by="store_id", floor=5)}
     SELECT grp AS store_id, {sql.ITEMSET_FIGURES} FROM itemsets"""
 

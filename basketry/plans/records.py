@@ -13,12 +13,12 @@ from basketry.operators.baskets import Baskets, clean_baskets
 from basketry.operators.mining import STRATEGIES, mine
 from basketry.plans import duckdb_sql as sql
 from basketry.sources.scratch import new_folder
-from basketry.sources.tables import read_table
+from basketry.sources.tables import read_spread
 
 
 def normalize_basket_arrays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records with their items in canonical form and counted anew, without the empty baskets."""
-    cleaned = clean_baskets(read_table(spark, sf_dir, "basket_records"))
+    cleaned = clean_baskets(read_spread(spark, sf_dir, "basket_records"))
     return cleaned.selectExpr("drop_no", "transaction_id", "items", "bigint(size(items)) AS item_count")
 
 
@@ -28,7 +28,7 @@ NORMALIZE_BASKET_ARRAYS_SQL = f"""
 
 def basket_record_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the records that the converter would not have written, and count each delivery's faults."""
-    return audit_records(read_table(spark, sf_dir, "basket_records"), new_folder(spark, "faulty-records"), ["drop_no"])
+    return audit_records(read_spread(spark, sf_dir, "basket_records"), new_folder(spark, "faulty-records"), ["drop_no"])
 
 
 BASKET_RECORD_AUDIT_SQL = f"""
@@ -45,11 +45,9 @@ BASKET_RECORD_AUDIT_SQL = f"""
 
 def itemsets_by_strategy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The itemsets of 30% support as each of the three miners finds them, side by side. They must agree."""
-    baskets = Baskets(read_table(spark, sf_dir, "basket_records").select(strip_items("items").alias("items")))
-    runs = (
-        mine(baskets, Threshold(0.3), name).itemsets.frame.selectExpr(f"'{name}' AS strategy", "*") for name in STRATEGIES
-    )
-    return reduce(DataFrame.union, runs)
+    baskets = Baskets(read_spread(spark, sf_dir, "basket_records").select(strip_items("items").alias("items")))
+    runs = {name: mine(baskets, Threshold(0.3), name).itemsets.frame for name in STRATEGIES}
+    return reduce(DataFrame.union, (found.selectExpr(f"'{name}' AS strategy", "*") for name, found in runs.items()))
 
 
 ITEMSETS_BY_STRATEGY_SQL = f"""{sql.mined(sql.RECORDS, 0.3)}

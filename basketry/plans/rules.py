@@ -60,7 +60,8 @@ def rule_book_recheck(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RULE_BOOK_RECHECK_SQL = f"""
     WITH valid AS (
-        FROM ({sql.BOOK}) WHERE len(antecedent) > 0 AND len(consequent) > 0 AND NOT list_has_any(antecedent, consequent)),
+        FROM ({sql.BOOK})
+        WHERE len(antecedent) > 0 AND len(consequent) > 0 AND NOT list_has_any(antecedent, consequent)),
     met AS (SELECT rule_id, list_has_all(items, consequent) AS hit
             {sql.containing(sql.LINES, "FROM valid", "antecedent")}),
     counted AS (SELECT rule_id, count(hit) AS antecedent_count, count(*) FILTER (hit) AS support_count,

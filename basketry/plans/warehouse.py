@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from basketry.functions.items import WHITESPACE_DELIMITER, clean_item, split_items
 from basketry.functions.thresholds import Threshold
 from basketry.operators.baskets import Baskets
+from basketry.operators.joins import lookup_join
 from basketry.operators.mining import mine
 from basketry.plans import duckdb_sql as sql
-from basketry.sources.scratch import checkpoint
-from basketry.sources.tables import read_table
+from basketry.sources.scratch import checkpoint, store
+from basketry.sources.tables import read_spread, read_table
 
 # The attributes of an order line, and the prefix that each has as an item.
 _ATTRIBUTES = {
@@ -26,10 +27,12 @@ _ATTRIBUTE_ITEMS = ", ".join(f"'{prefix}' || {column}" for column, prefix in _AT
 
 def order_brand_type_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules between the brands and types of parts that are ordered together."""
-    parts = read_table(spark, sf_dir, "part").withColumns({name: clean_item(name) for name in ("p_brand", "p_type")})
-    lines = read_table(spark, sf_dir, "lineitem").join(parts, F.expr("l_partkey = p_partkey"))
-    stored = checkpoint(lines.select("l_orderkey", "p_brand", "p_type"))
-    rows = stored.selectExpr("l_orderkey", "explode(array(p_brand, p_type)) AS item")
+    names = (clean_item(name).alias(name) for name in ("p_brand", "p_type"))
+    parts = store(read_table(spark, sf_dir, "part").select(F.expr("p_partkey AS l_partkey"), *names))
+    lines = lookup_join(read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey"), parts, ["l_partkey"])
+    if not parts.broadcastable:
+        lines = checkpoint(lines)
+    rows = lines.selectExpr("l_orderkey", "explode(array(p_brand, p_type)) AS item")
     return mine(Baskets(rows, ["l_orderkey"]), Threshold(0.05)).rules(0.2)
 
 
@@ -41,15 +44,15 @@ ORDER_BRAND_TYPE_RULES_SQL = f"{sql.mined(_ORDERS_SQL, 0.05, 0.2)} SELECT {sql.R
 
 def order_line_attribute_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules between the attributes of order lines. Lines that agree in all of them are counted first and mined once."""
-    combinations = checkpoint(
-        read_table(spark, sf_dir, "lineitem")
-        .join(read_table(spark, sf_dir, "part"), F.expr("l_partkey = p_partkey"), "left")
-        .join(read_table(spark, sf_dir, "orders"), F.expr("l_orderkey = o_orderkey"), "left")
-        .groupBy(*_ATTRIBUTES)
-        .agg(F.expr("count(*) AS lines"))
-    )
+    lines = read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey", "l_returnflag", "l_linestatus")
+    parts = read_table(spark, sf_dir, "part").selectExpr("p_partkey AS l_partkey", "p_type")
+    orders = read_table(spark, sf_dir, "orders")
+    orders = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderpriority", "o_orderstatus")
+    joined = lookup_join(lines, store(parts), ["l_partkey"], "left")
+    joined = lookup_join(joined, store(orders), ["l_orderkey"], "left", keys_from=lines)
+    combinations = checkpoint(joined.groupBy(*_ATTRIBUTES).agg(F.expr("count(*) AS lines")))
     baskets = Baskets(combinations.selectExpr(f"array({_ATTRIBUTE_ITEMS}) AS items", "lines"), copies="lines")
-    return mine(baskets, Threshold(0.02), "horizontal").rules(0.3)
+    return mine(baskets, Threshold(0.02)).rules(0.3)
 
 
 _ORDER_LINES_SQL = f"""
@@ -74,7 +77,7 @@ USER_DAY_EVENT_RULES_SQL = f"{sql.mined(_USER_DAYS_SQL, 0.01, 0.2)} SELECT {sql.
 def conversation_word_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sets of words that occur together in a fifth of all messages."""
     words = split_items("text", WHITESPACE_DELIMITER).alias("items")
-    return mine(Baskets(read_table(spark, sf_dir, "conversations").select(words)), Threshold(0.2)).itemsets.frame
+    return mine(Baskets(read_spread(spark, sf_dir, "conversations").select(words)), Threshold(0.2)).itemsets.frame
 
 
 _MESSAGES_SQL = f"SELECT {sql.parsed('text', WHITESPACE_DELIMITER)} AS items FROM conversations"

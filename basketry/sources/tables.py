@@ -4,6 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.sources import filesystem
+
+_WORTH_SPREADING_BYTES = 1 << 20
+_BYTES_PER_CORE = 2 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows take much work each, such as text to parse.
+
+    Spark leaves a few megabytes to one task, so a table of that size is first dealt out over the cores. One that is
+    large enough to occupy them is read as it lies.
+    """
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    size = filesystem.size_of(spark, f"{folder}/{name}.parquet")
+    return table.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else table

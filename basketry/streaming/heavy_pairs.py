@@ -43,8 +43,9 @@ class HeavyPairs:
             return
         summary = self._table.read(before=batch_id)
         before = _basket_count(summary)
-        frequent = mine(baskets, Threshold(self._error * _ERROR_SPENT_IN_BATCHES), max_length=2).itemsets.frame
-        pairs = frequent.where("size(itemset) = 2").selectExpr("itemset[0]", "itemset[1]", "support_count", f"{before}L")
+        mined = mine(baskets, Threshold(self._error * _ERROR_SPENT_IN_BATCHES), max_length=2)
+        pairs = mined.itemsets.frame.where("size(itemset) = 2")
+        pairs = pairs.selectExpr("itemset[0]", "itemset[1]", "support_count", f"{before}L")
         total = batch.sparkSession.range(0, 1, 1, 1).selectExpr("null", "null", f"{baskets.count}L", "0L")
         share = self._error * (1 - _ERROR_SPENT_IN_BATCHES)
         merged = (

@@ -40,24 +40,29 @@ class Outputs:
     listener: Callable[[int, DataFrame], None] | None = None
 
     def publish(self, task: MiningTask, mined: MiningResult, batch_id: int) -> None:
+        """Send a micro-batch's results to all outputs, replacing what an earlier attempt at it left there."""
         stored = store(task.results(mined)) if task.mode == "rules" else mined.itemsets
         results = stored.spread(stored.rows)
         if self.text:
             write_lines(results, task.format, batch_folder(self.text, batch_id), mode="overwrite")
         if self.table:
             write_batch(results, self.table, batch_id)
+        self.note(task, mined, batch_id, stored.rows if task.mode == "rules" else 0)
+        if self.listener:
+            self.listener(batch_id, task.format.with_line(task.format.in_order(results)))
+        log.info("batch %d: %d %s from %d baskets", batch_id, stored.rows, task.mode, mined.baskets.count)
+
+    def note(self, task: MiningTask, mined: MiningResult, batch_id: int, rule_count: int = 0) -> None:
+        """Add a micro-batch to the report."""
         if self.report:
             figures = mined.baskets.frame.selectExpr(
                 "count(*) AS line_count",
                 f"{mined.baskets.count}L AS basket_count",
                 f"{task.threshold.count(mined.baskets.count)}L AS min_count",
                 f"{mined.itemsets.rows}L AS itemset_count",
-                f"{stored.rows if task.mode == 'rules' else 0}L AS rule_count",
+                f"{rule_count}L AS rule_count",
             )
             write_batch(figures, self.report, batch_id)
-        if self.listener:
-            self.listener(batch_id, task.format.with_line(task.format.in_order(results)))
-        log.info("batch %d: %d %s from %d baskets", batch_id, stored.rows, task.mode, mined.baskets.count)
 
 
 def mine_stream(
@@ -65,13 +70,14 @@ def mine_stream(
 ) -> StreamingQuery:
     """Start mining any stream that has baskets in ``items``, ``raw_line`` or ``value``.
 
-    A micro-batch without rows is noted in the log and leaves no folder. One of blank lines leaves an empty folder.
+    A micro-batch without rows is only noted, and leaves no result folder. One of blank lines leaves an empty one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         mined = task.mine(batch)
         if not mined.baskets.count and batch.isEmpty():
             log.info("batch %d is empty", batch_id)
+            outputs.note(task, mined, batch_id)
         else:
             outputs.publish(task, mined, batch_id)
 

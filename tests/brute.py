@@ -7,7 +7,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-ODD_BASKETS = [None, [], [None], ["a", None, "a"], ["é", "Z", "\U0001f34b", "ｚ"], ["\U0001f34b", "ｚ", "a"]]
+ODD_BASKETS = [None, [], [None], ["a", None, "a"], ["é", "Z", "\U0001f34b", "\uff5a"], ["\U0001f34b", "\uff5a", "a"]]
 
 
 def random_baskets(seed: int, count: int = 60, items: str = "abcdefghij") -> list:

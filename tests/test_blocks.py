@@ -46,7 +46,8 @@ def test_a_batch_larger_than_a_block_is_counted_in_full():
 @thoroughly
 @given(any_baskets, any_itemsets, st.none() | st.sampled_from("af"))
 def test_rule_bitmaps_find_the_baskets_that_lack_the_item(baskets, antecedents, item):
-    rules = blocks.RuleBitmaps(pa.array(map(list, antecedents), LISTS), pa.array([item] * len(antecedents), pa.string()))
+    items = pa.array([item] * len(antecedents), pa.string())
+    rules = blocks.RuleBitmaps(pa.array(map(list, antecedents), LISTS), items)
     found = zip(*blocks.set_bits(rules.unmet(rules.held(as_batch(baskets)))), strict=True)
     assert set(found) == {
         (rule, row)

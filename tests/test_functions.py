@@ -11,17 +11,17 @@ from basketry.functions.items import WHITE_SPACE, split_pieces
 from basketry.functions.rendering import ITEMSETS, RULES
 from basketry.functions.thresholds import check_min_confidence
 from tests import brute
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 
 
 def scrambled_lines(delimiter: str) -> list:
     """Deliberately corrupted text, made up for the test."""
     chance = random.Random(1)
-    symbols = [*WHITE_SPACE, *"aZé,|.\\E^]-&$​᠎\U0001f34bｚ", *[delimiter] * 8]
+    symbols = [*WHITE_SPACE, *"aZé,|.\\E^]-&$\u200b\u180e\U0001f34b\uff5a", *[delimiter] * 8]
     return [None, "", *("".join(chance.choices(symbols, k=chance.randrange(14))) for _ in range(400))]
 
 
-@pytest.mark.parametrize("delimiter", [",", "|", ".", "\\", "^", "]", "-", "&", "\t", "\U0001f34b", "\\E", ", ", "whitespace"])
+@pytest.mark.parametrize("delimiter", [*",|.\\^]-&\t\U0001f34b", "\\E", ", ", "whitespace"])
 def test_lines_split_like_python_strings(frame, delimiter):
     lines = scrambled_lines(delimiter)
     parsed = frame(zip(lines), "value string").select("value", parse_items("value", delimiter))
@@ -39,7 +39,7 @@ def test_an_empty_delimiter_is_rejected(spark):
 
 
 def test_lists_become_canonical_and_stay_so(basket_frame):
-    lists = [*brute.ODD_BASKETS, [" b ", "a", "a\x1f", ""], ["　", "x​", "x"], ["é", "é"]]
+    lists = [*brute.ODD_BASKETS, [" b ", "a", "a\x1f", ""], ["\u3000", "x\u200b", "x"], ["e\u0301", "é"]]
     once = normalize_items("items")
     assert_rows(basket_frame(lists).select(once, normalize_items(once)), [(brute.canonical(x),) * 2 for x in lists])
 
@@ -82,12 +82,14 @@ def test_impossible_confidences_are_rejected(min_confidence):
 
 
 def test_only_positive_features_and_real_labels_are_items(frame):
-    rows = frame(
-        [(1, 3, math.nan, "0.5", " x "), (2, -1, math.inf, "NA", ""), (3, None, -0.0, "NaN", None), (4, 0, 1e-9, "0", "y")],
-        "feature_set int, feat_2 int, feat_10 double, `feat_it's ${a}.b` string, target string",
-    )
-    items = rows_of(feature_baskets(rows, with_label=True).select("items"))
-    assert items == [(("feat_2", "feat_it's ${a}.b", "target_ x "),), (("feat_10",),), ((),), (("feat_10", "target_y"),)]
+    items = {
+        (1, 3, math.nan, "0.5", " x "): ["feat_2", "feat_it's ${a}.b", "target_ x "],
+        (2, -1, math.inf, "NA", ""): ["feat_10"],
+        (3, None, -0.0, "NaN", None): [],
+        (4, 0, 1e-9, "0", "y"): ["feat_10", "target_y"],
+    }
+    rows = frame(items, "feature_set int, feat_2 int, feat_10 double, `feat_it's ${a}.b` string, target string")
+    assert_rows(feature_baskets(rows, with_label=True), [(row[0], row[-1], items[row]) for row in items])
     assert_rows(feature_baskets(rows.select("feature_set").limit(1), with_label=True), [(1, [])])
 
 
@@ -103,7 +105,7 @@ def test_supports_are_printed_like_python_prints_them(frame):
     ("result_format", "row", "line"),
     [
         (ITEMSETS, (["a b", "c\td"], 7, 0.25), "a b,c\td\tcount=7\tsupport=0.250000"),
-        (RULES, (["a", "b"], ["c"], 0.75, 3, 0.125), "a,b -> c\tconfidence=0.750000\tsupport_count=3\tsupport=0.125000"),
+        (RULES, (["a", "b"], ["c"], 0.75, 3, 0.5), "a,b -> c\tconfidence=0.750000\tsupport_count=3\tsupport=0.500000"),
     ],
 )
 def test_lines_parse_back_into_their_results(frame, result_format, row, line):

@@ -36,8 +36,8 @@ def test_rule_files_list_their_lines_in_order_and_are_never_replaced(spark, tmp_
     returned = mine_text_files(spark, source, task, str(tmp_path / "rules"))
     ordered = sorted(brute.rules(baskets, 0.05, 0.6), key=lambda rule: (len(rule[0] + rule[1]), rule))
     expected = [
-        f"{','.join(left)} -> {','.join(right)}\tconfidence={confidence:.6f}\tsupport_count={count}\tsupport={share:.6f}"
-        for left, right, confidence, count, share in ordered
+        f"{','.join(left)} -> {','.join(right)}\tconfidence={ratio:.6f}\tsupport_count={count}\tsupport={share:.6f}"
+        for left, right, ratio, count, share in ordered
     ]
     with pytest.raises(FileExistsError):
         mine_text_files(spark, source, task, str(tmp_path / "rules"))
@@ -47,8 +47,8 @@ def test_rule_files_list_their_lines_in_order_and_are_never_replaced(spark, tmp_
 def test_wide_csv_gives_a_line_for_every_row(spark, tmp_path):
     source = write_lines(tmp_path / "wide.csv", WIDE)
     wide_csv_to_text(spark, source, str(tmp_path / "labelled"), with_label=True)
-    both = "feat_2,feat_10"
-    assert lines_in(tmp_path / "labelled") == [f"{both},target_toys", "", 'feat_10,target_ a "b" ', f"{both},target_toys"]
+    both, toy = "feat_2,feat_10", "feat_2,feat_10,target_toys"
+    assert lines_in(tmp_path / "labelled") == [toy, "", 'feat_10,target_ a "b" ', toy]
     found = mine_wide_csv(spark, source, str(tmp_path / "plain"), MiningTask(1))
     assert lines_in(tmp_path / "plain") == [both, "", "feat_10", both]
     assert_rows(found, [(["feat_10"], 3, 1.0, "feat_10\tcount=3\tsupport=1.000000")])
@@ -63,9 +63,10 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_exports_are_read_by_their_own_headers(spark, frame, tmp_path):
     # The malformed lines are made up for the test.
+    header = "target,feat_2,feat_1,target"
     files = {
-        "one": ["target,feat_2,feat_1,target", "x,1,0.01,y", "", "NA,-3,0.0", "x,1,1,y,1", "target,feat_2,feat_1,target"],
-        "two": ["feature_set,feat_9,feat_3", "word,007", "a, 1,1", "a,1e3", "a,1 ", "a,NaN,2"],
+        "one": [header, "x,1,0.01,y", "", "NA,-3,0.0", "x,1,1,y,1", header],
+        "two": ["feature_set,feat_9,feat_3", "word,007", "a, 1,1", "a,1e3", "a,1\u2028", "a,NaN,2"],
     }
     rows = [(name, number, line) for name in files for number, line in enumerate(files[name], 5)]
     text, rejects = tmp_path / "text", str(tmp_path / "rejects")

@@ -11,7 +11,7 @@ from tests import brute
 from tests.compare import assert_rows
 
 BASKETS = brute.random_baskets(9)
-WATCHED = [*map(list, ["a", "ab", "ab", "bcd", "cj", "abcdefghij", "abcdefghiq", "q"]), ["ｚ", "\U0001f34b"]]
+WATCHED = [*map(list, ["a", "ab", "ab", "bcd", "cj", "abcdefghij", "abcdefghiq", "q"]), ["\uff5a", "\U0001f34b"]]
 BOOK = "rule_id bigint, antecedent array<string>, consequent array<string>, confidence double"
 
 
@@ -53,7 +53,8 @@ def test_the_most_confident_rule_suggests_each_missing_item(frame, basket_frame,
 def test_chains_and_rings_of_rules_are_followed_to_the_end(frame, basket_frame, any_size):
     rules = [(list(left), right) for left, right in [("a", "x"), ("a", "x"), ("xb", "y"), ("y", "a"), ("j", "y")]]
     implied = implied_items(basket_frame(BASKETS), "id", frame(rules, "antecedent array<string>, item string"))
-    assert_rows(implied, [(key, *added) for key, items in enumerate(BASKETS) for added in brute.closure(items, rules).items()])
+    expected = [(key, *added) for key, items in enumerate(BASKETS) for added in brute.closure(items, rules).items()]
+    assert_rows(implied, expected)
 
 
 def test_no_rules_imply_nothing(frame, basket_frame):

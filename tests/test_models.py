@@ -13,8 +13,11 @@ SCANS = "receipt int, place int, item int"
 
 def labelled_baskets(seed: int, count: int) -> list[tuple]:
     chance, typical = random.Random(seed), {"fruit": "abc", "tools": "cde", "toys": "afg"}
-    labels = chance.choices(list(typical), [5, 3, 1], k=count)
-    return [([x for x in "abcdefgh" if chance.random() < (0.9 if x in typical[label] else 0.1)], label) for label in labels]
+
+    def basket(label: str) -> list[str]:
+        return [item for item in "abcdefgh" if chance.random() < (0.9 if item in typical[label] else 0.1)]
+
+    return [(basket(label), label) for label in chance.choices(list(typical), [5, 3, 1], k=count)]
 
 
 def test_the_classifier_is_accurate_and_names_true_confidences(spark, frame, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from basketry.plans import exports, features, items, itemsets, receipts, records, rules, supplied, warehouse, web
 from basketry.plans import duckdb_sql as sql
 from tests import brute
-from tests.compare import assert_matches_sql, assert_profile_fits, assert_rows, assert_scalable_plan, duck, plain, rows_of
+from tests.compare import assert_matches_sql, assert_profile_fits, assert_rows, assert_scalable_plan, duck
 
 WITH_SQL = [
     pytest.param(getattr(module, name), getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -62,7 +62,7 @@ def test_the_closure_equals_applying_the_rules_one_step_at_a_time(spark, small):
 
 def test_most_held_out_products_are_classified_correctly(spark, medium):
     truth = dict(duck(medium, "SELECT id, target FROM product_features WHERE id % 5 = 0")[1])
-    predicted = {row[0]: row[1] for row in rows_of(features.class_rule_classifier(spark, medium))}
+    predicted = {row.id: row.predicted_target for row in features.class_rule_classifier(spark, medium).collect()}
     labelled = [key for key, target in truth.items() if target]
     assert predicted.keys() == truth.keys()
     assert sum(predicted[key] == truth[key] for key in labelled) >= 0.8 * len(labelled)
@@ -72,12 +72,13 @@ def test_completion_hits_twice_as_often_as_popularity(spark, medium):
     scans = "FROM receipt_rows WHERE product_id IS NOT NULL AND receipt_id % 5"
     popularity = f"SELECT product_id {scans} <> 0 GROUP BY ALL ORDER BY count(DISTINCT receipt_id) DESC, product_id"
     popular = [product for (product,) in duck(medium, popularity)[1]]
-    held_out = duck(medium, f"SELECT receipt_id, list(product_id ORDER BY line_no, product_id) {scans} = 0 GROUP BY ALL")
-    cases = {key: (scanned[-1], set(scanned) - {scanned[-1]}) for key, scanned in held_out[1] if len(set(scanned)) > 1}
+    in_order = f"SELECT receipt_id, list(product_id ORDER BY line_no, product_id) {scans} = 0 GROUP BY ALL"
+    held_out = duck(medium, in_order)[1]
+    cases = {key: (scanned[-1], set(scanned) - {scanned[-1]}) for key, scanned in held_out if len(set(scanned)) > 1}
 
     predictions = receipts.basket_completion_model(spark, medium).collect()
     assert sorted(row.receipt_id for row in predictions) == sorted(cases)
-    for key, hidden, suggestions, hit in map(plain, predictions):
+    for key, hidden, suggestions, hit in predictions:
         assert (hidden, hit) == (cases[key][0], hidden in suggestions)
         assert len(set(suggestions) - cases[key][1]) == len(suggestions) <= 5
     baseline = sum(hidden in [item for item in popular if item not in shown][:5] for hidden, shown in cases.values())

@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -64,7 +65,7 @@ def test_a_long_supplied_itemset_is_not_split_in_every_way(frame):
 def test_candidates_of_a_hot_prefix(frame, any_size):
     known = {("a", item) for item in "bcdefghijklmnopqrst"} | {("b", "c"), ("b", "d"), tuple("abc"), tuple("abd")}
     joined = {(*left, right[-1]) for left in known for right in known if left[:-1] == right[:-1] and left < right}
-    expected = [(new, sum(part not in known for part in brute.subsets(new, len(new) - 1, len(new) - 1))) for new in joined]
+    expected = [(new, len(set(combinations(new, len(new) - 1)) - known)) for new in joined]
     assert_rows(extend_itemsets(store(frame(zip(known), "itemset array<string>"))), expected)
 
 

@@ -47,18 +47,19 @@ def deliver(spark, folder: Path, deliveries, start) -> None:
 def test_each_batch_is_mined_alone_into_its_own_folders(spark, tmp_path, caplog):
     task = MiningTask(0.5, "rules", 0.6, "vertical")
     outputs = Outputs(*(str(tmp_path / name) for name in ("text", "table", "report")))
-    deliveries = [[], *DELIVERIES]
+    deliveries, checkpoint = [[], *DELIVERIES], f"{tmp_path}/checkpoint"
     with caplog.at_level(logging.INFO, "basketry"):
-        deliver(spark, tmp_path, deliveries, lambda stream: mine_stream(stream, task, f"{tmp_path}/checkpoint", outputs))
+        deliver(spark, tmp_path, deliveries, lambda stream: mine_stream(stream, task, checkpoint, outputs))
 
-    rules = [(batch, *rule) for batch, lines in enumerate(deliveries) for rule in brute.rules(baskets_of(lines), 0.5, 0.6)]
+    batches = enumerate(map(baskets_of, deliveries))
+    rules = [(batch, *rule) for batch, baskets in batches for rule in brute.rules(baskets, 0.5, 0.6)]
     assert_rows(read_batches(spark, outputs.table, RULES.schema), rules)
     sides = read_batch_lines(spark, outputs.text, RULES).select("batch_id", "antecedent", "consequent")
     assert_rows(sides, [rule[:3] for rule in rules])
     assert "batch 0 is empty" in caplog.text
     assert sorted(path.name for path in (tmp_path / "text").iterdir()) == ["batch_id=1", "batch_id=2", "batch_id=3"]
     assert lines_in(tmp_path / "text" / "batch_id=2") == []
-    report = [(1, 4, 4, 2, 3, 2), (2, 2, 0, 0, 0, 0), (3, 3, 2, 1, 7, 7)]
+    report = [(0, 0, 0, 0, 0, 0), (1, 4, 4, 2, 3, 2), (2, 2, 0, 0, 0, 0), (3, 3, 2, 1, 7, 7)]
     assert_rows(read_batches(spark, outputs.report, REPORT_SCHEMA), report)
     assert_rows(rule_stability(spark, outputs.table).where("batch_count > 1"), [(["a"], ["b"], 2, 1, 3, 2 / 3, 1.0)])
 
@@ -111,10 +112,10 @@ def test_the_payload_is_chosen_by_the_schema_alone(spark, frame):
 
 
 def test_a_window_forgets_old_batches_and_counts_blank_ones(spark, tmp_path):
-    outputs = Outputs(table=str(tmp_path / "table"))
-    deliver(spark, tmp_path, DELIVERIES, lambda stream: mine_sliding_window(stream, MiningTask(0.5), 2, str(tmp_path), outputs))
-    windows = [DELIVERIES[:1], DELIVERIES[:2], DELIVERIES[1:]]
-    expected = [(batch, *row) for batch, window in enumerate(windows) for row in brute.itemsets(baskets_of(*window), 0.5)]
+    task, outputs = MiningTask(0.5), Outputs(table=str(tmp_path / "table"))
+    deliver(spark, tmp_path, DELIVERIES, lambda stream: mine_sliding_window(stream, task, 2, str(tmp_path), outputs))
+    windows = [baskets_of(*DELIVERIES[:1]), baskets_of(*DELIVERIES[:2]), baskets_of(*DELIVERIES[1:])]
+    expected = [(batch, *row) for batch, window in enumerate(windows) for row in brute.itemsets(window, 0.5)]
     assert_rows(read_batches(spark, outputs.table, ITEMSETS.schema), expected)
 
 
@@ -126,7 +127,8 @@ def test_running_counts_take_each_batch_once(spark, frame, tmp_path):
 
 
 def test_suggestions_are_neither_lost_nor_repeated(spark, frame, tmp_path):
-    book = frame([(7, ["a"], ["b"], 0.9)], "rule_id bigint, antecedent array<string>, consequent array<string>, confidence double")
+    sides = "antecedent array<string>, consequent array<string>"
+    book = frame([(7, ["a"], ["b"], 0.9)], f"rule_id bigint, {sides}, confidence double")
     feed = SuggestionFeed(book, 0.75, "id", str(tmp_path))
     with_id = ("left(value, 1) AS id", "value")
     deliver(spark, tmp_path, [["1,a", "2,a,b"], ["3,a,a"]], lambda stream: feed.start(stream.selectExpr(*with_id)))
