@@ -1 +1 @@
-"""Column expressions and argument checks. Nothing here starts a Spark job."""
+"""Column expressions, argument checks and the numpy code that runs inside tasks. Nothing here starts a Spark job."""

@@ -57,13 +57,15 @@ class Baskets:
         """``by``, basket_count."""
         return self.tally.where("item IS NULL").select(*self.by, "mentions AS basket_count").tightened()
 
+    def with_basket_count(self, rows: DataFrame) -> DataFrame:
+        """Add to rows that have the columns ``by`` the basket_count of their group."""
+        if self.by:
+            return lookup_join(rows, self.group_sizes, self.by)
+        return rows.selectExpr("*", f"{self.count}L AS basket_count")
+
     def shortlist(self, threshold: Threshold) -> Stored:
         """``by``, item, mentions, basket_count, min_count for the items that may be frequent."""
-        items = self.tally.frame.where("item IS NOT NULL")
-        if self.by:
-            items = lookup_join(items, self.group_sizes, self.by)
-        else:
-            items = items.selectExpr("*", f"{self.count}L AS basket_count")
+        items = self.with_basket_count(self.tally.frame.where("item IS NOT NULL"))
         items = items.selectExpr("*", f"{threshold.sql('basket_count')} AS min_count")
         return self.tally.bounding(items.where("least(mentions, basket_count) >= min_count"), factor=2).tightened()
 

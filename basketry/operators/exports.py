@@ -16,7 +16,7 @@ _POSITIVE = r"r'\A[0.]*[1-9]'"
 
 
 def export_baskets(lines: DataFrame) -> DataFrame:
-    """The data lines (file_name, line_no, value and any other columns) with their ``status`` and basket ``line``.
+    """The data lines (line_id, file_name, line_no, value) with their ``status`` and basket ``line``.
 
     Each file is read by its own first line; empty lines and repeats of that header drop out. The status is
     ``too_many_fields``, ``bad_number`` or ``ok``. Only then is there a line: the features above zero in header
@@ -26,7 +26,7 @@ def export_baskets(lines: DataFrame) -> DataFrame:
     headers = (
         lookup_join(lines, store(first), ["file_name", "line_no"], "semi")
         .groupBy("file_name")
-        .agg(F.expr("max(value) AS _header"))
+        .agg(F.expr("min_by(value, line_id) AS _header"))
         .selectExpr("*", "split(_header, ',') AS _names")
         .selectExpr("*", f"int(array_position(_names, '{LABEL_COLUMN}')) - 1 AS _label")
     )

@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import lookup_join
 from basketry.operators.mining import MiningResult
+from basketry.operators.rules import RULE_COLUMNS
 from basketry.operators.support import ItemsetCounter
 
 
 def interest_measures(mined: MiningResult, min_confidence: float = 0) -> DataFrame:
-    """antecedent, consequent, support_count, confidence, lift, leverage and conviction of ungrouped rules.
+    """``by``, antecedent, consequent, support_count, confidence, lift, leverage and conviction of the rules.
 
     Lift is 1, leverage 0 and conviction 1 for independent sides. Conviction is null for a rule without exception.
-    The difference in leverage is taken in decimals, where products of large counts neither overflow nor cancel.
     """
-    if mined.baskets.by:
-        raise ValueError("interest measures need baskets that were mined as one group")
-    consequents = mined.itemsets.select("itemset AS consequent", "support_count AS y")
-    counted = lookup_join(mined.splits(min_confidence), consequents, ["consequent"]).selectExpr(
-        "antecedent", "consequent", "antecedent_count AS x", "y", "support_count AS z", f"{mined.baskets.count}L AS n"
-    )
-    return counted.selectExpr(
+    return _with_margins(mined, min_confidence).selectExpr(
+        *mined.baskets.by,
         "antecedent",
         "consequent",
-        "z AS support_count",
+        "support_count",
         "z / x AS confidence",
         "double(z) * n / (double(x) * y) AS lift",
-        "try_divide(double(z::decimal(19) * n - x::decimal(19) * y), double(n) * n) AS leverage",
+        "excess / (double(n) * n) AS leverage",
         "try_divide(double(x) * (n - y), double(n) * (x - z)) AS conviction",
     )
 
 
+def beyond_chance(mined: MiningResult, min_confidence: float, risk: float) -> DataFrame:
+    """The rules whose sides meet more often than independent ones would, with the ``z_score`` that shows it.
+
+    The score is the signed root of Pearson's chi-squared. The ``risk`` of reporting any chance rule is shared among
+    all the splits of frequent itemsets (Bonferroni).
+    """
+    if not 0 < risk < 1:
+        raise ValueError(f"the risk must lie between 0 and 1, not {risk}")
+    splits = mined.itemsets.frame.selectExpr("sum(pow(2, size(itemset)) - 2)").first()[0]
+    needed = -NormalDist().inv_cdf(risk / (splits or 1))
+    score = "try_divide(excess, sqrt(double(x) * y * (n - x) * (n - y) / n)) AS z_score"
+    scored = _with_margins(mined, min_confidence).selectExpr(*mined.baskets.by, *RULE_COLUMNS, score)
+    return scored.where(f"z_score >= {needed!r}D")
+
+
 def contrast_groups(mined: MiningResult) -> DataFrame:
     """Each group's itemsets with other_count, their count in all other groups, and growth, the ratio of supports.
 
@@ -40,7 +52,7 @@ def contrast_groups(mined: MiningResult) -> DataFrame:
     """
     baskets = mined.baskets
     totals = ItemsetCounter(mined.itemsets.frame).count(baskets.frame).select("itemset", "support_count AS total")
-    counted = lookup_join(lookup_join(mined.itemsets.frame, totals, ["itemset"]), baskets.group_sizes, baskets.by)
+    counted = baskets.with_basket_count(lookup_join(mined.itemsets.frame, totals, ["itemset"]))
     return counted.selectExpr(
         *mined.itemsets.frame.columns,
         "total - support_count AS other_count",
@@ -74,3 +86,15 @@ def monthly_drift(mined: MiningResult, min_confidence: float) -> DataFrame:
         "now AS confidence",
         "earlier AS previous_confidence",
     )
+
+
+def _with_margins(mined: MiningResult, min_confidence: float) -> DataFrame:
+    """The rules with the counts x of the antecedent, y of the consequent, z of both and n of all baskets.
+
+    The ``excess`` zn - xy is taken in decimals, where products of large counts neither overflow nor cancel.
+    """
+    by = mined.baskets.by
+    consequents = mined.itemsets.select(*by, "itemset AS consequent", "support_count AS y")
+    rules = mined.baskets.with_basket_count(lookup_join(mined.splits(min_confidence), consequents, [*by, "consequent"]))
+    counted = rules.selectExpr("*", "antecedent_count AS x", "support_count AS z", "basket_count AS n")
+    return counted.selectExpr("*", "double(z::decimal(19) * n - x::decimal(19) * y) AS excess")

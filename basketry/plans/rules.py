@@ -8,6 +8,7 @@ from basketry.functions.thresholds import Threshold
 from basketry.jobs.maintain import RuleTable
 from basketry.operators.baskets import Baskets
 from basketry.operators.closure import implied_items
+from basketry.operators.measures import beyond_chance
 from basketry.operators.mining import mine
 from basketry.operators.rule_book import recheck_book, trusted_item_rules
 from basketry.operators.suggestions import recommend
@@ -38,6 +39,12 @@ RULE_HOLDOUT_CHECK_SQL = f"""{sql.mined(f"{sql.LINES} WHERE drop_no <= 3", MIN_S
     FROM rules LEFT JOIN later USING (antecedent, consequent) GROUP BY antecedent, consequent, confidence"""
 
 
+def significant_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rules that chance does not explain, which sheds those that merely predict an item most baskets hold."""
+    mined = mine(Baskets(text_baskets(spark, sf_dir)), Threshold(MIN_SUPPORT))
+    return beyond_chance(mined, MIN_CONFIDENCE, risk=0.01)
+
+
 def basket_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Up to three items that each basket lacks, by the confidence of the mined rules that suggest them."""
     baskets = text_baskets(spark, sf_dir)

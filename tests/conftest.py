@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from basketry.operators import joins, pairs
 from basketry.sources import scratch
 
-# The time zone is not UTC so that a shifted date shows. The last two settings only shorten Spark's warm-up.
+# Tasks may fail once, and the time zone is not UTC so that a shifted date shows. The last two shorten the warm-up.
 _SETTINGS = {
-    "spark.master": "local[4]",
+    "spark.master": "local[4,2]",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",

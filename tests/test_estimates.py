@@ -1,5 +1,6 @@
 """Sampled supports and sketched profiles stay within their stated errors."""
 
+import math
 import random
 
 import pytest
@@ -25,6 +26,11 @@ def test_an_error_as_large_as_the_support_is_rejected(basket_frame):
         estimate_itemsets(basket_frame([["a"]]), 0.05, error=0.05)
 
 
+def test_a_basket_of_billions_of_pairs_is_profiled_in_passing(spark):
+    basket = spark.range(1).selectExpr("id", "sequence(id, id + 99999) AS items")
+    assert profile_baskets(basket, ["id"]).first().distinct_pairs == pytest.approx(math.comb(100_000, 2), rel=0.05)
+
+
 def test_profiles_hold_with_giant_baskets_and_single_items(frame):
     chance, names = random.Random(12), [f"item{number}" for number in range(1500)]
     stores = {

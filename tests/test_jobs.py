@@ -70,7 +70,8 @@ def test_exports_are_read_by_their_own_headers(spark, frame, tmp_path):
     }
     rows = [(name, number, line) for name in files for number, line in enumerate(files[name], 5)]
     text, rejects = tmp_path / "text", str(tmp_path / "rejects")
-    exports_to_text(frame(rows, "file_name string, line_no int, value string"), str(text), rejects)
+    numbered = [(line_id, *row) for line_id, row in enumerate(rows)]
+    exports_to_text(frame(numbered, "line_id int, file_name string, line_no int, value string"), str(text), rejects)
     assert sorted(lines_in(text)) == ["", "feat_2,feat_1,target_x", "feat_3", "feat_9"]
     expected = [("x,1,1,y,1", "too_many_fields"), *((line, "bad_number") for line in files["two"][2:5])]
     assert_rows(spark.read.parquet(rejects).select("value", "status"), expected)

@@ -1,6 +1,7 @@
 """The three miners against brute force, on the paths for small and for large inputs."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.fpm import FPGrowth
 
 from basketry import Baskets, Threshold, frequent_itemsets, mine, parse_baskets
@@ -74,6 +75,18 @@ def test_little_or_nothing_to_find(basket_frame, baskets, strategy):
     assert_rows(frequent_itemsets(basket_frame(baskets), 1, strategy), brute.itemsets(baskets, 1))
 
 
+def test_tasks_that_fail_and_run_again_count_once(basket_frame):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 0:
+            raise OSError("a failure made up for the test")
+
+    baskets = brute.random_baskets(19)
+    rows = basket_frame(baskets)
+    found = frequent_itemsets(rows.mapInArrow(fail_first_attempt, rows.schema), 0.1, "vertical")
+    assert_rows(found, brute.itemsets(baskets, 0.1))
+
+
 def test_an_unknown_strategy_is_rejected(basket_frame):
     with pytest.raises(ValueError, match="unknown strategy"):
         frequent_itemsets(basket_frame([["a"]]), 0.5, "diagonal")

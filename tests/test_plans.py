@@ -1,5 +1,7 @@
 """The ready-made analyses on the sample tables: against their DuckDB SQL, or else against brute force."""
 
+from statistics import NormalDist
+
 import pytest
 
 from basketry.plans import exports, features, items, itemsets, receipts, records, rules, supplied, warehouse, web
@@ -44,6 +46,18 @@ def test_a_small_table_is_sampled_whole(spark, small):
     assert_matches_sql(itemsets.sampled_itemsets(spark, small), small, exact)
 
 
+def test_significant_rules_are_the_rules_with_a_large_chi_squared(spark, medium):
+    scored = f"""{sql.mined(sql.LINES, rules.MIN_SUPPORT, rules.MIN_CONFIDENCE)}
+        SELECT antecedent, consequent, (SELECT count(*) FROM all_rules),
+               sqrt(n) * (support - x * y) / sqrt(x * (1 - x) * y * (1 - y))
+        FROM (SELECT *, antecedent_count / n AS x FROM rules)
+        JOIN (SELECT itemset AS consequent, support AS y FROM itemsets) USING (consequent)"""
+    confident = duck(medium, scored)[1]
+    expected = [sides for *sides, tests, score in confident if NormalDist().cdf(-score) * tests <= 0.01]
+    assert 0 < len(expected) < len(confident)
+    assert_rows(rules.significant_rules(spark, medium).select("antecedent", "consequent"), expected)
+
+
 def test_store_profiles_are_within_their_errors(spark, medium):
     stores = dict(duck(medium, f"SELECT store_id, list(items) FROM ({sql.LINES}) WHERE len(items) > 0 GROUP BY ALL")[1])
     profiles = items.approximate_basket_profile(spark, medium).collect()

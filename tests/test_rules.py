@@ -10,6 +10,7 @@ from basketry import Baskets, Threshold, association_rules, mine, mine_rules
 from basketry.functions.rendering import ITEMSETS
 from basketry.operators.candidates import extend_itemsets
 from basketry.operators.condense import closed_itemsets, essential_rules
+from basketry.operators.measures import beyond_chance
 from basketry.operators.supplied import audit_supplied, supplied_rules
 from basketry.sources.scratch import store
 from tests import brute
@@ -85,3 +86,11 @@ def test_condensed_results_follow_their_definitions(basket_frame):
         if all(ratio(part, right) < ratio(left, right) for part in brute.subsets(left, longest=len(left) - 1))
     ]
     assert_rows(essential_rules(mined, 0.5), essential)
+
+
+def test_a_rule_that_only_predicts_a_popular_item_is_put_down_to_chance(frame):
+    baskets = [["bag", "gin", "tonic"]] * 32 + [["gin", "tonic"]] * 8 + [["bag", "tea"]] * 48 + [["tea"]] * 12
+    rows = [*((1, [*items, "always"]) for items in baskets), (2, ["gin", "tonic"]), (2, ["tea"])]
+    mined = mine(Baskets(frame(rows, "shop int, items array<string>"), by=["shop"]), Threshold(0.1), max_length=2)
+    expected = [(1, [left], [right], 1.0, 40, 0.4, 10.0) for left, right in (("gin", "tonic"), ("tonic", "gin"))]
+    assert_rows(beyond_chance(mined, 0.7, risk=0.01), expected)
