@@ -16,6 +16,9 @@ TILE_SIDE = 500
 # Keys beyond the commonest this many each hold less than a ten-thousandth of the rows, and need no salt.
 _SALTED_KEYS = 10_000
 _PROBES_PER_HOT_KEY = 500
+_HASHED_BYTES_PER_TASK = 32 << 20
+
+# ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
@@ -36,8 +39,10 @@ def lookup_join(
     probes = (rows if keys_from is None else keys_from).sample(share, seed=0).groupBy(*keys)
     demand = probes.agg(F.expr(f"int(ceil(count(*) / {HOT_KEY_ROWS * share})) AS _salts"))
     hot = store(demand.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_SALTED_KEYS))
+    # Hashing a task's share of the table spares the sort of all rows, but only sorting can spill.
+    method = "shuffle_hash" if table.size <= _HASHED_BYTES_PER_TASK * shuffle_width(rows) else "merge"
     if not hot.rows:
-        return rows.join(table.frame.hint("merge"), keys, how)
+        return rows.join(table.frame.hint(method), keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         hinted = hot.frame.hint("broadcast" if hot.broadcastable else "merge")
@@ -46,7 +51,7 @@ def lookup_join(
     salts = F.expr("coalesce(_salts, 1)")
     dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = salted(table.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
 def pairs_within(members: Stored, keys: Sequence[str]) -> DataFrame:

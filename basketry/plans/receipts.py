@@ -15,7 +15,7 @@ from basketry.operators.measures import monthly_drift
 from basketry.operators.mining import mine
 from basketry.operators.pairs import PairCounter
 from basketry.plans import duckdb_sql as sql
-from basketry.sources.scratch import checkpoint, new_folder, store
+from basketry.sources.scratch import new_folder, store, workspace
 from basketry.sources.tables import read_table
 
 RECEIPT = ["receipt_id"]
@@ -127,8 +127,9 @@ def monthly_rule_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules that appear, persist or vanish from month to month. A receipt belongs to its first scan's month."""
     scans = _scans(spark, sf_dir)
     months = store(scans.groupBy(*RECEIPT).agg(F.expr("trunc(date(min(sold_at)), 'month') AS sale_month")))
-    dated = checkpoint(lookup_join(scans.select(*RECEIPT, "item"), months, RECEIPT))
-    return monthly_drift(mine(Baskets(dated, RECEIPT, by=["sale_month"]), Threshold(0.02, floor=5)), 0.7)
+    with workspace(spark) as space:
+        dated = space.store(lookup_join(scans.select(*RECEIPT, "item"), months, RECEIPT)).frame
+        return monthly_drift(mine(Baskets(dated, RECEIPT, by=["sale_month"]), Threshold(0.02, floor=5)), 0.7)
 
 
 _MONTHS_SQL = f"SELECT date_trunc('month', sold_at)::DATE AS sold, items FROM ({_RECEIPTS_SQL}) WHERE sold_at NOT NULL"
