@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.jobs.convert import text_to_records, wide_csv_to_text
 from basketry.jobs.mine import MODES, MiningTask, mine_text_files
 from basketry.operators.mining import DEFAULT_STRATEGY, STRATEGIES
+from basketry.sources import filesystem
 from basketry.streaming.mining import Outputs, mine_file_stream
 from basketry.streaming.source import SOURCE_SCHEMAS
 
@@ -55,6 +57,18 @@ def _stream(options: argparse.Namespace) -> None:
         query.stop()
 
 
+def _analyze(options: argparse.Namespace) -> None:
+    try:
+        analysis = resolve_name(f"basketry.plans.{options.analysis}")
+    except AttributeError:
+        analysis = None
+    if not callable(analysis):
+        raise ValueError(f"basketry.plans has no analysis {options.analysis!r}")
+    spark = _session()
+    filesystem.require_absent(spark, options.output)
+    analysis(spark, options.tables).write.parquet(options.output)
+
+
 def _task(options: argparse.Namespace) -> MiningTask:
     return MiningTask(options.min_support, options.mode, options.min_confidence, options.strategy, options.delimiter)
 
@@ -101,4 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--table", help="a folder for the results as Parquet")
     stream.add_argument("--report", help="a folder for each micro-batch's figures")
     stream.add_argument("--continuous", action="store_true", help="wait for more files instead of stopping")
+
+    analyze = commands.add_parser("analyze", help="run a ready-made analysis")
+    analyze.set_defaults(run=_analyze)
+    analyze.add_argument("analysis", help="its module and name, such as receipts.pair_support")
+    analyze.add_argument("tables", help="the folder of Parquet tables to read")
+    analyze.add_argument("output", help="the Parquet folder to write")
     return parser

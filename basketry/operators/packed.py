@@ -8,7 +8,7 @@ their items are too many to send to every task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -31,12 +31,15 @@ _TESTS_AHEAD = 1 << 32
 
 
 class PackedBaskets:
-    """Baskets reduced to a ``vocabulary``: a sorted table of the group columns, item and figures of the group."""
+    """Baskets reduced to a ``vocabulary``: a sorted table of the group columns, item and figures of the group.
+
+    The vocabulary goes to every task, so it must come from ``mine_packed`` or ``as_candidates``, which check its size.
+    """
 
     def __init__(self, baskets: Baskets, vocabulary: pa.Table) -> None:
         self._baskets = baskets
         self._vocabulary = vocabulary
-        self._groups = _number_groups(vocabulary.select(list(baskets.by)))
+        self._groups = _number_groups(vocabulary, baskets.by)
         keys = vocabulary.select([*baskets.by, "item"])
         if baskets.key:
             places = [np.arange(len(keys)) - np.searchsorted(self._groups, self._groups)]
@@ -100,8 +103,11 @@ def mine_packed(baskets: Baskets, shortlist: Stored, max_length: float) -> DataF
         return None
     if len(vocabulary) == 0:
         return baskets.no_itemsets()
-    packed = PackedBaskets(baskets, vocabulary.sort_by([(name, "ascending") for name in (*baskets.by, "item")]))
-    found = packed.search(
+    vocabulary = vocabulary.sort_by([(name, "ascending") for name in (*baskets.by, "item")])
+    group_sizes = np.bincount(_number_groups(vocabulary, baskets.by))
+    if (group_sizes * (group_sizes + 1) // 2).sum() > lattice.CANDIDATE_LIMIT:
+        return None
+    found = PackedBaskets(baskets, vocabulary).search(
         Candidates.singles(len(vocabulary)),
         keep=lambda counted: counted.where("support_count >= min_count"),
         at_least=pc.min(vocabulary["min_count"]).as_py(),
@@ -122,11 +128,11 @@ def as_candidates(itemsets: Stored) -> tuple[pa.Table, Candidates] | None:
     return (pa.table({"item": items}), Candidates.of(listed, items)) if len(items) <= blocks.BLOCK_ITEMS else None
 
 
-def _number_groups(groups: pa.Table) -> np.ndarray:
-    """For sorted rows, a number that rises whenever a row differs from the one before."""
-    starts_group = np.zeros(len(groups), bool)
-    for column in groups.columns:
-        values = column.combine_chunks().dictionary_encode().indices.to_numpy()
+def _number_groups(vocabulary: pa.Table, by: Sequence[str]) -> np.ndarray:
+    """The number of each item's group, rising from 0."""
+    starts_group = np.zeros(len(vocabulary), bool)
+    for name in by:
+        values = vocabulary[name].combine_chunks().dictionary_encode().indices.to_numpy()
         starts_group[1:] |= values[1:] != values[:-1]
     return starts_group.cumsum()
 

@@ -108,7 +108,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Workspace:
-    """Parquet tables for loops that join a result with itself.
+    """Parquet tables, for loops that join a result with itself and for many narrow rows that are read often.
 
     A checkpoint inherits the size estimate of its plan. Self-joins square that estimate at every step until
     planning takes longer than the work, whereas a table starts again from the size of its files.

@@ -33,7 +33,7 @@ class SnapshotTable:
         return next(complete, None)
 
     def read(self, before: float = math.inf) -> DataFrame:
-        """The rows of that version; none if there is no such version."""
+        """The rows of that version, or none without one. They stay readable until the update after next."""
         version = self.latest(before)
         if version is None:
             return empty_frame(self._spark, self._schema)

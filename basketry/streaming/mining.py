@@ -98,15 +98,22 @@ def mine_file_stream(
 
 
 def stream_wide_csv(
-    spark: SparkSession, source: str, work: str, task: MiningTask, outputs: Outputs, with_label: bool = False
+    spark: SparkSession,
+    source: str,
+    work: str,
+    task: MiningTask,
+    outputs: Outputs,
+    with_label: bool = False,
+    overwrite: bool = False,
 ) -> StreamingQuery:
-    """Convert wide CSV to text and on to records, replacing those of an earlier export, and start mining them.
+    """Convert wide CSV to basket text and on to records, and start mining these.
 
-    Text, records and checkpoint lie in the folder ``work``, so each export becomes the next micro-batch.
+    Text, records and checkpoint lie in the folder ``work``. With ``overwrite``, a later export replaces the text and
+    records of the earlier one and becomes the next micro-batch.
     """
     text, records = f"{work}/text", f"{work}/records"
-    wide_csv_to_text(spark, source, text, with_label, overwrite=True)
-    text_to_records(spark, text, records, overwrite=True)
+    wide_csv_to_text(spark, source, text, with_label, overwrite)
+    text_to_records(spark, text, records, overwrite=overwrite)
     return mine_file_stream(spark, records, task, f"{work}/checkpoint", outputs, "parquet")
 
 

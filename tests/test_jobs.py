@@ -4,8 +4,10 @@ import pytest
 
 from basketry import MiningTask, mine_text_files, mine_wide_csv, rows_to_records, text_to_records, wide_csv_to_text
 from basketry.cli import main
+from basketry.functions.rendering import ITEMSETS
 from basketry.jobs.convert import audit_records, exports_to_text, read_records
 from basketry.operators.records import RECORD_COLUMNS, RECORD_SCHEMA
+from basketry.sources import results
 from tests import brute
 from tests.compare import assert_rows, lines_in, write_lines
 
@@ -44,6 +46,17 @@ def test_rule_files_list_their_lines_in_order_and_are_never_replaced(spark, tmp_
     assert lines_in(tmp_path / "rules") == [row.line for row in returned.collect()] == expected
 
 
+def test_the_order_of_lines_holds_across_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    itemset = "slice(array(string(id), 'x', 'y'), 1, int(1 + id % 3)) AS itemset"
+    found = session.range(300).selectExpr(itemset, "1L AS support_count", "1D AS support")
+    results.write_lines(found, ITEMSETS, str(tmp_path / "out"))
+    written = [line.split("\t")[0].split(",") for line in lines_in(tmp_path / "out")]
+    assert len(list(tmp_path.glob("out/part-*"))) > 1
+    assert written == sorted((row.itemset for row in found.collect()), key=lambda items: (len(items), items))
+
+
 def test_wide_csv_gives_a_line_for_every_row(spark, tmp_path):
     source = write_lines(tmp_path / "wide.csv", WIDE)
     wide_csv_to_text(spark, source, str(tmp_path / "labelled"), with_label=True)
@@ -135,7 +148,17 @@ def test_the_commands_lead_from_csv_to_streamed_rules(spark, tmp_path, capsys):
     ]
 
 
-def test_the_command_line_explains_a_bad_setting(capsys):
+def test_an_analysis_runs_from_the_command_line(spark, frame, tmp_path):
+    frame([(1, "a,b"), (2, "b")], "line_id bigint, value string").write.parquet(f"{tmp_path}/basket_lines.parquet")
+    main(["analyze", "items.frequent_item_ranking", str(tmp_path), f"{tmp_path}/ranking"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/ranking"), [("b", 2, 1.0, 1), ("a", 1, 0.5, 2)])
+
+
+@pytest.mark.parametrize(
+    ("command", "explanation"),
+    [("mine rules in --min-support 0.5", "minimum confidence"), ("analyze items.nothing in out", "no analysis")],
+)
+def test_the_command_line_explains_a_bad_setting(capsys, command, explanation):
     with pytest.raises(SystemExit):
-        main(["mine", "rules", "anywhere", "--min-support", "0.5"])
-    assert "minimum confidence" in capsys.readouterr().err
+        main(command.split())
+    assert explanation in capsys.readouterr().err

@@ -96,7 +96,7 @@ def test_each_wide_export_becomes_the_next_batch(spark, tmp_path):
     outputs = Outputs(table=str(tmp_path / "table"))
     for number, row in enumerate(["1,0", "0,1"]):
         source = write_lines(tmp_path / f"{number}.csv", ["feat_0,feat_1", row])
-        stream_wide_csv(spark, source, str(tmp_path / "work"), MiningTask(1), outputs).awaitTermination()
+        stream_wide_csv(spark, source, f"{tmp_path}/work", MiningTask(1), outputs, overwrite=True).awaitTermination()
     assert_rows(read_batches(spark, outputs.table, ITEMSETS.schema), [(0, ["feat_0"], 1, 1.0), (1, ["feat_1"], 1, 1.0)])
 
 
