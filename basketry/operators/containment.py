@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from basketry.functions import blocks
 from basketry.functions.subsets import contains_all
@@ -81,7 +81,8 @@ class ItemsetMatcher:
         self.sets = numbered_sets(rows.orderBy(*order) if order else rows, column)
         self.bitmaps: blocks.RuleBitmaps | None = None
         self._lacking = lacking
-        if self.sets.broadcastable and 0 < self.sets.rows + self.sets.measures["members"] <= blocks.BLOCK_ITEMS:
+        few = self.sets.broadcastable and 0 < self.sets.rows + self.sets.measures["members"] <= blocks.BLOCK_ITEMS
+        if few and isinstance(rows.schema[column].dataType.elementType, AtomicType):
             listed = self.sets.frame.selectExpr("set_id", column, f"{lacking or f'get({column}, -1)'} AS _lacking")
             self._ids, antecedents, items = (values.combine_chunks() for values in listed.toArrow().columns)
             self.bitmaps = blocks.RuleBitmaps(antecedents, items)

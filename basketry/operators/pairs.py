@@ -20,7 +20,8 @@ LONG_BASKET = 500
 class PairCounter:
     """Item and pair counts of long-form rows (``key``, item), for thresholds so low that they rule out few items.
 
-    Baskets are sized first. Only the short ones are gathered into arrays; the long ones stay one row per item.
+    Baskets are sized first. Only the short ones are gathered into arrays, equal ones into one with a weight; the
+    long ones stay one row per item.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -32,15 +33,16 @@ class PairCounter:
             self._long_members = checkpoint(of_long.selectExpr("*", "1L AS weight"))
             members = lookup_join(members, long, ["basket"], "anti")
         short = members.groupBy("basket").agg(F.expr("sort_array(collect_set(member)) AS codes"))
-        self._short = store(short.selectExpr("codes", "1L AS weight"), pairs="sum(pow(size(codes), 2) / 2)")
-        self.basket_count = self._short.rows + long.rows
+        merged = short.groupBy("codes").agg(F.expr("count(*) AS weight"))
+        self._short = store(merged, baskets="sum(weight)", pairs="sum(pow(size(codes), 2) / 2)")
+        self.basket_count = self._short.measures["baskets"] + long.rows
 
     def items(self) -> DataFrame:
         """item, item_count: the number of baskets that hold each item."""
-        members = self._short.frame.selectExpr("explode(codes) AS item")
+        members = self._short.frame.selectExpr("explode(codes) AS item", "weight")
         if self._long_members is not None:
-            members = members.union(self._long_members.select("member"))
-        return members.groupBy("item").agg(F.expr("count(*) AS item_count"))
+            members = members.union(self._long_members.select("member", "weight"))
+        return members.groupBy("item").agg(F.expr("sum(weight) AS item_count"))
 
     def pairs(self, min_count: int) -> DataFrame:
         """first, second, support_count for the pairs in at least ``min_count`` baskets, the smaller item first."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.functions.rendering import ResultFormat
 from basketry.sources import filesystem
 
-_BATCH_ID = "bigint(regexp_extract(_metadata.file_path, '.*/batch_id=([0-9]+)/')) AS batch_id"
+_BATCH_ID = "bigint(regexp_extract(_metadata.file_path, '.*/batch_id=([^/]+)/')) AS batch_id"
 
 
 def write_lines(results: DataFrame, result_format: ResultFormat, folder: str, mode: str = "error") -> None:
