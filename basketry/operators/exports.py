@@ -22,19 +22,11 @@ def export_baskets(lines: DataFrame) -> DataFrame:
     ``too_many_fields``, ``bad_number`` or ``ok``. Only then is there a line: the features above zero in header
     order, and the label if the file has one.
     """
-    first = lines.groupBy("file_name").agg(F.expr("min(line_no) AS line_no"))
-    headers = (
-        lookup_join(lines, store(first), ["file_name", "line_no"], "semi")
-        .groupBy("file_name")
-        .agg(F.expr("min_by(value, line_id) AS _header"))
-        .selectExpr("*", "split(_header, ',') AS _names")
-        .selectExpr("*", f"int(array_position(_names, '{LABEL_COLUMN}')) - 1 AS _label")
-    )
     stated = f"_fields[at] NOT IN ('0', {_MISSING}) AND startswith(get(_names, at), '{FEATURE_PREFIX}')"
     features = f"transform(filter(_stated, at -> _fields[at] RLIKE {_POSITIVE}), at -> _names[at])"
     label = f"if(get(_fields, _label) NOT IN ({_MISSING}), '{LABEL_PREFIX}' || get(_fields, _label), null)"
     return (
-        lookup_join(lines, store(headers), ["file_name"])
+        _with_layout(lines)
         .where("value != '' AND value != _header")
         .selectExpr("*", "split(value, ',') AS _fields")
         .selectExpr("*", f"filter(sequence(0, size(_fields) - 1), at -> {stated}) AS _stated")
@@ -46,3 +38,22 @@ def export_baskets(lines: DataFrame) -> DataFrame:
         .withColumn("line", F.expr(f"if(status = 'ok', concat_ws(',', {features}, {label}), null)"))
         .select(*lines.columns, "status", "line")
     )
+
+
+def _with_layout(lines: DataFrame) -> DataFrame:
+    """Add the _header of each line's file, its column _names and the place of its _label.
+
+    Spark applies the limit of one line per file before the shuffle. Files are many but share few layouts, so they
+    name theirs by a digest, which keeps both tables small.
+    """
+    numbered = lines.selectExpr("*", "row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) AS place")
+    headers = store(numbered.where("place = 1").selectExpr("file_name", "sha2(value, 256) AS _layout", "value"))
+    layouts = (
+        headers.spread(headers.rows)
+        .selectExpr("_layout", "value AS _header")
+        .distinct()
+        .selectExpr("*", "split(_header, ',') AS _names")
+        .selectExpr("*", f"int(array_position(_names, '{LABEL_COLUMN}')) - 1 AS _label")
+    )
+    named = lookup_join(lines, headers.select("file_name", "_layout").tightened(), ["file_name"])
+    return lookup_join(named, store(layouts), ["_layout"])

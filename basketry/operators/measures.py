@@ -12,37 +12,53 @@ from basketry.operators.mining import MiningResult
 from basketry.operators.rules import RULE_COLUMNS
 from basketry.operators.support import ItemsetCounter
 
+# Of n baskets, x hold the antecedent, y the consequent and z both. Independent sides would make this excess 0. It is
+# taken in decimals, where products of large counts neither overflow nor cancel.
+_EXCESS = "double(z::decimal(19) * n - x::decimal(19) * y)"
+
 
 def interest_measures(mined: MiningResult, min_confidence: float = 0) -> DataFrame:
     """``by``, antecedent, consequent, support_count, confidence, lift, leverage and conviction of the rules.
 
     Lift is 1, leverage 0 and conviction 1 for independent sides. Conviction is null for a rule without exception.
     """
-    return _with_margins(mined, min_confidence).selectExpr(
+    rules = mined.splits(min_confidence).selectExpr("*", "antecedent_count AS x", "support_count AS z")
+    counted = mined.baskets.with_basket_count(_with_count(rules, mined, "consequent", "y"))
+    return counted.withColumnRenamed("basket_count", "n").selectExpr(
         *mined.baskets.by,
         "antecedent",
         "consequent",
         "support_count",
         "z / x AS confidence",
         "double(z) * n / (double(x) * y) AS lift",
-        "excess / (double(n) * n) AS leverage",
+        f"{_EXCESS} / (double(n) * n) AS leverage",
         "try_divide(double(x) * (n - y), double(n) * (x - z)) AS conviction",
     )
 
 
 def beyond_chance(mined: MiningResult, min_confidence: float, risk: float) -> DataFrame:
-    """The rules whose sides meet more often than independent ones would, with the ``z_score`` that shows it.
+    """The rules in which every item of the antecedent raises the confidence by more than chance would (Webb, 2007).
 
-    The score is the signed root of Pearson's chi-squared. The ``risk`` of reporting any chance rule is shared among
-    all the splits of frequent itemsets (Bonferroni).
+    An item is tested among the baskets that hold the rest of the antecedent, by the signed root of Pearson's
+    chi-squared; a rule's ``z_score`` is that of its weakest item. The ``risk`` of reporting any chance rule is shared
+    among all the splits of frequent itemsets (Bonferroni).
     """
-    if not 0 < risk < 1:
-        raise ValueError(f"the risk must lie between 0 and 1, not {risk}")
+    if not 0 < risk < 0.5:
+        raise ValueError(f"the risk must lie between 0 and 0.5, not {risk}")
     splits = mined.itemsets.frame.selectExpr("sum(pow(2, size(itemset)) - 2)").first()[0]
     needed = -NormalDist().inv_cdf(risk / (splits or 1))
-    score = "try_divide(excess, sqrt(double(x) * y * (n - x) * (n - y) / n)) AS z_score"
-    scored = _with_margins(mined, min_confidence).selectExpr(*mined.baskets.by, *RULE_COLUMNS, score)
-    return scored.where(f"z_score >= {needed!r}D")
+    tests = (
+        mined.baskets.with_basket_count(mined.splits(min_confidence))
+        .selectExpr("*", "explode(antecedent) AS tested")
+        .selectExpr("*", "array_remove(antecedent, tested) AS rest", "array_remove(itemset, tested) AS rest_itemset")
+    )
+    return (
+        _with_count(_with_count(tests, mined, "rest", "rest_count"), mined, "rest_itemset", "y")
+        .selectExpr("*", "antecedent_count AS x", "support_count AS z", "coalesce(rest_count, basket_count) AS n")
+        .groupBy(*mined.baskets.by, *RULE_COLUMNS)
+        .agg(F.expr(f"min(coalesce(try_divide({_EXCESS}, sqrt(x / n * y * (n - x) * (n - y))), 0)) AS z_score"))
+        .where(f"z_score >= {needed!r}D")
+    )
 
 
 def contrast_groups(mined: MiningResult) -> DataFrame:
@@ -88,13 +104,7 @@ def monthly_drift(mined: MiningResult, min_confidence: float) -> DataFrame:
     )
 
 
-def _with_margins(mined: MiningResult, min_confidence: float) -> DataFrame:
-    """The rules with the counts x of the antecedent, y of the consequent, z of both and n of all baskets.
-
-    The ``excess`` zn - xy is taken in decimals, where products of large counts neither overflow nor cancel.
-    """
-    by = mined.baskets.by
-    consequents = mined.itemsets.select(*by, "itemset AS consequent", "support_count AS y")
-    rules = mined.baskets.with_basket_count(lookup_join(mined.splits(min_confidence), consequents, [*by, "consequent"]))
-    counted = rules.selectExpr("*", "antecedent_count AS x", "support_count AS z", "basket_count AS n")
-    return counted.selectExpr("*", "double(z::decimal(19) * n - x::decimal(19) * y) AS excess")
+def _with_count(rows: DataFrame, mined: MiningResult, itemset: str, name: str) -> DataFrame:
+    """Add the count of the frequent itemset in a column; null for the empty one."""
+    counts = mined.itemsets.select(*mined.baskets.by, f"itemset AS {itemset}", f"support_count AS {name}")
+    return lookup_join(rows, counts, [*mined.baskets.by, itemset], "left")

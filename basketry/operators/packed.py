@@ -1,4 +1,4 @@
-"""Counting a bounded list of candidates on bitmaps, without moving any basket.
+"""Counting a bounded list of candidates on bitmaps of baskets (count distribution, after Agrawal and Shafer).
 
 Every task packs the baskets it reads into a bitmap per item and intersects those. Spark adds up the partial counts
 in a shuffle whose size depends on the candidates alone. No pairs are formed within a basket and no key is hot, so

@@ -40,7 +40,7 @@ RULE_HOLDOUT_CHECK_SQL = f"""{sql.mined(f"{sql.LINES} WHERE drop_no <= 3", MIN_S
 
 
 def significant_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rules that chance does not explain, which sheds those that merely predict an item most baskets hold."""
+    """The rules whose antecedent has no passenger: each of its items raises the confidence beyond chance."""
     mined = mine(Baskets(text_baskets(spark, sf_dir)), Threshold(MIN_SUPPORT))
     return beyond_chance(mined, MIN_CONFIDENCE, risk=0.01)
 

@@ -77,10 +77,10 @@ def store(frame: DataFrame, **measures: str) -> Stored:
     return _measured(checkpoint(observed), observation)
 
 
-def store_table(frame: DataFrame, path: str, **measures: str) -> Stored:
-    """Like ``store``, as a new Parquet folder."""
+def store_table(frame: DataFrame, path: str, mode: str = "error", **measures: str) -> Stored:
+    """Like ``store``, as a Parquet folder."""
     observed, observation = _observed(frame, measures)
-    observed.write.parquet(path)
+    observed.write.mode(mode).parquet(path)
     return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
 
 

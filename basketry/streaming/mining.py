@@ -15,7 +15,7 @@ from basketry.jobs.convert import text_to_records, wide_csv_to_text
 from basketry.jobs.mine import MiningTask
 from basketry.operators.mining import MiningResult
 from basketry.sources.results import batch_folder, read_batches, write_batch, write_lines
-from basketry.sources.scratch import store
+from basketry.sources.scratch import store, store_table
 from basketry.streaming.source import payload_items, read_stream, start
 
 log = logging.getLogger(__name__)
@@ -41,12 +41,13 @@ class Outputs:
 
     def publish(self, task: MiningTask, mined: MiningResult, batch_id: int) -> None:
         """Send a micro-batch's results to all outputs, replacing what an earlier attempt at it left there."""
-        stored = store(task.results(mined)) if task.mode == "rules" else mined.itemsets
+        if self.table:
+            stored = store_table(task.results(mined), batch_folder(self.table, batch_id), mode="overwrite")
+        else:
+            stored = store(task.results(mined)) if task.mode == "rules" else mined.itemsets
         results = stored.spread(stored.rows)
         if self.text:
             write_lines(results, task.format, batch_folder(self.text, batch_id), mode="overwrite")
-        if self.table:
-            write_batch(results, self.table, batch_id)
         self.note(task, mined, batch_id, stored.rows if task.mode == "rules" else 0)
         if self.listener:
             self.listener(batch_id, task.format.with_line(task.format.in_order(results)))

@@ -46,14 +46,20 @@ def test_a_small_table_is_sampled_whole(spark, small):
     assert_matches_sql(itemsets.sampled_itemsets(spark, small), small, exact)
 
 
-def test_significant_rules_are_the_rules_with_a_large_chi_squared(spark, medium):
-    scored = f"""{sql.mined(sql.LINES, rules.MIN_SUPPORT, rules.MIN_CONFIDENCE)}
-        SELECT antecedent, consequent, (SELECT count(*) FROM all_rules),
-               sqrt(n) * (support - x * y) / sqrt(x * (1 - x) * y * (1 - y))
-        FROM (SELECT *, antecedent_count / n AS x FROM rules)
-        JOIN (SELECT itemset AS consequent, support AS y FROM itemsets) USING (consequent)"""
-    confident = duck(medium, scored)[1]
-    expected = [sides for *sides, tests, score in confident if NormalDist().cdf(-score) * tests <= 0.01]
+def test_every_item_of_a_significant_rule_has_a_large_chi_squared(spark, medium):
+    mined = sql.mined(sql.LINES, rules.MIN_SUPPORT, rules.MIN_CONFIDENCE)
+    counted = duck(medium, f"{mined} SELECT itemset, support_count FROM itemsets UNION ALL SELECT [], n FROM sizes")[1]
+    confident = duck(medium, f"{mined} SELECT antecedent, consequent FROM rules")[1]
+    counts = {frozenset(itemset): count for itemset, count in counted}
+    splits = sum(2 ** len(itemset) - 2 for itemset in counts if itemset)
+
+    def contributes(item, antecedent, consequent) -> bool:
+        rest = frozenset(antecedent) - {item}
+        x, y, both = (counts[rest.union(more)] / counts[rest] for more in ([item], consequent, [item, *consequent]))
+        variance = x * (1 - x) * y * (1 - y) / counts[rest]
+        return variance > 0 and NormalDist(0, variance**0.5).cdf(x * y - both) * splits <= 0.01
+
+    expected = [sides for sides in confident if all(contributes(item, *sides) for item in sides[0])]
     assert 0 < len(expected) < len(confident)
     assert_rows(rules.significant_rules(spark, medium).select("antecedent", "consequent"), expected)
 

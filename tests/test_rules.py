@@ -88,9 +88,9 @@ def test_condensed_results_follow_their_definitions(basket_frame):
     assert_rows(essential_rules(mined, 0.5), essential)
 
 
-def test_a_rule_that_only_predicts_a_popular_item_is_put_down_to_chance(frame):
+def test_merely_popular_items_neither_predict_nor_are_predicted(frame):
     baskets = [["bag", "gin", "tonic"]] * 32 + [["gin", "tonic"]] * 8 + [["bag", "tea"]] * 48 + [["tea"]] * 12
     rows = [*((1, [*items, "always"]) for items in baskets), (2, ["gin", "tonic"]), (2, ["tea"])]
-    mined = mine(Baskets(frame(rows, "shop int, items array<string>"), by=["shop"]), Threshold(0.1), max_length=2)
+    mined = mine(Baskets(frame(rows, "shop int, items array<string>"), by=["shop"]), Threshold(0.1))
     expected = [(1, [left], [right], 1.0, 40, 0.4, 10.0) for left, right in (("gin", "tonic"), ("tonic", "gin"))]
-    assert_rows(beyond_chance(mined, 0.7, risk=0.01), expected)
+    assert_rows(beyond_chance(mined, 0.7, risk=0.01).where("size(consequent) = 1"), expected)
