@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import argparse
 import logging
+import signal
+import threading
 from collections.abc import Sequence
 from pkgutil import resolve_name
 
@@ -51,10 +53,13 @@ def _stream(options: argparse.Namespace) -> None:
     query = mine_file_stream(
         _session(), options.source, task, options.checkpoint, outputs, options.format, options.continuous
     )
-    try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        query.stop()
+    asked_to_stop = threading.Event()
+    if options.continuous:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: asked_to_stop.set())
+    while not query.awaitTermination(timeout=1):
+        if asked_to_stop.is_set():
+            query.stop()
 
 
 def _analyze(options: argparse.Namespace) -> None:
@@ -114,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="the folder in which the stream keeps its progress")
     stream.add_argument("--table", help="a folder for the results as Parquet")
     stream.add_argument("--report", help="a folder for each micro-batch's figures")
-    stream.add_argument("--continuous", action="store_true", help="wait for more files instead of stopping")
+    stream.add_argument("--continuous", action="store_true", help="wait for more files until interrupted")
 
     analyze = commands.add_parser("analyze", help="run a ready-made analysis")
     analyze.set_defaults(run=_analyze)
