@@ -22,13 +22,12 @@ def check_delimiter(delimiter: str) -> str:
 
 def clean_item(item: Column | str) -> Column:
     """The text without white space at its ends, or null if nothing is left of it."""
-    return F.nullif(F.btrim(item, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.nullif(_stripped(item), F.lit(""))
 
 
 def strip_items(items: Column | str) -> Column:
     """The stripped, non-empty texts of a list, in its order and with repeats. That is all the miners need."""
-    stripped = F.transform(items, lambda item: F.coalesce(F.btrim(item.cast("string"), F.lit(WHITE_SPACE)), F.lit("")))
-    return F.array_remove(stripped, "")
+    return F.array_remove(F.transform(items, lambda item: F.coalesce(_stripped(item.cast("string")), F.lit(""))), "")
 
 
 def split_items(line: Column | str, delimiter: str = ",") -> Column:
@@ -65,6 +64,12 @@ def split_pieces(line: Column | str, delimiter: str = ",") -> Column:
     return F.array_remove(F.transform(F.split(line, _literal_pattern(delimiter)), lambda piece: F.trim(piece)), "")
 
 
+def _stripped(item: Column | str) -> Column:
+    """Trimming searches its list of characters byte by byte, so ASCII text gets a shorter list."""
+    is_ascii = F.octet_length(item) == F.length(item)
+    return F.btrim(item, F.when(is_ascii, "".join(filter(str.isascii, WHITE_SPACE))).otherwise(WHITE_SPACE))
+
+
 def _canonical(stripped: Column) -> Column:
     return F.coalesce(F.sort_array(F.array_distinct(stripped)), F.array())
 

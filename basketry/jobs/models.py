@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The predictions for held-out baskets, and their scores. A score without a case to judge by is NaN."""
+    """The predictions for held-out baskets, and their scores. A score without any case behind it is NaN."""
 
     predictions: DataFrame
     scores: dict[str, float]

@@ -23,8 +23,6 @@ from basketry.sources.scratch import Stored, store
 
 
 class Codebook(Protocol):
-    item_count: int
-
     def encode(self, baskets: Baskets) -> DataFrame:
         """codes, weight, min_count."""
 
@@ -68,15 +66,15 @@ class TableCodebook:
         self._by = list(by)
         ordered = shortlist.spread(shortlist.rows).orderBy("mentions", "item", *by)
         self._table = store(ordered.selectExpr("* EXCEPT (mentions)", "monotonically_increasing_id() AS code"))
-        self.item_count = self._table.rows
 
     def encode(self, baskets: Baskets) -> DataFrame:
         key = baskets.key or ["_basket"]
         weight = f"{baskets.weight} AS weight"
+        rows = baskets.frame if self._table.rows else baskets.frame.where("false")
         if baskets.key:
-            members = baskets.frame.selectExpr(*key, *self._by, weight, "item")
+            members = rows.selectExpr(*key, *self._by, weight, "item")
         else:
-            numbered = with_row_id(baskets.frame.selectExpr(*self._by, weight, "items"), "_basket")
+            numbered = with_row_id(rows.selectExpr(*self._by, weight, "items"), "_basket")
             members = numbered.selectExpr(*key, *self._by, "weight", "explode(items) AS item")
         return (
             lookup_join(members, self._table, [*self._by, "item"])

@@ -69,7 +69,8 @@ def frequent_itemsets(
         strategy: ``horizontal``, ``shrinking`` or ``vertical``, in any case. All give the same result. Up to about
             a thousand frequent items ``vertical`` is the fastest, beyond that ``horizontal``.
         key: the columns that identify a basket in long-form rows.
-        by: the columns that divide the baskets into groups, each mined as if it were alone.
+        by: the columns that divide the baskets into groups, each mined as if it were alone. Their names and
+            those of the key must need no quoting in SQL.
         min_count: the fewest baskets that make an itemset frequent, however small its group is.
     """
     return mine(Baskets(baskets, key, by), Threshold(min_support, min_count), strategy).itemsets.frame

@@ -15,7 +15,6 @@ from basketry.sources import filesystem
 from basketry.sources.results import empty_frame
 
 _PREFIX = "version="
-_VERSIONS_KEPT = 2
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -40,11 +39,13 @@ class SnapshotTable:
         return self._spark.read.schema(self._schema).parquet(self._path(version))
 
     def write(self, rows: DataFrame, version: int) -> None:
-        """Store a version. Outdated versions are removed if this object wrote them, and otherwise left alone."""
+        """Store a version. Those before the previous one are removed if this object wrote them, else left alone."""
         self._own.make(self._path(version))
         rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(self._path(version))
-        for outdated in self._versions()[:-_VERSIONS_KEPT]:
-            self._own.release(self._path(outdated))
+        previous = self.latest(before=version)
+        for other in self._versions():
+            if previous is not None and other < previous:
+                self._own.release(self._path(other))
 
     def _versions(self) -> list[int]:
         names = filesystem.list_names(self._spark, self._folder)
