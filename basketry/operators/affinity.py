@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.components import component_roots
 from basketry.operators.joins import lookup_join
 from basketry.operators.mining import MiningResult
 from basketry.operators.pairs import both_ways
-from basketry.sources.scratch import Stored, store, workspace
-
-LINKS_PER_TASK = 250_000
+from basketry.sources.scratch import store
 
 
 def mutual_links(mined: MiningResult, one_in: int) -> DataFrame:
@@ -33,68 +25,10 @@ def mutual_links(mined: MiningResult, one_in: int) -> DataFrame:
 def linked_groups(links: DataFrame) -> DataFrame:
     """item, group_label, group_size, link_count for distinct links (first, second). The label is the least item."""
     stored = store(links)
-    roots = _roots(stored)
+    roots = component_roots(stored)
     members = roots.spread(roots.rows)
     groups = members.groupBy("root").agg(F.expr("min(item) AS group_label"), F.expr("count(*) AS group_size"))
     ends = stored.spread(stored.rows).selectExpr(both_ways("item", "other"))
     degrees = ends.groupBy("item").agg(F.expr("count(*) AS link_count"))
     labelled = lookup_join(members, roots.bounding(groups), ["root"])
     return labelled.join(degrees.hint("merge"), "item").drop("root")
-
-
-def _roots(links: Stored) -> Stored:
-    """item, root, with one root for each component, by contracting the graph until no link is left.
-
-    Each task merges what its share of the links connects, under the member with the lowest random priority. An
-    item that several tasks saw joins the lowest of its roots and links that one with the others. A constant share
-    of the items goes with every step, so even a long chain takes a logarithmic number of steps. Links are dealt out
-    by both their ends, so no task gets more than its share of a hub.
-    """
-    roots = None
-    with workspace(links.frame.sparkSession) as space:
-        for step in count():
-            tasks = max(1, math.ceil(links.rows / LINKS_PER_TASK))
-            local = _local_roots(links.frame.repartition(tasks, "first", "second"), seed=step)
-            if tasks == 1:
-                last = store(local)
-                return last if roots is None else store(_follow(roots, last))
-            local = space.store(local).frame
-            lowest = F.expr(f"min(struct(xxhash64({step}, root), root)).root AS root")
-            merged = space.store(local.groupBy("item").agg(lowest))
-            roots = merged.frame if roots is None else space.store(_follow(roots, merged)).frame
-            bridges = local.selectExpr("item", "root AS other").join(merged.frame.hint("merge"), "item")
-            bridges = bridges.selectExpr("other AS item", "root AS other").distinct()
-            links = space.store(
-                lookup_join(bridges, merged, ["item"])
-                .where("root != other")
-                .selectExpr("least(root, other) AS first", "greatest(root, other) AS second")
-                .distinct()
-            )
-
-
-def _follow(roots: DataFrame, merged: Stored) -> DataFrame:
-    moved = lookup_join(roots, merged.select("item AS root", "root AS new_root"), ["root"], "left")
-    return moved.selectExpr("item", "coalesce(new_root, root) AS root")
-
-
-def _local_roots(links: DataFrame, seed: int) -> DataFrame:
-    prioritised = links.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_priority" for end in ("first", "second")))
-    return prioritised.mapInArrow(_merge_linked, links.selectExpr("first AS item", "first AS root").schema)
-
-
-def _merge_linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """item, root for the links of one task: hook each root under its lowest neighbour, flatten, and repeat."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays([*links["first"].chunks, *links["second"].chunks])
-    priorities = pa.concat_arrays([*links["first_priority"].chunks, *links["second_priority"].chunks])
-    items = ends.take(pc.sort_indices(priorities)).unique()
-    first, second = pc.index_in(ends, items).to_numpy().reshape(2, -1)
-    root = np.arange(len(items))
-    while (root[first] != root[second]).any():
-        np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"item": items, "root": items.take(root)})

@@ -23,6 +23,8 @@ from basketry.sources.filesystem import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_BYTES = 32 << 20
+# A hashed row takes some fifty bytes however narrow it is, so the number of rows is limited too.
+BROADCAST_LIMIT_ROWS = 500_000
 ROWS_PER_TASK = 250_000
 
 # Adaptive execution gives a result at least one partition for this many bytes, as long as cores are free.
@@ -40,7 +42,7 @@ class Stored:
 
     @property
     def broadcastable(self) -> bool:
-        return self.size <= BROADCAST_LIMIT_BYTES
+        return self.size <= BROADCAST_LIMIT_BYTES and self.rows <= BROADCAST_LIMIT_ROWS
 
     def where(self, condition: str) -> Stored:
         """Some of the rows. The measures remain as upper bounds."""

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import affinity
+from basketry.operators import affinity, components
 from basketry.operators.affinity import linked_groups
 from basketry.operators.joins import lookup_join, pairs_within, with_rank
 from basketry.operators.pairs import PairCounter
@@ -57,7 +57,7 @@ def test_giant_baskets_count_in_full(frame, any_size):
 
 @pytest.mark.parametrize("links_per_task", [1000, 60])
 def test_chains_hubs_and_rings_become_one_group_each(frame, monkeypatch, links_per_task):
-    monkeypatch.setattr(affinity, "LINKS_PER_TASK", links_per_task)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     names = random.Random(8).sample([f"tag{number}" for number in range(300)], 300)
     chain, hub, ring, couple = names[:150], names[150:280], names[280:298], names[298:]
     links = [*pairwise(chain), *((hub[0], spoke) for spoke in hub[1:]), *pairwise([*ring, ring[0]]), couple]
