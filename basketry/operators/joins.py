@@ -13,8 +13,6 @@ from basketry.sources.scratch import Stored, checkpoint, store
 HOT_KEY_ROWS = 500_000
 TILE_SIDE = 500
 
-# Keys beyond the commonest this many each hold less than a ten-thousandth of the rows, and need no salt.
-_SALTED_KEYS = 10_000
 _PROBES_PER_HOT_KEY = 500
 _HASHED_BYTES_PER_TASK = 32 << 20
 
@@ -25,33 +23,44 @@ _PLACE_BITS = 33
 def lookup_join(
     rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join of any number of rows with a table in which no key is hot.
+    """An inner, left, semi or anti join of any number of rows with a table that has few rows for each key.
 
-    A table that was measured to be small is broadcast. Otherwise the hot keys of ``rows`` are found first, and the
-    rows of such a key are dealt out over several tasks, each of which gets a copy of the key's table rows. Finding
-    them takes only an estimate, since it decides where rows meet and never whether they do. If the rows are costly
-    to compute, ``keys_from`` may name the frame that they took their keys from.
+    A table that was measured to be small is broadcast, and any other goes through ``salted_join``.
     """
-    keys = list(keys)
     if table.broadcastable:
-        return rows.join(F.broadcast(table.frame), keys, how)
-    share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-    probes = (rows if keys_from is None else keys_from).sample(share, seed=0).groupBy(*keys)
-    demand = probes.agg(F.expr(f"int(ceil(count(*) / {HOT_KEY_ROWS * share})) AS _salts"))
-    hot = store(demand.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_SALTED_KEYS))
-    # Hashing a task's share of the table spares the sort of all rows, but only sorting can spill.
-    method = "shuffle_hash" if table.size <= _HASHED_BYTES_PER_TASK * shuffle_width(rows) else "merge"
-    if not hot.rows:
-        return rows.join(table.frame.hint(method), keys, how)
+        return rows.join(F.broadcast(table.frame), list(keys), how)
+    return salted_join(rows, table, keys, how, keys_from)
+
+
+def salted_join(
+    rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """The same join by a shuffle, in which the rows of a hot key are dealt out over several tasks.
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        hinted = hot.frame.hint("broadcast" if hot.broadcastable else "merge")
-        return side.join(hinted, keys, "left").withColumn("_salt", salt).drop("_salts")
+    Finding the hot keys takes only an estimate, since it decides where rows meet and never whether they do. If the rows
+    are costly to compute, ``keys_from`` may name the frame that they took their keys from.
+    """
+    keys = list(keys)
+    counted = _estimated_rows(rows if keys_from is None else keys_from, keys)
+    grids = counted.selectExpr(*keys, f"int(ceil(_rows / {HOT_KEY_ROWS})) AS _salts", "1 AS _slices")
+    return _join_in_grids(rows, table, keys, how, grids)
 
-    salts = F.expr("coalesce(_salts, 1)")
-    dealt = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    copied = salted(table.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
+
+def fanout_join(rows: DataFrame, table: Stored, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup_join`` with a table that may have any number of rows for a key.
+
+    A key's work is its rows times its table rows, so both sides of it are cut, into tiles of bounded output.
+    """
+    keys = list(keys)
+    if table.broadcastable:
+        return rows.join(F.broadcast(table.frame), keys)
+    matches = table.frame.groupBy(*keys).agg(F.expr("count(*) AS _matches"))
+    grids = matches.join(_estimated_rows(rows, keys).hint("merge"), keys, "left").selectExpr(
+        *keys,
+        f"int(greatest(1, ceil(_rows * least(_matches, {TILE_SIDE}) / {HOT_KEY_ROWS}))) AS _salts",
+        f"int(ceil(_matches / {TILE_SIDE})) AS _slices",
+    )
+    return _join_in_grids(rows, table, keys, "inner", grids)
 
 
 def pairs_within(members: Stored, keys: Sequence[str]) -> DataFrame:
@@ -92,6 +101,33 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], column: str) -> Da
     return placed.withColumn(column, F.expr(f"{start} + _id % {1 << _PLACE_BITS}")).drop("_id", "_part")
 
 
+def _estimated_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    share = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
+    return rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {share!r}D AS _rows"))
+
+
+def _join_in_grids(rows: DataFrame, table: Stored, keys: list[str], how: str, grids: DataFrame) -> DataFrame:
+    """A key's rows are dealt into its ``_salts`` and its table rows into its ``_slices``; every two of these meet."""
+    hot = store(grids.where("_salts > 1 OR _slices > 1"))
+    # Hashing a task's share of the table spares the sort of all rows, but only sorting can spill.
+    method = "shuffle_hash" if table.size <= _HASHED_BYTES_PER_TASK * shuffle_width(rows) else "merge"
+    if not hot.rows:
+        return rows.join(table.frame.hint(method), keys, how)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.hash(F.spark_partition_id(), *_hashable_columns(side)), F.expr(f"coalesce({own}s, 1)"))
+        shaped = side.join(hot.frame.hint("broadcast" if hot.broadcastable else "merge"), keys, "left")
+        copies = F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))")
+        return shaped.withColumn(own, place).withColumn(other, copies).drop("_salts", "_slices")
+
+    tile = ["_salt", "_slice"]
+    return dealt(rows, *tile).join(dealt(table.frame, *tile[::-1]).hint(method), [*keys, *tile], how).drop(*tile)
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def _tiled_pairs(members: DataFrame, keys: list[str]) -> DataFrame:
     own, every = "pmod(hash(member), tiles)", "explode(sequence(0, tiles - 1))"
     left = members.selectExpr(*keys, "member AS first", f"{own} AS tile_row", f"{every} AS tile_column")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import lookup_join, pairs_within, with_row_id
+from basketry.operators.joins import fanout_join, lookup_join, pairs_within, with_row_id
 from basketry.sources.scratch import Stored, checkpoint, store
 
 LONG_BASKET = 500
@@ -114,7 +114,7 @@ def _with_long_baskets(short_counts: DataFrame, members: DataFrame, keys: list[s
     paired = pairs_within(marked.where("core"), [*keys, "basket", "weight"])
 
     directed = seen.selectExpr(*keys, "first", "second", both_ways("member", "other"))
-    reached = lookup_join(directed, marked.where("NOT core"), [*keys, "member"])
+    reached = fanout_join(directed, marked.where("NOT core"), [*keys, "member"])
     partners = marked.select(*keys, "basket", "member AS other", "core AS other_core")
     looked_up = lookup_join(reached, partners, [*keys, "basket", "other"]).where("other_core OR member < other")
     return _total(seen.union(paired.select(*seen.columns)).union(looked_up.select(*seen.columns)), keys)

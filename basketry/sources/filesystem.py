@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -60,8 +60,18 @@ class OwnFolders:
         if not system.exists(location) and system.mkdirs(location):
             self._made.add(folder)
 
+    def checkpoint(self, frame: DataFrame) -> DataFrame:
+        """Checkpoint a frame, for which Spark makes a new folder."""
+        stored = frame.checkpoint()
+        self._made.add(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        return stored
+
+    def release_all(self) -> None:
+        for folder in list(self._made):
+            self.release(folder)
+
     def release(self, folder: str) -> None:
-        """Remove a folder if ``make`` made it."""
+        """Remove a folder if this object made it."""
         if folder in self._made:
             system, location = resolve(self._spark, folder)
             system.delete(location, True)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlparse
 
@@ -30,6 +31,8 @@ ROWS_PER_TASK = 250_000
 # Adaptive execution gives a result at least one partition for this many bytes, as long as cores are free.
 _BYTES_PER_PARTITION = 8 << 20
 
+_temporary: ContextVar[OwnFolders | None] = ContextVar("temporary_checkpoints", default=None)
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -86,9 +89,28 @@ def store_table(frame: DataFrame, path: str, mode: str = "error", **measures: st
     return _measured(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
 
 
+def measure(frame: DataFrame) -> Stored:
+    """Measure a frame that is as cheap to read again as a stored one, such as some columns of a table."""
+    rows, size = frame.selectExpr("count(*)", f"sum({_row_bytes(frame)})").first()
+    return Stored(frame, rows, size or 0, {})
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    own = _temporary.get()
+    return frame.checkpoint() if own is None else own.checkpoint(frame)
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove on exit the checkpoints that this thread makes meanwhile, for work that is repeated without end."""
+    own = OwnFolders(spark)
+    token = _temporary.set(own)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        own.release_all()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -144,8 +166,7 @@ def _plain_path(folder: str) -> str:
 
 
 def _observed(frame: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
-    aggregates = {"rows": "count(*)", "size": f"sum({row_bytes})", **measures}
+    aggregates = {"rows": "count(*)", "size": f"sum({_row_bytes(frame)})", **measures}
     observation = Observation()
     columns = (F.expr(f"{aggregate} AS `{name}`") for name, aggregate in aggregates.items())
     return frame.observe(observation, *columns), observation
@@ -156,6 +177,10 @@ def _measured(frame: DataFrame, observation: Observation) -> Stored:
     return Stored(frame, measures.pop("rows"), measures.pop("size"), measures)
 
 
+def _row_bytes(frame: DataFrame) -> str:
+    return " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in Spark's row format, padding included."""
     if isinstance(data_type, (StringType, BinaryType)):

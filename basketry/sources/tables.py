@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketry.sources import filesystem
+from basketry.sources.scratch import Stored, measure
 
 _WORTH_SPREADING_BYTES = 1 << 20
 _BYTES_PER_CORE = 2 << 20
+_WORTH_MEASURING_BYTES = 1 << 30
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +27,11 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
     size = filesystem.size_of(spark, f"{folder}/{name}.parquet")
     return table.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _BYTES_PER_CORE else table
+
+
+def read_lookup(spark: SparkSession, folder: str, name: str, *columns: Column | str) -> Stored:
+    """Some columns of a table, to be joined straight from its files. Large files rule out a broadcast unread."""
+    table = read_table(spark, folder, name).select(*columns)
+    if filesystem.size_of(spark, f"{folder}/{name}.parquet") > _WORTH_MEASURING_BYTES:
+        return Stored(table, rows=sys.maxsize, size=sys.maxsize, measures={})
+    return measure(table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import affinity, components
 from basketry.operators.affinity import linked_groups
-from basketry.operators.joins import lookup_join, pairs_within, with_rank
+from basketry.operators.joins import fanout_join, lookup_join, pairs_within, with_rank
 from basketry.operators.pairs import PairCounter
 from basketry.sources.scratch import store
 from tests import brute
@@ -31,6 +31,21 @@ def test_a_table_above_the_size_limit_is_not_broadcast_and_its_hot_key_is_salted
     assert "_salt" in plan
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, large):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(31).selectExpr("int(id > 0) AS key", "id AS row")
+    table = session.range(101).selectExpr("int(id > 0) AS key", "id AS entry")
+    joined = fanout_join(rows, store(table), ["key"])
+    assert_rows(joined, rows.join(table, "key").collect())
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 1500
+
+
+def test_a_cross_join_is_caught_even_behind_a_stored_step(spark):
+    with pytest.raises(AssertionError, match="does not scale"):
+        store(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
 def test_a_large_group_is_paired_in_tiles(frame, large):
     members = store(frame([*((1, member) for member in range(30)), (2, 5), (2, 4), (3, 1)], "key int, member int"))
     assert_rows(pairs_within(members, ["key"]), [*((1, *pair) for pair in combinations(range(30), 2)), (2, 4, 5)])
