@@ -7,12 +7,13 @@ of such words, which is why this step is left to numpy.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_SCHEMA = "baskets bigint, items binary, words binary"
+BLOCK_SCHEMA = "weight bigint, baskets bigint, items binary, words binary"
 
 # Together these keep the bitmaps of a block within 64 MB.
 BLOCK_ROWS = 1 << 14
@@ -62,12 +63,12 @@ def masks_to_items(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def pack(vocabulary: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``BLOCK_SCHEMA``: the number of non-empty baskets of a block, and its ``item_bitmaps``."""
-    for batch in slices(batches):
+    """Rows of ``BLOCK_SCHEMA``: what each basket of a block weighs, the number of non-empty ones, their bitmaps."""
+    for weight, batch in chain.from_iterable(map(_by_weight, slices(batches))):
         items, words = item_bitmaps(batch, vocabulary)
         owners = _basket_of_each_item(batch).filter(batch["items"].flatten().is_valid())
-        filled = np.count_nonzero(np.bincount(owners))
-        yield pa.record_batch({"baskets": [filled], "items": [items.tobytes()], "words": [words.tobytes()]})
+        figures = {"weight": [weight], "baskets": [np.count_nonzero(np.bincount(owners))]}
+        yield pa.record_batch({**figures, "items": [items.tobytes()], "words": [words.tobytes()]})
 
 
 def count(levels: Sequence[np.ndarray], blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def count(levels: Sequence[np.ndarray], blocks: Iterable[pa.RecordBatch]) -> Ite
     totals = np.zeros(sum(map(len, levels)), np.int64)
     for batch in blocks:
         for block in batch.to_pylist():
-            totals += np.concatenate([_count_level(level, block) for level in levels])
+            totals += block["weight"] * np.concatenate([_count_level(level, block) for level in levels])
     seen = np.flatnonzero(totals)
     yield pa.record_batch({"candidate": seen, "support_count": totals[seen]})
 
@@ -107,6 +108,17 @@ class RuleBitmaps:
         return np.bitwise_and.reduceat(held[self._conditions], self._first_condition) & ~held[self.outcomes]
 
 
+def _by_weight(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A row that stands for several ``_copies`` goes into one block for each binary digit of their number."""
+    if "_copies" not in batch.column_names:
+        yield 1, batch
+        return
+    copies = batch["_copies"].fill_null(0).to_numpy()
+    for digit in range(int(copies.max()).bit_length()):
+        if len(rows := np.flatnonzero(copies >> digit & 1)):
+            yield 1 << digit, batch.take(rows)
+
+
 def _count_level(level: np.ndarray, block: dict) -> np.ndarray:
     if level.shape[1] == 0:
         return np.full(len(level), block["baskets"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,18 +11,17 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ResultFormat:
-    """One kind of result: its typed columns, and SQL for its line, its columns ``parsed`` from that, its order."""
+    """One kind of result: its typed columns, and SQL for its line and its order."""
 
     schema: str
     line: str
-    parsed: tuple[str, ...]
     order: tuple[str, ...]
 
     def with_line(self, results: DataFrame) -> DataFrame:
         return results.withColumn("line", F.expr(self.line))
 
-    def in_order(self, results: DataFrame) -> DataFrame:
-        return results.orderBy(*map(F.expr, self.order))
+    def in_order(self, results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return results.orderBy(*by, *map(F.expr, self.order))
 
 
 def _joined(items: str) -> str:
@@ -45,20 +45,18 @@ def _figure(name: str) -> str:
     return _before(r"\t", _after(rf"\t{name}="))
 
 
-_ITEMS = _before(r"\tcount=")
-_SIDES = _before(r"\tconfidence=")
-
 # bread,milk<TAB>count=3<TAB>support=0.250000
 ITEMSETS = ResultFormat(
     schema="itemset array<string>, support_count bigint, support double",
     line=rf"concat({_joined('itemset')}, '\tcount=', support_count, '\tsupport=', {_six_decimals('support')})",
-    parsed=(
-        f"split({_ITEMS}, ',') AS itemset",
-        f"bigint({_figure('count')}) AS support_count",
-        f"double({_figure('support')}) AS support",
-    ),
     order=("size(itemset)", "itemset"),
 )
+_ITEMS = _before(r"\tcount=")
+PARSED_ITEMSET = (
+    f"split({_ITEMS}, ',') AS itemset",
+    f"bigint({_figure('count')}) AS support_count",
+    f"double({_figure('support')}) AS support",
+)
 
 # bread -> milk<TAB>confidence=0.750000<TAB>support_count=3<TAB>support=0.250000
 RULES = ResultFormat(
@@ -70,12 +68,5 @@ RULES = ResultFormat(
         rf" '\tconfidence=', {_six_decimals('confidence')},"
         rf" '\tsupport_count=', support_count, '\tsupport=', {_six_decimals('support')})"
     ),
-    parsed=(
-        f"split({_before(' -> ', _SIDES)}, ',') AS antecedent",
-        f"split({_after(' -> ', _SIDES)}, ',') AS consequent",
-        f"double({_figure('confidence')}) AS confidence",
-        f"bigint({_figure('support_count')}) AS support_count",
-        f"double({_figure('support')}) AS support",
-    ),
     order=("size(antecedent) + size(consequent)", "antecedent", "consequent"),
 )

@@ -8,12 +8,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from basketry.functions.items import normalize_items, parse_items
+from basketry.functions.items import clean_item, normalize_items, parse_items, strip_items
 from basketry.functions.subsets import if_at_least
 from basketry.functions.thresholds import Threshold
 from basketry.operators.joins import lookup_join
-from basketry.sources.scratch import Stored, store
+from basketry.sources.scratch import Stored, checkpoint, store
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,15 @@ class Baskets:
     by: Sequence[str] = ()
     copies: str | None = None
 
+    @classmethod
+    def from_raw(cls, frame: DataFrame, key: Sequence[str] = (), by: Sequence[str] = ()) -> Baskets:
+        """Baskets whose items, if they are text, are stripped of white space and ignored if nothing is left."""
+        if key and isinstance(frame.schema["item"].dataType, StringType):
+            frame = frame.withColumn("item", clean_item("item"))
+        elif not key and isinstance(frame.schema["items"].dataType.elementType, StringType):
+            frame = frame.withColumn("items", strip_items("items"))
+        return cls(frame, key, by)
+
     @property
     def weight(self) -> str:
         """SQL for the number of baskets that a list stands for."""
@@ -105,3 +115,8 @@ def gather_baskets(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Repeats go before the shuffle, so however many rows a basket has, a task holds no more than the list it returns.
     """
     return rows.where("item IS NOT NULL").groupBy(*key).agg(F.expr("sort_array(collect_set(item)) AS items"))
+
+
+def merged_baskets(gathered: DataFrame, by: Sequence[str] = ()) -> Baskets:
+    """Store each distinct list of sorted ``items`` once, with its copies. For baskets that are costly to make twice."""
+    return Baskets(checkpoint(gathered.groupBy(*by, "items").agg(F.expr("count(*) AS copies"))), by=by, copies="copies")

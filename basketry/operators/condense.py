@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from basketry.functions.subsets import without_one
 from basketry.functions.thresholds import check_min_confidence
 from basketry.operators.joins import lookup_join
 from basketry.operators.mining import MiningResult
-from basketry.operators.rules import RULE_COLUMNS, store_itemsets, with_subsets
-from basketry.sources.scratch import store
+from basketry.operators.rules import RULE_COLUMNS, derive_mined_rules, store_itemsets, with_subsets
+from basketry.sources.scratch import Stored, store
 
 # Far more than the rounding error of a confidence, by which a rule and its exact equal can fall either side of a limit.
 _ROUNDING = 1e-12
@@ -43,26 +44,20 @@ def closed_itemsets(mined: MiningResult) -> DataFrame:
 def essential_rules(mined: MiningResult, min_confidence: float) -> DataFrame:
     """The rules for which no smaller part of the antecedent predicts the same consequent at least as well.
 
-    Confidences are compared as exact ratios of counts.
+    Confidences are compared as exact ratios of counts. The cheap tests come first: an antecedent must be rarer than
+    each of its parts, and must beat those with one item fewer. Only the survivors list all their parts.
     """
-    limit = check_min_confidence(min_confidence)
-    by = mined.baskets.by
-    splits = mined.splits(max(limit - _ROUNDING, 0))
-    rules = store(
-        splits.selectExpr(*by, *RULE_COLUMNS, "antecedent_count", "monotonically_increasing_id() AS rule"),
-        subsets="sum(pow(2, size(antecedent)))",
-    )
-    simpler = rules.select(
-        *by, "antecedent AS part", "consequent", "support_count AS part_hits", "antecedent_count AS part_count"
-    )
-    parts = with_subsets(rules.spread(rules.measures["subsets"]), "antecedent", "part")
-    redundant = (
-        lookup_join(parts, simpler, [*by, "part", "consequent"])
-        .where("part_hits::decimal(19) * antecedent_count >= support_count::decimal(19) * part_count")
-        .select("rule")
-        .distinct()
-    )
-    kept = rules.frame.where(f"confidence >= {limit!r}D").join(redundant.hint("merge"), "rule", "anti")
+    limit, by = check_min_confidence(min_confidence), mined.baskets.by
+    splits = derive_mined_rules(mined.itemsets, _free_itemsets(mined), max(limit - _ROUNDING, 0), by)
+    numbered = splits.selectExpr(*by, *RULE_COLUMNS, "antecedent_count", "monotonically_increasing_id() AS rule")
+    rules = store(numbered, longest="max(size(antecedent))")
+    kept = rules.spread(rules.rows * rules.measures["longest"]).where(f"confidence >= {limit!r}D")
+    if rules.measures["longest"] > 1:
+        kept = _unbeaten(kept, kept.withColumn("part", F.explode(without_one("antecedent"))), rules, by)
+    if rules.measures["longest"] > 2:
+        survivors = store(kept, parts="sum(pow(2, size(antecedent)))")
+        kept = survivors.spread(survivors.measures["parts"])
+        kept = _unbeaten(kept, with_subsets(kept.where("size(antecedent) > 2"), "antecedent", "part"), rules, by)
     return kept.selectExpr(*by, *RULE_COLUMNS)
 
 
@@ -73,3 +68,25 @@ def without_own_ancestors(mined: MiningResult, taxonomy: DataFrame) -> MiningRes
     members = spread.selectExpr(*keys, "explode(itemset) AS item")
     trivial = lookup_join(members, store(taxonomy), ["item"]).where("array_contains(itemset, ancestor)")
     return replace(mined, itemsets=store_itemsets(spread.join(trivial.hint("merge"), keys, "anti")))
+
+
+def _free_itemsets(mined: MiningResult) -> Stored:
+    """The frequent itemsets that are rarer than each of their non-empty proper subsets."""
+    by, itemsets = mined.baskets.by, mined.itemsets
+    parts = itemsets.spread(itemsets.rows * itemsets.measures["longest"])
+    parts = parts.withColumn("part", F.explode(without_one("itemset")))
+    counts = itemsets.select(*by, "itemset AS part", "support_count AS part_count")
+    judged = lookup_join(parts, counts, [*by, "part"], "left").groupBy(*itemsets.frame.columns)
+    judged = judged.agg(F.expr("any(part_count <=> support_count) AS has_equal"))
+    return itemsets.bounding(judged.where("NOT has_equal").drop("has_equal"))
+
+
+def _unbeaten(kept: DataFrame, parts: DataFrame, rules: Stored, by: Sequence[str]) -> DataFrame:
+    """The kept rules none of whose ``parts`` is the antecedent of a rule that is as good for the same consequent."""
+    simpler = rules.select(
+        *by, "antecedent AS part", "consequent", "support_count AS part_hits", "antecedent_count AS part_count"
+    )
+    beaten = lookup_join(parts, simpler, [*by, "part", "consequent"]).where(
+        "part_hits::decimal(19) * antecedent_count >= support_count::decimal(19) * part_count"
+    )
+    return kept.join(beaten.select("rule").distinct().hint("merge"), "rule", "anti")

@@ -18,11 +18,13 @@ from pyspark.sql.types import DataType, LongType
 from basketry.functions.literals import list_literal
 from basketry.operators import lookup
 from basketry.operators.baskets import Baskets
-from basketry.operators.joins import lookup_join, with_row_id
+from basketry.operators.joins import lookup_join
 from basketry.sources.scratch import Stored, store
 
 
 class Codebook(Protocol):
+    item_count: int
+
     def encode(self, baskets: Baskets) -> DataFrame:
         """codes, weight, min_count."""
 
@@ -60,24 +62,32 @@ class InlineCodebook:
 
 
 class TableCodebook:
-    """Any number of items and groups, held in a table and applied by joins."""
+    """Any number of items and groups, held in a table and applied by joins.
+
+    Equal lists are merged first, under a 128-bit digest that then serves as their key. While the table can be
+    broadcast, that is the only shuffle: a basket's items are looked up and gathered again in the same task.
+    """
 
     def __init__(self, shortlist: Stored, by: Sequence[str]) -> None:
         self._by = list(by)
         ordered = shortlist.spread(shortlist.rows).orderBy("mentions", "item", *by)
         self._table = store(ordered.selectExpr("* EXCEPT (mentions)", "monotonically_increasing_id() AS code"))
+        self.item_count = self._table.rows
 
     def encode(self, baskets: Baskets) -> DataFrame:
-        key = baskets.key or ["_basket"]
+        key = baskets.key or ["_digest_0", "_digest_1"]
         weight = f"{baskets.weight} AS weight"
         rows = baskets.frame if self._table.rows else baskets.frame.where("false")
         if baskets.key:
-            members = rows.selectExpr(*key, *self._by, weight, "item")
+            members = unmerged = rows.selectExpr(*key, *self._by, weight, "item")
         else:
-            numbered = with_row_id(rows.selectExpr(*self._by, weight, "items"), "_basket")
-            members = numbered.selectExpr(*key, *self._by, "weight", "explode(items) AS item")
+            digests = (F.xxhash64(F.lit(name), "items").alias(name) for name in key)
+            merged = rows.selectExpr(*self._by, weight, "items").groupBy(*digests, *self._by)
+            merged = merged.agg(F.expr("sum(weight) AS weight"), F.expr("any_value(items) AS items"))
+            members = merged.selectExpr(*key, *self._by, "weight", "explode(items) AS item")
+            unmerged = rows.selectExpr(*self._by, "explode_outer(items) AS item")
         return (
-            lookup_join(members, self._table, [*self._by, "item"])
+            lookup_join(members, self._table, [*self._by, "item"], keys_from=unmerged)
             .groupBy(*key, *self._by, "weight", "min_count")
             .agg(F.expr("sort_array(collect_set(code)) AS codes"))
             .selectExpr("codes", "weight", "min_count")
@@ -102,6 +112,12 @@ def codebook_for(baskets: Baskets, shortlist: Stored) -> Codebook:
     return TableCodebook(shortlist, baskets.by)
 
 
+def encode_itemsets(codebook: Codebook, itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """itemset, support_count in codes, for frequent itemsets that are known already."""
+    coded = codebook.encode(Baskets(itemsets.withColumnRenamed("itemset", "items"), by=by, copies="support_count"))
+    return coded.selectExpr("codes AS itemset", "weight AS support_count")
+
+
 def merge_equal(coded: DataFrame) -> Stored:
     """Store equal baskets once, with their total weight. Measures the ``longest`` and all their ``pairs``."""
     merged = coded.groupBy("codes", "min_count").agg(F.expr("sum(weight) AS weight"))

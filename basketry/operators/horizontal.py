@@ -14,15 +14,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.subsets import picked
 from basketry.operators.baskets import Baskets
 from basketry.operators.containment import AnchoredSets
-from basketry.operators.encoding import InlineCodebook, codebook_for, frequent_single_codes, merge_equal
+from basketry.operators.encoding import (
+    Codebook,
+    InlineCodebook,
+    codebook_for,
+    encode_itemsets,
+    frequent_single_codes,
+    merge_equal,
+)
 from basketry.operators.joins import lookup_join, shuffle_width
 from basketry.operators.lookup import translate_items
+from basketry.operators.packed import NO_LEVELS, Levels
 from basketry.operators.pairs import as_itemsets, frequent_code_pairs, pairs_of
 from basketry.sources.scratch import Stored, store
 
@@ -30,17 +38,25 @@ NARROW = 16
 
 _FAMILY = ["depth", "set_id"]
 _FEW_PATTERNS = 20_000
+_BITS_PER_STEP = 4
 
 
-def mine_horizontally(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
-    """The frequent itemsets, from scans of the same encoded baskets."""
+def mine_horizontally(baskets: Baskets, shortlist: Stored, max_length: float, known: Levels = NO_LEVELS) -> DataFrame:
+    """The frequent itemsets, from scans of the same encoded baskets. ``known`` levels are not counted again."""
     codebook = codebook_for(baskets, shortlist)
-    if isinstance(codebook, InlineCodebook) and codebook.item_count <= NARROW:
-        return codebook.decode(_finish_all_codes(codebook.encode(baskets), codebook.item_count))
+    if _is_one_family(codebook) and not known.length:
+        return _mine_as_one_family(baskets, codebook)
     merged = merge_equal(codebook.encode(baskets))
+    found = frequent_single_codes(merged)
     if max_length <= 2:
-        return codebook.decode(frequent_single_codes(merged).union(as_itemsets(pairs_of(merged))))
-    levels = [_pair_families(merged)]
+        return codebook.decode(found.union(as_itemsets(pairs_of(merged))))
+    if known.length:
+        counted = encode_itemsets(codebook, known.itemsets, baskets.by)
+        found = counted.where(f"size(itemset) < {known.length}")
+        longest = counted.where(f"size(itemset) = {known.length}").selectExpr("*", "element_at(itemset, -1) AS second")
+        levels = [_families(longest, prefix=f"slice(itemset, 1, {known.length - 1})")]
+    else:
+        levels = [_pair_families(merged)]
     while _must_advance(levels[-1], max_length):
         levels.append(_advance_wide(merged, levels[-1]))
     families = Stored(
@@ -49,18 +65,23 @@ def mine_horizontally(baskets: Baskets, shortlist: Stored, max_length: float) ->
         size=sum(level.size for level in levels),
         measures={name: max(level.measures[name] for level in levels) for name in levels[0].measures},
     )
-    found = frequent_single_codes(merged).union(_members(families))
+    found = found.union(_members(families))
     return codebook.decode(found.union(_finish_narrow(merged, families)) if families.measures["widest"] > 1 else found)
 
 
 def mine_shrinking(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
-    """The same itemsets, rewriting the baskets before each scan without the codes that can no longer matter."""
+    """The same itemsets, rewriting the baskets before a scan whenever some codes can no longer matter."""
     codebook = codebook_for(baskets, shortlist)
-    merged = merge_equal(codebook.encode(baskets))
+    if _is_one_family(codebook):
+        return _mine_as_one_family(baskets, codebook)
+    merged, codes_left = merge_equal(codebook.encode(baskets)), codebook.item_count
     families = _pair_families(merged)
     found = [frequent_single_codes(merged), _members(families)]
     while families.measures["widest"] > 1:
-        merged = _shrink(merged, families)
+        live = _live_codes(families)
+        if live.rows < codes_left:
+            shrunk = translate_items(merged.spread(merged.rows), live, "codes", families.measures["depth"] + 2)
+            merged, codes_left = merge_equal(shrunk), live.rows
         found.append(_finish_narrow(merged, families))
         if not _must_advance(families, max_length):
             break
@@ -94,39 +115,45 @@ def _finish_narrow(baskets: Stored, families: Stored) -> DataFrame:
     held = " + ".join(f"if(array_contains(codes, get(extensions, {bit})), {1 << bit}, 0)" for bit in range(width))
     keys = [*_FAMILY, "min_count"]
     patterns = _meet(baskets, narrow).groupBy(*keys, F.expr(f"{held} AS held")).agg(F.expr("sum(weight) AS weight"))
-    if families.measures["patterns"] > _FEW_PATTERNS:
-        patterns = patterns.repartition(shuffle_width(patterns), *_FAMILY)
-    frequent = _subset_totals(patterns, keys, width).where("weight >= min_count AND bit_count(held) > 1")
+    is_large = families.measures["patterns"] > _FEW_PATTERNS
+    patterns = patterns.repartition(shuffle_width(patterns), *_FAMILY) if is_large else patterns.coalesce(1)
+    frequent = _frequent_subsets(patterns, keys, width).where("bit_count(held) > 1")
     return lookup_join(frequent, narrow, _FAMILY).select(
         F.concat("prefix", picked("extensions", "held")).alias("itemset"), F.expr("weight AS support_count")
     )
 
 
-def _finish_all_codes(coded: DataFrame, width: int) -> DataFrame:
-    """With few enough codes, all of them are one narrow family, and the baskets need not even be stored."""
+def _is_one_family(codebook: Codebook) -> bool:
+    return isinstance(codebook, InlineCodebook) and codebook.item_count <= NARROW
+
+
+def _mine_as_one_family(baskets: Baskets, codebook: Codebook) -> DataFrame:
+    """With few enough codes a single scan does it all, so the baskets need be neither stored nor shrunk."""
     held = F.expr("aggregate(codes, 0, (held, code) -> held + shiftleft(1, int(code))) AS held")
-    patterns = coded.groupBy("min_count", held).agg(F.expr("sum(weight) AS weight"))
-    return (
-        _subset_totals(patterns, ["min_count"], width)
-        .where("weight >= min_count AND held > 0")
-        .select(picked(f"sequence(0L, {NARROW}L)", "held").alias("itemset"), F.expr("weight AS support_count"))
-    )
+    patterns = codebook.encode(baskets).groupBy("min_count", held).agg(F.expr("sum(weight) AS weight"))
+    frequent = _frequent_subsets(patterns.coalesce(1), ["min_count"], codebook.item_count).where("held > 0")
+    itemset = picked(f"sequence(0L, {NARROW}L)", "held").alias("itemset")
+    return codebook.decode(frequent.select(itemset, F.expr("weight AS support_count")))
 
 
-def _subset_totals(patterns: DataFrame, keys: list[str], width: int) -> DataFrame:
-    """From the weight of each exact pattern ``held`` to the weight of all patterns that include it.
+def _frequent_subsets(patterns: DataFrame, keys: list[str], width: int) -> DataFrame:
+    """From the weight of each exact pattern ``held`` to the frequent ones, weighing all patterns that include them.
 
-    Patterns pass their weight to their subsets one byte at a time, which merges them before they multiply again.
+    Patterns pass their weight to their subsets a few bits at a time. After each step those merge that have become
+    equal, and those go whose finished bits are not frequent, so the work follows the result and not the longest basket.
     """
-    for shift in range(0, width, 8):
-        byte = f"(shiftright(held, {shift}) & 255)"
+    for shift in range(0, width, _BITS_PER_STEP):
+        if shift:
+            finished = Window.partitionBy(*keys, F.expr(f"held % {1 << shift}"))
+            patterns = patterns.withColumn("reach", F.sum("weight").over(finished)).where("reach >= min_count")
+        bits = f"(shiftright(held, {shift}) % {1 << _BITS_PER_STEP})"
         patterns = (
-            patterns.selectExpr("*", f"explode(sequence(0, {byte})) AS dropped")
-            .where(f"dropped & {byte} = dropped")
+            patterns.selectExpr("*", f"explode(sequence(0, {bits})) AS dropped")
+            .where(f"dropped & {bits} = dropped")
             .groupBy(*keys, F.expr(f"held - shiftleft(dropped, {shift}) AS held"))
             .agg(F.expr("sum(weight) AS weight"))
         )
-    return patterns
+    return patterns.where("weight >= min_count")
 
 
 def _meet(baskets: Stored, families: Stored) -> DataFrame:
@@ -136,6 +163,7 @@ def _meet(baskets: Stored, families: Stored) -> DataFrame:
 
 
 def _families(pairs: DataFrame, prefix: str) -> Stored:
+    """A family's row stays short: a common code has few commoner ones, and a rare one few baskets to share."""
     families = (
         pairs.groupBy(F.expr(f"{prefix} AS prefix"))
         .agg(F.expr("sort_array(collect_list(struct(second, support_count))) AS members"))
@@ -157,13 +185,8 @@ def _members(families: Stored) -> DataFrame:
     return members.selectExpr("concat(prefix, array(code)) AS itemset", "support_count")
 
 
-def _shrink(baskets: Stored, families: Stored) -> Stored:
-    """Keep the codes of families that can still grow, and the baskets long enough for a further level."""
-    live = store(
-        families.where("size(extensions) > 1")
-        .spread(families.rows * families.measures["widest"])
-        .selectExpr("explode(concat(prefix, extensions)) AS item")
-        .distinct()
-        .selectExpr("item", "item AS value")
-    )
-    return merge_equal(translate_items(baskets.spread(baskets.rows), live, "codes", families.measures["depth"] + 2))
+def _live_codes(families: Stored) -> Stored:
+    """item, value: the codes of the families that can still grow, each standing for itself."""
+    growing = families.where("size(extensions) > 1").spread(families.rows * families.measures["widest"])
+    codes = growing.selectExpr("explode(concat(prefix, extensions)) AS item").distinct()
+    return store(codes.selectExpr("item", "item AS value"))

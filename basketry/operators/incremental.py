@@ -36,8 +36,9 @@ def itemset_changes(counted: DataFrame, history: DataFrame, delivery: DataFrame,
     old_demand = max(threshold.count(known.measures["baskets"]), 1)
     demand = threshold.count(known.measures["baskets"] + fresh.count)
 
-    contenders = mine_packed(fresh, fresh.shortlist(Threshold.at_least(demand - old_demand + 1)), math.inf)
-    if contenders is None:
+    levels = mine_packed(fresh, fresh.shortlist(Threshold.at_least(demand - old_demand + 1)), math.inf)
+    contenders = levels.itemsets
+    if not levels.complete:
         # In a tiny delivery every subset of a long basket is a contender; mining everything is then cheaper.
         everything = Baskets(history.select("items").union(delivery.select("items")))
         contenders = mine(everything, threshold).itemsets.frame

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import lookup_join
 from basketry.operators.mining import MiningResult
-from basketry.operators.rules import RULE_COLUMNS
 from basketry.operators.support import ItemsetCounter
 
 # Of n baskets, x hold the antecedent, y the consequent and z both. Independent sides would make this excess 0. It is
@@ -23,7 +20,7 @@ def interest_measures(mined: MiningResult, min_confidence: float = 0) -> DataFra
     Lift is 1, leverage 0 and conviction 1 for independent sides. Conviction is null for a rule without exception.
     """
     rules = mined.splits(min_confidence).selectExpr("*", "antecedent_count AS x", "support_count AS z")
-    counted = mined.baskets.with_basket_count(_with_count(rules, mined, "consequent", "y"))
+    counted = mined.baskets.with_basket_count(with_itemset_count(rules, mined, "consequent", "y"))
     return counted.withColumnRenamed("basket_count", "n").selectExpr(
         *mined.baskets.by,
         "antecedent",
@@ -36,31 +33,6 @@ def interest_measures(mined: MiningResult, min_confidence: float = 0) -> DataFra
     )
 
 
-def beyond_chance(mined: MiningResult, min_confidence: float, risk: float) -> DataFrame:
-    """The rules in which every item of the antecedent raises the confidence by more than chance would (Webb, 2007).
-
-    An item is tested among the baskets that hold the rest of the antecedent, by the signed root of Pearson's
-    chi-squared; a rule's ``z_score`` is that of its weakest item. The ``risk`` of reporting any chance rule is shared
-    among all the splits of frequent itemsets (Bonferroni).
-    """
-    if not 0 < risk < 0.5:
-        raise ValueError(f"the risk must lie between 0 and 0.5, not {risk}")
-    splits = mined.itemsets.frame.selectExpr("sum(pow(2, size(itemset)) - 2)").first()[0]
-    needed = -NormalDist().inv_cdf(risk / (splits or 1))
-    tests = (
-        mined.baskets.with_basket_count(mined.splits(min_confidence))
-        .selectExpr("*", "explode(antecedent) AS tested")
-        .selectExpr("*", "array_remove(antecedent, tested) AS rest", "array_remove(itemset, tested) AS rest_itemset")
-    )
-    return (
-        _with_count(_with_count(tests, mined, "rest", "rest_count"), mined, "rest_itemset", "y")
-        .selectExpr("*", "antecedent_count AS x", "support_count AS z", "coalesce(rest_count, basket_count) AS n")
-        .groupBy(*mined.baskets.by, *RULE_COLUMNS)
-        .agg(F.expr(f"min(coalesce(try_divide({_EXCESS}, sqrt(x / n * y * (n - x) * (n - y))), 0)) AS z_score"))
-        .where(f"z_score >= {needed!r}D")
-    )
-
-
 def contrast_groups(mined: MiningResult) -> DataFrame:
     """Each group's itemsets with other_count, their count in all other groups, and growth, the ratio of supports.
 
@@ -104,7 +76,7 @@ def monthly_drift(mined: MiningResult, min_confidence: float) -> DataFrame:
     )
 
 
-def _with_count(rows: DataFrame, mined: MiningResult, itemset: str, name: str) -> DataFrame:
+def with_itemset_count(rows: DataFrame, mined: MiningResult, itemset: str, name: str) -> DataFrame:
     """Add the count of the frequent itemset in a column; null for the empty one."""
     counts = mined.itemsets.select(*mined.baskets.by, f"itemset AS {itemset}", f"support_count AS {name}")
     return lookup_join(rows, counts, [*mined.baskets.by, itemset], "left")

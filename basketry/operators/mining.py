@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from basketry.functions.rendering import ITEMSETS, RULES
 from basketry.functions.thresholds import Threshold, check_min_confidence
 from basketry.operators.baskets import Baskets
 from basketry.operators.horizontal import mine_horizontally, mine_shrinking
 from basketry.operators.packed import mine_packed
-from basketry.operators.rules import RULE_COLUMNS, derive_item_rules, derive_rules, store_itemsets
+from basketry.operators.rules import RULE_COLUMNS, derive_item_rules, derive_mined_rules, store_itemsets
 from basketry.operators.vertical import mine_vertically
 from basketry.sources.scratch import Stored
 
@@ -33,7 +34,7 @@ class MiningResult:
 
     def splits(self, min_confidence: float) -> DataFrame:
         """The rules with the figures they came from: itemset, antecedent_count and antecedent_support."""
-        return derive_rules(self.itemsets, self.itemsets, min_confidence, self.baskets.by)
+        return derive_mined_rules(self.itemsets, self.itemsets, min_confidence, self.baskets.by)
 
     def rules(self, min_confidence: float) -> DataFrame:
         """``by``, antecedent, consequent, confidence, support_count, support."""
@@ -59,12 +60,14 @@ def frequent_itemsets(
     key: Sequence[str] = (),
     by: Sequence[str] = (),
     min_count: int = 1,
+    strip: bool = True,
+    ordered: bool = False,
 ) -> DataFrame:
     """``by``, itemset, support_count, support for every itemset, of any length, that enough baskets contain.
 
     Args:
         baskets: one row per basket with the array ``items``, or, if ``key`` is given, one row per basket and
-            ``item``. Items are compared as they are; ``clean_baskets`` brings text items into canonical form.
+            ``item``. Null and repeated items are ignored, and baskets without items are not counted.
         min_support: up to 1 a share of the non-empty baskets, above 1 a number of baskets.
         strategy: ``horizontal``, ``shrinking`` or ``vertical``, in any case. All give the same result. Up to about
             a thousand frequent items ``vertical`` is the fastest, beyond that ``horizontal``.
@@ -72,8 +75,12 @@ def frequent_itemsets(
         by: the columns that divide the baskets into groups, each mined as if it were alone. Their names and
             those of the key must need no quoting in SQL.
         min_count: the fewest baskets that make an itemset frequent, however small its group is.
+        strip: whether to strip text items of white space and ignore empty ones. Clean input can do without.
+        ordered: whether to sort the result by group, length and items.
     """
-    return mine(Baskets(baskets, key, by), Threshold(min_support, min_count), strategy).itemsets.frame
+    threshold = Threshold(min_support, min_count)
+    found = mine((Baskets.from_raw if strip else Baskets)(baskets, key, by), threshold, strategy).itemsets.frame
+    return ITEMSETS.in_order(found, by) if ordered else found
 
 
 def mine_rules(
@@ -85,10 +92,13 @@ def mine_rules(
     key: Sequence[str] = (),
     by: Sequence[str] = (),
     min_count: int = 1,
+    strip: bool = True,
+    ordered: bool = False,
 ) -> DataFrame:
     """The ``association_rules`` of the ``frequent_itemsets`` of the baskets."""
-    check_min_confidence(min_confidence)
-    return mine(Baskets(baskets, key, by), Threshold(min_support, min_count), strategy).rules(min_confidence)
+    threshold, limit = Threshold(min_support, min_count), check_min_confidence(min_confidence)
+    rules = mine((Baskets.from_raw if strip else Baskets)(baskets, key, by), threshold, strategy).rules(limit)
+    return RULES.in_order(rules, by) if ordered else rules
 
 
 def mine(
@@ -96,7 +106,7 @@ def mine(
 ) -> MiningResult:
     """Like ``frequent_itemsets``, for analyses that go on from the result.
 
-    Without a strategy, it is ``vertical`` as long as the candidates fit into a task, and else ``horizontal``.
+    Without a strategy, it is ``vertical`` as long as the candidates fit into a task, and ``horizontal`` from there on.
     """
     miner = _mine_either_way if strategy is None else STRATEGIES[check_strategy(strategy)]
     found = miner(baskets, baskets.shortlist(threshold), max_length) if baskets.count else baskets.no_itemsets()
@@ -106,5 +116,5 @@ def mine(
 
 
 def _mine_either_way(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
-    found = mine_packed(baskets, shortlist, max_length)
-    return mine_horizontally(baskets, shortlist, max_length) if found is None else found
+    known = mine_packed(baskets, shortlist, max_length)
+    return known.itemsets if known.complete else mine_horizontally(baskets, shortlist, max_length, known)

@@ -8,8 +8,10 @@ their items are too many to send to every task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,20 @@ _CANDIDATES_AHEAD = 1 << 15
 _TESTS_AHEAD = 1 << 32
 
 
+class Levels(NamedTuple):
+    """All that a search is after, up to the ``length`` that it got to before its candidates were too many."""
+
+    itemsets: DataFrame | None
+    length: float
+
+    @property
+    def complete(self) -> bool:
+        return self.length == math.inf
+
+
+NO_LEVELS = Levels(None, 0)
+
+
 class PackedBaskets:
     """Baskets reduced to a ``vocabulary``: a sorted table of the group columns, item and figures of the group.
 
@@ -47,7 +63,8 @@ class PackedBaskets:
             keys = keys.set_column(len(baskets.by), "item", places)
             self._to_blocks = lambda batches: blocks.pack(keys, map(blocks.masks_to_items, batches))
         else:
-            rows = baskets.frame.selectExpr(*baskets.by, "items")
+            copies = [f"{baskets.weight} AS _copies"] if baskets.copies else []
+            rows = baskets.frame.selectExpr(*baskets.by, "items", *copies)
             self._to_blocks = partial(blocks.pack, keys)
         # A block that holds few groups needs the bitmaps and candidates of these only.
         self._rows = rows.sortWithinPartitions(*baskets.by) if baskets.by else rows
@@ -66,25 +83,32 @@ class PackedBaskets:
 
     def search(
         self, known: Candidates, keep: Callable[[DataFrame], DataFrame], at_least: int, max_length: float
-    ) -> DataFrame | None:
-        """The rows of ``count`` that ``keep`` leaves, from the known itemsets upwards. None if candidates abound.
+    ) -> Levels:
+        """The rows of ``count`` that ``keep`` leaves, from the known itemsets upwards.
 
         ``keep`` must leave an itemset only together with its subsets.
         """
-        groups, cores = self._groups, self._rows.sparkSession.sparkContext.defaultParallelism
-        ahead = min(_CANDIDATES_AHEAD, _TESTS_AHEAD * cores // max(self._baskets.count, 1))
+        groups, spark = self._groups, self._rows.sparkSession
+        tests = _TESTS_AHEAD * spark.sparkContext.defaultParallelism
+        ahead = min(_CANDIDATES_AHEAD, tests // max(self._baskets.count, 1))
+
+        def advanced(found: Candidates) -> Candidates | None:
+            return found if found.is_final(max_length) else found.extended(groups, lattice.CANDIDATE_LIMIT)
+
+        if (candidates := advanced(known)) is None:
+            return NO_LEVELS
         while True:
-            candidates = known if known.is_final(max_length) else known.extended(groups, lattice.CANDIDATE_LIMIT)
-            if candidates is None:
-                return None
             limit = min(len(candidates) + ahead, lattice.CANDIDATE_LIMIT)
             while not candidates.is_final(max_length) and (further := candidates.extended(groups, limit)):
                 candidates = further
             if candidates.is_final(max_length):
-                return keep(self.count(candidates, at_least))
+                return Levels(keep(self.count(candidates, at_least)), math.inf)
             self._store_blocks()
-            kept = keep(self.count(candidates, at_least)).select("candidate").toArrow()
-            known = candidates.only(kept["candidate"].to_numpy())
+            kept = keep(self.count(candidates, at_least)).select("candidate", "support_count").toArrow()
+            if (following := advanced(candidates.only(kept["candidate"].to_numpy()))) is None:
+                finished = _spell_out(spark.createDataFrame(kept), candidates.as_lists(), self._vocabulary)
+                return Levels(finished, candidates.levels[-1].shape[1])
+            candidates = following
 
     def _store_blocks(self) -> None:
         """Later counts read a bit per item and basket instead of the input."""
@@ -93,29 +117,25 @@ class PackedBaskets:
             self._to_blocks = iter
 
 
-def mine_packed(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame | None:
-    """``by``, itemset, support_count, support for the frequent itemsets, or None if there are too many candidates."""
-    plain = not baskets.copies and all(isinstance(field.dataType, AtomicType) for field in shortlist.frame.schema)
-    if not plain or not shortlist.broadcastable:
-        return None
+def mine_packed(baskets: Baskets, shortlist: Stored, max_length: float) -> Levels:
+    """``by``, itemset, support_count, support for the frequent itemsets, as far as their candidates fit into a task."""
+    if not shortlist.broadcastable or not all(isinstance(field.dataType, AtomicType) for field in shortlist.frame.schema):
+        return NO_LEVELS
     vocabulary = shortlist.frame.drop("mentions").toArrow()
-    if len(vocabulary) > blocks.BLOCK_ITEMS:
-        return None
     if len(vocabulary) == 0:
-        return baskets.no_itemsets()
+        return Levels(baskets.no_itemsets(), math.inf)
     vocabulary = vocabulary.sort_by([(name, "ascending") for name in (*baskets.by, "item")])
     group_sizes = np.bincount(_number_groups(vocabulary, baskets.by))
-    if (group_sizes * (group_sizes + 1) // 2).sum() > lattice.CANDIDATE_LIMIT:
-        return None
-    found = PackedBaskets(baskets, vocabulary).search(
+    if len(vocabulary) > blocks.BLOCK_ITEMS or (group_sizes * (group_sizes + 1) // 2).sum() > lattice.CANDIDATE_LIMIT:
+        return NO_LEVELS
+    found, length = PackedBaskets(baskets, vocabulary).search(
         Candidates.singles(len(vocabulary)),
         keep=lambda counted: counted.where("support_count >= min_count"),
         at_least=pc.min(vocabulary["min_count"]).as_py(),
         max_length=max_length,
     )
-    if found is None:
-        return None
-    return found.selectExpr(*baskets.by, "itemset", "support_count", "support_count / basket_count AS support")
+    figures = ("itemset", "support_count", "support_count / basket_count AS support")
+    return Levels(found.selectExpr(*baskets.by, *figures), length)
 
 
 def as_candidates(itemsets: Stored) -> tuple[pa.Table, Candidates] | None:

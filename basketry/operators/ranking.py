@@ -11,7 +11,7 @@ from basketry.functions.thresholds import Threshold
 from basketry.operators.baskets import Baskets
 from basketry.operators.joins import with_rank
 from basketry.operators.mining import mine
-from basketry.operators.packed import PackedBaskets, as_candidates
+from basketry.operators.packed import NO_LEVELS, PackedBaskets, as_candidates
 from basketry.sources.scratch import Stored, store
 
 _GUESS_STEP = 4
@@ -49,11 +49,12 @@ def top_itemsets(baskets: DataFrame, limit: int) -> DataFrame:
     lowest = pairs.measures["lowest"] if pairs.rows == limit else 1
     # An itemset of k items brings 2^k - k - 1 sets of two or more into the list.
     longest = next(length for length in count(2) if 2 ** (length + 1) - length - 2 > limit)
-    found = None
+    levels = NO_LEVELS
     if listed := as_candidates(pairs):
         vocabulary, known = listed
-        found = PackedBaskets(source, vocabulary).search(known, best, lowest, longest)
-    if found is None:
+        levels = PackedBaskets(source, vocabulary).search(known, best, lowest, longest)
+    found = levels.itemsets
+    if not levels.complete:
         found = best(mine(source, Threshold.at_least(lowest), max_length=longest).itemsets.frame)
     return found.selectExpr(
         "row_number() OVER (ORDER BY support_count DESC, size(itemset), itemset) AS itemset_rank",

@@ -15,24 +15,13 @@ from basketry.sources.scratch import Stored, store
 
 RULE_COLUMNS = ("antecedent", "consequent", "confidence", "support_count", "support")
 ENUMERATED_LENGTH = 16
+WORTH_PRUNING_SPLITS = 2_000_000
 
 
-def store_itemsets(itemsets: DataFrame) -> Stored:
+def store_itemsets(itemsets: DataFrame, **measures: str) -> Stored:
     """Store rows with an ``itemset``, measuring the ``longest`` and the ``splits`` that will be enumerated."""
     splits = f"sum(if(size(itemset) > {ENUMERATED_LENGTH}, 0, pow(2, size(itemset))))"
-    return store(itemsets, longest="max(size(itemset))", splits=splits)
-
-
-def association_rules(itemsets: DataFrame, min_confidence: float, *, by: Sequence[str] = ()) -> DataFrame:
-    """``by``, antecedent, consequent, confidence, support_count, support for the rules that reach the confidence.
-
-    ``itemsets`` has distinct, sorted ``itemset`` values with support_count and support, as ``frequent_itemsets``
-    gives them. Either side of a rule may hold several items. A split whose antecedent is not in the table, or has
-    no positive support there, is skipped.
-    """
-    min_confidence = check_min_confidence(min_confidence)
-    stored = store_itemsets(itemsets.select(*by, "itemset", "support_count", "support"))
-    return derive_rules(stored, stored, min_confidence, by).select(*by, *RULE_COLUMNS)
+    return store(itemsets, longest="max(size(itemset))", splits=splits, **measures)
 
 
 def derive_rules(entries: Stored, known: Stored, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
@@ -41,8 +30,28 @@ def derive_rules(entries: Stored, known: Stored, min_confidence: float, by: Sequ
     Confidence divides the two supports, not the two counts. The results can differ in the last bit, which decides
     a rule that lies exactly on the limit: (4/6)/(5/6) is below 0.8.
     """
-    confident = _confident(known_splits(entries, known.where("support > 0"), by), min_confidence)
-    return confident.selectExpr("*", "array_except(itemset, antecedent) AS consequent")
+    return _with_consequent(_confident(known_splits(entries, known.where("support > 0"), by), min_confidence))
+
+
+def derive_mined_rules(itemsets: Stored, known: Stored, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``derive_rules``, for all frequent itemsets of some baskets, with antecedents from the ``known`` ones.
+
+    True supports only grow as items are taken away. So an item can be part of a confident consequent only if it is one
+    on its own, and where there are many splits to spare, only the subsets of such items are tried.
+    """
+    if min_confidence == 0 or itemsets.measures["splits"] <= max(WORTH_PRUNING_SPLITS, 16 * itemsets.rows):
+        return derive_rules(itemsets, known, min_confidence, by)
+    single = derive_item_rules(itemsets, min_confidence, by).where(f"size(antecedent) < {ENUMERATED_LENGTH}")
+    whole = F.expr("sort_array(array_append(antecedent, item)) AS itemset")
+    movable = single.groupBy(*by, whole, "support_count", "support").agg(F.expr("collect_list(item) AS movable"))
+    movable = store(movable, splits="sum(pow(2, size(movable)))")
+    listed = (
+        movable.spread(movable.measures["splits"])
+        .selectExpr("*", "explode(sequence(1L, shiftleft(1L, size(movable)) - 1)) AS _mask")
+        .withColumn("antecedent", F.array_except("itemset", picked("movable", "_mask")))
+        .drop("movable", "_mask")
+    )
+    return _with_consequent(_confident(_looked_up(listed, itemsets, known, by), min_confidence))
 
 
 def derive_item_rules(itemsets: Stored, min_confidence: float, by: Sequence[str] = ()) -> DataFrame:
@@ -63,9 +72,14 @@ def known_splits(entries: Stored, known: Stored, by: Sequence[str] = ()) -> Data
     The subset is added as antecedent, with antecedent_count and antecedent_support. Short itemsets list their
     subsets and look them up. A long one has too many for that, and is searched for known itemsets like a basket.
     """
-    antecedents = _as_antecedents(known, by)
     short = entries.where(f"size(itemset) <= {ENUMERATED_LENGTH}").spread(entries.measures["splits"])
-    splits = lookup_join(with_subsets(short, "itemset", "antecedent"), antecedents, [*by, "antecedent"])
+    return _looked_up(with_subsets(short, "itemset", "antecedent"), entries, known, by)
+
+
+def _looked_up(listed: DataFrame, entries: Stored, known: Stored, by: Sequence[str]) -> DataFrame:
+    """Those of the ``listed`` splits of short entries, and all splits of long ones, whose antecedent is known."""
+    antecedents = _as_antecedents(known, by)
+    splits = lookup_join(listed, antecedents, [*by, "antecedent"])
     if entries.measures["longest"] <= ENUMERATED_LENGTH:
         return splits
     long = entries.frame.where(f"size(itemset) > {ENUMERATED_LENGTH}")
@@ -89,3 +103,7 @@ def _as_antecedents(itemsets: Stored, by: Sequence[str]) -> Stored:
 def _confident(splits: DataFrame, min_confidence: float) -> DataFrame:
     measured = splits.selectExpr("*", "try_divide(support, antecedent_support) AS confidence")
     return measured.where(f"confidence >= {check_min_confidence(min_confidence)!r}D")
+
+
+def _with_consequent(splits: DataFrame) -> DataFrame:
+    return splits.selectExpr("*", "array_except(itemset, antecedent) AS consequent")

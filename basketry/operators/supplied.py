@@ -1,18 +1,54 @@
-"""Itemset tables made elsewhere: entry_id, itemset, support_count, support; maybe unsorted, incomplete, repetitive."""
+"""Itemset tables made elsewhere: itemset, support_count, support; maybe unsorted, incomplete and repetitive."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basketry.functions.items import normalize_items
+from basketry.functions.rendering import RULES
+from basketry.functions.subsets import if_at_least
 from basketry.functions.thresholds import check_min_confidence
 from basketry.operators.rules import RULE_COLUMNS, derive_rules, known_splits, store_itemsets
 from basketry.sources.scratch import Stored
 
+log = logging.getLogger(__name__)
+
+_STATES_FIGURES = "support_count IS NOT NULL AND abs(support) < double('Infinity')"
+
+
+def association_rules(
+    itemsets: DataFrame, min_confidence: float, *, by: Sequence[str] = (), strip: bool = True, ordered: bool = False
+) -> DataFrame:
+    """``by``, antecedent, consequent, confidence, support_count, support for the rules that reach the confidence.
+
+    Any table of itemset, support_count and support will do. Items may be unsorted, null or repeated, and text items
+    are stripped unless ``strip`` is off. Rows without items or finite figures are ignored. A repeated itemset counts
+    once if its figures agree; otherwise it is set aside with a warning, and ``contradictory_itemsets`` lists it.
+
+    Either side of a rule may hold several items. A split whose antecedent is not in the table, or has no positive
+    support there, is skipped. If ``ordered``, rules are sorted by group, length, antecedent and consequent.
+    """
+    check_min_confidence(min_confidence)
+    stored = store_itemsets(_reconciled(itemsets, by, strip), set_aside="count_if(is_contradictory)")
+    if stored.measures["set_aside"]:
+        log.warning("%d itemsets are stated with differing figures and are set aside", stored.measures["set_aside"])
+    usable = stored.where("NOT is_contradictory")
+    rules = derive_rules(usable, usable, min_confidence, by).select(*by, *RULE_COLUMNS)
+    return RULES.in_order(rules, by) if ordered else rules
+
+
+def contradictory_itemsets(itemsets: DataFrame, *, by: Sequence[str] = (), strip: bool = True) -> DataFrame:
+    """``by``, itemset, entry_count for the itemsets that ``association_rules`` sets aside."""
+    return _reconciled(itemsets, by, strip).where("is_contradictory").select(*by, "itemset", "entry_count")
+
 
 def supplied_rules(table: DataFrame, min_confidence: float) -> DataFrame:
-    """The rules of every entry, with its entry_id. Splits whose antecedent has no positive support are skipped."""
+    """The rules of every entry of a table with an ``entry_id``, in which the latest entry of an antecedent counts."""
     check_min_confidence(min_confidence)
     return derive_rules(*_entries_and_known(table), min_confidence).selectExpr("entry_id", *RULE_COLUMNS)
 
@@ -45,9 +81,25 @@ def audit_supplied(table: DataFrame) -> DataFrame:
     )
 
 
+def _reconciled(itemsets: DataFrame, by: Sequence[str], strip: bool) -> DataFrame:
+    """One row for each canonical itemset, with its figures unless it ``is_contradictory``."""
+    if strip and isinstance(itemsets.schema["itemset"].dataType.elementType, StringType):
+        canonical = normalize_items("itemset")
+    else:
+        canonical = F.sort_array(F.array_distinct(F.array_compact("itemset")))
+    figures = F.col("support_count").cast("bigint"), F.col("support").cast("double")
+    stated = itemsets.select(*by, if_at_least(canonical, 1).alias("itemset"), *figures).where(_STATES_FIGURES)
+    return stated.groupBy(*by, "itemset").agg(
+        F.expr("min(support_count) < max(support_count) OR min(support) < max(support) AS is_contradictory"),
+        F.expr("count(*) AS entry_count"),
+        F.expr("min(support_count) AS support_count"),
+        F.expr("min(support) AS support"),
+    )
+
+
 def _entries_and_known(table: DataFrame) -> tuple[Stored, Stored]:
     """The entries that state finite figures, and for each itemset the figures of its latest such entry."""
-    stated = table.where("support_count IS NOT NULL AND abs(support) < double('Infinity')")
+    stated = table.where(_STATES_FIGURES)
     entries = store_itemsets(
         stated.select("entry_id", normalize_items("itemset").alias("itemset"), "support_count", "support")
     )

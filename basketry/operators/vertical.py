@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators.baskets import Baskets
 from basketry.operators.candidates import viable_candidates
-from basketry.operators.encoding import codebook_for, frequent_single_codes, merge_equal
-from basketry.operators.joins import lookup_join, with_row_id
+from basketry.operators.encoding import codebook_for, encode_itemsets, frequent_single_codes, merge_equal
+from basketry.operators.joins import fanout_join, with_row_id
 from basketry.operators.packed import mine_packed
 from basketry.operators.pairs import as_itemsets, pairs_of
 from basketry.sources.scratch import Stored, store, workspace
@@ -31,20 +31,26 @@ _WORD = ["block", "weight", "min_count"]
 
 def mine_vertically(baskets: Baskets, shortlist: Stored, max_length: float) -> DataFrame:
     """The frequent itemsets. With many items most pairs never meet, so pairs are then counted from the baskets."""
-    found = mine_packed(baskets, shortlist, max_length)
-    if found is not None:
-        return found
+    known = mine_packed(baskets, shortlist, max_length)
+    if known.complete:
+        return known.itemsets
     codebook = codebook_for(baskets, shortlist)
     merged = merge_equal(codebook.encode(baskets))
-    longer = _grow_by_joins(merged, as_itemsets(pairs_of(merged)), max_length)
+    if known.length:
+        shorter = encode_itemsets(codebook, known.itemsets, baskets.by).where("size(itemset) > 1")
+    else:
+        shorter = as_itemsets(pairs_of(merged))
+    longer = _grow_by_joins(merged, shorter, max(int(known.length), 2), max_length)
     return codebook.decode(frequent_single_codes(merged).union(longer))
 
 
-def _grow_by_joins(baskets: Stored, pairs: DataFrame, max_length: float) -> DataFrame:
-    """The frequent pairs and all longer itemsets."""
-    levels, length = [store(pairs.selectExpr("*", *PARENTS))], 2
-    with workspace(pairs.sparkSession) as space:
-        words = space.store(_intersect_parents(levels[0], _words_of_single_codes(baskets)))
+def _grow_by_joins(baskets: Stored, shorter: DataFrame, length: int, max_length: float) -> DataFrame:
+    """The ``shorter`` frequent itemsets, which are all those of two to ``length`` codes, and all longer ones."""
+    levels = [store(shorter.selectExpr("*", *PARENTS))]
+    with workspace(shorter.sparkSession) as space:
+        words = space.store(_intersect_parents(levels[0].where("size(itemset) = 2"), _words_of_single_codes(baskets)))
+        for known in range(3, length + 1):
+            words = space.store(_intersect_parents(levels[0].where(f"size(itemset) = {known}"), words.frame))
         # An itemset of k + 1 codes needs k + 1 frequent subsets of k codes.
         while levels[-1].rows > length and length < max_length:
             candidates = store(viable_candidates(levels[-1]).selectExpr("itemset", *PARENTS))
@@ -69,7 +75,7 @@ def _intersect_parents(candidates: Stored, words: DataFrame) -> DataFrame:
     left = words.selectExpr(*_WORD, "itemset AS left_parent", "bits AS left_bits")
     right = words.selectExpr(*_WORD, "itemset AS right_parent", "bits AS right_bits")
     return (
-        lookup_join(left, candidates, ["left_parent"])
+        fanout_join(left, candidates, ["left_parent"])
         .join(right.hint("merge"), [*_WORD, "right_parent"])
         .selectExpr("itemset", *_WORD, "left_bits & right_bits AS bits")
         .where("bits != 0")

@@ -8,9 +8,9 @@ from basketry.functions.thresholds import Threshold
 from basketry.jobs.maintain import RuleTable
 from basketry.operators.baskets import Baskets
 from basketry.operators.closure import implied_items
-from basketry.operators.measures import beyond_chance
 from basketry.operators.mining import mine
 from basketry.operators.rule_book import recheck_book, trusted_item_rules
+from basketry.operators.significance import beyond_chance
 from basketry.operators.suggestions import recommend
 from basketry.operators.support import check_on_later
 from basketry.plans import duckdb_sql as sql

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from basketry.functions.rendering import ResultFormat
+from basketry.functions.rendering import PARSED_ITEMSET, ResultFormat
 from basketry.sources import filesystem
 
 _BATCH_ID = "bigint(regexp_extract(_metadata.file_path, '.*/batch_id=([^/]+)/')) AS batch_id"
@@ -33,15 +32,19 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).selectExpr("batch_id", "* EXCEPT (batch_id)")
 
 
-def read_batch_lines(spark: SparkSession, folder: str, result_format: ResultFormat) -> DataFrame:
-    """batch_id, the typed columns and the line, for the text results in all batch folders.
+def read_batch_text(spark: SparkSession, folder: str) -> DataFrame:
+    """batch_id, line for the text results in all batch folders."""
+    if not filesystem.exists(spark, folder):
+        return empty_frame(spark, "batch_id bigint, line string")
+    return spark.read.text(folder, recursiveFileLookup=True).selectExpr(_BATCH_ID, "value AS line")
+
 
-    The text form has no escapes, so items that hold one of its separators do not come back as they were.
+def read_itemset_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """batch_id, itemset, support_count, support, line for the itemset files in all batch folders.
+
+    The text form has no escapes, so an item that holds a comma comes back as two. The Parquet output has no such limit.
     """
-    if not filesystem.exists(spark, folder):
-        return empty_frame(spark, f"batch_id bigint, {result_format.schema}, line string")
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(_BATCH_ID, "value AS line")
-    return lines.select("batch_id", *map(F.expr, result_format.parsed), "line")
+    return read_batch_text(spark, folder).selectExpr("batch_id", *PARSED_ITEMSET, "line")
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -15,7 +15,7 @@ _SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyth
 
 
 def plain(row) -> tuple:
-    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+    return tuple(plain(value) if isinstance(value, list) else value for value in row)
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -42,10 +42,9 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_rows(result, expected)
 
 
-def assert_scalable_plan(result: DataFrame, capsys) -> None:
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [name for name in _SLOW_OPERATORS if name in plan]
+def assert_scalable_plan(result: DataFrame) -> None:
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not [name for name in _SLOW_OPERATORS if name in plan], f"a step that does not scale in {plan}"
 
 
 def assert_profile_fits(profile, baskets) -> None:

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketry.operators import joins, pairs
+from basketry.operators import joins, pairs, rules
 from basketry.sources import scratch
+from tests.compare import assert_scalable_plan
 
 # Tasks may fail once, and the time zone is not UTC so that a shifted date shows. The last two shorten the warm-up.
 _SETTINGS = {
@@ -38,7 +40,26 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+
+
+@pytest.fixture(autouse=True)
+def executed(monkeypatch) -> list[DataFrame]:
+    """Every frame that a test stores, writes or collects. None of them may hold a cross join or a row-wise UDF."""
+    frames = []
+
+    def checked(action):
+        def run(rows: DataFrame, *arguments):
+            assert_scalable_plan(rows)
+            frames.append(rows)
+            return action(rows, *arguments)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(ClassicDataFrame, name, checked(getattr(ClassicDataFrame, name)))
+    monkeypatch.setattr(ClassicDataFrame, "write", property(checked(ClassicDataFrame.write.fget)))
+    return frames
 
 
 @pytest.fixture(scope="session")
@@ -66,6 +87,7 @@ def large(monkeypatch) -> None:
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
     monkeypatch.setattr(joins, "TILE_SIDE", 8)
     monkeypatch.setattr(pairs, "LONG_BASKET", 8)
+    monkeypatch.setattr(rules, "WORTH_PRUNING_SPLITS", 0)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -3,14 +3,15 @@
 import pytest
 from pyspark import TaskContext
 from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import GroupedData
 
-from basketry import Baskets, Threshold, frequent_itemsets, mine, parse_baskets
+from basketry import Baskets, Threshold, frequent_itemsets, mine, mine_rules, parse_baskets
 from basketry.functions import lattice
-from basketry.operators import horizontal, packed
+from basketry.operators import horizontal, packed, vertical
 from basketry.operators.mining import STRATEGIES
 from basketry.sources.tables import read_table
 from tests import brute
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 every_strategy = pytest.mark.parametrize("strategy", STRATEGIES)
 
@@ -50,10 +51,40 @@ def test_levels_that_take_several_scans(basket_frame, monkeypatch, strategy):
     assert_rows(frequent_itemsets(basket_frame(baskets), 4, strategy), brute.itemsets(baskets, 4))
 
 
-def test_the_vertical_miner_turns_to_joins_when_candidates_outgrow_a_task(basket_frame, monkeypatch):
-    monkeypatch.setattr(lattice, "CANDIDATE_LIMIT", 16)
-    baskets = [list("abcde")] * 3 + [["a", "x"]]
-    assert_rows(frequent_itemsets(basket_frame(baskets), 0.5, "vertical"), brute.itemsets(baskets, 0.5))
+@pytest.mark.parametrize("strategy", ["vertical", None])
+@pytest.mark.parametrize(("limit", "by"), [(22, []), (42, ["shop"])])
+def test_finished_levels_are_kept_when_candidates_outgrow_a_task(basket_frame, monkeypatch, strategy, limit, by):
+    monkeypatch.setattr(lattice, "CANDIDATE_LIMIT", limit)
+    for miner in (horizontal, vertical):
+        monkeypatch.setattr(miner, "pairs_of", lambda _: pytest.fail("the pairs were counted again"))
+    baskets = [list("abcdef")] * 3 + [["a", "x"], list("abc")]
+    mined = mine(Baskets(basket_frame(baskets).selectExpr("items", "1 AS shop"), by=by), Threshold(0.5), strategy)
+    assert_rows(mined.itemsets.frame.drop("shop"), brute.itemsets(baskets, 0.5))
+
+
+def test_one_full_pattern_is_not_expanded_into_all_its_subsets(frame, monkeypatch):
+    sizes, aggregate = [], GroupedData.agg
+    monkeypatch.setattr(GroupedData, "agg", lambda rows, *how: sizes.append(rows._df.count()) or aggregate(rows, *how))
+    patterns = frame([(5, 2**16 - 1, 1), *((5, 1 << bit, 9) for bit in range(16))], "min_count int, held int, weight int")
+    assert horizontal._frequent_subsets(patterns, ["min_count"], 16).count() == 17
+    assert sum(sizes) < 1000
+
+
+@every_strategy
+def test_raw_items_are_cleaned_and_results_come_in_order_on_request(basket_frame, strategy):
+    raw = [[" a", "a", "b\u3000", None], [""], ["\x1fb", "c", "a"], ["c", " "], None, ["A", "b"]]
+    clean = list(map(brute.canonical, raw))
+    itemsets = frequent_itemsets(basket_frame(raw), 0.25, strategy, ordered=True)
+    assert rows_of(itemsets) == sorted(brute.itemsets(clean, 0.25), key=lambda row: (len(row[0]), row))
+    rules = mine_rules(basket_frame(raw), 0.25, 0.5, strategy, ordered=True)
+    assert rows_of(rules) == sorted(brute.rules(clean, 0.25, 0.5), key=lambda row: (len(row[0] + row[1]), row))
+
+
+def test_long_form_items_are_stripped_unless_that_is_turned_off(frame):
+    scans = frame([(1, " a"), (2, "a"), (3, "")], "receipt int, item string")
+    assert_rows(frequent_itemsets(scans, 0.1, key=["receipt"]), [(["a"], 2, 1.0)])
+    unstripped = frequent_itemsets(scans, 0.1, key=["receipt"], strip=False)
+    assert_rows(unstripped, [([item], 1, 1 / 3) for item in (" a", "a", "")])
 
 
 @every_strategy

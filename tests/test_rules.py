@@ -1,20 +1,22 @@
 """Deriving rules from mined and from supplied itemsets, and condensing them."""
 
 import math
+import random
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from basketry import Baskets, Threshold, association_rules, mine, mine_rules
+from basketry import Baskets, Threshold, association_rules, contradictory_itemsets, mine, mine_rules
 from basketry.functions.rendering import ITEMSETS
 from basketry.operators.candidates import extend_itemsets
 from basketry.operators.condense import closed_itemsets, essential_rules
-from basketry.operators.measures import beyond_chance
+from basketry.operators.significance import beyond_chance, log_tail
 from basketry.operators.supplied import audit_supplied, supplied_rules
 from basketry.sources.scratch import store
 from tests import brute
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 SUPPLIED = f"entry_id bigint, {ITEMSETS.schema}"
 
@@ -25,6 +27,37 @@ def test_every_confident_split_is_a_rule(frame, any_size):
     assert_rows(rules, brute.rules(baskets, 0.05, 0.4))
 
 
+def test_an_itemset_table_is_cleaned_and_its_contradictions_are_set_aside(frame, caplog):
+    entries = [
+        (["b ", None, "a", "a"], 4, 0.4),
+        (["a", "b"], 4, 0.4),
+        (["a", "b"], 9, math.nan),
+        (["a", ""], 5, 0.5),
+        (["b"], 8, 0.8),
+        (["c", "a"], 2, 0.2),
+        (["c"], 2, 0.2),
+        ([" c"], 3, 0.2),
+        (None, 1, 0.1),
+    ]
+    table = frame(entries, ITEMSETS.schema)
+    expected = [(("a",), ("b",), 0.8, 4, 0.4), (("a",), ("c",), 0.4, 2, 0.2), (("b",), ("a",), 0.5, 4, 0.4)]
+    assert rows_of(association_rules(table, 0.1, ordered=True)) == expected
+    assert "1 itemsets are stated with differing figures" in caplog.text
+    assert_rows(contradictory_itemsets(table), [(["c"], 2)])
+    numbers = frame([([10, 9], 1, 0.5), ([9], 1, 0.5)], "itemset array<int>, support_count int, support float")
+    assert_rows(association_rules(numbers, 1), [([9], [10], 1.0, 1, 0.5)])
+
+
+def test_pruning_by_confidence_loses_no_rule(basket_frame, large):
+    baskets = [list("abcdefgh")] * 3 + [list("abcdef"), list("abcd"), list("ab"), ["h"]]
+    assert_rows(mine_rules(basket_frame(baskets), 3, 0.7), brute.rules(baskets, 3, 0.7))
+
+
+def test_equal_baskets_leave_only_rules_from_single_items_to_compare(basket_frame, executed):
+    mined = mine(Baskets(basket_frame([list("abcdefghij")] * 4)), Threshold(1))
+    assert essential_rules(mined, 0.7).count() == max(step.count() for step in executed) == 10 * (2**9 - 1)
+
+
 def test_confidence_is_a_ratio_of_supports_not_of_counts(basket_frame):
     rules = mine_rules(basket_frame([["a", "b"]] * 4 + [["a"], ["c"]]), 0.5, 0.8)
     assert_rows(rules, [(["b"], ["a"], 1.0, 4, 4 / 6)])
@@ -92,5 +125,25 @@ def test_merely_popular_items_neither_predict_nor_are_predicted(frame):
     baskets = [["bag", "gin", "tonic"]] * 32 + [["gin", "tonic"]] * 8 + [["bag", "tea"]] * 48 + [["tea"]] * 12
     rows = [*((1, [*items, "always"]) for items in baskets), (2, ["gin", "tonic"]), (2, ["tea"])]
     mined = mine(Baskets(frame(rows, "shop int, items array<string>"), by=["shop"]), Threshold(0.1))
-    expected = [(1, [left], [right], 1.0, 40, 0.4, 10.0) for left, right in (("gin", "tonic"), ("tonic", "gin"))]
-    assert_rows(beyond_chance(mined, 0.7, risk=0.01).where("size(consequent) = 1"), expected)
+    expected = [(1, [left], [right], 1.0, 40, 0.4) for left, right in (("gin", "tonic"), ("tonic", "gin"))]
+    assert_rows(beyond_chance(mined, 0.7, risk=0.01).where("size(consequent) = 1").drop("log10_p"), expected)
+
+
+@pytest.mark.parametrize(("count", "items", "support", "confidence"), [(5000, 2000, 2, 0), (100, 200, 0.02, 0.7)])
+def test_random_baskets_have_no_significant_rule_but_a_planted_one(basket_frame, count, items, support, confidence):
+    chance = random.Random(count)
+    baskets = [list(map(str, chance.sample(range(items), 6))) for _ in range(count)]
+    for basket in baskets[:10]:
+        basket += ["gin", "tonic"]
+    mined = mine(Baskets(basket_frame(baskets).repartition(2)), Threshold(support))
+    found = beyond_chance(mined, confidence, risk=0.01)
+    assert_rows(found.select("antecedent", "consequent"), [(["gin"], ["tonic"]), (["tonic"], ["gin"])])
+
+
+def test_the_tail_bound_is_never_below_the_exact_tail_and_close_where_it_matters(frame):
+    margins = [(n, x, y) for n in (1, 2, 9, 40, 3000) for x in (1, 2, 8, 35) for y in (1, 3, 9, 30) if max(x, y) <= n]
+    cells = [(n, x, y, z) for n, x, y in margins for z in range(max(0, x + y - n), min(x, y) + 1)]
+    bounds = frame(cells, "n double, x double, y double, z double").select(log_tail(*map(F.col, "nxyz")))
+    for (n, x, y, z), (bound,) in zip(cells, bounds.collect(), strict=True):
+        exact = sum(math.comb(y, both) * math.comb(n - y, x - both) for both in range(z, x + 1)) / math.comb(n, x)
+        assert exact <= math.exp(bound) <= (1.3 * exact if exact < 0.001 else 1)
