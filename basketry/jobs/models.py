@@ -23,27 +23,39 @@ class Evaluation:
     scores: dict[str, float]
 
 
-def evaluate_classifier(training: DataFrame, held_out: DataFrame, model: str) -> Evaluation:
+def evaluate_classifier(
+    training: DataFrame, held_out: DataFrame, model: str, min_support: float = 0.25, max_length: float = math.inf
+) -> Evaluation:
     """Store the class rules of ``training`` (items, label) in ``model``, and score their ``accuracy``.
 
-    Held-out baskets have ``items``, identifying columns, and their ``true_label`` where it is known.
+    Held-out baskets have ``items``, identifying columns, and their ``true_label`` where it is known. A rule
+    needs ``min_support`` within its class, and may have any number of items unless ``max_length`` is given.
     """
-    rules = store_table(learn_class_rules(training), model)
+    rules = store_table(learn_class_rules(training, min_support, max_length), model)
     judged = store(classify(held_out, rules.frame), cases="count(true_label)", hits="count_if(label = true_label)")
     return _report(judged.frame, model, accuracy=_share(judged.measures["hits"], judged.measures["cases"]))
 
 
 def evaluate_completion(
-    training: DataFrame, held_out: DataFrame, key: str, position: str, model: str, limit: int = 5
+    training: DataFrame,
+    held_out: DataFrame,
+    key: str,
+    position: str,
+    model: str,
+    limit: int = 5,
+    min_support: float = 0.003,
+    min_confidence: float = 0.02,
+    max_length: float = math.inf,
 ) -> Evaluation:
-    """Store pair rules in ``model``, hide the last item of each held-out basket, and see whether they suggest it.
+    """Store rules in ``model``, hide the last item of each held-out basket, and see whether they suggest it.
 
     Both inputs are long-form rows with an ``item`` that is not null. The scores are the rules' ``hit_rate`` and the
-    ``baseline_hit_rate`` of suggesting the most popular items.
+    ``baseline_hit_rate`` of suggesting the most popular items. Support and confidence alone select the rules, unless
+    ``max_length`` limits their items.
     """
-    rules = store_table(completion.learn_pair_rules(training, key), model)
+    rules = store_table(completion.learn_item_rules(training, key, min_support, min_confidence, max_length), model)
     visible = checkpoint(completion.hide_last(held_out, key, position))
-    completed = completion.complete(visible, [key, "hidden"], rules, limit)
+    completed = completion.complete(visible, key, rules.frame, limit)
     judged = store(completed.selectExpr("*", "array_contains(suggestions, hidden) AS hit"), hits="count_if(hit)")
     popularity = store(completion.rank_by_popularity(training, key))
     baseline_hits = completion.popularity_hits(visible, key, popularity, limit).where("hit").count()

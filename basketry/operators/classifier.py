@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,11 @@ from basketry.operators.mining import mine
 from basketry.operators.support import ItemsetCounter
 from basketry.sources.scratch import store
 
-_FEWEST_EXAMPLES = 2
+_FEWEST_EXAMPLES = 4
 
 
 def learn_class_rules(
-    training: DataFrame, min_support: float = 0.25, max_length: int = 3, min_gain: float = 0.02
+    training: DataFrame, min_support: float = 0.25, max_length: float = math.inf, min_gain: float = 0.02
 ) -> DataFrame:
     """antecedent, label, confidence, strength from baskets (``items``) that each have a ``label``.
 

@@ -1,29 +1,36 @@
-"""Predicting what else belongs in a basket. Baskets stay in long form, (``key``, item), however large they are."""
+"""Predicting what else belongs in a basket, from long-form rows (``key``, item)."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.subsets import without_one
 from basketry.functions.thresholds import Threshold
-from basketry.operators.baskets import Baskets
+from basketry.operators.baskets import Baskets, gather_baskets
 from basketry.operators.joins import lookup_join, with_rank
 from basketry.operators.mining import mine
+from basketry.operators.suggestions import recommend
 from basketry.sources.scratch import Stored, store
 
 _FEWEST_EXAMPLES = 3
 
 
-def learn_pair_rules(rows: DataFrame, key: str, min_support: float = 0.001, per_item: int = 10) -> DataFrame:
-    """item, suggestion, confidence: the ``per_item`` most confident rules from each item to another one."""
-    mined = mine(Baskets(rows, key=[key]), Threshold(min_support, _FEWEST_EXAMPLES), max_length=2)
-    return (
-        mined.item_rules(0)
-        .selectExpr("antecedent[0] AS item", "item AS suggestion", "confidence")
-        .selectExpr("*", "row_number() OVER (PARTITION BY item ORDER BY confidence DESC, suggestion) AS place")
-        .where(f"place <= {per_item}")
-        .drop("place")
-    )
+def learn_item_rules(
+    rows: DataFrame, key: str, min_support: float, min_confidence: float, max_length: float = math.inf
+) -> DataFrame:
+    """antecedent, item, confidence for the rules that predict one item and have enough support and confidence.
+
+    A rule is left out if it is no better than one that lacks one of its conditions, which changes no suggestion.
+    """
+    mined = mine(Baskets(rows, key=[key]), Threshold(min_support, _FEWEST_EXAMPLES), max_length=max_length)
+    rules = store(mined.item_rules(min_confidence).select("antecedent", "item", "confidence"))
+    parts = rules.spread(rules.rows).withColumn("part", F.explode(without_one("antecedent")))
+    simpler = rules.select("antecedent AS part", "item", "confidence AS to_beat")
+    judged = lookup_join(parts, simpler, ["part", "item"], "left").groupBy(*rules.frame.columns)
+    return judged.agg(F.expr("coalesce(max(to_beat), 0) AS to_beat")).where("confidence > to_beat").drop("to_beat")
 
 
 def rank_by_popularity(rows: DataFrame, key: str) -> DataFrame:
@@ -38,20 +45,13 @@ def hide_last(rows: DataFrame, key: str, position: str) -> DataFrame:
     return lookup_join(rows.select(key, "item"), last, [key]).where("item != hidden").distinct()
 
 
-def complete(visible: DataFrame, keys: list[str], rules: Stored, limit: int) -> DataFrame:
-    """``keys``, suggestions: up to ``limit`` items that a basket lacks, by the confidence of their best rule."""
-    suggested = lookup_join(visible, rules, ["item"]).selectExpr(*keys, "suggestion", "confidence", "false AS held")
-    held = visible.selectExpr(*keys, "item", "0D", "true")
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY held, score DESC, suggestion) AS place"
-    return (
-        suggested.union(held)
-        .groupBy(*keys, "suggestion")
-        .agg(F.expr("max(confidence) AS score"), F.expr("any(held) AS held"))
-        .selectExpr("*", place)
-        .where(f"place <= {limit}")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(if(held, null, struct(place, suggestion)))).suggestion AS suggestions"))
-    )
+def complete(visible: DataFrame, key: str, rules: DataFrame, limit: int) -> DataFrame:
+    """``key``, hidden, suggestions: up to ``limit`` items that a basket lacks, by the confidence of their best rule."""
+    baskets = gather_baskets(visible, [key, "hidden"])
+    listed = F.expr("sort_array(collect_list(struct(item_rank, item))).item AS suggestions")
+    suggested = recommend(baskets, key, rules, limit).groupBy(key).agg(listed)
+    completed = baskets.join(suggested.hint("merge"), key, "left")
+    return completed.selectExpr(key, "hidden", "coalesce(suggestions, array()) AS suggestions")
 
 
 def popularity_hits(visible: DataFrame, key: str, popularity: Stored, limit: int) -> DataFrame:

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, StructType
 
 from basketry.functions import blocks
 from basketry.functions.subsets import contains_all
-from basketry.operators.joins import lookup_join, with_row_id
+from basketry.operators.joins import fanout_join, lookup_join, with_row_id
 from basketry.sources.scratch import Stored, store
 
-# Keeps a batch of matches at about a million rows, even if every basket contains every set.
-_SETS_PER_BATCH = 64
+# Keeps a batch at a million matches or two, even if every basket contains every set.
+_WORDS_PER_BATCH = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,11 @@ class AnchoredSets:
     def _meet(self, baskets: DataFrame, keep: Sequence[str], items: str, by: Sequence[str]) -> DataFrame:
         if not self.has_empty:
             probes = baskets.select(*keep, F.expr(f"explode_outer({items}) AS anchor"))
-            return lookup_join(probes, self.sets, ["anchor", *by])
+            return fanout_join(probes, self.sets, ["anchor", *by])
         # Inside a struct, null equals null.
         probes = baskets.select(*keep, F.expr(f"explode_outer(concat({items}, array(null))) AS anchor"))
         sets = self.sets.select("* EXCEPT (anchor)", "struct(anchor) AS anchor")
-        return lookup_join(probes.withColumn("anchor", F.struct("anchor")), sets, ["anchor", *by])
+        return fanout_join(probes.withColumn("anchor", F.struct("anchor")), sets, ["anchor", *by])
 
 
 class ItemsetMatcher:
@@ -83,34 +84,53 @@ class ItemsetMatcher:
         self._lacking = lacking
         few = self.sets.broadcastable and 0 < self.sets.rows + self.sets.measures["members"] <= blocks.BLOCK_ITEMS
         if few and isinstance(rows.schema[column].dataType.elementType, AtomicType):
-            listed = self.sets.frame.selectExpr("set_id", column, f"{lacking or f'get({column}, -1)'} AS _lacking")
-            self._ids, antecedents, items = (values.combine_chunks() for values in listed.toArrow().columns)
-            self.bitmaps = blocks.RuleBitmaps(antecedents, items)
+            listed = self.sets.frame.selectExpr("*", f"{lacking or f'get({column}, -1)'} AS _lacking").toArrow()
+            (listed,) = listed.sort_by("set_id").combine_chunks().to_batches()
+            self._listed = listed.drop_columns("_lacking")
+            self.bitmaps = blocks.RuleBitmaps(listed[column], listed["_lacking"])
         else:
             self._anchored = AnchoredSets.of(self.sets, column)
 
     def match(self, baskets: DataFrame) -> DataFrame:
         """A basket's columns other than ``items``, beside each row that it matches and that row's ``set_id``."""
         if self.bitmaps:
-            return lookup_join(self._match_on_bitmaps(baskets), self.sets, ["set_id"])
+            found = self._match_on_bitmaps(baskets, ["set_id"]).selectExpr("* EXCEPT (matches)", "inline(matches)")
+            return lookup_join(found, self.sets, ["set_id"])
         met = self._anchored.match(baskets.withColumn("items", F.expr("array_distinct(array_compact(items))")))
         if self._lacking:
             met = met.where(f"array_contains(items, {self._lacking}) IS NOT TRUE")
         return met.drop("items")
 
-    def _match_on_bitmaps(self, baskets: DataFrame) -> DataFrame:
-        bitmaps, ids = self.bitmaps, self._ids
-        others = [field for field in baskets.schema if field.name != "items"]
+    def match_lists(self, baskets: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The columns other than ``items``, which must identify a basket, and its ``matches`` if it has any.
+
+        These are the set_id and ``columns`` of the matched rows, in their order. On bitmaps they take no shuffle.
+        """
+        columns = ["set_id", *columns]
+        if self.bitmaps:
+            return self._match_on_bitmaps(baskets, columns)
+        matches = F.sort_array(F.collect_list(F.struct(*columns))).alias("matches")
+        return self.match(baskets).groupBy(*baskets.drop("items").columns).agg(matches)
+
+    def _match_on_bitmaps(self, baskets: DataFrame, columns: list[str]) -> DataFrame:
+        bitmaps, listed = self.bitmaps, self._listed.select(columns).to_struct_array()
+        step = max(1, _WORDS_PER_BATCH // len(listed))
 
         def matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in blocks.slices(batches):
                 words = bitmaps.unmet(bitmaps.held(batch))
-                for start in range(0, len(words), _SETS_PER_BATCH):
-                    sets, rows = blocks.set_bits(words[start : start + _SETS_PER_BATCH])
-                    kept = {field.name: batch[field.name].take(rows) for field in others}
-                    yield pa.record_batch({**kept, "set_id": ids.take(start + sets)})
+                for start in range(0, words.shape[1], step):
+                    sets, rows = blocks.set_bits(words[:, start : start + step])
+                    counts = np.bincount(rows)
+                    matching = np.flatnonzero(counts)
+                    by_basket = listed.take(sets[np.argsort(rows.astype(np.uint16), kind="stable")])
+                    found = pa.ListArray.from_arrays(np.append(0, counts[matching].cumsum()), by_basket)
+                    others = (name for name in batch.column_names if name != "items")
+                    kept = {name: batch[name].take(64 * start + matching) for name in others}
+                    yield pa.record_batch({**kept, "matches": found})
 
-        return baskets.mapInArrow(matches, StructType(list(others)).add("set_id", "long"))
+        schema = StructType([field for field in baskets.schema if field.name != "items"])
+        return baskets.mapInArrow(matches, schema.add("matches", ArrayType(self.sets.frame.select(*columns).schema)))
 
 
 def numbered_sets(rows: DataFrame, column: str) -> Stored:
@@ -128,13 +148,9 @@ def tag_baskets(baskets: DataFrame, basket_id: str, entries: DataFrame, entry_id
     """
     distinct = entries.groupBy("itemset").agg(F.expr("count(*) AS entries"), F.min(entry_id).alias("first_entry"))
     matcher = ItemsetMatcher(distinct, order=[F.size("itemset").desc(), "first_entry"])
-    best = F.expr("min_by(first_entry, set_id) AS first_entry")
-    return (
-        matcher.match(baskets.select(basket_id, "items"))
-        .selectExpr(basket_id, "entries", "first_entry", "set_id", "posexplode(itemset) AS (place, item)")
-        .groupBy(basket_id, "item")
-        .agg(F.expr("sum(if(place = 0, entries, 0)) AS entries"), best, F.expr("min(set_id) AS set_id"))
-        .groupBy(basket_id)
-        .agg(F.expr("sum(entries) AS match_count"), best, F.expr("int(count(*)) AS covered_items"))
-        .withColumnRenamed("first_entry", "best_match")
+    return matcher.match_lists(baskets.select(basket_id, "items"), ["entries", "first_entry", "itemset"]).selectExpr(
+        basket_id,
+        "aggregate(matches.entries, 0L, (total, entries) -> total + entries) AS match_count",
+        "matches[0].first_entry AS best_match",
+        "size(array_distinct(flatten(matches.itemset))) AS covered_items",
     )

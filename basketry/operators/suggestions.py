@@ -1,4 +1,7 @@
-"""Applying rules to baskets. A rule here is an antecedent, one ``item`` that it predicts, and a confidence."""
+"""Applying rules to baskets. A rule here is an antecedent, one ``item`` that it predicts, and a confidence.
+
+The column ``basket_id`` must be unique.
+"""
 
 from __future__ import annotations
 
@@ -12,29 +15,41 @@ class Suggester:
     """Rules with a ``rule_id``, prepared once to be applied to any number of batches."""
 
     def __init__(self, rules: DataFrame) -> None:
-        self._rules = ItemsetMatcher(rules, "antecedent", lacking="item", order=[F.desc("confidence"), "rule_id"])
+        self._matcher = _matcher(rules, "rule_id")
 
     def suggest(self, baskets: DataFrame, basket_id: str) -> DataFrame:
         """``basket_id``, item, rule_id, confidence: each item a basket lacks, with the most confident rule for it."""
-        return (
-            self._rules.match(baskets.select(basket_id, "items"))
-            .groupBy(basket_id, "item")
-            .agg(F.expr("min_by(rule_id, set_id) AS rule_id"), F.expr("max(confidence) AS confidence"))
-        )
+        missing = _missing_items(self._matcher, baskets, basket_id, "rule_id").selectExpr(basket_id, "inline(missing)")
+        return missing.select(basket_id, "best.item", "best.rule_id", "best.confidence")
 
 
 def broken_rules(baskets: DataFrame, basket_id: str, rules: DataFrame) -> DataFrame:
     """``basket_id``, item, rule_count, confidence: how many rules, and how strong at best, expect a missing item."""
-    return (
-        ItemsetMatcher(rules.select("antecedent", "item", "confidence"), "antecedent", lacking="item")
-        .match(baskets.select(basket_id, "items"))
-        .groupBy(basket_id, "item")
-        .agg(F.expr("count(*) AS rule_count"), F.expr("max(confidence) AS confidence"))
-    )
+    missing = _missing_items(_matcher(rules), baskets, basket_id).selectExpr(basket_id, "inline(missing)")
+    return missing.select(basket_id, "best.item", "rule_count", "best.confidence")
 
 
 def recommend(baskets: DataFrame, basket_id: str, rules: DataFrame, limit: int) -> DataFrame:
     """``basket_id``, item_rank, item, score: up to ``limit`` missing items, by their best rule's confidence."""
-    rank = f"row_number() OVER (PARTITION BY {basket_id} ORDER BY confidence DESC, item) AS item_rank"
-    ranked = broken_rules(baskets, basket_id, rules).selectExpr(basket_id, rank, "item", "confidence AS score")
-    return ranked.where(f"item_rank <= {limit}")
+    ranked = "sort_array(transform(missing.best, rule -> struct(-rule.confidence AS doubt, rule.item)))"
+    return (
+        _missing_items(_matcher(rules), baskets, basket_id)
+        .selectExpr(basket_id, f"posexplode(slice({ranked}, 1, {limit})) AS (place, choice)")
+        .selectExpr(basket_id, "place + 1 AS item_rank", "choice.item", "-choice.doubt AS score")
+    )
+
+
+def _matcher(rules: DataFrame, *tie_breakers: str) -> ItemsetMatcher:
+    rules = rules.select("antecedent", "item", "confidence", *tie_breakers)
+    return ItemsetMatcher(rules, "antecedent", lacking="item", order=["item", F.desc("confidence"), *tie_breakers])
+
+
+def _missing_items(matcher: ItemsetMatcher, baskets: DataFrame, basket_id: str, *columns: str) -> DataFrame:
+    """``basket_id``, missing: the ``best`` rule and the rule_count for each item, whose rules stand together."""
+    changes = "place = 0 OR matches[place].item != matches[place - 1].item"
+    count = "bigint(coalesce(get(starts, run + 1), size(matches)) - start) AS rule_count"
+    return (
+        matcher.match_lists(baskets.select(basket_id, "items"), ["item", "confidence", *columns])
+        .selectExpr("*", f"filter(sequence(0, size(matches) - 1), place -> {changes}) AS starts")
+        .selectExpr(basket_id, f"transform(starts, (start, run) -> struct(matches[start] AS best, {count})) AS missing")
+    )

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from basketry.functions.literals import text_literal
 from basketry.functions.thresholds import Threshold, check_min_confidence
+from basketry.operators import pairs
 from basketry.operators.baskets import Baskets
-from basketry.operators.joins import lookup_join
+from basketry.operators.joins import lookup_join, pairs_within
 from basketry.operators.mining import mine
-from basketry.operators.pairs import expand_pairs
 from basketry.sources.scratch import store
 
-# HyperLogLog with 2^15 registers has a standard error of 0.6%, and this many sketched pairs add 0.5%.
-SKETCHED_PAIRS = 40_000
+# HyperLogLog with 2^15 registers has a standard error of 0.6%.
 _REGISTER_BITS = 15
 _QUANTILE_ACCURACY = 10_000
 
@@ -68,7 +67,8 @@ def sweep_thresholds(baskets: DataFrame, supports: Sequence[str], confidences: S
 def profile_baskets(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     """``by``, basket_count, max_size, distinct_items, distinct_pairs, median_size, p99_size of non-empty baskets.
 
-    The first two figures are exact, the others come from sketches and are typically within 1%.
+    The first two figures are exact, the others come from sketches and are typically within 1%. Every pair is
+    sketched, those of a long basket by many tasks.
     """
     hashed = baskets.selectExpr(*by, "array_distinct(transform(items, item -> xxhash64(item))) AS hashes")
     size = "if(place = 0, size, null)"
@@ -85,15 +85,16 @@ def profile_baskets(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
         .where("basket_count > 0"),
         longest="max(max_size)",
     )
-    if profile.measures["longest"] ** 2 > 4 * SKETCHED_PAIRS:
-        colours = profile.select(*by, f"greatest(1, bigint(pow(max_size - 1, 2) / {2 * SKETCHED_PAIRS})) AS colours")
-        hashed = _split_by_colour(lookup_join(hashed, colours, by))
-    else:
-        hashed = hashed.selectExpr("*", "1L AS colours")
-    pairs = expand_pairs(hashed, "hashes").groupBy(*by, "colours")
-    pairs = pairs.agg(F.expr(f"colours * {_distinct('first ^ second')} AS distinct_pairs"))
-    return profile.frame.join(pairs.hint("merge"), list(by), "left").selectExpr(
-        "* EXCEPT (quantiles, colours, distinct_pairs)",
+    paired = pairs.expand_pairs(hashed, "hashes")
+    if profile.measures["longest"] > pairs.LONG_BASKET:
+        is_long = F.size("hashes") > pairs.LONG_BASKET
+        long = hashed.where(is_long).withColumn("_basket", F.monotonically_increasing_id())
+        tiled = pairs_within(store(long.selectExpr(*by, "_basket", "explode(hashes) AS member")), [*by, "_basket"])
+        short = hashed.withColumn("hashes", F.when(~is_long, F.col("hashes")))
+        paired = pairs.expand_pairs(short, "hashes").unionByName(tiled.drop("_basket"))
+    sketched = paired.groupBy(*by).agg(F.expr(f"{_distinct('first ^ second')} AS distinct_pairs"))
+    return profile.frame.join(sketched.hint("merge"), list(by), "left").selectExpr(
+        "* EXCEPT (quantiles, distinct_pairs)",
         "coalesce(distinct_pairs, 0) AS distinct_pairs",
         "quantiles[0] AS median_size",
         "quantiles[1] AS p99_size",
@@ -102,21 +103,3 @@ def profile_baskets(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _distinct(value: str) -> str:
     return f"hll_sketch_estimate(hll_sketch_agg({value}, {_REGISTER_BITS}))"
-
-
-def _split_by_colour(baskets: DataFrame) -> DataFrame:
-    """Split each basket into its items of equal colour, an item's colour being its hash modulo ``colours``.
-
-    One in ``colours`` distinct pairs has a single colour, and it is the same pairs in every basket, so sketching
-    these estimates all (colourful counting, after Pagh and Tsourakakis). The longest basket of a group proves
-    that enough pairs remain, and no basket yields more than about twice that many, whatever its length.
-    """
-    tinted = "transform(hashes, item -> struct(pmod(item, colours) AS colour, item))"
-    changes = "cut IN (0, size(tinted)) OR tinted[cut - 1].colour != tinted[cut].colour"
-    run = "slice(tinted, cuts[place] + 1, stop - cuts[place]).item"
-    return (
-        baskets.withColumn("tinted", F.expr(f"sort_array({tinted})"))
-        .withColumn("cuts", F.expr(f"filter(sequence(0, greatest(size(tinted), 0)), cut -> {changes})"))
-        .withColumn("hashes", F.expr(f"explode(transform(slice(cuts, 2, size(cuts)), (stop, place) -> {run}))"))
-        .drop("tinted", "cuts")
-    )

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from basketry.operators import tuning
 from basketry.operators.sampling import estimate_itemsets, sample_size
 from basketry.operators.tuning import profile_baskets
 from tests import brute
@@ -26,9 +27,10 @@ def test_an_error_as_large_as_the_support_is_rejected(basket_frame):
         estimate_itemsets(basket_frame([["a"]]), 0.05, error=0.05)
 
 
-def test_a_basket_of_billions_of_pairs_is_profiled_in_passing(spark):
-    basket = spark.range(1).selectExpr("id", "sequence(id, id + 99999) AS items")
-    assert profile_baskets(basket, ["id"]).first().distinct_pairs == pytest.approx(math.comb(100_000, 2), rel=0.05)
+def test_every_pair_of_a_long_basket_reaches_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "_distinct", lambda value: f"count(DISTINCT {value})")
+    baskets = spark.range(3).selectExpr("0 AS store", "sequence(id, id + 5 + 700 * int(id = 2)) AS items")
+    assert profile_baskets(baskets, ["store"]).first().distinct_pairs == math.comb(706, 2) + 10
 
 
 def test_profiles_hold_with_giant_baskets_and_single_items(frame):

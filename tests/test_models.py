@@ -20,6 +20,10 @@ def labelled_baskets(seed: int, count: int) -> list[tuple]:
     return [(basket(label), label) for label in chance.choices(list(typical), [5, 3, 1], k=count)]
 
 
+def as_scans(frame, *tables) -> list:
+    return [frame([(key, *scan) for key, items in enumerate(rows) for scan in enumerate(items)], SCANS) for rows in tables]
+
+
 def test_the_classifier_is_accurate_and_names_true_confidences(spark, frame, tmp_path):
     training = [*labelled_baskets(13, 300), ([], "toys")]
     held_out = [*labelled_baskets(14, 100), ([], None), (["unknown"], None)]
@@ -45,12 +49,23 @@ def test_without_training_nothing_is_predicted(frame, tmp_path):
 
 
 def test_completion_beats_popularity(frame, tmp_path):
-    def scans(baskets):
-        return frame([(key, *scan) for key, items in enumerate(baskets) for scan in enumerate(items)], SCANS)
-
     training = [[0, 1]] * 30 + [[item, item + 100] for item in range(10, 20)] * 3
     held_out = [[10, 10, 110], [0, 111, 11], [0, 1], [999, 0], [5, 5]]
-    evaluation = evaluate_completion(scans(training), scans(held_out), "receipt", "place", str(tmp_path / "model"), 2)
+    evaluation = evaluate_completion(*as_scans(frame, training, held_out), "receipt", "place", f"{tmp_path}/model", 2)
     expected = [(0, 110, [110], True), (1, 11, [1, 11], True), (2, 1, [1], True), (3, 0, [], False)]
     assert_rows(evaluation.predictions, expected)
     assert evaluation.scores == {"hit_rate": 0.75, "baseline_hit_rate": 0.5}
+
+
+def test_an_item_may_have_any_number_of_rules_and_a_rule_several_items(frame, tmp_path):
+    training = [[0, item] for item in range(1, 12)] * 4 + [[0, 99], [20, 21, 22]] * 3 + [[20, 30], [21, 30]] * 5
+    held_out = [[*range(12), 99], [20, 21, 22]]
+    evaluation = evaluate_completion(*as_scans(frame, training, held_out), "receipt", "place", f"{tmp_path}/model", 1)
+    assert_rows(evaluation.predictions, [(0, 99, [99], True), (1, 22, [22], True)])
+
+
+def test_a_class_that_takes_four_features_to_tell_gets_such_a_rule(frame, tmp_path):
+    training = [(list("abcd"), "all")] * 6 + [(list(three), "some") for three in ("abc", "abd", "acd", "bcd")] * 8
+    held_out = frame([(1, list("abcd"), "all")], HELD_OUT)
+    evaluation = evaluate_classifier(frame(training, TRAINING), held_out, f"{tmp_path}/model")
+    assert_rows(evaluation.predictions, [(1, "all", list("abcd"), "all", 1.0)])
