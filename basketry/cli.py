@@ -7,6 +7,7 @@ import logging
 import signal
 import threading
 from collections.abc import Sequence
+from dataclasses import fields
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +52,14 @@ def _stream(options: argparse.Namespace) -> None:
     listener = None if options.output or options.table else _print_batch
     outputs = Outputs(options.output, options.table, options.report, listener)
     query = mine_file_stream(
-        _session(), options.source, task, options.checkpoint, outputs, options.format, options.continuous
+        _session(),
+        options.source,
+        task,
+        options.checkpoint,
+        outputs,
+        options.format,
+        options.continuous,
+        options.max_files_per_trigger,
     )
     asked_to_stop = threading.Event()
     if options.continuous:
@@ -75,7 +83,7 @@ def _analyze(options: argparse.Namespace) -> None:
 
 
 def _task(options: argparse.Namespace) -> MiningTask:
-    return MiningTask(options.min_support, options.mode, options.min_confidence, options.strategy, options.delimiter)
+    return MiningTask(**{field.name: getattr(options, field.name) for field in fields(MiningTask)})
 
 
 def _session() -> SparkSession:
@@ -104,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("mode", choices=MODES, help="what to find")
         command.add_argument("--min-support", type=float, required=True, help="a share up to 1, else a basket count")
         command.add_argument("--min-confidence", type=float, help="from 0 to 1; needed for rules")
+        command.add_argument("--min-count", type=int, default=1, help="the fewest baskets that are ever enough")
         command.add_argument("--strategy", type=str.lower, choices=STRATEGIES, default=DEFAULT_STRATEGY)
         command.add_argument("--output", help="a folder for the result lines, which are otherwise printed")
     for command, run in ((to_text, _to_text), (to_records, _to_records), (mine, _mine), (stream, _stream)):
@@ -119,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="the folder in which the stream keeps its progress")
     stream.add_argument("--table", help="a folder for the results as Parquet")
     stream.add_argument("--report", help="a folder for each micro-batch's figures")
+    stream.add_argument("--max-files-per-trigger", type=int, help="the most files in one micro-batch")
     stream.add_argument("--continuous", action="store_true", help="wait for more files until interrupted")
 
     analyze = commands.add_parser("analyze", help="run a ready-made analysis")

@@ -13,22 +13,34 @@ from basketry.operators.exports import export_baskets
 from basketry.operators.features import feature_baskets
 from basketry.operators.index import index_items
 from basketry.operators.records import RECORD_SCHEMA, count_faults, records_from_lines, records_from_rows, with_fault
+from basketry.operators.rule_lines import judge_rule_lines
 from basketry.sources import filesystem
 from basketry.sources.inputs import read_lines, read_wide_csv
+from basketry.sources.results import read_batch_text
 from basketry.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 
 def wide_csv_to_text(
-    spark: SparkSession, source: str, output: str, with_label: bool = False, overwrite: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    with_label: bool = False,
+    overwrite: bool = False,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
-    """Write a line of basket text for each CSV row, and return the ``line`` beside the columns that are no features."""
+    """Write a line of basket text for each CSV row, and return each ``line``, on request ``beside`` other columns.
+
+    The CSV is parsed once, however often the result is read.
+    """
     mode = _save_mode(spark, output, overwrite, source)
     baskets = feature_baskets(read_wide_csv(spark, source), with_label)
-    lines = baskets.selectExpr("* EXCEPT (items)", "array_join(items, ',') AS line")
+    lines = baskets.select(*beside, F.array_join("items", ",").alias("line"))
+    if beside:
+        lines = checkpoint(lines)
     lines.select("line").write.mode(mode).text(output)
-    return lines
+    return lines if beside else read_lines(spark, output).toDF("line")
 
 
 def exports_to_text(lines: DataFrame, output: str, rejects: str) -> DataFrame:
@@ -66,6 +78,14 @@ def audit_records(records: DataFrame, rejects: str, by: Sequence[str] = (), deli
     return count_faults(checked, by)
 
 
+def load_rule_files(spark: SparkSession, source: str, rejects: str) -> DataFrame:
+    """``judge_rule_lines`` for the files in a stream's batch folders. Lines that are no rules go to ``rejects`` too."""
+    filesystem.require_absent(spark, rejects)
+    judged = checkpoint(judge_rule_lines(read_batch_text(spark, source)))
+    judged.where("status != 'ok'").select("batch_id", "line", "status").write.parquet(rejects)
+    return judged
+
+
 def write_item_index(baskets: DataFrame, basket_id: str, output: str) -> DataFrame:
     """Store ``index_items`` and return it as stored."""
     index = index_items(baskets, basket_id)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from basketry.functions.literals import list_literal
 from basketry.functions.thresholds import Threshold
 from basketry.operators.incremental import counted_itemsets, itemset_changes
 from basketry.operators.rule_book import clean_book, merge_rules
@@ -36,28 +41,39 @@ class RuleTable:
 
 
 class ItemsetTable:
-    """The frequent itemsets of all deliveries so far. Deliveries have rising numbers; the support must not change."""
+    """The frequent itemsets of all deliveries so far. These may come in any order; the support must not change.
+
+    An update writes the changes, the numbers of the deliveries and last the itemsets, whose version commits it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, min_support: float) -> None:
+        self._spark = spark
         self._threshold = Threshold(min_support)
         self._itemsets = SnapshotTable(spark, f"{folder}/itemsets", _ITEMSETS)
         self._changes = SnapshotTable(spark, f"{folder}/changes", _CHANGES)
+        self._deliveries = SnapshotTable(spark, f"{folder}/deliveries", "number bigint")
 
-    def create(self, history: DataFrame, last_delivery: int) -> None:
-        """Start the table from all baskets up to a delivery."""
+    def create(self, history: DataFrame, deliveries: Iterable[int]) -> None:
+        """Start the table from the baskets of the deliveries with these numbers."""
         if self._itemsets.latest() is not None:
             raise FileExistsError("the itemset table already exists")
-        self._itemsets.write(counted_itemsets(history, self._threshold), last_delivery)
+        self._deliveries.write(self._numbers(deliveries), 0)
+        self._itemsets.write(counted_itemsets(history, self._threshold), 0)
 
-    def apply(self, delivery: DataFrame, number: int, history: DataFrame) -> None:
-        """Merge a delivery in, unless the table has it already. ``history`` holds all baskets before it."""
+    def apply(self, delivery: DataFrame, number: int, history: DataFrame) -> bool:
+        """Merge a delivery in, or return False if the table has it. ``history`` holds all baskets merged before."""
         latest = self._itemsets.latest()
         if latest is None:
             raise FileNotFoundError("the itemset table has not been created")
-        if latest < number:
-            self._changes.write(itemset_changes(self._itemsets.read(), history, delivery, self._threshold), number)
-            remaining = self._changes.read(before=number + 1).where("change != 'removed'")
-            self._itemsets.write(remaining.select("itemset", "support_count"), number)
+        version = latest + 1
+        applied = self._deliveries.read(before=version)
+        if not applied.where(F.col("number") == number).isEmpty():
+            return False
+        self._changes.write(itemset_changes(self._itemsets.read(), history, delivery, self._threshold), version)
+        self._deliveries.write(applied.union(self._numbers([number])).coalesce(1), version)
+        remaining = self._changes.read(before=version + 1).where("change != 'removed'")
+        self._itemsets.write(remaining.select("itemset", "support_count"), version)
+        return True
 
     def itemsets(self) -> DataFrame:
         """itemset, support_count."""
@@ -65,4 +81,7 @@ class ItemsetTable:
 
     def changes(self) -> DataFrame:
         """itemset, change, old_count, support_count: what the latest delivery added, removed and left."""
-        return self._changes.read().where("size(itemset) > 0")
+        return self._changes.read(before=(self._itemsets.latest() or 0) + 1).where("size(itemset) > 0")
+
+    def _numbers(self, numbers: Iterable[int]) -> DataFrame:
+        return self._spark.range(0, 1, 1, 1).select(F.explode(list_literal(list(numbers), LongType())).alias("number"))

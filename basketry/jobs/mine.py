@@ -15,6 +15,7 @@ from basketry.operators.mining import DEFAULT_STRATEGY, MiningResult, check_stra
 from basketry.sources import filesystem
 from basketry.sources.inputs import read_text_baskets
 from basketry.sources.results import write_lines
+from basketry.sources.scratch import Stored, store
 
 MODES = {"itemsets": ITEMSETS, "rules": RULES}
 
@@ -29,6 +30,7 @@ class MiningTask:
         min_confidence: from 0 to 1; needed for rules.
         strategy: ``horizontal``, ``shrinking`` or ``vertical``.
         delimiter: what separates the items of a line: a literal text, or the word ``whitespace``.
+        min_count: the fewest baskets that make an itemset frequent, however small the input is.
     """
 
     min_support: float
@@ -36,6 +38,7 @@ class MiningTask:
     min_confidence: float | None = None
     strategy: str = DEFAULT_STRATEGY
     delimiter: str = ","
+    min_count: int = 1
 
     def __post_init__(self) -> None:
         check_min_support(self.min_support)
@@ -54,7 +57,7 @@ class MiningTask:
 
     @property
     def threshold(self) -> Threshold:
-        return Threshold(self.min_support)
+        return Threshold(self.min_support, self.min_count)
 
     def mine(self, baskets: DataFrame) -> MiningResult:
         return mine(Baskets(baskets), self.threshold, self.strategy)
@@ -63,12 +66,17 @@ class MiningTask:
         """The itemsets or the rules, as the mode says."""
         return mined.rules(self.min_confidence) if self.mode == "rules" else mined.itemsets.spread(mined.itemsets.rows)
 
+    def stored_results(self, mined: MiningResult) -> Stored:
+        """The same, for results that are read more than once."""
+        return store(self.results(mined)) if self.mode == "rules" else mined.itemsets
+
 
 def mine_text_files(spark: SparkSession, source: str, task: MiningTask, output: str | None = None) -> DataFrame:
     """Mine basket text and return the ordered results with their ``line``. A new ``output`` folder gets the lines."""
     if output is not None:
         filesystem.require_absent(spark, output)
-    results = task.results(task.mine(read_text_baskets(spark, source, task.delimiter)))
+    stored = task.stored_results(task.mine(read_text_baskets(spark, source, task.delimiter)))
+    results = stored.spread(stored.rows)
     if output is not None:
         write_lines(results, task.format, output)
     return task.format.with_line(task.format.in_order(results))

@@ -86,11 +86,12 @@ def sampled_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def itemsets_incremental_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the itemsets of all deliveries but the newest, merge that one in, and list what it changed."""
-    newest = read_table(spark, sf_dir, "basket_lines").selectExpr("coalesce(max(drop_no), 0)").first()[0]
+    numbers = read_table(spark, sf_dir, "basket_lines").selectExpr("sort_array(collect_set(drop_no))").first()[0]
+    *earlier, newest = numbers or [0]
     baskets = text_baskets(spark, sf_dir)
     history = baskets.where(f"drop_no < {newest}")
     table = ItemsetTable(spark, new_folder(spark, "itemset-table"), 0.02)
-    table.create(history, newest - 1)
+    table.create(history, earlier)
     table.apply(baskets.where(f"drop_no = {newest}"), newest, history)
     return table.changes()
 

@@ -15,7 +15,7 @@ from basketry.jobs.convert import text_to_records, wide_csv_to_text
 from basketry.jobs.mine import MiningTask
 from basketry.operators.mining import MiningResult
 from basketry.sources.results import batch_folder, read_batches, write_batch, write_lines
-from basketry.sources.scratch import store, store_table
+from basketry.sources.scratch import store_table
 from basketry.streaming.source import payload_items, read_stream, start
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ class Outputs:
         text: a folder for the ordered lines.
         table: a folder for the typed results, as Parquet.
         report: a folder for one row of ``REPORT_SCHEMA``, on what was read and found.
-        listener: gets the id and the ordered results with their ``line``.
+        listener: gets the id and the ordered results with their ``line``, which it must read before it returns.
     """
 
     text: str | None = None
@@ -44,7 +44,7 @@ class Outputs:
         if self.table:
             stored = store_table(task.results(mined), batch_folder(self.table, batch_id), mode="overwrite")
         else:
-            stored = store(task.results(mined)) if task.mode == "rules" else mined.itemsets
+            stored = task.stored_results(mined)
         results = stored.spread(stored.rows)
         if self.text:
             write_lines(results, task.format, batch_folder(self.text, batch_id), mode="overwrite")
@@ -93,9 +93,14 @@ def mine_file_stream(
     outputs: Outputs,
     source_format: str = "text",
     continuous: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start mining the text files or Parquet basket records that land in a folder."""
-    return mine_stream(read_stream(spark, source, source_format), task, checkpoint, outputs, continuous)
+    """Start mining the text files or Parquet basket records that land in a folder.
+
+    With ``max_files_per_trigger`` a backlog is worked off in micro-batches of that many files, the oldest first.
+    """
+    stream = read_stream(spark, source, source_format, max_files_per_trigger=max_files_per_trigger)
+    return mine_stream(stream, task, checkpoint, outputs, continuous)
 
 
 def stream_wide_csv(

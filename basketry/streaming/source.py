@@ -9,10 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.items import split_items, strip_items
 from basketry.operators.records import RECORD_SCHEMA
+from basketry.sources.scratch import temporary_checkpoints
 
 SOURCE_SCHEMAS = {"text": "value string", "parquet": RECORD_SCHEMA}
 PAYLOADS = ("items", "raw_line", "value")
 
+# By default Spark skips, without a word, any file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession,
@@ -23,14 +27,17 @@ def read_stream(
 ) -> DataFrame:
     """The files that land anywhere below a folder: lines of ``text``, or ``parquet``, by default of basket records.
 
-    A delivery of several files becomes one micro-batch if it is moved in as a whole folder.
+    Every file is read once, whatever its date. A micro-batch takes all waiting files, or the oldest
+    ``max_files_per_trigger``. The files of a delivery arrive together if it is moved in as a whole folder.
     """
     if source_format not in SOURCE_SCHEMAS:
         raise ValueError(f"unknown source format {source_format!r}; choose one of {', '.join(SOURCE_SCHEMAS)}")
+    if max_files_per_trigger is not None and max_files_per_trigger < 1:
+        raise ValueError(f"a micro-batch needs at least one file, not {max_files_per_trigger}")
     reader = spark.readStream.format(source_format).schema(schema or SOURCE_SCHEMAS[source_format])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("recursiveFileLookup", True).load(source)
+    return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE).load(source)
 
 
 def payload_of(stream: DataFrame) -> str:
@@ -50,6 +57,14 @@ def payload_items(stream: DataFrame, delimiter: str = ",") -> Column:
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, continuous: bool
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``handle``. Unless it is ``continuous``, the stream stops after the waiting files."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    """Hand each micro-batch to ``handle``. Unless it is ``continuous``, the stream stops after the waiting files.
+
+    The intermediate results of a micro-batch are removed when it ends, so a stream can run for any time.
+    """
+
+    def tidily(batch: DataFrame, batch_id: int) -> None:
+        with temporary_checkpoints(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(tidily).option("checkpointLocation", checkpoint)
     return (writer if continuous else writer.trigger(availableNow=True)).start()

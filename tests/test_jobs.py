@@ -5,7 +5,7 @@ import pytest
 from basketry import MiningTask, mine_text_files, mine_wide_csv, rows_to_records, text_to_records, wide_csv_to_text
 from basketry.cli import main
 from basketry.functions.rendering import ITEMSETS
-from basketry.jobs.convert import audit_records, exports_to_text, read_records
+from basketry.jobs.convert import audit_records, exports_to_text, load_rule_files, read_records
 from basketry.operators.records import RECORD_COLUMNS, RECORD_SCHEMA
 from basketry.sources import results
 from tests import brute
@@ -134,6 +134,29 @@ def test_the_audit_sets_faulty_records_aside(spark, frame, tmp_path):
         audit_records(records.drop("item_count"), str(tmp_path / "other"))
 
 
+def test_rule_lines_are_loaded_as_written_or_set_aside(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    figures = "\tconfidence=0.750000\tsupport_count=5000000000\tsupport=0.040000"
+    statuses = {
+        "blank": ["", " 　"],
+        "ambiguous": [f"a -> b -> c{figures}"],
+        "bad_items": [f"{sides}{figures}" for sides in ("12, -> c", "b,a -> c", " a -> c", " -> c", "a,c -> c")],
+        "bad_figures": [f"a -> c{figures}".replace(*swap) for swap in (("=0.75", "=1.75"), ("5000000000", "0"))],
+        "malformed": [
+            *(f"a -> c{figures}".replace(*swap) for swap in (("\t", " "), (".", ","), ("0.750000", "nan"), ("=5", "=05"))),
+            *(f"a -> c{ending}" for ending in ("", figures[:-1], f"{figures} x", f"{figures}d -> e{figures}")),
+            f"a,c{figures}",
+            "a,c\tcount=3\tsupport=0.250000",
+        ],
+    }
+    rejected, sound = [(3, line, status) for status in statuses for line in statuses[status]], f"a\tb,c=d -> é{figures}"
+    write_lines(tmp_path / "rules" / "batch_id=3" / "part-0", [sound, *(row[1] for row in rejected)])
+    loaded = load_rule_files(spark, f"{tmp_path}/rules", f"{tmp_path}/rejects")
+    rule = (3, sound, "ok", ["a\tb", "c=d"], ["é"], 0.75, 5_000_000_000, 0.04)
+    assert_rows(loaded, [rule, *((*row, *[None] * 5) for row in rejected)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), rejected)
+
+
 def test_the_commands_lead_from_csv_to_streamed_rules(spark, tmp_path, capsys):
     text, records = str(tmp_path / "text"), str(tmp_path / "records")
     main(["to-text", write_lines(tmp_path / "wide.csv", WIDE), text])

@@ -80,7 +80,7 @@ def test_merging_the_same_rules_twice_changes_no_rule(spark, frame, tmp_path):
 )
 def test_an_update_equals_mining_everything_and_applies_once(spark, basket_frame, tmp_path, history, delivery):
     table = ItemsetTable(spark, str(tmp_path), 0.1)
-    table.create(basket_frame(history), 1)
+    table.create(basket_frame(history), [1])
     for _ in range(2):
         table.apply(basket_frame(delivery), 2, basket_frame(history))
     old, new = ({row[0] for row in brute.itemsets(baskets, 0.1)} for baskets in (history, history + delivery))
@@ -97,6 +97,17 @@ def test_an_update_equals_mining_everything_and_applies_once(spark, basket_frame
 def test_a_delivery_of_one_long_basket_is_not_split_in_every_way(spark, basket_frame, tmp_path):
     history, delivery = [["0"]] * 6 + [["0", "1"]] * 4, [[str(number) for number in range(200)]]
     table = ItemsetTable(spark, str(tmp_path), 0.45)
-    table.create(basket_frame(history), 1)
+    table.create(basket_frame(history), [1])
     table.apply(basket_frame(delivery), 2, basket_frame(history))
     assert_rows(table.itemsets(), [(["0"], 11), (["1"], 5), (["0", "1"], 5)])
+
+
+def test_a_delivery_that_comes_after_a_later_one_is_merged_once(spark, basket_frame, tmp_path):
+    first, second, third = [["a"]] * 3, [["b"]] * 5, [["a", "c"]] * 2
+    table = ItemsetTable(spark, str(tmp_path), 0.4)
+    table.create(basket_frame(first), [1])
+    assert table.apply(basket_frame(third), 3, basket_frame(first))
+    assert table.apply(basket_frame(second), 2, basket_frame(first + third))
+    reopened = ItemsetTable(spark, str(tmp_path), 0.4)
+    assert not any(reopened.apply(basket_frame(second), number, basket_frame([])) for number in (1, 2, 3))
+    assert_rows(reopened.itemsets(), [(["a"], 5), (["b"], 5)])

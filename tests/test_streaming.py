@@ -1,15 +1,25 @@
 """The streaming jobs: each delivery is one micro-batch, with restarts and a repeated batch along the way."""
 
 import logging
+import os
 import random
+import time
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from basketry import MiningTask, Outputs, Threshold, mine_file_stream, mine_stream, read_stream
+from basketry.cli import main
 from basketry.functions.rendering import ITEMSETS, RULES
-from basketry.sources.results import read_batch_lines, read_batches
+from basketry.jobs.convert import load_rule_files
+from basketry.operators.mining import STRATEGIES
+from basketry.sources.filesystem import list_names
+from basketry.sources.results import read_batches
+from basketry.sources.scratch import shared_folder
+from basketry.streaming.agreement import StrategyComparison
 from basketry.streaming.daily import DailyItemsets
 from basketry.streaming.heavy_pairs import HeavyPairs
 from basketry.streaming.mining import REPORT_SCHEMA, rule_stability, stream_wide_csv
@@ -54,7 +64,7 @@ def test_each_batch_is_mined_alone_into_its_own_folders(spark, tmp_path, caplog)
     batches = enumerate(map(baskets_of, deliveries))
     rules = [(batch, *rule) for batch, baskets in batches for rule in brute.rules(baskets, 0.5, 0.6)]
     assert_rows(read_batches(spark, outputs.table, RULES.schema), rules)
-    sides = read_batch_lines(spark, outputs.text, RULES).select("batch_id", "antecedent", "consequent")
+    sides = load_rule_files(spark, outputs.text, f"{tmp_path}/rejects").select("batch_id", "antecedent", "consequent")
     assert_rows(sides, [rule[:3] for rule in rules])
     assert "batch 0 is empty" in caplog.text
     assert sorted(path.name for path in (tmp_path / "text").iterdir()) == ["batch_id=1", "batch_id=2", "batch_id=3"]
@@ -92,6 +102,42 @@ def test_waiting_files_can_be_taken_one_at_a_time(spark, tmp_path):
     assert (sorted(seen), sorted(seen.values())) == ([0, 1], [["a"], ["b"]])
 
 
+@pytest.mark.parametrize("source_format", ["text", "parquet"])
+def test_a_month_old_file_that_lands_late_is_mined_exactly_once(spark, tmp_path, source_format):
+    inbox, outputs = tmp_path / "inbox", Outputs(table=f"{tmp_path}/table")
+    inbox.mkdir()
+    for item, days_old in (("fresh", 0), ("late", 30), ("next", 0)):
+        if source_format == "text":
+            write_lines(inbox / item, [item])
+        else:
+            pq.write_table(pa.table({"items": [[item]]}), inbox / item)
+        os.utime(inbox / item, (0, time.time() - days_old * 86_400))
+        mine_file_stream(spark, str(inbox), MiningTask(1), f"{tmp_path}/state", outputs, source_format).awaitTermination()
+    mined = read_batches(spark, outputs.table, ITEMSETS.schema).select("batch_id", "itemset")
+    assert_rows(mined, [(0, ["fresh"]), (1, ["late"]), (2, ["next"])])
+
+
+def test_a_backlog_of_twenty_batches_leaves_no_intermediate_results(spark, tmp_path, capsys):
+    for number in range(20):
+        write_lines(tmp_path / "inbox" / f"{number}.txt", [f"item{number}"])
+    before = list_names(spark, shared_folder(spark))
+    options = f"--min-support 1 --checkpoint {tmp_path}/checkpoint --max-files-per-trigger 1"
+    main(["stream", "itemsets", f"{tmp_path}/inbox", *options.split()])
+    assert len(set(capsys.readouterr().out.splitlines())) == 40
+    assert list_names(spark, shared_folder(spark)) == before
+
+
+def test_a_miner_that_disagrees_is_reported(spark, basket_frame, monkeypatch, tmp_path):
+    comparison = StrategyComparison(spark, str(tmp_path), 0.5, 1)
+    monkeypatch.setitem(STRATEGIES, "shrinking", lambda baskets, *_: baskets.no_itemsets())
+    comparison.update(basket_frame([]), 0)
+    comparison.update(basket_frame([[" a", "b", ""], ["a"]]), 1)
+    rule, finders = (["b"], ["a"], 1.0, 1, 0.5), ["horizontal", "vertical"]
+    assert_rows(comparison.rules(), [(1, strategy, *rule) for strategy in finders])
+    assert_rows(comparison.differences(), [(1, *rule, finders)])
+    assert list_names(spark, f"{tmp_path}/rules") == ["batch_id=1"]
+
+
 def test_each_wide_export_becomes_the_next_batch(spark, tmp_path):
     outputs = Outputs(table=str(tmp_path / "table"))
     for number, row in enumerate(["1,0", "0,1"]):
