@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from basketry.functions.thresholds import Threshold
 from basketry.jobs.convert import read_records, rows_to_records
 from basketry.jobs.models import evaluate_completion
-from basketry.operators.baskets import Baskets
+from basketry.operators.baskets import Baskets, merged_baskets
 from basketry.operators.condense import without_own_ancestors
 from basketry.operators.joins import lookup_join
 from basketry.operators.measures import monthly_drift
 from basketry.operators.mining import mine
 from basketry.operators.pairs import PairCounter
+from basketry.operators.sequences import frequent_sequences
 from basketry.plans import duckdb_sql as sql
-from basketry.sources.scratch import new_folder, store, workspace
+from basketry.sources.scratch import new_folder, store
 from basketry.sources.tables import read_table
 
 RECEIPT = ["receipt_id"]
@@ -123,13 +124,17 @@ _SHOPPERS_SQL = f"SELECT {_PRODUCTS_SQL} FROM receipt_rows WHERE shopper_id IS N
 SHOPPER_HISTORY_ITEMSETS_SQL = f"{sql.mined(_SHOPPERS_SQL, 0.1)} SELECT {sql.ITEMSET_FIGURES} FROM itemsets"
 
 
+def shopper_purchase_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What 5% of the card holders, and ten at least, buy one after another on different days."""
+    days = _scans(spark, sf_dir).withColumn("day", F.to_date("sold_at"))
+    return frequent_sequences(days, "shopper_id", "day", Threshold(0.05, floor=10))
+
+
 def monthly_rule_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules that appear, persist or vanish from month to month. A receipt belongs to its first scan's month."""
-    scans = _scans(spark, sf_dir)
-    months = store(scans.groupBy(*RECEIPT).agg(F.expr("trunc(date(min(sold_at)), 'month') AS sale_month")))
-    with workspace(spark) as space:
-        dated = space.store(lookup_join(scans.select(*RECEIPT, "item"), months, RECEIPT)).frame
-        return monthly_drift(mine(Baskets(dated, RECEIPT, by=["sale_month"]), Threshold(0.02, floor=5)), 0.7)
+    month, items = "trunc(date(min(sold_at)), 'month') AS sale_month", "sort_array(collect_set(item)) AS items"
+    receipts = _scans(spark, sf_dir).groupBy(*RECEIPT).agg(F.expr(month), F.expr(items))
+    return monthly_drift(mine(merged_baskets(receipts, ["sale_month"]), Threshold(0.02, floor=5)), 0.7)
 
 
 _MONTHS_SQL = f"SELECT date_trunc('month', sold_at)::DATE AS sold, items FROM ({_RECEIPTS_SQL}) WHERE sold_at NOT NULL"
@@ -149,5 +154,5 @@ def basket_completion_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn rules from four receipts in five, and see whether they suggest the last product of each other one."""
     scans = _scans(spark, sf_dir).where("item IS NOT NULL")
     training, held_out = scans.where("receipt_id % 5 != 0"), scans.where("receipt_id % 5 = 0")
-    evaluation = evaluate_completion(training, held_out, "receipt_id", "line_no", new_folder(spark, "pair-rules"))
+    evaluation = evaluate_completion(training, held_out, "receipt_id", "line_no", new_folder(spark, "item-rules"))
     return evaluation.predictions.withColumnRenamed("hidden", "hidden_product_id")

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.functions.items import normalize_items
+from basketry.functions.rendering import RULES
 from basketry.functions.subsets import if_at_least
 from basketry.operators.candidates import extend_itemsets
-from basketry.operators.supplied import audit_supplied, supplied_rules
+from basketry.operators.joins import with_rank
+from basketry.operators.rules import RULE_COLUMNS
+from basketry.operators.supplied import association_rules, audit_supplied, supplied_rules
 from basketry.plans import duckdb_sql as sql
 from basketry.sources.scratch import store
 from basketry.sources.tables import read_spread
@@ -29,6 +33,25 @@ RULES_FROM_SUPPLIED_ITEMSETS_SQL = f"""{_ENTRIES_SQL}
     FROM splits WHERE looked_up > 0 AND confidence >= 0.8::DOUBLE"""
 
 
+def ordered_rules_from_itemset_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rules of 70% confidence from the itemsets whose entries do not contradict each other, numbered in order."""
+    itemsets = read_spread(spark, sf_dir, "supplied_itemsets").select("itemset", "support_count", "support")
+    rules = store(association_rules(itemsets, 0.7))
+    numbered = with_rank(rules.spread(rules.rows), list(map(F.expr, RULES.order)), "rule_no")
+    return numbered.select("rule_no", *RULE_COLUMNS)
+
+
+ORDERED_RULES_FROM_ITEMSET_TABLE_SQL = f"""
+    WITH entries AS (SELECT {sql.canonical("itemset")} AS members, support_count, support FROM supplied_itemsets
+                     WHERE support_count IS NOT NULL AND isfinite(support)),
+    agreed AS (SELECT members AS itemset, min(support_count) AS support_count, min(support) AS support
+               FROM (SELECT DISTINCT * FROM entries) WHERE len(members) > 0 GROUP BY members HAVING count(*) = 1),
+    rules AS (SELECT splits.*, splits.support / agreed.support AS confidence
+              FROM ({sql.splits("agreed")}) splits JOIN agreed ON antecedent = agreed.itemset WHERE agreed.support > 0)
+    SELECT row_number() OVER (ORDER BY len(itemset), antecedent, consequent) AS rule_no, {sql.RULE_FIGURES}
+    FROM rules WHERE confidence >= 0.7::DOUBLE"""
+
+
 def supplied_itemset_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each entry, how many antecedents are missing from the table, unusable, or rarer than the entry."""
     return audit_supplied(read_spread(spark, sf_dir, "supplied_itemsets"))

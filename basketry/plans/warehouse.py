@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.items import WHITESPACE_DELIMITER, clean_item, split_items
 from basketry.functions.thresholds import Threshold
-from basketry.operators.baskets import Baskets
+from basketry.operators.baskets import Baskets, gather_baskets, merged_baskets
 from basketry.operators.joins import lookup_join
 from basketry.operators.mining import mine
+from basketry.operators.utility import high_utility_itemsets
 from basketry.plans import duckdb_sql as sql
-from basketry.sources.scratch import checkpoint, store
-from basketry.sources.tables import read_spread, read_table
+from basketry.sources.scratch import checkpoint
+from basketry.sources.tables import read_lookup, read_spread, read_table
 
 # The attributes of an order line, and the prefix that each has as an item.
 _ATTRIBUTES = {
@@ -28,12 +31,10 @@ _ATTRIBUTE_ITEMS = ", ".join(f"'{prefix}' || {column}" for column, prefix in _AT
 def order_brand_type_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules between the brands and types of parts that are ordered together."""
     names = (clean_item(name).alias(name) for name in ("p_brand", "p_type"))
-    parts = store(read_table(spark, sf_dir, "part").select(F.expr("p_partkey AS l_partkey"), *names))
+    parts = read_lookup(spark, sf_dir, "part", F.expr("p_partkey AS l_partkey"), *names)
     lines = lookup_join(read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey"), parts, ["l_partkey"])
-    if not parts.broadcastable:
-        lines = checkpoint(lines)
     rows = lines.selectExpr("l_orderkey", "explode(array(p_brand, p_type)) AS item")
-    return mine(Baskets(rows, ["l_orderkey"]), Threshold(0.05)).rules(0.2)
+    return mine(merged_baskets(gather_baskets(rows, ["l_orderkey"])), Threshold(0.05)).rules(0.2)
 
 
 _ORDERS_SQL = f"""
@@ -45,11 +46,10 @@ ORDER_BRAND_TYPE_RULES_SQL = f"{sql.mined(_ORDERS_SQL, 0.05, 0.2)} SELECT {sql.R
 def order_line_attribute_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules between the attributes of order lines. Lines that agree in all of them are counted first and mined once."""
     lines = read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey", "l_returnflag", "l_linestatus")
-    parts = read_table(spark, sf_dir, "part").selectExpr("p_partkey AS l_partkey", "p_type")
-    orders = read_table(spark, sf_dir, "orders")
-    orders = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderpriority", "o_orderstatus")
-    joined = lookup_join(lines, store(parts), ["l_partkey"], "left")
-    joined = lookup_join(joined, store(orders), ["l_orderkey"], "left", keys_from=lines)
+    parts = read_lookup(spark, sf_dir, "part", F.expr("p_partkey AS l_partkey"), "p_type")
+    orders = read_lookup(spark, sf_dir, "orders", F.expr("o_orderkey AS l_orderkey"), "o_orderpriority", "o_orderstatus")
+    joined = lookup_join(lines, parts, ["l_partkey"], "left")
+    joined = lookup_join(joined, orders, ["l_orderkey"], "left", keys_from=lines)
     combinations = checkpoint(joined.groupBy(*_ATTRIBUTES).agg(F.expr("count(*) AS lines")))
     baskets = Baskets(combinations.selectExpr(f"array({_ATTRIBUTE_ITEMS}) AS items", "lines"), copies="lines")
     return mine(baskets, Threshold(0.02)).rules(0.3)
@@ -61,6 +61,30 @@ _ORDER_LINES_SQL = f"""
 ORDER_LINE_ATTRIBUTE_RULES_SQL = f"{sql.mined(_ORDER_LINES_SQL, 0.02, 0.3)} SELECT {sql.RULE_FIGURES} FROM rules"
 
 
+def high_revenue_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sets of brands that bring in a quarter of a percent of all revenue when ordered together, frequent or not."""
+    parts = read_lookup(spark, sf_dir, "part", F.expr("p_partkey AS l_partkey"), F.expr("p_brand AS item"))
+    priced = read_table(spark, sf_dir, "lineitem").where("l_extendedprice > 0 AND l_extendedprice < 1e9")
+    lines = priced.selectExpr("l_orderkey", "l_partkey", "floor(double(l_extendedprice) * 100 + 0.5D) AS value")
+    found = high_utility_itemsets(lookup_join(lines, parts, ["l_partkey"]), "l_orderkey", Fraction(1, 400))
+    return found.withColumnsRenamed({"utility": "revenue_cents", "utility_share": "revenue_share"})
+
+
+HIGH_REVENUE_ITEMSETS_SQL = """
+    WITH RECURSIVE
+    members AS (SELECT l_orderkey, p_brand, sum(floor(l_extendedprice::DOUBLE * 100 + 0.5)::BIGINT) AS cents
+                FROM lineitem JOIN part ON l_partkey = p_partkey
+                WHERE p_brand IS NOT NULL AND l_extendedprice > 0 AND l_extendedprice < 1e9 GROUP BY ALL),
+    holdings AS (SELECT l_orderkey, [p_brand] AS itemset, cents FROM members
+                 UNION ALL
+                 SELECT l_orderkey, list_append(itemset, p_brand), holdings.cents + members.cents
+                 FROM holdings JOIN members USING (l_orderkey) WHERE p_brand > itemset[-1])
+    SELECT itemset, sum(cents)::BIGINT AS revenue_cents, sum(cents)::DOUBLE / total::DOUBLE AS revenue_share,
+           count(*) AS support_count
+    FROM holdings, (SELECT sum(cents) AS total FROM members)
+    GROUP BY itemset, total HAVING sum(cents) > 0 AND 400 * sum(cents) >= total"""
+
+
 def user_day_event_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules between the kinds of event that a user has on the same day."""
     events = read_table(spark, sf_dir, "events").where("user_id IS NOT NULL AND ts IS NOT NULL")

@@ -77,3 +77,26 @@ def closure(basket, item_rules) -> dict[str, int]:
         held |= new
         added.update(dict.fromkeys(new, step))
     return added
+
+
+def sequences(histories, demand: int) -> list[tuple]:
+    """pattern, support_count, support, confidence for histories that list the items of each time in order."""
+
+    def holders(pattern, among) -> list:
+        def holds(times) -> bool:
+            return all(any(held.issuperset(wanted) for held in times) for wanted in pattern)
+
+        return [history for history in among if holds(iter(history))]
+
+    histories = [list(map(set, history)) for history in histories]
+    owned = Counter(item for history in histories for item in set().union(*history))
+    items = [item for item in owned if owned[item] >= demand]
+    counts, waiting = {}, [(((item,),), histories) for item in items]
+    while waiting:
+        pattern, among = waiting.pop()
+        if len(among := holders(pattern, among)) >= demand:
+            counts[pattern] = len(among)
+            waiting += [((*pattern, (item,)), among) for item in items]
+            waiting += [((*pattern[:-1], (*pattern[-1], item)), among) for item in items if item > pattern[-1][-1]]
+    longer = ((pattern, found) for pattern, found in counts.items() if len(pattern) > 1)
+    return [(pattern, found, found / len(histories), found / counts[pattern[:-1]]) for pattern, found in longer]

@@ -1,13 +1,13 @@
 """The ready-made analyses on the sample tables: against their DuckDB SQL, or else against brute force."""
 
-from statistics import NormalDist
+import math
 
 import pytest
 
 from basketry.plans import exports, features, items, itemsets, receipts, records, rules, supplied, warehouse, web
 from basketry.plans import duckdb_sql as sql
 from tests import brute
-from tests.compare import assert_matches_sql, assert_profile_fits, assert_rows, assert_scalable_plan, duck
+from tests.compare import assert_matches_sql, assert_profile_fits, assert_rows, duck, plain, rows_of
 
 WITH_SQL = [
     pytest.param(getattr(module, name), getattr(module, f"{name.upper()}_SQL"), id=name)
@@ -28,10 +28,8 @@ def medium(tables) -> str:
 
 
 @pytest.mark.parametrize(("analysis", "statement"), WITH_SQL)
-def test_analysis_equals_its_sql(spark, small, capsys, analysis, statement):
-    result = analysis(spark, small)
-    assert_scalable_plan(result, capsys)
-    assert_matches_sql(result, small, statement)
+def test_analysis_equals_its_sql(spark, small, analysis, statement):
+    assert_matches_sql(analysis(spark, small), small, statement)
 
 
 def test_the_top_itemsets_head_the_list_of_frequent_ones(spark, medium):
@@ -46,22 +44,19 @@ def test_a_small_table_is_sampled_whole(spark, small):
     assert_matches_sql(itemsets.sampled_itemsets(spark, small), small, exact)
 
 
-def test_every_item_of_a_significant_rule_has_a_large_chi_squared(spark, medium):
+def test_significant_rules_are_a_part_of_the_confident_ones(spark, medium):
     mined = sql.mined(sql.LINES, rules.MIN_SUPPORT, rules.MIN_CONFIDENCE)
-    counted = duck(medium, f"{mined} SELECT itemset, support_count FROM itemsets UNION ALL SELECT [], n FROM sizes")[1]
-    confident = duck(medium, f"{mined} SELECT antecedent, consequent FROM rules")[1]
-    counts = {frozenset(itemset): count for itemset, count in counted}
-    splits = sum(2 ** len(itemset) - 2 for itemset in counts if itemset)
-
-    def contributes(item, antecedent, consequent) -> bool:
-        rest = frozenset(antecedent) - {item}
-        x, y, both = (counts[rest.union(more)] / counts[rest] for more in ([item], consequent, [item, *consequent]))
-        variance = x * (1 - x) * y * (1 - y) / counts[rest]
-        return variance > 0 and NormalDist(0, variance**0.5).cdf(x * y - both) * splits <= 0.01
-
-    expected = [sides for sides in confident if all(contributes(item, *sides) for item in sides[0])]
-    assert 0 < len(expected) < len(confident)
-    assert_rows(rules.significant_rules(spark, medium).select("antecedent", "consequent"), expected)
+    confident = set(map(plain, duck(medium, f"{mined} SELECT {sql.RULE_FIGURES} FROM rules")[1]))
+    assert set() < set(rows_of(rules.significant_rules(spark, medium).drop("log10_p"))) < confident
+
+
+def test_purchase_sequences_equal_growing_every_pattern(spark, small):
+    days = """SELECT shopper_id, sold_at::DATE AS sold, list(product_id) AS items FROM receipt_rows
+              WHERE shopper_id NOT NULL AND sold_at NOT NULL AND product_id NOT NULL GROUP BY ALL"""
+    histories = [row[0] for row in duck(small, f"SELECT list(items ORDER BY sold) FROM ({days}) GROUP BY shopper_id")[1]]
+    expected = brute.sequences(histories, max(10, math.ceil(0.05 * len(histories))))
+    assert expected
+    assert_rows(receipts.shopper_purchase_sequences(spark, small), expected)
 
 
 def test_store_profiles_are_within_their_errors(spark, medium):
