@@ -16,6 +16,11 @@ def text_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def quoted(name: str) -> str:
+    """Any column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def list_literal(values: Sequence[Any], value_type: DataType) -> Column:
     """A constant array. As JSON it is one node of the plan, however long it is."""
     return F.from_json(F.lit(json.dumps(values)), ArrayType(value_type), {"mode": "FAILFAST"})

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from basketry.functions.literals import quoted
 from basketry.sources.filesystem import OwnFolders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -178,7 +179,7 @@ def _measured(frame: DataFrame, observation: Observation) -> Stored:
 
 
 def _row_bytes(frame: DataFrame) -> str:
-    return " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
@@ -186,7 +187,7 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     if isinstance(data_type, (StringType, BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
-        return " + ".join(["16L", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)])
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)])
     if not isinstance(data_type, ArrayType):
         return "8L"
     if isinstance(data_type.elementType, (StringType, BinaryType, StructType, ArrayType)):
