@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketry.functions.literals import quoted
 from basketry.llm.arrays import text_slices
 from basketry.operators.joins import lookup_join
 from basketry.sources.scratch import Stored, store
@@ -63,7 +64,7 @@ def annotate(rows: DataFrame, function: Callable[..., Sequence], schema: str, te
 
 def wrapped(documents: DataFrame, id_column: str, **keys: Column) -> DataFrame:
     """``id``, further keys, and each whole row as the struct ``document``, where no join can clash with its names."""
-    columns = (F.col("`" + name.replace("`", "``") + "`") for name in documents.columns)
+    columns = (F.col(quoted(name)) for name in documents.columns)
     keyed = (key.alias(name) for name, key in {"id": F.col(id_column).cast("bigint"), **keys}.items())
     return documents.select(*keyed, F.struct(*columns).alias("document")).where("id IS NOT NULL")
 
