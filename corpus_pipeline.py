@@ -14,16 +14,16 @@ from basketry.llm.mixing import apply_mix, plan_mix
 from basketry.llm.near_dedup import drop_near_duplicates
 from basketry.llm.pii import mask_personal_data
 from basketry.llm.queries import cycling_weights
-from basketry.sources.scratch import new_folder, store_table
+from basketry.sources.scratch import new_folder, store_table, workspace
 from basketry.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are likelier not to be in their best language than to be in it.
+    """Drop texts that are null, have no letter, or are in no known language with a probability of 0.65.
 
     The languages are learned from the documents that state theirs. If none does, none is known and nothing stays.
     """
-    return keep_languages(docs, fit_language_model(docs), min_score=0.5)
+    return keep_languages(docs, fit_language_model(docs), min_score=0.65)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), new_folder(spark, name)).frame
-    return docs
+    """Apply the stages to the documents. Each result is written as Parquet and read back; only the last is kept."""
+    docs, (*earlier, (name, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with workspace(spark) as space:
+        for _, stage in earlier:
+            docs = space.store(stage(spark, docs, sf_dir)).frame
+        return store_table(last(spark, docs, sf_dir), new_folder(spark, name)).frame
