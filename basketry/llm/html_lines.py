@@ -61,6 +61,8 @@ class Element:
     # The nearest layout element that holds several lines. Lines with the same one stand together.
     container: Element | None = None
     lines: int = 0
+    chars: int = 0
+    has_headline: bool = False
 
 
 class Line(NamedTuple):
@@ -132,6 +134,10 @@ class _Reader:
         self._end_line()
         self._close_from(1)
         for element in self._elements:
+            # Whatever a wrapper is called, it is no furniture if it holds a headline and most of the text.
+            is_wrapper = element.tag in _LAYOUT and element.has_headline and element.lines > 2
+            if is_wrapper and 2 * element.chars > self._open[0].chars:
+                element.is_furniture = False
             element.is_furniture |= element.parent.is_furniture
             in_article = element.content is not None and element.content.tag == "article"
             holds_lines = element.tag in _LAYOUT and element.lines > 1 and not in_article
@@ -165,12 +171,14 @@ class _Reader:
         while len(self._open) > depth:
             element = self._open.pop()
             element.parent.lines += element.lines
+            element.parent.chars += element.chars
+            element.parent.has_headline |= element.has_headline or element.tag == "h1"
             self._open_tags[element.tag] -= 1
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             block = self._open[-1].block
-            block.lines += 1
+            block.lines, block.chars = block.lines + 1, block.chars + len(text)
             self._lines.append(Line(text, block, 2 * self._linked > len(text)))
         self._parts, self._linked, self._after_break = [], 0, False
 

@@ -45,15 +45,15 @@ def main_text(page: str, window_lines: int = 3, surge_chars: int = 100) -> str:
     if not stretches:
         return ""
     surge = min(surge_chars, max(peak for peak, _ in stretches))
-    titled = _titled([stretch for _, stretch in stretches])
+    headlines = _headlines([stretch for _, stretch in stretches])
     scores = {
-        number: sum(map(_length, stretch)) * (_HEADLINE_FACTOR if number in titled else 1)
+        number: sum(map(_length, stretch)) * (_HEADLINE_FACTOR if number in headlines else 1)
         for number, (peak, stretch) in enumerate(stretches)
-        if peak >= surge or number in titled
+        if peak >= surge or number in headlines
     }
     main = max(scores, key=scores.get)
     kept = {number for number in scores if _continues(stretches[number][1][0], stretches[main][1][0])}
-    kept |= titled if main in titled else set()
+    kept.add(headlines.get(main, main))
     return "\n\n".join(line.text for number in sorted(kept) for line in stretches[number][1])
 
 
@@ -90,13 +90,16 @@ def _stretches(lines: list[Line | None], window: int) -> Iterator[tuple[int, lis
             yield max(blocks[start] for start in starts), lines[starts[0] + window - 1 : starts[-1] + 1]
 
 
-def _titled(stretches: list[list[Line]]) -> set[int]:
-    """The stretch with the headline, and the one after it if the headline stands nearly alone."""
-    for number, stretch in enumerate(stretches):
-        if any(line.element.tag == "h1" for line in stretch):
-            stands_alone = not any(line.element.tag == "p" for line in stretch) and len(stretch) <= 2
-            return {number, number + 1} if stands_alone and number + 1 < len(stretches) else {number}
-    return set()
+def _headlines(stretches: list[list[Line]]) -> dict[int, int]:
+    """For each stretch under a headline, the one that holds it. A headline alone belongs to paragraphs that follow."""
+    tags = [{line.element.tag for line in stretch if not line.is_links} for stretch in stretches]
+    headlines = {}
+    for number, own in enumerate(tags):
+        if "h1" in own and ("p" in own or len(stretches[number]) > 2):
+            headlines[number] = number
+        elif "p" in own and number and "h1" in tags[number - 1] and number - 1 not in headlines:
+            headlines[number] = number - 1
+    return headlines
 
 
 def _continues(line: Line, main: Line) -> bool:

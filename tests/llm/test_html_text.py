@@ -19,6 +19,8 @@ LAYOUTS = {
     f'<div class="side-bar">{NOTICE}</div></div><div class="comments">{COMMENTS}</div><form>{NOTICE}</form>',
     "unnamed": f"<div>{MENU}</div><div>{NOTICE}</div><div>{ARTICLE}</div><div>{COMMENTS}</div><div>{NOTICE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{NOTICE}<tr><td>{NOTICE}</table>",
+    "wrapper named after its sidebar": f'<div class="sidebar-layout"><div>{ARTICLE}</div><div>{NOTICE}</div></div>',
+    "site name as a headline": f"<div><h1>Site</h1>{MENU}</div><div>{NOTICE}</div><div>{ARTICLE}</div><div>{COMMENTS}",
     "all in a form": f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
     "menu never closed": f"<nav>{MENU}<article>{ARTICLE}",
     "advert inside": "<article>" + ARTICLE.replace("<p>Short", f'<div class="ad"><p>{NOTICE}</p></div><p>Short'),
