@@ -15,7 +15,7 @@ from basketry.operators import joins, pairs, rules
 from basketry.sources import scratch
 from tests.compare import assert_scalable_plan
 
-# Tasks may fail once, and the time zone is not UTC so that a shifted date shows. The last two shorten the warm-up.
+# Tasks may fail once, and the time zone is not UTC so that a shifted date shows.
 _SETTINGS = {
     "spark.master": "local[4,2]",
     "spark.ui.enabled": "false",
@@ -23,6 +23,10 @@ _SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "America/Los_Angeles",
+    # The rest saves time on thousands of tiny jobs and changes no plan.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
