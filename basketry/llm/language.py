@@ -159,9 +159,9 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 def _sample(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
     """lang, place (within the language) and the n-gram counts of each sampled text and of its excerpts."""
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    places = drawn.select("lang", "draw", place.alias("place")).where(F.col("place") <= training.per_language)
-    chosen = places.distinct().orderBy("place", "lang").limit(training.sample_size)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    places = drawn.select("lang", "draw").distinct().withColumn("place", place)
+    chosen = places.where(F.col("place") <= training.per_language).orderBy("place", "lang").limit(training.sample_size)
     texts = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "place"])
     excerpts = (
         f"substring(text, 1 + int(pmod(xxhash64(draw, {chars}), greatest(length(text) - {chars}, 1))), {chars})"
