@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry.llm import arrays
 from basketry.llm.alignment import MATCH, align
 from basketry.llm.corpus import identified_texts, map_slices, text_of, wrapped
-from basketry.operators.joins import lookup_join
+from basketry.operators.joins import fanout_join, lookup_join
 from basketry.sources.scratch import Stored, Workspace, checkpoint, store, workspace
 
 # Added to the size of the corpus, so that in a handful of documents not every word looks common.
@@ -147,8 +147,8 @@ def _word_counts(texts: DataFrame, vocabulary: _KeyFilter) -> DataFrame:
 
 
 def _seeds(space: Workspace, items: Stored, texts: DataFrame, rule: LeakRule) -> DataFrame:
-    """gram, item, length (of the item) and place (in it) of every seed."""
-    places = items.frame.selectExpr("item", "size(words) AS length", "posexplode(arrays_zip(words, grams)) AS (place, at)")
+    """gram, item, length (of the item) and first_place and last_place (in it) of every seed."""
+    places = items.frame.selectExpr("*", "size(words) AS length", "posexplode(arrays_zip(words, grams)) AS (place, at)")
     places = places.selectExpr("item", "length", "place", "at.words AS word", "at.grams AS gram")
     vocabulary = _KeyFilter.of(places.select("word"), items.measures["words"])
     counts = space.store(_word_counts(texts, vocabulary), words="sum(n)")
@@ -160,7 +160,8 @@ def _seeds(space: Workspace, items: Stored, texts: DataFrame, rule: LeakRule) ->
     log_chance = F.sum(log_share).over(along.rowsBetween(0, rule.seed_words - 1)) + F.expr("ln(coalesce(holders, 1))")
     starts_stretch = F.expr(f"place = 0 OR place + {rule.least_words} <= length")
     rarest_ahead = F.when(starts_stretch, F.min("log_chance").over(along.rowsBetween(0, stretch)))
-    limit = F.greatest(F.max("rarest_ahead").over(along.rowsBetween(-stretch, 0)), F.lit(math.log(rule.max_seed_chance)))
+    rarest_around = F.max("rarest_ahead").over(along.rowsBetween(-stretch, 0))
+    limit = F.greatest(rarest_around, F.lit(math.log(rule.max_seed_chance)))
     return (
         places.withColumn("log_chance", log_chance)
         .where(f"place + {rule.seed_words} <= length")
@@ -185,7 +186,7 @@ def _passages(space: Workspace, texts: DataFrame, seeds: Stored, rule: LeakRule)
 
     hits = space.store(map_slices(texts, probe, "id bigint, position bigint, gram bigint")).frame
     nearby = F.expr("floor((position - first_place) / length)").alias("stretch")
-    passages = lookup_join(hits, seeds, ["gram"]).groupBy("id", "item", nearby)
+    passages = fanout_join(hits, seeds, ["gram"]).groupBy("id", "item", nearby)
     return passages.agg(
         F.expr("greatest(min(position - last_place - length div 2), 0) AS start"),
         F.expr("max(position - first_place + length + length div 2) AS end"),

@@ -82,8 +82,8 @@ def plan_mix(
         rounded = functools.reduce(DataFrame.unionByName, settled, _duels(pending, seed, len(settled)))
         # The last survivor of a source has no partner, and goes to the nearer whole number.
         rounded = rounded.withColumn("copies", F.expr(f"whole + bigint(2 * parts > size * {_PARTS_PER_WORD})"))
-        plan = rounded.selectExpr("id", "size", "source_size", "target", "copies * size AS taken", "copies", "fingerprint")
-        return checkpoint(plan).withColumnRenamed("id", id_column)
+        figures = ("size", "source_size", "target", "copies * size AS taken", "copies")
+        return checkpoint(rounded.selectExpr("id", *figures, "fingerprint")).withColumnRenamed("id", id_column)
 
 
 def apply_mix(

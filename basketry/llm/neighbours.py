@@ -85,7 +85,7 @@ def nearest_neighbours(
     tile = ("length", "shard", "block")
     rows = dealt(indexed, "shard", shards, "block", blocks).unionByName(dealt(asked, "block", blocks, "shard", shards))
     tiles = rows.repartition(shuffle_width(rows), *tile).groupBy(*tile)
-    found = tiles.applyInArrow(lambda table: _search_tile(table, k, hashing), "query_id bigint, id bigint, score double")
+    found = tiles.applyInArrow(lambda both: _search_tile(both, k, hashing), "query_id bigint, id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score")
     return ranked.where(F.col("rank") <= k)

@@ -205,7 +205,8 @@ def _find(texts: pa.Array, min_score: float) -> list[list[Span]]:
     suspects = texts.take(rows)
     for recogniser in RECOGNISERS:
         for row in rows.filter(pc.match_substring_regex(suspects, recogniser.hint)).to_pylist():
-            found[row] += (span for span in recogniser.spans(texts[row].as_py()) if span.base or span.score >= min_score)
+            confirmed = recogniser.spans(texts[row].as_py())
+            found[row] += (span for span in confirmed if span.base or span.score >= min_score)
     return [list(_uncovered(spans)) for spans in found]
 
 

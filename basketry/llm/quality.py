@@ -86,10 +86,12 @@ def fit_quality_model(
     training, key = training or QualityTraining(), F.col(id_column).alias("id")
     known = labels.select(key, F.col(label_column).cast("double").alias("label")).where("label IN (0, 1)")
     known = known.groupBy("id").agg(F.avg("label").alias("label")).join(documents.select(key), "id", "semi")
-    chosen = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "id")).orderBy("draw").limit(training.sample_size)
+    drawn = known.withColumn("draw", F.xxhash64(F.lit(training.seed), "id"))
+    chosen = drawn.orderBy("draw").limit(training.sample_size)
     inputs = F.struct(text_of(text_column).alias("text"), _metadata_hashes(documents, metadata).alias("metadata"))
     examples = documents.select(key, inputs.alias("inputs")).join(F.broadcast(chosen), "id")
-    examples = examples.groupBy("draw", "label").agg(F.max("inputs").alias("inputs")).select("draw", "label", "inputs.*")
+    examples = examples.groupBy("draw", "label").agg(F.max("inputs").alias("inputs"))
+    examples = examples.select("draw", "label", "inputs.*")
 
     def featurise(rows: pa.RecordBatch) -> tuple:
         hashed, statistics = text_features(rows["text"], rows["metadata"])

@@ -33,4 +33,5 @@ def repetitive_documents() -> list[tuple]:
         *[None, "", " \n ", "short", "short"],
     ]
     random.Random(5).shuffle(texts)
-    return [*((7 * number - 90, text) for number, text in enumerate(texts)), (None, passage), *[(2**40, prose(6, 30))] * 2]
+    numbered = [(7 * number - 90, text) for number, text in enumerate(texts)]
+    return [*numbered, (None, passage), *[(2**40, prose(6, 30))] * 2]

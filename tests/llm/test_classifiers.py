@@ -47,7 +47,7 @@ def test_the_lasso_penalty_zeroes_weights_and_partitioning_changes_nothing(corpu
 
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(corpus, language_model):
-    documents = corpus([(1, None), (1, ""), (None, "12 ?! \U0001f34b́"), (2, "kilo mulo"), (3, "дане")])
+    documents = corpus([(1, None), (1, ""), (None, "12 ?! \U0001f34b\u0301"), (2, "kilo mulo"), (3, "дане")])
     judged = identify_language(documents, language_model).where("lang_pred = 'und' AND score = 0")
     assert_rows(judged.select("doc_id"), [(1,), (1,), (None,)])
     assert_rows(keep_languages(documents, language_model), documents.where("doc_id > 1").collect())

@@ -42,7 +42,7 @@ def test_the_longer_surge_wins_on_a_page_without_any_mark():
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
-    page = '<P title="a>b"> 1 < 2 &amp;lt;\n&#233;&nbsp;&#x1F34B; wo<b>rd</b><br>next <a href=x>link</a><i hidden>no</i>'
+    page = '<P alt="a>b"> 1 < 2 &amp;lt;\n&#233;&nbsp;&#x1F34B; wo<b>rd</b><br>next <a href=x>link</a><i hidden>no</i>'
     assert main_text(page) == "1 < 2 &lt; é \U0001f34b word next link"
 
 

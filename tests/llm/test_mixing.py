@@ -50,7 +50,8 @@ def test_sources_come_within_half_a_document_of_their_targets(corpus, monkeypatc
 
 def test_the_plan_takes_effect_on_whole_rows(corpus):
     long = "w " * 100_000
-    documents = corpus([(1, long, "up"), (1, long, "up"), (1, long, "out"), (2, long, "unlisted"), (3, "", "up")], SOURCED)
+    rows = [(1, long, "up"), (1, long, "up"), (1, long, "out"), (2, long, "unlisted"), (3, "", "up")]
+    documents = corpus(rows, SOURCED)
     mixed = apply_mix(documents, plan_mix(documents, {"up": 1, "out": 0}))
     assert mixed.columns == [*documents.columns, "copy_no"]
     assert_rows(mixed.select("doc_id", "source", "size", "copy_no"), [(1, "up", "mine", copy) for copy in (1, 2, 3, 4)])
