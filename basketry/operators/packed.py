@@ -119,7 +119,8 @@ class PackedBaskets:
 
 def mine_packed(baskets: Baskets, shortlist: Stored, max_length: float) -> Levels:
     """``by``, itemset, support_count, support for the frequent itemsets, as far as their candidates fit into a task."""
-    if not shortlist.broadcastable or not all(isinstance(field.dataType, AtomicType) for field in shortlist.frame.schema):
+    is_plain = all(isinstance(field.dataType, AtomicType) for field in shortlist.frame.schema)
+    if not is_plain or not shortlist.broadcastable:
         return NO_LEVELS
     vocabulary = shortlist.frame.drop("mentions").toArrow()
     if len(vocabulary) == 0:

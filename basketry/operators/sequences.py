@@ -18,8 +18,8 @@ def frequent_sequences(rows: DataFrame, key: str, time: str, threshold: Threshol
     """pattern, support_count, support, confidence from long-form rows (``key``, ``time``, item).
 
     A key's history holds the distinct items of each of its times. It contains a pattern, a list of two or more sorted
-    sets of any sizes, if these lie within times that strictly ascend. Confidence compares a pattern's count with that of
-    the pattern without its last set. Rows with a null are ignored.
+    sets of any sizes, if these lie within times that strictly ascend. Confidence compares a pattern's count with that
+    of the pattern without its last set. Rows with a null are ignored.
 
     Histories are cut down to the frequent items first, so that even a very busy key is bounded by the times there are.
     Spark's PrefixSpan does the rest.
@@ -36,7 +36,8 @@ def frequent_sequences(rows: DataFrame, key: str, time: str, threshold: Threshol
     miner = PrefixSpan(minSupport=share, maxPatternLength=_ANY_LENGTH)
     found = miner.findFrequentSequentialPatterns(histories.spread(histories.measures["pairs"]))
     patterns = store(found.selectExpr("transform(sequence, items -> sort_array(items)) AS pattern", "freq"))
-    longer = patterns.frame.where("size(pattern) > 1").selectExpr("*", "slice(pattern, 1, size(pattern) - 1) AS earlier")
+    longer = patterns.frame.where("size(pattern) > 1")
+    longer = longer.selectExpr("*", "slice(pattern, 1, size(pattern) - 1) AS earlier")
     return lookup_join(longer, patterns.select("pattern AS earlier", "freq AS earlier_count"), ["earlier"]).selectExpr(
         "pattern", "freq AS support_count", f"freq / {holders.count}L AS support", "freq / earlier_count AS confidence"
     )

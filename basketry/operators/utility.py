@@ -30,8 +30,9 @@ def high_utility_itemsets(rows: DataFrame, key: str, min_share: Fraction | float
     members = rows.where("item IS NOT NULL AND value >= 0").groupBy(key, "item").agg(F.expr("sum(value) AS value"))
     gathered = members.groupBy(key).agg(F.expr("sort_array(collect_list(struct(item, value))) AS members"))
     later = "aggregate(slice(members.value, place + 2, size(members)), 0L, (total, value) -> total + value)"
+    rest = f"transform(members, (own, place) -> struct(own.item, own.value, {later} AS later)) AS rest"
     baskets = store(
-        gathered.selectExpr(f"transform(members, (own, place) -> struct(own.item, own.value, {later} AS later)) AS rest"),
+        gathered.selectExpr(rest),
         total=f"sum((rest[0].value + rest[0].later)::{_SUM})",
         pairs="sum(pow(size(rest), 2))",
     )

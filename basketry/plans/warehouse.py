@@ -47,7 +47,8 @@ def order_line_attribute_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules between the attributes of order lines. Lines that agree in all of them are counted first and mined once."""
     lines = read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey", "l_returnflag", "l_linestatus")
     parts = read_lookup(spark, sf_dir, "part", F.expr("p_partkey AS l_partkey"), "p_type")
-    orders = read_lookup(spark, sf_dir, "orders", F.expr("o_orderkey AS l_orderkey"), "o_orderpriority", "o_orderstatus")
+    order_key = F.expr("o_orderkey AS l_orderkey")
+    orders = read_lookup(spark, sf_dir, "orders", order_key, "o_orderpriority", "o_orderstatus")
     joined = lookup_join(lines, parts, ["l_partkey"], "left")
     joined = lookup_join(joined, orders, ["l_orderkey"], "left", keys_from=lines)
     combinations = checkpoint(joined.groupBy(*_ATTRIBUTES).agg(F.expr("count(*) AS lines")))

@@ -37,8 +37,9 @@ class StrategyComparison:
         if batch.isEmpty():
             log.info("batch %d is empty", batch_id)
             return
-        found = (mine_rules(batch, *self._limits, name).select(F.lit(name).alias("strategy"), "*") for name in STRATEGIES)
-        rules = store_table(reduce(DataFrame.union, found), batch_folder(f"{self._folder}/rules", batch_id), "overwrite")
+        found = {name: mine_rules(batch, *self._limits, name) for name in STRATEGIES}
+        labelled = reduce(DataFrame.union, (found[name].select(F.lit(name).alias("strategy"), "*") for name in found))
+        rules = store_table(labelled, batch_folder(f"{self._folder}/rules", batch_id), "overwrite")
         finders = F.expr("sort_array(collect_list(strategy)) AS found_by")
         compared = rules.spread(rules.rows).groupBy(*RULE_COLUMNS).agg(finders)
         differing = compared.where(F.col("found_by") != F.lit(sorted(STRATEGIES)))

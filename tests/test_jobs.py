@@ -137,13 +137,14 @@ def test_the_audit_sets_faulty_records_aside(spark, frame, tmp_path):
 def test_rule_lines_are_loaded_as_written_or_set_aside(spark, tmp_path):
     # The damaged lines are made up for the test.
     figures = "\tconfidence=0.750000\tsupport_count=5000000000\tsupport=0.040000"
+    swaps = (("\t", " "), (".", ","), ("0.750000", "nan"), ("=5", "=05"))
     statuses = {
-        "blank": ["", " 　"],
+        "blank": ["", " \u3000"],
         "ambiguous": [f"a -> b -> c{figures}"],
         "bad_items": [f"{sides}{figures}" for sides in ("12, -> c", "b,a -> c", " a -> c", " -> c", "a,c -> c")],
         "bad_figures": [f"a -> c{figures}".replace(*swap) for swap in (("=0.75", "=1.75"), ("5000000000", "0"))],
         "malformed": [
-            *(f"a -> c{figures}".replace(*swap) for swap in (("\t", " "), (".", ","), ("0.750000", "nan"), ("=5", "=05"))),
+            *(f"a -> c{figures}".replace(*swap) for swap in swaps),
             *(f"a -> c{ending}" for ending in ("", figures[:-1], f"{figures} x", f"{figures}d -> e{figures}")),
             f"a,c{figures}",
             "a,c\tcount=3\tsupport=0.250000",

@@ -65,7 +65,8 @@ def test_finished_levels_are_kept_when_candidates_outgrow_a_task(basket_frame, m
 def test_one_full_pattern_is_not_expanded_into_all_its_subsets(frame, monkeypatch):
     sizes, aggregate = [], GroupedData.agg
     monkeypatch.setattr(GroupedData, "agg", lambda rows, *how: sizes.append(rows._df.count()) or aggregate(rows, *how))
-    patterns = frame([(5, 2**16 - 1, 1), *((5, 1 << bit, 9) for bit in range(16))], "min_count int, held int, weight int")
+    rows = [(5, 2**16 - 1, 1), *((5, 1 << bit, 9) for bit in range(16))]
+    patterns = frame(rows, "min_count int, held int, weight int")
     assert horizontal._frequent_subsets(patterns, ["min_count"], 16).count() == 17
     assert sum(sizes) < 1000
 

@@ -21,7 +21,8 @@ def labelled_baskets(seed: int, count: int) -> list[tuple]:
 
 
 def as_scans(frame, *tables) -> list:
-    return [frame([(key, *scan) for key, items in enumerate(rows) for scan in enumerate(items)], SCANS) for rows in tables]
+    scans = ([(key, *scan) for key, items in enumerate(baskets) for scan in enumerate(items)] for baskets in tables)
+    return [frame(rows, SCANS) for rows in scans]
 
 
 def test_the_classifier_is_accurate_and_names_true_confidences(spark, frame, tmp_path):

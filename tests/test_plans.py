@@ -53,7 +53,8 @@ def test_significant_rules_are_a_part_of_the_confident_ones(spark, medium):
 def test_purchase_sequences_equal_growing_every_pattern(spark, small):
     days = """SELECT shopper_id, sold_at::DATE AS sold, list(product_id) AS items FROM receipt_rows
               WHERE shopper_id NOT NULL AND sold_at NOT NULL AND product_id NOT NULL GROUP BY ALL"""
-    histories = [row[0] for row in duck(small, f"SELECT list(items ORDER BY sold) FROM ({days}) GROUP BY shopper_id")[1]]
+    in_order = f"SELECT list(items ORDER BY sold) FROM ({days}) GROUP BY shopper_id"
+    histories = [history for (history,) in duck(small, in_order)[1]]
     expected = brute.sequences(histories, max(10, math.ceil(0.05 * len(histories))))
     assert expected
     assert_rows(receipts.shopper_purchase_sequences(spark, small), expected)

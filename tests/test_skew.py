@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import affinity, components
+from basketry.operators import components
 from basketry.operators.affinity import linked_groups
 from basketry.operators.joins import fanout_join, lookup_join, pairs_within, with_rank
 from basketry.operators.pairs import PairCounter

@@ -112,7 +112,8 @@ def test_a_month_old_file_that_lands_late_is_mined_exactly_once(spark, tmp_path,
         else:
             pq.write_table(pa.table({"items": [[item]]}), inbox / item)
         os.utime(inbox / item, (0, time.time() - days_old * 86_400))
-        mine_file_stream(spark, str(inbox), MiningTask(1), f"{tmp_path}/state", outputs, source_format).awaitTermination()
+        query = mine_file_stream(spark, str(inbox), MiningTask(1), f"{tmp_path}/state", outputs, source_format)
+        query.awaitTermination()
     mined = read_batches(spark, outputs.table, ITEMSETS.schema).select("batch_id", "itemset")
     assert_rows(mined, [(0, ["fresh"]), (1, ["late"]), (2, ["next"])])
 

@@ -88,7 +88,8 @@ def test_unlabelled_rows_lower_the_confidence_of_class_rules(run):
 def test_a_class_too_small_for_itemsets_still_counts_against_the_others(run):
     rows = [(1, 1.0, "x")] * 10 + [(1, 0.0, "y")] * 4 + [(0, 0.0, "y"), (1, 1.0, None)]
     own = [("x", itemset, 10, 1.0, 0, None) for itemset in (["feat_2"], ["feat_1", "feat_2"])]
-    assert_rows(run(features.class_contrast_itemsets, product_features=rows), [*own, ("x", ["feat_1"], 10, 1.0, 4, 1.0)])
+    found = run(features.class_contrast_itemsets, product_features=rows)
+    assert_rows(found, [*own, ("x", ["feat_1"], 10, 1.0, 4, 1.0)])
 
 
 def test_the_sweep_counts_what_each_setting_would_give(run):
