@@ -58,12 +58,24 @@ class _SuffixMatcher:
         spans, sources, covered = [spans_between(order[:0], order[:0])], [order[:0]], np.zeros(len(records), bool)
         for portion in arrays.portions(weights, _SUFFIXES_AT_ONCE):
             chosen = order[parts[portion.start] : parts[portion.stop]]
-            found = self._match_pieces(records.take(chosen))
+            is_crowded = weights[portion].sum() > 8 * _SUFFIXES_AT_ONCE
+            found = (self._match_distinct if is_crowded else self._match_pieces)(records.take(chosen))
             spans.append(found.spans)
             sources.append(chosen[found.sources])
             covered[chosen] = found.covered
         return Matches(np.concatenate(spans), np.concatenate(sources), covered)
 
+    def _match_distinct(self, pieces: np.ndarray) -> Matches:
+        """Equal pieces of one document have equal matches, so a long periodic text needs only a few suffixes."""
+        starts, pieces["start"] = pieces["start"].copy(), 0
+        distinct, twins = np.unique(pieces.view(f"V{pieces.itemsize}"), return_inverse=True)
+        found = self._match_pieces(distinct.view(self.record))
+        offsets = np.searchsorted(found.sources, np.arange(len(distinct) + 1))
+        counts = np.diff(offsets)[twins]
+        spans, sources = found.spans[arrays.ranges(offsets[twins], counts)], np.repeat(np.arange(len(pieces)), counts)
+        spans["start"] += starts[sources]
+        return Matches(spans, sources, found.covered[twins])
+
     def _match_pieces(self, pieces: np.ndarray) -> Matches:
         counts = pieces["suffixes"].astype(np.int64)
         offsets = arrays.offsets_of(counts)

@@ -45,6 +45,12 @@ def test_dense_repeats_in_many_shards(corpus, monkeypatch, remove, length):
     assert_rows(remove(corpus(documents), length), DEFINITIONS[remove](documents, length))
 
 
+def test_megabytes_of_one_syllable(corpus):
+    documents = [(1, "la " * 700_000), (2, "Oh, " + "la " * 900_000 + "the end. " + "la " * 20)]
+    removed = remove_repeated_bytes(corpus(documents)).select("doc_id", "spans")
+    assert_rows(removed, [(1, []), (2, [(3, 2_700_004), (2_700_012, 2_700_073)])])
+
+
 def test_matches_do_not_cross_documents_and_bytes_may_repeat_within_one(corpus):
     documents = [(1, "abc"), (2, "def"), (3, "abcdef"), (4, "xyzwxyzw"), (5, "abcdé")]
     kept = remove_repeated_bytes(corpus(documents), 4).selectExpr("doc_id", "string(kept)")
