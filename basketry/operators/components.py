@@ -30,11 +30,10 @@ def component_roots(links: Stored) -> Stored:
     with workspace(links.frame.sparkSession) as space:
         for step in count():
             tasks = max(1, math.ceil(links.rows / LINKS_PER_TASK))
-            local = _local_roots(links.frame.repartition(tasks, "first", "second"), seed=step)
             if tasks == 1:
-                last = store(local)
+                last = store(_local_roots(links.frame.repartition(1), seed=step))
                 return last if roots is None else store(_follow(roots, last))
-            local = space.store(local).frame
+            local = space.store(_local_roots(links.frame.repartition(tasks, "first", "second"), seed=step)).frame
             lowest = F.expr(f"min(struct(xxhash64({step}, root), root)).root AS root")
             merged = space.store(local.groupBy("item").agg(lowest))
             roots = merged.frame if roots is None else space.store(_follow(roots, merged)).frame
