@@ -3,6 +3,8 @@
 No bucket is capped and none is expanded into its pairs. Documents with equal sets are merged first. Each of the rest
 is then verified along with the pivot that it shares most buckets with, which settles nearly every bucket, however
 large. The buckets that still hold several components are resolved exactly, in tiles of bounded size.
+
+Keys and shingles grow with the corpus, so their tables are never broadcast.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from basketry.llm import arrays
 from basketry.llm.corpus import identified_texts, join_once, map_slices, wrapped
 from basketry.llm.shingles import TensoredBanding, shingle_sets, spanning_links
 from basketry.operators.components import component_roots
-from basketry.operators.joins import lookup_join
+from basketry.operators.joins import lookup_join, salted_join
 from basketry.sources.scratch import Stored, Workspace, checkpoint, store, workspace
 
 TILE_SIDE_SHINGLES = 500_000
@@ -121,7 +123,7 @@ def _bucket_members(space: Workspace, signed: DataFrame) -> DataFrame:
     halves = signed.selectExpr("id", "n_shingles", "explode(halves) AS half")
     shared = space.store(halves.groupBy("half").count().where("count > 1").select("half"))
     sides = (F.expr(f"collect_list(half) FILTER (WHERE half & 1 = {side}) AS side_{side}") for side in (0, 1))
-    collections = lookup_join(halves, shared, ["half"], "semi").groupBy("id", "n_shingles").agg(*sides)
+    collections = salted_join(halves, shared, ["half"], "semi").groupBy("id", "n_shingles").agg(*sides)
     keyed = (
         space.store(collections.where("size(side_0) > 0 AND size(side_1) > 0"))
         .frame.selectExpr("*", "size(side_0) * size(side_1) AS n_keys", "explode(side_0) AS left_half")
@@ -131,7 +133,7 @@ def _bucket_members(space: Workspace, signed: DataFrame) -> DataFrame:
     # One number that orders by n_keys and names the document keeps this a hash aggregation.
     pivot = F.expr("max(shiftleft(bigint(n_keys), 48) + shiftrightunsigned(xxhash64(id), 16)) AS pivot")
     buckets = keyed.groupBy("bucket").agg(pivot, F.expr("count(*) AS n")).where("n > 1").drop("n")
-    members = lookup_join(keyed, space.store(buckets), ["bucket"])
+    members = salted_join(keyed, space.store(buckets), ["bucket"])
     is_pivot = "shiftleft(pivot, 16) = shiftleft(shiftrightunsigned(xxhash64(id), 16), 16) AS is_pivot"
     return space.store(members.selectExpr("bucket", "id", "n_shingles", "pivot", is_pivot)).frame
 
@@ -186,7 +188,7 @@ class _Linker:
         shingles = shingles.selectExpr("id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
         spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses"))
         crossing = self.space.store(spread.where("crosses").select("shingle"))
-        counts = lookup_join(shingles, crossing, ["shingle"], "semi").groupBy("id", "size").count()
+        counts = salted_join(shingles, crossing, ["shingle"], "semi").groupBy("id", "size").count()
         return self.space.store(counts.where(f"100 * count >= {self.percent} * bigint(size)").select("id"))
 
     def _verify(self, groups: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ class _Linker:
         own_column = "transform(sequence(0, height - 1), r -> bigint(r) * width + pmod(hash(id), width))"
         own_row = "transform(sequence(0, width - 1), c -> pmod(xxhash64(id), height) * width + c)"
         tile = f"explode(if(probing, array_union({own_column}, {own_row}), {own_column})) AS tile"
-        dealt = lookup_join(groups.select("pivot", "id", "component", "probing", *sides), self.sets, ["id"])
+        dealt = salted_join(groups.select("pivot", "id", "component", "probing", *sides), self.sets, ["id"])
 
         def link(members: pa.Table) -> pa.Table:
             members = members.sort_by("id")
