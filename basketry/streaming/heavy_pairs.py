@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.functions.thresholds import Threshold
 from basketry.operators.baskets import Baskets
 from basketry.operators.mining import mine
+from basketry.operators.support import ItemsetCounter
 from basketry.sources.snapshots import SnapshotTable
 from basketry.streaming.source import payload_items, start
 
-# The row without items counts all baskets. ``since`` is the number of baskets that came before a pair's entry.
-_SCHEMA = "item_a string, item_b string, estimated_count bigint, since bigint"
+# A row is a pair, a ``waiting`` basket, or else the count of the baskets that the pairs stand for. ``since`` is the
+# number of baskets that came before a pair's entry.
+_SCHEMA = "item_a string, item_b string, estimated_count bigint, since bigint, waiting array<string>"
 _ERROR_SPENT_IN_BATCHES = 0.75
 
 
@@ -23,6 +27,9 @@ class HeavyPairs:
     The error is spent in two places. A batch reports only the pairs that reach a small share of its own baskets,
     which rules out most items before any pair is counted. And a pair leaves the summary when its count falls below
     a smaller share of the baskets since it entered, which keeps the summary's size logarithmic in the stream's.
+
+    Baskets wait until there are enough for that share to rule anything out, or a small batch would enter every pair
+    of a giant basket. Answers count the waiting ones exactly.
     """
 
     def __init__(self, spark: SparkSession, folder: str, error: float) -> None:
@@ -38,18 +45,22 @@ class HeavyPairs:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch to the summary as it stood before it."""
-        baskets = Baskets(batch)
-        if not baskets.count:
+        summary, threshold = self._table.read(before=batch_id), Threshold(self._error * _ERROR_SPENT_IN_BATCHES)
+        baskets = Baskets(batch.select("items").union(_waiting(summary)))
+        if threshold.count(baskets.count) < 2:
+            arrived = batch.where("size(items) > 0").selectExpr("items AS waiting")
+            self._table.write(summary.unionByName(arrived, allowMissingColumns=True), batch_id)
             return
-        summary = self._table.read(before=batch_id)
         before = _basket_count(summary)
-        mined = mine(baskets, Threshold(self._error * _ERROR_SPENT_IN_BATCHES), max_length=2)
+        mined = mine(baskets, threshold, max_length=2)
         pairs = mined.itemsets.frame.where("size(itemset) = 2")
         pairs = pairs.selectExpr("itemset[0]", "itemset[1]", "support_count", f"{before}L")
         total = batch.sparkSession.range(0, 1, 1, 1).selectExpr("null", "null", f"{baskets.count}L", "0L")
         share = self._error * (1 - _ERROR_SPENT_IN_BATCHES)
         merged = (
-            summary.union(pairs)
+            summary.where("waiting IS NULL")
+            .drop("waiting")
+            .union(pairs)
             .union(total)
             .groupBy("item_a", "item_b")
             .agg(F.expr("sum(estimated_count) AS estimated_count"), F.expr("min(since) AS since"))
@@ -62,11 +73,24 @@ class HeavyPairs:
         if not self._error < min_support <= 1:
             raise ValueError(f"the support must lie above the error {self._error} and at most at 1, not {min_support}")
         summary = self._table.read()
-        baskets = _basket_count(summary)
-        heavy = summary.where(f"item_a IS NOT NULL AND estimated_count >= {(min_support - self._error) * baskets!r}D")
-        return heavy.selectExpr("item_a", "item_b", "estimated_count", f"{baskets}L AS basket_count")
+        waiting = Baskets(_waiting(summary))
+        baskets = _basket_count(summary) + waiting.count
+        needed = math.ceil((min_support - self._error) * baskets)
+        counts = summary.where("item_a IS NOT NULL").selectExpr("array(item_a, item_b) AS itemset", "estimated_count")
+        if waiting.count:
+            fresh = mine(waiting, Threshold.at_least(needed), max_length=2).itemsets.frame
+            counter = ItemsetCounter(counts.select("itemset").union(fresh.select("itemset")))
+            counts = counts.union(counter.count(waiting.frame).frame.where("size(itemset) = 2"))
+            counts = counts.groupBy("itemset").agg(F.expr("sum(estimated_count) AS estimated_count"))
+        return counts.where(f"estimated_count >= {needed}").selectExpr(
+            "itemset[0] AS item_a", "itemset[1] AS item_b", "estimated_count", f"{baskets}L AS basket_count"
+        )
+
+
+def _waiting(summary: DataFrame) -> DataFrame:
+    return summary.where("waiting IS NOT NULL").selectExpr("waiting AS items")
 
 
 def _basket_count(summary: DataFrame) -> int:
-    total = summary.where("item_a IS NULL").first()
+    total = summary.where("item_a IS NULL AND waiting IS NULL").first()
     return total.estimated_count if total else 0

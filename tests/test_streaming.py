@@ -203,3 +203,11 @@ def test_heavy_pairs_keep_their_bounds_with_few_counters(spark, tmp_path):
     assert (first, second, baskets) == ("a", "b", total)
     assert truth["a", "b"] - 0.02 * total <= estimate <= truth["a", "b"]
     assert spark.read.parquet(f"{tmp_path}/summary/version=2").where("item_a IS NOT NULL").count() == 2
+
+
+def test_a_giant_basket_in_a_small_batch_adds_no_pair_to_the_summary(spark, basket_frame, tmp_path):
+    summary = HeavyPairs(spark, str(tmp_path), error=0.02)
+    summary.update(basket_frame([["0", "1"]] * 20 + [["z"]] * 80), 0)
+    summary.update(basket_frame([list(map(str, range(2000))), *[["x", "y"]] * 15]), 1)
+    assert_rows(summary.pairs(0.1), [("0", "1", 21, 116), ("x", "y", 15, 116)])
+    assert spark.read.parquet(f"{tmp_path}/summary/version=1").where("item_a IS NOT NULL").count() == 1
