@@ -31,7 +31,7 @@ class QualityTraining:
     steps: int = 500
     batch_size: int = 128
     learning_rate: float = 0.1
-    l2: float = 0.005
+    l2: float = 0.001
     seed: int = 0
 
 
