@@ -11,7 +11,7 @@ from basketry.jobs.mine import MiningTask, mine_text_files, mine_wide_csv
 from basketry.operators.baskets import Baskets, clean_baskets, parse_baskets
 from basketry.operators.features import feature_baskets
 from basketry.operators.mining import frequent_itemsets, mine, mine_rules
-from basketry.operators.supplied import association_rules, contradictory_itemsets
+from basketry.operators.supplied import association_rules
 from basketry.sources.inputs import read_text_baskets
 from basketry.streaming.mining import Outputs, mine_file_stream, mine_stream
 from basketry.streaming.source import read_stream
@@ -26,7 +26,6 @@ __all__ = [
     "Threshold",
     "association_rules",
     "clean_baskets",
-    "contradictory_itemsets",
     "feature_baskets",
     "frequent_itemsets",
     "mine",

@@ -22,13 +22,19 @@ _STATES_FIGURES = "support_count IS NOT NULL AND abs(support) < double('Infinity
 
 
 def association_rules(
-    itemsets: DataFrame, min_confidence: float, *, by: Sequence[str] = (), strip: bool = True, ordered: bool = False
+    itemsets: DataFrame,
+    min_confidence: float,
+    *,
+    by: Sequence[str] = (),
+    strip: bool = True,
+    ordered: bool = False,
+    rejects: str | None = None,
 ) -> DataFrame:
     """``by``, antecedent, consequent, confidence, support_count, support for the rules that reach the confidence.
 
     Any table of itemset, support_count and support will do. Items may be unsorted, null or repeated, and text items
     are stripped unless ``strip`` is off. Rows without items or finite figures are ignored. A repeated itemset counts
-    once if its figures agree; otherwise it is set aside with a warning, and ``contradictory_itemsets`` lists it.
+    once if its figures agree; otherwise it is set aside with a warning, and listed in the new folder ``rejects``.
 
     Either side of a rule may hold several items. A split whose antecedent is not in the table, or has no positive
     support there, is skipped. If ``ordered``, rules are sorted by group, length, antecedent and consequent.
@@ -37,16 +43,13 @@ def association_rules(
     stored = store_itemsets(_reconciled(itemsets, by, strip), set_aside="count_if(is_contradictory)")
     if stored.measures["set_aside"]:
         log.warning("%d itemsets are stated with differing figures and are set aside", stored.measures["set_aside"])
+    if rejects is not None:
+        stored.frame.where("is_contradictory").select(*by, "itemset", "entry_count").write.parquet(rejects)
     usable = stored.where("NOT is_contradictory")
     rules = derive_rules(usable, usable, min_confidence, by).select(*by, *RULE_COLUMNS)
     return RULES.in_order(rules, by) if ordered else rules
 
 
-def contradictory_itemsets(itemsets: DataFrame, *, by: Sequence[str] = (), strip: bool = True) -> DataFrame:
-    """``by``, itemset, entry_count for the itemsets that ``association_rules`` sets aside."""
-    return _reconciled(itemsets, by, strip).where("is_contradictory").select(*by, "itemset", "entry_count")
-
-
 def supplied_rules(table: DataFrame, min_confidence: float) -> DataFrame:
     """The rules of every entry of a table with an ``entry_id``, in which the latest entry of an antecedent counts."""
     check_min_confidence(min_confidence)

@@ -36,7 +36,7 @@ RULES_FROM_SUPPLIED_ITEMSETS_SQL = f"""{_ENTRIES_SQL}
 def ordered_rules_from_itemset_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rules of 70% confidence from the itemsets whose entries do not contradict each other, numbered in order."""
     itemsets = read_spread(spark, sf_dir, "supplied_itemsets").select("itemset", "support_count", "support")
-    rules = store(association_rules(itemsets, 0.7))
+    rules = store(association_rules(itemsets, 0.7, rejects=new_folder(spark, "contradictory-itemsets")))
     numbered = with_rank(rules.spread(rules.rows), list(map(F.expr, RULES.order)), "rule_no")
     return numbered.select("rule_no", *RULE_COLUMNS)
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from basketry import Baskets, Threshold, association_rules, contradictory_itemsets, mine, mine_rules
+from basketry import Baskets, Threshold, association_rules, mine, mine_rules
 from basketry.functions.rendering import ITEMSETS
 from basketry.operators.candidates import extend_itemsets
 from basketry.operators.condense import closed_itemsets, essential_rules
@@ -27,7 +27,7 @@ def test_every_confident_split_is_a_rule(frame, any_size):
     assert_rows(rules, brute.rules(baskets, 0.05, 0.4))
 
 
-def test_an_itemset_table_is_cleaned_and_its_contradictions_are_set_aside(frame, caplog):
+def test_an_itemset_table_is_cleaned_and_its_contradictions_are_set_aside(spark, frame, caplog, tmp_path):
     entries = [
         (["b ", None, "a", "a"], 4, 0.4),
         (["a", "b"], 4, 0.4),
@@ -41,9 +41,9 @@ def test_an_itemset_table_is_cleaned_and_its_contradictions_are_set_aside(frame,
     ]
     table = frame(entries, ITEMSETS.schema)
     expected = [(("a",), ("b",), 0.8, 4, 0.4), (("a",), ("c",), 0.4, 2, 0.2), (("b",), ("a",), 0.5, 4, 0.4)]
-    assert rows_of(association_rules(table, 0.1, ordered=True)) == expected
+    assert rows_of(association_rules(table, 0.1, ordered=True, rejects=f"{tmp_path}/rejects")) == expected
     assert "1 itemsets are stated with differing figures" in caplog.text
-    assert_rows(contradictory_itemsets(table), [(["c"], 2)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejects"), [(["c"], 2)])
     numbers = frame([([10, 9], 1, 0.5), ([9], 1, 0.5)], "itemset array<int>, support_count int, support float")
     assert_rows(association_rules(numbers, 1), [([9], [10], 1.0, 1, 0.5)])
 
