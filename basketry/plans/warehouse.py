@@ -32,7 +32,7 @@ def order_brand_type_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules between the brands and types of parts that are ordered together."""
     names = (clean_item(name).alias(name) for name in ("p_brand", "p_type"))
     parts = read_lookup(spark, sf_dir, "part", F.expr("p_partkey AS l_partkey"), *names)
-    lines = lookup_join(read_table(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey"), parts, ["l_partkey"])
+    lines = lookup_join(read_spread(spark, sf_dir, "lineitem").select("l_orderkey", "l_partkey"), parts, ["l_partkey"])
     rows = lines.selectExpr("l_orderkey", "explode(array(p_brand, p_type)) AS item")
     return mine(merged_baskets(gather_baskets(rows, ["l_orderkey"])), Threshold(0.05)).rules(0.2)
 
@@ -65,7 +65,7 @@ ORDER_LINE_ATTRIBUTE_RULES_SQL = f"{sql.mined(_ORDER_LINES_SQL, 0.02, 0.3)} SELE
 def high_revenue_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sets of brands that bring in a quarter of a percent of all revenue when ordered together, frequent or not."""
     parts = read_lookup(spark, sf_dir, "part", F.expr("p_partkey AS l_partkey"), F.expr("p_brand AS item"))
-    priced = read_table(spark, sf_dir, "lineitem").where("l_extendedprice > 0 AND l_extendedprice < 1e9")
+    priced = read_spread(spark, sf_dir, "lineitem").where("l_extendedprice > 0 AND l_extendedprice < 1e9")
     lines = priced.selectExpr("l_orderkey", "l_partkey", "floor(double(l_extendedprice) * 100 + 0.5D) AS value")
     found = high_utility_itemsets(lookup_join(lines, parts, ["l_partkey"]), "l_orderkey", Fraction(1, 400))
     return found.withColumnsRenamed({"utility": "revenue_cents", "utility_share": "revenue_share"})
