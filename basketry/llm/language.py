@@ -14,12 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.arrays import text_slices
+from basketry.llm.arrays import ranges, text_slices
 from basketry.llm.corpus import annotate, map_slices, text_of, unused_name
 from basketry.llm.sparse import SPARSE_COLUMNS, SparseRows
+from basketry.sources.scratch import store
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -35,7 +36,7 @@ _MULTIPLIER = 0x9E3779B1
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """The sample holds up to ``per_language`` documents of each language and ``sample_size`` in all."""
+    """The sample holds about ``per_language`` texts of each language that has more, and at most ``sample_size``."""
 
     per_language: int = 1_000
     sample_size: int = 10_000
@@ -77,15 +78,15 @@ def fit_language_model(
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _sample(labelled, training)
     languages = sorted(sample["lang"].unique().to_pylist())
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_column} holds more than {MAX_LANGUAGES} languages")
     if not languages:
         return LanguageModel((), np.zeros(0), np.zeros((0, 0)), 1.0)
 
     idf = _inverse_document_frequencies(labelled)
-    rows, labels = _tf_idf(SparseRows.from_arrow(sample), idf), pc.index_in(sample["lang"], pa.array(languages))
-    truth = np.eye(len(languages))[:, labels.to_numpy()]
-    is_aside = sample["place"].to_numpy() % _CALIBRATE_ON_ONE_IN == 0
+    rows = _tf_idf(SparseRows.from_arrow(sample), idf)
+    labels = pc.index_in(sample["lang"], pa.array(languages)).to_numpy()
+    truth = np.eye(len(languages))[:, labels]
+    place_in_language = ranges(0, np.bincount(labels)) // (1 + len(_EXCERPT_CHARS))
+    is_aside = (place_in_language + 1) % _CALIBRATE_ON_ONE_IN == 0
     weights = _follow_the_regularised_leader(rows, truth, np.flatnonzero(~is_aside), training)
     temperature = _temperature(rows.take(np.flatnonzero(is_aside)).times(weights), truth[:, is_aside])
     return LanguageModel(tuple(languages), idf, weights, temperature)
@@ -157,23 +158,28 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
-    """lang, place (within the language) and the n-gram counts of each sampled text and of its excerpts."""
+    """lang and the n-gram counts of each sampled text and then of its excerpts, in the order of their languages."""
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    places = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = places.where(F.col("place") <= training.per_language).orderBy("place", "lang").limit(training.sample_size)
-    texts = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "place"])
+    draws = store(drawn.select("lang", "draw").distinct()).frame
+    sizes = store(draws.groupBy("lang").count())
+    if sizes.rows > MAX_LANGUAGES:
+        raise ValueError(f"the documents state more than {MAX_LANGUAGES} languages")
+    # Draws are uniform, so a draw tells its rank within its language without any language being sorted.
+    rank = F.expr("(draw / pow(2, 64) + 0.5) * count")
+    ranked = draws.join(F.broadcast(sizes.frame), "lang").where(rank <= training.per_language)
+    chosen = ranked.orderBy(rank, "lang").limit(training.sample_size).drop("count")
+    texts = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
     excerpts = (
         f"substring(text, 1 + int(pmod(xxhash64(draw, {chars}), greatest(length(text) - {chars}, 1))), {chars})"
         for chars in _EXCERPT_CHARS
     )
-    variants = texts.selectExpr("lang", "place", f"posexplode(array(text, {', '.join(excerpts)})) AS (variant, text)")
+    variants = texts.selectExpr("lang", "draw", f"posexplode(array(text, {', '.join(excerpts)})) AS (variant, text)")
 
     def featurise(rows: pa.RecordBatch) -> tuple:
-        return rows["lang"], rows["place"], rows["variant"], *_gram_counts(rows["text"]).to_arrow()
+        return rows["lang"], rows["draw"], rows["variant"], *_gram_counts(rows["text"]).to_arrow()
 
-    sample = map_slices(variants, featurise, f"lang string, place int, variant int, {SPARSE_COLUMNS}").toArrow()
-    return sample.sort_by([(column, "ascending") for column in ("lang", "place", "variant")])
+    sample = map_slices(variants, featurise, f"lang string, draw bigint, variant int, {SPARSE_COLUMNS}").toArrow()
+    return sample.sort_by([(column, "ascending") for column in ("lang", "draw", "variant")])
 
 
 def _follow_the_regularised_leader(
