@@ -93,21 +93,23 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _KeyFilter:
-    """A bitmap of at most 16 MB that holds some fingerprints. Too many of them only let more others through."""
+    """A Bloom filter of at most 16 MB, with three bits of one word for a key. Too many keys only let more through."""
 
     bits: np.ndarray
 
     @staticmethod
     def of(keys: DataFrame, count: int) -> _KeyFilter:
         size = 1 << min(21, max(12, (4 * count).bit_length()))
-        places = keys.toDF("key").groupBy(F.expr(f"shiftright(key, 6) & {size - 1} AS place"))
-        filled = places.agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
+        places = keys.toDF("key").groupBy(F.expr(f"shiftright(key, 18) & {size - 1} AS place"))
+        marks = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
+        filled = places.agg(F.expr(f"bit_or({marks}) AS bits")).toArrow()
         bits = np.zeros(size, np.int64)
         bits[filled["place"].to_numpy()] = filled["bits"].to_numpy()
         return _KeyFilter(bits)
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        return (self.bits.take(keys >> 6 & len(self.bits) - 1) >> (keys & 63) & 1).astype(bool)
+        marks = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
+        return self.bits.take(keys >> 18 & len(self.bits) - 1) & marks == marks
 
 
 def _plain_words(texts: pa.Array) -> arrays.Words:
