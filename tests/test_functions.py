@@ -4,12 +4,12 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketry import Threshold, feature_baskets, normalize_items, parse_items
 from basketry.functions.items import WHITE_SPACE, split_pieces
-from basketry.functions.rendering import ITEMSETS, RULES
+from basketry.functions.rendering import ITEMSETS, PARSED_ITEMSET, RULES
 from basketry.functions.thresholds import check_min_confidence
+from basketry.operators.rule_lines import judge_rule_lines
 from tests import brute
 from tests.compare import assert_rows
 
@@ -110,4 +110,6 @@ def test_supports_are_printed_like_python_prints_them(frame):
 )
 def test_lines_parse_back_into_their_results(frame, result_format, row, line):
     assert_rows(frame([row], result_format.schema).selectExpr(result_format.line), [(line,)])
-    assert_rows(frame([(line,)], "line string").select(*map(F.expr, result_format.parsed)), [row])
+    lines = frame([(line,)], "line string")
+    parsed = judge_rule_lines(lines) if result_format is RULES else lines.selectExpr(*PARSED_ITEMSET)
+    assert_rows(parsed.drop("line", "status"), [row])
