@@ -192,11 +192,15 @@ class _Linker:
         return self.space.store(counts.where(f"100 * count >= {self.percent} * bigint(size)").select("id"))
 
     def _verify(self, groups: DataFrame) -> DataFrame:
-        """Links (first, second) from tiles in which each probing member of a group meets each of its members."""
+        """Links (first, second) from tiles in which each probing member of a group meets each of its members.
+
+        Few probing members are cheap to copy, so their group is cut into narrower tiles for more tasks.
+        """
         percent = self.percent
+        breadth = f"least(greatest(probing_weight, {TILE_SIDE_SHINGLES / 10}), {TILE_SIDE_SHINGLES})"
         sides = (
-            F.expr(f"int(ceil({weight} / {TILE_SIDE_SHINGLES}))").alias(name)
-            for name, weight in (("height", "probing_weight"), ("width", "weight"))
+            F.expr(f"int(ceil(probing_weight / {TILE_SIDE_SHINGLES})) AS height"),
+            F.expr(f"int(ceil(weight / {breadth})) AS width"),
         )
         own_column = "transform(sequence(0, height - 1), r -> bigint(r) * width + pmod(hash(id), width))"
         own_row = "transform(sequence(0, width - 1), c -> pmod(xxhash64(id), height) * width + c)"
