@@ -80,8 +80,7 @@ class _SuffixMatcher:
         counts = pieces["suffixes"].astype(np.int64)
         offsets = arrays.offsets_of(counts)
         piece, shift = arrays.owners_of(offsets), arrays.ranges(0, counts)
-        lengths = counts[piece] - shift + self.min_length - 1
-        order, shared = suffix_array(pieces["text"].ravel(), piece * self.piece_bytes + shift, lengths)
+        order, shared = self._suffix_array(pieces, offsets)
         factors = np.empty_like(shared)
         factors[order] = longest_previous_factors(pieces["id"][piece[order]], shared, self.min_length)
 
@@ -92,6 +91,22 @@ class _SuffixMatcher:
         spans = spans_between(origins + shift[first], origins + shift[last] + factors[last])
         return Matches(spans, piece[first], arrays.reduce_rows(np.logical_and, repeats, offsets))
 
+    def _suffix_array(self, pieces: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Equal pieces are sorted once. The copies of a suffix then stand side by side and share all their bytes."""
+        texts, counts = np.pad(pieces["text"], ((0, 0), (0, -self.piece_bytes % 8))), np.diff(offsets)
+        contents = np.column_stack([texts.view(np.uint64), counts.astype(np.uint64)])
+        alike = np.argsort(contents @ (arrays.mix(np.arange(contents.shape[1], dtype=np.uint64)) | 1))
+        groups = np.flatnonzero(np.concatenate([[True], np.diff(contents[alike], axis=0).any(axis=1), [True]]))
+        firsts = alike[groups[:-1]]
+        group, shift = np.repeat(np.arange(len(firsts)), counts[firsts]), arrays.ranges(0, counts[firsts])
+        lengths = counts[firsts][group] - shift + self.min_length - 1
+        order, between = suffix_array(texts.ravel(), firsts[group] * texts.shape[1] + shift, lengths)
+
+        copies = np.diff(groups)[group[order]]
+        shared = np.repeat(lengths[order], copies)
+        shared[arrays.offsets_of(copies)[:-1]] = between
+        return offsets[alike][arrays.ranges(groups[group[order]], copies)] + np.repeat(shift[order], copies), shared
+
     def cut(self, shard: Shard, spans: np.ndarray) -> tuple:
         removed, sizes = removal(spans, shard.offsets), np.diff(shard.offsets)
         kept = arrays.binary_array(shard.data[removed.stays], arrays.offsets_of(sizes - removed.counts))
