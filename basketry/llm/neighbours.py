@@ -28,6 +28,8 @@ BLOCK_QUERIES = 4_096
 # Each sorted array is read in this many pages, so that one byte tells where a vector lies in it.
 _PAGES = 256
 _SMALLEST_RADIUS = 1e-6
+# This many queries of a block go first, and the others start from a radius that was enough for most of them.
+_PILOT_QUERIES = 16
 # Where too few vectors reach the threshold, it is lowered until this many times the wanted number do.
 _VERIFIED_PER_NEIGHBOUR = 4
 
@@ -145,11 +147,11 @@ def _search(
     index, threshold = _SortedProjections(points, hashing), hashing.threshold
     centres, least = index.directions @ probes.T, min(len(points), _VERIFIED_PER_NEIGHBOUR * k + 1)
     radii = np.full(len(probes), max(math.sqrt(points.var(axis=0).sum()) / 2, _SMALLEST_RADIUS))
-    best, active = [np.zeros(0, np.int64)] * len(probes), np.arange(len(probes))
+    best, farthest = [np.zeros(0, np.int64)] * len(probes), np.zeros(len(probes))
+    active, waiting = np.split(np.arange(len(probes)), [_PILOT_QUERIES])
     while len(active):
         reach = hashing.half_width * radii[active]
         firsts, lasts = index.pages_at(centres[:, active] - reach).T, index.pages_at(centres[:, active] + reach).T
-        farthest = np.zeros(len(probes))
         for query, first, last in zip(active, firsts, lasts, strict=True):
             counts = index.collisions(first, last)
             is_candidate = counts >= min(threshold, np.partition(counts.astype(np.int32), -least)[-least])
@@ -160,6 +162,9 @@ def _search(
             farthest[query] = np.linalg.norm(points[best[query]] - probes[query], axis=1).max(initial=0)
         active = active[farthest[active] > radii[active]]
         radii[active] = np.minimum(hashing.growth * radii[active], farthest[active])
+        if not len(active):
+            radii[waiting] = max(np.quantile(farthest[:_PILOT_QUERIES], 0.8), _SMALLEST_RADIUS)
+            active, waiting = waiting, active
     return best
 
 
