@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,27 +17,40 @@ _BLOCKS = _LAYOUT | frozenset(
     "header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"blockquote", "p", "pre"}
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE = frozenset("aside button dialog footer form header label menu nav object select svg template".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr "
-    "header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer "
+    "gdpr header masthead menu modal nav navigation newsletter notice pager pagination popup promo related replies "
+    "reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# What is often glued to such a word, as in "navbar" and "commentlist".
+_NAME_ENDING = re.compile(r"(?:area|bar|box|buttons|container|form|links|list|section|slot|wrap|wrapper)$")
 # Class names that use such a word about the article itself, as "has-sidebar" and "post-header" do.
 _HARMLESS_NAME = re.compile(
-    r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]+header)"
+    r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]+header"
+    r"|(?:ads|comments)[-_](?:open|closed|enabled|disabled))"
+)
+# Headings under which readers write, in English, German, Spanish and French, with or without a count.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |readers' |user )?(?:comments|(?:leser)?kommentare|comentarios|commentaires)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
 
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
-      | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])(?:[^>]*/>|.*?(?:</(?P=raw)\b[^>]*>?|\Z))
+      | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])
+        (?:(?:[^>]*[\s"'])?/>|.*?(?:</(?P=raw)\b[^>]*>?|\Z))
       | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?
       | [!?/][^>]*>?
     )""",
@@ -54,7 +69,12 @@ class Element:
     parent: Element | None = None
     is_furniture: bool = False
     is_link: bool = False
+    # Within the header of an article or section, of which only the headings belong to the text.
+    in_title: bool = False
     depth: int = 0
+    # Elements are numbered in page order, so those inside this one have the numbers from its own up to ``end``.
+    number: int = 0
+    end: float = math.inf
     # The nearest block, and the nearest element that the page marks as its content, this one included.
     block: Element | None = None
     content: Element | None = None
@@ -64,12 +84,23 @@ class Element:
     chars: int = 0
     has_headline: bool = False
 
+    @property
+    def is_page(self) -> bool:
+        return self.tag in ("", "html", "body")
+
+    def holds(self, other: Element) -> bool:
+        return self.number <= other.number < self.end
+
 
 class Line(NamedTuple):
     text: str
     element: Element
     is_links: bool
 
+    @property
+    def is_prose(self) -> bool:
+        return self.element.tag in _PROSE
+
 
 def text_lines(page: str) -> list[Line]:
     """The blocks of a page in order, without scripts, styles, hidden elements, lists of links and other furniture."""
@@ -142,17 +173,22 @@ class _Reader:
             in_article = element.content is not None and element.content.tag == "article"
             holds_lines = element.tag in _LAYOUT and element.lines > 1 and not in_article
             element.container = element if holds_lines or element is element.content else element.parent.container
-        return [line for line in self._lines if _is_readable(line)]
+        return list(_before_comments(filter(_is_readable, self._lines)))
 
     def _push(self, tag: str, attributes: str) -> None:
         parent = self._open[-1]
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        element = Element(tag, values.get("class", ""), parent, depth=len(self._open))
+        if tag in _HEADINGS:
+            # A heading's id is made from its own words, and says nothing of its role.
+            values.pop("id", None)
+        element = Element(tag, values.get("class", ""), parent, depth=len(self._open), number=len(self._elements) + 1)
         element.is_link = parent.is_link or (tag == "a" and "href" in values)
         element.block = element if tag in _BLOCKS else parent.block
         is_main = tag == "main" or values.get("role") == "main"
         element.content = element if is_main or tag == "article" else parent.content
-        if not is_main and tag not in ("html", "body"):
+        is_title = tag == "header" and (parent.content is not None or parent.tag == "section")
+        element.in_title = is_title or parent.in_title
+        if not (is_main or is_title or element.is_page):
             in_inline_furniture = parent.is_furniture and parent is not parent.block
             element.is_furniture = in_inline_furniture or tag in _FURNITURE or bool(values and _marks_furniture(values))
         if is_main or tag == "h1":
@@ -170,6 +206,7 @@ class _Reader:
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
             element = self._open.pop()
+            element.end = len(self._elements) + 1
             element.parent.lines += element.lines
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline or element.tag == "h1"
@@ -187,11 +224,25 @@ def _marks_furniture(values: dict[str, str]) -> bool:
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         return True
     names = _HARMLESS_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    words = map(str.lower, _NAME_WORD.findall(names))
+    return any(word in _FURNITURE_WORDS or _NAME_ENDING.sub("", word) in _FURNITURE_WORDS for word in words)
 
 
 def _is_readable(line: Line) -> bool:
     element = line.element
-    if element.tag == "h1" and element.content is not None and element.parent.tag == "header":
-        return not element.content.is_furniture
-    return not element.is_furniture and (element.tag in _PROSE or not line.is_links)
+    if element.is_furniture:
+        return False
+    return element.tag in _HEADINGS if element.in_title else line.is_prose or not line.is_links
+
+
+def _before_comments(lines: Iterable[Line]) -> Iterator[Line]:
+    """Leave out a heading that announces comments, and what follows it in the same element, up to a headline."""
+    thread = None
+    for line in lines:
+        element = line.element
+        if thread is not None and (element.tag == "h1" or not thread.holds(element)):
+            thread = None
+        if thread is None and element.tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(line.text):
+            thread = element.parent.parent if element.parent.tag == "header" else element.parent
+        if thread is None:
+            yield line

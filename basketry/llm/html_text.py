@@ -7,17 +7,20 @@ ends, and the lines between the two points are the article.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from basketry.llm.corpus import annotate, text_of
-from basketry.llm.html_lines import Line, text_lines
+from basketry.llm.html_lines import Element, Line, text_lines
 
 # Text under the headline is the article even if something else, such as readers' comments, is this much longer.
 _HEADLINE_FACTOR = 8
+_COPYRIGHT = re.compile(r"©|(?:copyright|\(c\))\W+(?:c\) )?[0-9]{4}", re.IGNORECASE)
 
 
 def extract_main_text(
@@ -40,21 +43,19 @@ def extract_main_text(
 
 def main_text(page: str, window_lines: int = 3, surge_chars: int = 100) -> str:
     """The article of one page."""
-    lines = _marked_content(text_lines(page))
-    stretches = list(_stretches(_spaced(lines, window_lines), window_lines))
-    if not stretches:
+    rises = list(_stretches(_spaced(_marked_content(text_lines(page)), window_lines), window_lines))
+    if not rises:
         return ""
-    surge = min(surge_chars, max(peak for peak, _ in stretches))
-    headlines = _headlines([stretch for _, stretch in stretches])
+    peaks, stretches = zip(*rises, strict=True)
+    surge, headlines = min(surge_chars, max(peaks)), _headlines(stretches)
     scores = {
         number: sum(map(_length, stretch)) * (_HEADLINE_FACTOR if number in headlines else 1)
-        for number, (peak, stretch) in enumerate(stretches)
-        if peak >= surge or number in headlines
+        for number, stretch in enumerate(stretches)
+        if peaks[number] >= surge or number in headlines
     }
     main = max(scores, key=scores.get)
-    kept = {number for number in scores if _continues(stretches[number][1][0], stretches[main][1][0])}
-    kept.add(headlines.get(main, main))
-    return "\n\n".join(line.text for number in sorted(kept) for line in stretches[number][1])
+    kept = _article_parts(stretches, scores.keys(), main, headlines.get(main, main))
+    return "\n\n".join(line.text for line in _trimmed([line for number in kept for line in stretches[number]]))
 
 
 def _length(line: Line | None) -> int:
@@ -64,7 +65,11 @@ def _length(line: Line | None) -> int:
 def _marked_content(lines: list[Line]) -> list[Line]:
     """A page that marks its content is believed, if that holds the headline or a fair share of the text."""
     marked = [line for line in lines if line.element.content is not None]
-    for content in ([line for line in marked if line.element.content.tag == "article"], marked):
+    articles = [line for line in marked if line.element.content.tag == "article"]
+    if _stand_beside_the_story(articles, lines):
+        beside = {line.element.content for line in articles}
+        return _marked_content([line for line in lines if line.element.content not in beside])
+    for content in (articles, marked):
         has_headline = any(line.element.tag == "h1" for line in content)
         if has_headline or 4 * sum(map(_length, content)) > sum(map(_length, lines)):
             above = [] if has_headline else lines[: lines.index(content[0])][-1:]
@@ -72,6 +77,17 @@ def _marked_content(lines: list[Line]) -> list[Line]:
     return lines
 
 
+def _stand_beside_the_story(articles: list[Line], lines: list[Line]) -> bool:
+    """Teasers and comments are article elements too: several, and each shorter than the text under the headline."""
+    if len({line.element.content for line in articles}) < 2 or any(line.element.tag == "h1" for line in articles):
+        return False
+    sizes = Counter()
+    for line in lines:
+        sizes[line.element.container] += _length(line)
+    longest = max(sizes[line.element.content] for line in articles)
+    return any(line.element.tag == "h1" and sizes[line.element.container] > longest for line in lines)
+
+
 def _spaced(lines: list[Line], window: int) -> list[Line | None]:
     """The lines with a window of blank ones wherever the layout changes, and at both ends."""
     spaced: list[Line | None] = [None] * window
@@ -90,7 +106,7 @@ def _stretches(lines: list[Line | None], window: int) -> Iterator[tuple[int, lis
             yield max(blocks[start] for start in starts), lines[starts[0] + window - 1 : starts[-1] + 1]
 
 
-def _headlines(stretches: list[list[Line]]) -> dict[int, int]:
+def _headlines(stretches: Sequence[list[Line]]) -> dict[int, int]:
     """For each stretch under a headline, the one that holds it. A headline alone belongs to paragraphs that follow."""
     tags = [{line.element.tag for line in stretch if not line.is_links} for stretch in stretches]
     headlines = {}
@@ -102,10 +118,54 @@ def _headlines(stretches: list[list[Line]]) -> dict[int, int]:
     return headlines
 
 
-def _continues(line: Line, main: Line) -> bool:
-    """Whether a stretch is more of the main one: in its container, a section of it, or a sibling made the same way."""
-    own, home = line.element.container, main.element.container
-    if own is home or (own.tag == "section" and own.parent is home and home.tag not in ("", "body")):
+def _article_parts(stretches: Sequence[list[Line]], surging: Collection[int], main: int, top: int) -> list[int]:
+    """The main stretch, the one with its headline (``top``), those that continue it, and paragraphs in between."""
+    home, frame = (stretches[number][0].element.container for number in (main, top))
+    kept = {top}
+    for number, stretch in enumerate(stretches):
+        first = stretch[0].element
+        # A section of a single line is no container, but stands beside the other sections all the same.
+        is_lone_section = first.container is frame is not home and not first.is_page and first.parent.tag == "section"
+        own = first.parent if is_lone_section else first.container
+        if number in surging:
+            is_part = own is home or _shares_box(own, home, frame) or _is_sibling_part(stretch, home, frame)
+        else:
+            is_part = number > top and stretch[0].is_prose and _shares_box(own, home, frame)
+        if is_part:
+            kept.add(number)
+    for number in range(min(kept), max(kept)):
+        stretch = stretches[number]
+        is_inside = not home.is_page and home.holds(stretch[0].element)
+        if is_inside and number in surging and all(line.is_prose and not line.is_links for line in stretch):
+            kept.add(number)
+    return sorted(kept)
+
+
+def _shares_box(own: Element, home: Element, frame: Element) -> bool:
+    """Whether a container is the main one, a section of it, or a like section under its headline, short of the page."""
+    if own is home or (own.tag == "section" and own.parent is home):
+        return not home.is_page
+    are_sections = own.tag == home.tag == "section" and own.classes == home.classes
+    return are_sections and own.parent is home.parent is frame and not frame.is_page
+
+
+def _is_sibling_part(stretch: list[Line], home: Element, frame: Element) -> bool:
+    """A sibling of the main container continues it if it is made the same way, or is more text under one headline."""
+    own = stretch[0].element.container
+    if own.parent is not home.parent:
+        return False
+    is_alike = (own.tag, own.classes) == (home.tag, home.classes)
+    if is_alike and (own.classes or own.tag == "section"):
         return True
-    is_alike = (own.parent, own.tag, own.classes) == (home.parent, home.tag, home.classes)
-    return is_alike and (bool(own.classes) or own.tag == "section")
+    is_under_headline = own.parent is frame and not frame.is_page and (is_alike or frame is frame.content)
+    return is_under_headline and all(line.element.tag == "p" and line.element.parent is own for line in stretch)
+
+
+def _trimmed(lines: list[Line]) -> list[Line]:
+    """Where no layout sets the article apart from the page, it starts at the headline and ends before the copyright."""
+    if not all(line.element.container.is_page for line in lines):
+        return lines
+    start = next((number for number, line in enumerate(lines) if line.element.tag == "h1"), 0)
+    if sum(map(_length, lines[:start])) < sum(map(_length, lines[start:])):
+        lines = lines[start:]
+    return lines[:-1] if len(lines) > 1 and _COPYRIGHT.match(lines[-1].text) else lines

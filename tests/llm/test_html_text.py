@@ -11,6 +11,7 @@ ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCK
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(3, 30).split()) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(seed, 60)}</p></div>" for seed in range(4, 8))
 NOTICE = prose(9, 30)
+TEASERS = "".join(f"<article><p>{prose(seed, 30)}</p></article>" for seed in range(4, 8))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}</article>"
@@ -26,6 +27,30 @@ LAYOUTS = {
     "advert inside": "<article>" + ARTICLE.replace("<p>Short", f'<div class="ad"><p>{NOTICE}</p></div><p>Short'),
     "headline apart": "<div>" + ARTICLE.replace("</h1>", "</h1><div>") + f"</div></div><div>{NOTICE}</div>",
     "header in the article": "<article><header>" + ARTICLE.replace("</h1>", "</h1><p>By someone</p></header>"),
+    "headline deep in the header": "<article><header><div>" + ARTICLE.replace("</h1>", "</h1></div></header>"),
+    "lesser headline": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header>").replace("h1>", "h2>"),
+    "comments in the article": f"<article>{ARTICLE}<div><h3>4 Comments</h3>{COMMENTS}</div></article>",
+    "comments run on": f"<div>{ARTICLE}<h2>Kommentare (4)</h2><p>{NOTICE}</p></div>",
+    "comments under a header": f"<article>{ARTICLE}<section><header><h2>Comments</h2></header>{COMMENTS}",
+    "comments above": f"<h3>Comments</h3><p>{NOTICE}</p><div>{ARTICLE}</div>",
+    "teasers as articles": f"<div>{ARTICLE}</div><div>{TEASERS}</div>",
+    "teasers as articles in main": f"<main><div>{ARTICLE}</div>{TEASERS}</main><div>{NOTICE}</div>",
+    "no layout": f"<div>We use cookies. <a href=/ok>Fine</a></div>{MENU}{ARTICLE}<hr><p>Copyright &copy; 2020 Site",
+    "state in a class": f'<div class="post comments-open">{ARTICLE.replace("h1>", "h2>")}</div><div>{NOTICE}</div>',
+    "id made from the headline": "<article>" + ARTICLE.replace("<h1>", '<h1 id="social-life">'),
+    "glued names": f"<article>{ARTICLE}<div class=sharebar>{NOTICE}</div><div id=commentlist>{COMMENTS}</div>",
+    "text for old browsers": f"<article>{ARTICLE}<video>{NOTICE}</video><script src=//site/>{NOTICE}</script>",
+}
+
+PARTS = [prose(seed, 40) for seed in range(11, 15)]
+FIRST, SECOND = ("".join(f"<p>{part}</p>" for part in half) for half in (PARTS[:2], PARTS[2:]))
+DIVIDED = {
+    "paragraphs in a box": f"<div><h1>Top</h1>{FIRST}<div>{SECOND}</div><p>End.</p></div>",
+    "short last section": f"<div><h1>Top</h1><section>{FIRST}{SECOND}</section><section><p>End.</section></div>",
+    "parts around an advert": f"<div><h1>Top</h1><div>{FIRST}</div><div class=ad>{NOTICE}</div>"
+    f"<div>{SECOND}<p>End.</div></div>",
+    "lead and body": f"<main><h1>Top</h1><div class=lead>{FIRST}</div><div class=text>{SECOND}<p>End.</div></main>",
+    "end after links": f"<article><h1>Top</h1>{FIRST}{SECOND}{'<p><a href=/more>More</a>' * 3}<p>End.</article>",
 }
 
 
@@ -35,6 +60,17 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(f"{head}<body><!-- <p>{NOTICE} -->{LAYOUTS[layout]}") == "\n\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("layout", DIVIDED)
+def test_an_article_in_several_parts_stays_whole(layout):
+    page = f"<div>{MENU}</div>{DIVIDED[layout]}<div>{COMMENTS}</div><div>{NOTICE}</div>"
+    assert main_text(page) == "\n\n".join(["Top", *PARTS, "End."])
+
+
+def test_a_heading_that_only_mentions_comments_is_part_of_the_article():
+    page = f"<article><h1>Comments</h1>{FIRST}<h2>Comments on the draft</h2>{SECOND}"
+    assert main_text(page) == "\n\n".join(["Comments", *PARTS[:2], "Comments on the draft", *PARTS[2:]])
+
+
 def test_the_longer_surge_wins_on_a_page_without_any_mark():
     paragraphs = [prose(seed, 50) for seed in range(3)]
     page = f"<div>{NOTICE}</div><div>{'<br><br>'.join(paragraphs)}</div><div><p>One.</p><p>Two.</p></div>"
