@@ -4,17 +4,20 @@
    that need them all read it.
 2. Each shard lists its distinct keys, four bytes each, and learns which of them it has in common with another shard.
    Equal passages are sure to share a key, so text without such a key needs no further comparison.
-3. Each shard matches within itself, and sends on only what is still unmatched under a common key. However often a
-   passage is repeated, a shard therefore sends it from one document only.
+3. Each shard matches within itself, and sends on only what is still unmatched under a common key.
 4. What was sent is grouped by key and matched. The spans found return to their shards and are cut out there.
 
+A line that many documents hold, each between other words, is unmatched in all of them and would bring them all to one
+task. Step 2 therefore also estimates how often each key occurs. What lies under a hot key is split into its single
+windows, each keyed by its whole content: different ones scatter, and equal ones have already met in their shard.
+
 Records for the same group travel together as one binary value, since a row would be several times their size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -27,9 +30,13 @@ from pyspark.sql.types import StructType
 from basketry.llm import arrays
 
 SHARD_BYTES = 8 << 20
+HOT_KEY_PLACES = 1 << 17
+# A shard lists a key once more, as an echo, for about every so many places that have it.
+PLACES_PER_ECHO = 512
 SPAN = np.dtype([("start", "u4"), ("length", "u4")])
 
 _ROW_BYTES = 32
+_SPLIT_AT_ONCE = 1 << 14
 _PARCEL = "receiver int, sender int, settled boolean, records binary"
 
 
@@ -69,6 +76,9 @@ class Matcher(Protocol):
 
     def match(self, records: np.ndarray) -> Matches: ...
 
+    def split(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A key and a record for each single window in these records of one shard. Equal windows get equal keys."""
+
     def cut(self, shard: Shard, spans: np.ndarray) -> Sequence:
         """The columns of ``schema`` for the documents of a shard, given the spans to remove."""
 
@@ -82,8 +92,11 @@ def remove_repeats(texts: DataFrame, matcher: Matcher) -> DataFrame:
     def list_keys(group: tuple, documents: pa.Table) -> pa.Table:
         places = matcher.places(_shard(documents))
         flagged = np.sort(_routed(places.keys, width) | places.indexed)
-        distinct = flagged[arrays.run_offsets(flagged >> 1)[1:] - 1]
-        return _pack(group, distinct >> 32, distinct.astype(np.uint32))
+        runs = arrays.run_offsets(flagged >> 1)
+        # The limit keeps one long periodic text, which splitting would not spread, from making its keys hot.
+        counts = np.minimum(np.diff(runs), len(documents))
+        listed = np.repeat(flagged[runs[1:] - 1], 1 + np.diff(arrays.offsets_of(counts) // PLACES_PER_ECHO))
+        return _pack(group, listed >> 32, listed.astype(np.uint32))
 
     def match_within(group: tuple, documents: pa.Table, parcels: pa.Table) -> pa.Table:
         places = matcher.places(_shard(documents))
@@ -92,12 +105,22 @@ def remove_repeats(texts: DataFrame, matcher: Matcher) -> DataFrame:
         local = order[_meeting(keys[order], places.indexed[order])]
         found = matcher.match(places.records(local))
         buckets, tails = _unpack(parcels, np.dtype(np.uint32))
+        common = np.sort(buckets.astype(np.uint64) << 32 | tails)
         wanted = np.zeros(len(keys), bool)
-        wanted[order] = arrays.among(keys[order], np.sort(buckets.astype(np.uint64) << 32 | tails))
+        wanted[order] = arrays.among(keys[order], common >> 1 << 1)
         wanted[local[found.covered]] = False
         sent = np.flatnonzero(wanted)
+        is_hot = np.isin(keys[sent] | 1, common[common & 1 == 1])
+        plain, hot = sent[~is_hot], sent[is_hot]
         settled = _pack(group, np.full(len(found.spans), group[0].as_py()), found.spans, settled=True)
-        return pa.concat_tables([settled, _pack(group, keys[sent] >> 32, places.records(sent))])
+        windows = scatter(group, places, hot[np.argsort(keys[hot])])
+        return pa.concat_tables([settled, _pack(group, keys[plain] >> 32, places.records(plain)), *windows])
+
+    def scatter(group: tuple, places: Keyed, hot: np.ndarray) -> Iterator[pa.Table]:
+        for begin in range(0, len(hot), _SPLIT_AT_ONCE):
+            keys, windows = matcher.split(places.records(hot[begin : begin + _SPLIT_AT_ONCE]))
+            is_first = ~matcher.match(windows).covered
+            yield _pack(group, _routed(keys[is_first], width) >> 32, windows[is_first])
 
     def match_across(group: tuple, parcels: pa.Table) -> pa.Table:
         if group[1].as_py():
@@ -167,10 +190,16 @@ def _meeting(ascending: np.ndarray, indexed: np.ndarray) -> np.ndarray:
 
 
 def _common_keys(group: tuple, parcels: pa.Table) -> pa.Table:
+    """Tell each shard which of its keys another has too. The lowest bit now marks, alike for all, a key that is hot."""
     shards, flagged = _unpack(parcels, np.dtype(np.uint32))
-    entries = np.sort(flagged.astype(np.uint64) << 32 | shards.astype(np.uint64))
-    entries = entries[_meeting(entries >> 33, (entries >> 32 & 1) == 1)]
-    return _pack(group, entries & 0xFFFFFFFF, (entries >> 33 << 1).astype(np.uint32))
+    listed = np.sort(flagged.astype(np.uint64) << 32 | shards.astype(np.uint64))
+    firsts = arrays.run_offsets(listed)
+    entries = listed[firsts[:-1]]
+    runs = arrays.run_offsets(entries >> 33)
+    echoes = np.diff(firsts[runs] - runs)
+    replies = entries >> 33 << 1 | np.repeat(echoes * PLACES_PER_ECHO >= HOT_KEY_PLACES, np.diff(runs))
+    is_common = _meeting(entries >> 33, (entries >> 32 & 1) == 1)
+    return _pack(group, entries[is_common] & 0xFFFFFFFF, replies[is_common].astype(np.uint32))
 
 
 def _pack(group: tuple, receivers: np.ndarray, records: np.ndarray, settled: bool = False) -> pa.Table:

@@ -66,6 +66,16 @@ class _BlockMatcher:
         spans = spans_between(positions - most_left, positions - least_left + self.window)
         return Matches(spans, hits, (agrees | (records["extended"] == _NO_WINDOW)).all(axis=1))
 
+    def split(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        probe, left = np.nonzero(records["extended"] != _NO_WINDOW)
+        starts, once = np.unique(records["position"][probe] - left, return_index=True)
+        # Hashed anew, or a window that also travels under a key that is not hot could be taken for its own repeat.
+        keys = arrays.mix(records["extended"][probe[once], left[once]])
+        singles = np.zeros(len(starts), self.record)
+        singles["position"], singles["id"], singles["indexed"] = starts, records["id"][probe[once]], True
+        singles["extended"][:, 0] = keys
+        return keys, singles
+
     def cut(self, shard: Shard, spans: np.ndarray) -> tuple:
         words = arrays.split_words(shard.data, shard.offsets)
         removed, counts = removal(spans, words.offsets), np.diff(words.offsets)

@@ -65,6 +65,19 @@ class _SuffixMatcher:
             covered[chosen] = found.covered
         return Matches(np.concatenate(spans), np.concatenate(sources), covered)
 
+    def split(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = records["suffixes"].astype(np.int64)
+        piece, shift = np.repeat(np.arange(len(records)), counts), arrays.ranges(0, counts)
+        strings = sliding_window_view(records["text"], self.min_length, axis=1)[piece, shift]
+        keys = np.zeros(len(piece), np.uint64)
+        for lane in np.pad(strings, ((0, 0), (0, -self.min_length % 8))).view(np.uint64).T:
+            keys = arrays.mix(keys ^ lane)
+        singles = np.zeros(len(piece), self.record)
+        singles["part"], singles["id"] = keys >> 8 & 0xFF, records["id"][piece]
+        singles["start"], singles["suffixes"] = records["start"][piece] + shift, 1
+        singles["text"][:, : self.min_length] = strings
+        return keys, singles
+
     def _match_distinct(self, pieces: np.ndarray) -> Matches:
         """Equal pieces of one document have equal matches, so a long periodic text needs only a few suffixes."""
         starts, pieces["start"] = pieces["start"].copy(), 0

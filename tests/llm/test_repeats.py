@@ -45,6 +45,33 @@ def test_dense_repeats_in_many_shards(corpus, monkeypatch, remove, length):
     assert_rows(remove(corpus(documents), length), DEFINITIONS[remove](documents, length))
 
 
+@both
+@pytest.mark.parametrize("hot_places", [1, 12], ids=["all keys hot", "some keys hot"])
+def test_splitting_hot_keys_changes_no_result(corpus, monkeypatch, remove, hot_places):
+    monkeypatch.setattr(repeats, "HOT_KEY_PLACES", hot_places)
+    monkeypatch.setattr(repeats, "PLACES_PER_ECHO", 1)
+    dense = [(1000 + seed // 2, " ".join(prose(seed, 12, "a a a a a b").replace(" ", ""))) for seed in range(120)]
+    documents = repetitive_documents() + dense
+    assert_rows(remove(corpus(documents), 20), DEFINITIONS[remove](documents, 20))
+
+
+@pytest.mark.parametrize(("remove", "length"), [(remove_repeated_bytes, 16), (remove_repeated_words, 6)])
+def test_a_line_in_every_document_does_not_bring_them_to_one_task(corpus, monkeypatch, remove, length):
+    documents = [(n, f"{n} {n * 7} {n * 11} all rights reserved {n * 13} {n * 17} {n * 19}") for n in range(600)]
+    unpack = repeats._unpack
+
+    def unpack_few(parcels, record):
+        senders, records = unpack(parcels, record)
+        if "id" in (record.names or ()) and len(set(records["id"])) > 300:
+            raise MemoryError("one task got most documents")
+        return senders, records
+
+    replaced = {"SHARD_BYTES": 400, "HOT_KEY_PLACES": 50, "PLACES_PER_ECHO": 2, "_unpack": unpack_few}
+    for name, value in replaced.items():
+        monkeypatch.setattr(repeats, name, value)
+    assert_rows(remove(corpus(documents), length), DEFINITIONS[remove](documents, length))
+
+
 def test_megabytes_of_one_syllable(corpus):
     documents = [(1, "la " * 700_000), (2, "Oh, " + "la " * 900_000 + "the end. " + "la " * 20)]
     removed = remove_repeated_bytes(corpus(documents)).select("doc_id", "spans")
