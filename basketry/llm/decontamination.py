@@ -3,6 +3,9 @@
 An n-gram of an item is a seed if chance would hardly produce it, going by how common its words are in the whole
 corpus. Counting words and not the n-grams themselves keeps an item findable that has leaked a million times. Seeds
 join passages to items, and Smith-Waterman alignment of their words decides.
+
+Wording that many items share, such as an instruction, tells of none of them. It gives no seeds, so a document that
+holds it is not paired with all those items, and it is not enough for a leak.
 """
 
 from __future__ import annotations
@@ -35,7 +38,11 @@ class LeakRule:
     words. It must always reach that of ``least_words`` words, or be the whole item if that is shorter.
 
     Seeds have ``seed_words`` words and a chance of at most ``max_seed_chance`` at any position, multiplied by the
-    number of items that hold them. Where ``least_words`` words hold no such seed, their rarest n-gram is one.
+    number of items that hold them. Where ``least_words`` words hold no such seed, their rarest n-gram is one. An n-gram
+    in more than ``template_items`` items is not rare, and is a seed only of an item that has none in fewer.
+
+    ``least_words`` words in a row that so many items hold are a template. The limits then apply to an item's own words:
+    on top of the template's full score, or alone if there are at least ``least_words`` of them.
     """
 
     min_similarity: float = 0.5
@@ -43,10 +50,12 @@ class LeakRule:
     least_words: int = 8
     seed_words: int = 3
     max_seed_chance: float = 1e-7
+    template_items: int = 50
 
-    def needed_scores(self, lengths: np.ndarray) -> np.ndarray:
-        words = np.clip(self.min_similarity * lengths, self.least_words, self.enough_words)
-        return MATCH * np.minimum(words, lengths)
+    def needed_scores(self, lengths: np.ndarray, template_words: np.ndarray) -> np.ndarray:
+        own = lengths - template_words
+        words = np.clip(self.min_similarity * own, self.least_words, self.enough_words)
+        return MATCH * (template_words + np.minimum(words, own))
 
 
 def find_leaks(
@@ -66,11 +75,12 @@ def find_leaks(
     """
     rule, texts = rule or LeakRule(), identified_texts(documents, id_column, text_column)
     with workspace(documents.sparkSession) as space:
-        items = space.store(_items(benchmark, rule.seed_words), words="sum(size(words))")
+        items = _with_templates(space, space.store(_items(benchmark, rule), words="sum(size(words))"), rule)
         seeds = space.store(_seeds(space, items, texts, rule))
-        passages = lookup_join(_passages(space, texts, seeds, rule), items.select("item", "item_id", "words"), ["item"])
-        suspects = passages.groupBy("id").agg(F.expr("collect_list(struct(item_id, words, start, end)) AS passages"))
-        suspects = lookup_join(texts, space.store(suspects), ["id"])
+        wordings = items.select("item", "item_id", "words", "template_words")
+        passages = lookup_join(_passages(space, texts, seeds, rule), wordings, ["item"])
+        listed = F.expr("collect_list(struct(item_id, words, template_words, start, end)) AS passages")
+        suspects = lookup_join(texts, space.store(passages.groupBy("id").agg(listed)), ["id"])
         matches = map_slices(suspects, lambda rows: _aligned(rows, rule), _MATCHES)
         best = F.expr("min(struct(-score, start_word, end_word, score, similarity)) AS best")
         leaks = matches.groupBy("id", "item_id").agg(best)
@@ -123,19 +133,46 @@ def _plain_words(texts: pa.Array) -> arrays.Words:
     return arrays.split_words(data, offsets, inside)
 
 
-def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """item (a key), item_id, and the fingerprints of its words and of the n-gram from each word on."""
+def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """origin (a key), item_id, and the fingerprints of its words and of the n-gram and the phrase from each word on."""
 
     def split(rows: pa.RecordBatch) -> tuple:
         words = _plain_words(rows["text"])
-        grams = np.where(words.room() >= seed_words, words.grams(seed_words), 0)
-        lists = (arrays.list_array(hashes.view(np.int64), words.offsets) for hashes in (words.hashes, grams))
+        runs = (np.where(words.room() >= width, words.grams(width), 0) for width in (rule.seed_words, rule.least_words))
+        lists = (arrays.list_array(hashes.view(np.int64), words.offsets) for hashes in (words.hashes, *runs))
         return rows["item_id"], *lists
 
     rows = benchmark.select(F.col("item_id").cast("bigint"), text_of("text").alias("text"))
-    items = map_slices(rows, split, "item_id bigint, words array<bigint>, grams array<bigint>")
-    items = items.where(F.size("words") >= seed_words).groupBy("words", "grams").agg(F.min("item_id").alias("item_id"))
-    return items.withColumn("item", F.xxhash64("words"))
+    items = map_slices(rows, split, "item_id bigint, words array<bigint>, grams array<bigint>, phrases array<bigint>")
+    alike = items.where(F.size("words") >= rule.seed_words).groupBy("words", "grams", "phrases")
+    return alike.agg(F.min("item_id").alias("item_id")).withColumn("origin", F.xxhash64("words"))
+
+
+def _with_templates(space: Workspace, items: Stored, rule: LeakRule) -> Stored:
+    """Add item (a key) and template_words, and list a second time, with just their own words, items that have both."""
+    phrases = items.frame.selectExpr("origin", "posexplode(phrases) AS (place, phrase)").where("phrase != 0")
+    templates = space.store(_holders(phrases, "phrase").where(F.col("holders") > rule.template_items))
+    whole = items.frame.drop("phrases").withColumn("item", F.col("origin"))
+    if not templates.rows:
+        return items.bounding(whole.withColumn("template_words", F.lit(0)))
+
+    covered = F.expr(f"flatten(collect_list(sequence(place, place + {rule.least_words - 1}))) AS covered")
+    covering = space.store(lookup_join(phrases, templates, ["phrase"], "semi").groupBy("origin").agg(covered))
+    own = F.expr("array_except(sequence(0, size(words) - 1), coalesce(covered, array()))")
+    whole = lookup_join(whole, covering, ["origin"], "left").withColumn("own", own)
+    bare = whole.where(f"covered IS NOT NULL AND size(own) >= {rule.least_words}").withColumns(
+        {
+            "item": F.xxhash64("origin"),
+            "words": F.expr("transform(own, place -> words[place])"),
+            "grams": F.expr("transform(own, place -> grams[place])"),
+        }
+    )
+    both = whole.unionByName(bare).withColumn("template_words", F.expr("size(words) - size(own)"))
+    return space.store(both.drop("own", "covered"), words="sum(size(words))")
+
+
+def _holders(places: DataFrame, column: str) -> DataFrame:
+    return places.select(column, "origin").distinct().groupBy(column).agg(F.expr("count(*) AS holders"))
 
 
 def _word_counts(texts: DataFrame, vocabulary: _KeyFilter) -> DataFrame:
@@ -151,22 +188,25 @@ def _word_counts(texts: DataFrame, vocabulary: _KeyFilter) -> DataFrame:
 def _seeds(space: Workspace, items: Stored, texts: DataFrame, rule: LeakRule) -> DataFrame:
     """gram, item, length (of the item) and first_place and last_place (in it) of every seed."""
     places = items.frame.selectExpr("*", "size(words) AS length", "posexplode(arrays_zip(words, grams)) AS (place, at)")
-    places = places.selectExpr("item", "length", "place", "at.words AS word", "at.grams AS gram")
+    places = places.selectExpr("origin", "item", "length", "place", "at.words AS word", "at.grams AS gram")
     vocabulary = _KeyFilter.of(places.select("word"), items.measures["words"])
     counts = space.store(_word_counts(texts, vocabulary), words="sum(n)")
-    holders = places.where("gram != 0").groupBy("gram").agg(F.expr("count(*) AS holders")).where("holders > 1")
-    places = lookup_join(lookup_join(places, counts, ["word"], "left"), space.store(holders), ["gram"], "left")
+    holders = space.store(_holders(places.where("gram != 0"), "gram").where("holders > 1"))
+    places = lookup_join(lookup_join(places, counts, ["word"], "left"), holders, ["gram"], "left")
 
     along, stretch = Window.partitionBy("item").orderBy("place"), max(rule.least_words - rule.seed_words, 0)
-    log_share = F.log((F.coalesce("n", F.lit(0)) + 1) / (counts.measures["words"] + _PRIOR_WORDS))
-    log_chance = F.sum(log_share).over(along.rowsBetween(0, rule.seed_words - 1)) + F.expr("ln(coalesce(holders, 1))")
+    log_share = F.log((F.col("n") + 1) / (counts.measures["words"] + _PRIOR_WORDS))
+    log_chance = F.sum(log_share).over(along.rowsBetween(0, rule.seed_words - 1)) + F.log("holders")
+    most_holders = F.greatest(F.min("holders").over(Window.partitionBy("item")), F.lit(rule.template_items))
     starts_stretch = F.expr(f"place = 0 OR place + {rule.least_words} <= length")
     rarest_ahead = F.when(starts_stretch, F.min("log_chance").over(along.rowsBetween(0, stretch)))
     rarest_around = F.max("rarest_ahead").over(along.rowsBetween(-stretch, 0))
     limit = F.greatest(rarest_around, F.lit(math.log(rule.max_seed_chance)))
     return (
-        places.withColumn("log_chance", log_chance)
+        places.fillna({"n": 0, "holders": 1})
+        .withColumn("log_chance", log_chance)
         .where(f"place + {rule.seed_words} <= length")
+        .withColumn("log_chance", F.when(F.col("holders") <= most_holders, F.col("log_chance")))
         .withColumn("rarest_ahead", rarest_ahead)
         .withColumn("is_seed", F.col("log_chance") <= limit)
         .where("is_seed")
@@ -209,5 +249,5 @@ def _aligned(rows: pa.RecordBatch, rule: LeakRule) -> list:
     scores, starts, ends = align(item_words, item_bounds, words.hashes.view(np.int64), in_slice)
     ids = rows["id"].take(owners), passages.field("item_id")
     figures = scores, scores / (MATCH * lengths), bounds[:, 0] + starts, bounds[:, 0] + ends
-    leaks = np.flatnonzero(scores >= rule.needed_scores(lengths))
+    leaks = np.flatnonzero(scores >= rule.needed_scores(lengths, passages.field("template_words").to_numpy()))
     return [column.take(leaks) for column in (*ids, *figures)]

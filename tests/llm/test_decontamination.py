@@ -49,6 +49,32 @@ def test_exact_edited_and_partial_copies_are_found_and_nothing_else(corpus, fram
     assert_rows(found.drop("similarity"), [(number, *leak[1:]) for number, leak in leaks.items()])
 
 
+def test_wording_that_many_items_share_is_no_leak_of_any_of_them(corpus, frame, any_size):
+    opening, middle = prose(70, 30), prose(71, 15)
+    questions = {number: f"{opening} {prose(number, 20)}" for number in range(100, 200)}
+    gaps = {number: f"{opening} q{number} a b c d {middle} e f g h r{number}" for number in range(200, 300)}
+    names = {number: f"{opening} name{number}" for number in range(300, 400)}
+    leaks = {
+        101: questions[101],
+        102: f"{prose(1, 50)} {prose(102, 20)}",
+        103: edited(questions[103], {4, 35, 44}),
+        201: gaps[201],
+        301: names[301],
+    }
+    clean = [f"{opening} {prose(seed, 20)}" for seed in range(500, 540)]
+    clean += [f"{opening} {middle}", " ".join(questions[104].split()[:33]), "name302", f"{opening} name"]
+    documents = corpus([*leaks.items(), *enumerate(clean, 1000)])
+    found = find_leaks(documents, frame((questions | gaps | names).items(), BENCHMARK))
+    assert_rows(found.select("doc_id", "item_id"), [(number, number) for number in leaks])
+
+
+def test_an_item_made_only_of_shared_wording_is_found_if_it_is_whole(corpus, frame):
+    template = prose(70, 30)
+    items = [(0, template), *((number, f"{template} {prose(number, 20)}") for number in range(100, 200))]
+    documents = corpus([(1, f"{template} {prose(1, 20)}"), (2, " ".join(template.split()[:20]))])
+    assert_rows(find_leaks(documents, frame(items, BENCHMARK)).select("doc_id", "item_id"), [(1, 0)])
+
+
 @pytest.mark.parametrize("items", [[(None, prose(1, 40))], []], ids=["an item without id", "no items"])
 def test_clean_rows_stay_as_they_are(corpus, frame, items):
     documents = corpus([(1, prose(1, 40)), (2, None), (3, "clean"), (3, "clean")])
