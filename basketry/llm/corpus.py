@@ -69,12 +69,15 @@ def wrapped(documents: DataFrame, id_column: str, **keys: Column) -> DataFrame:
     return documents.select(*keyed, F.struct(*columns).alias("document")).where("id IS NOT NULL")
 
 
-def join_once(rows: DataFrame, decisions: Stored, keys: Sequence[str], order: Column) -> DataFrame:
-    """Join each decision with the first of the ``n_rows`` rows that have its keys. Only repeated rows are ranked."""
+def join_once(rows: DataFrame, decisions: Stored, keys: Sequence[str], *order: Column) -> DataFrame:
+    """Join each decision with the first of the ``n_rows`` wrapped rows that have its keys.
+
+    Only repeated rows are ranked. Their whole content settles a tie, so a task that runs again chooses the same one.
+    """
     single = lookup_join(rows, decisions.where("n_rows = 1"), keys)
     repeated = store(decisions.frame.where("n_rows > 1"))
     if not repeated.rows:
         return single
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, F.col("document").cast("string")))
     first = lookup_join(rows, repeated, keys).withColumn("place", place).where("place = 1").drop("place")
     return single.unionByName(first)

@@ -45,6 +45,12 @@ def test_one_whole_row_of_each_group_stays(corpus):
     assert_rows(result, [(*row, *["mine"] * len(CLASHING)) for row in kept])
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_rows_that_differ_only_in_other_columns_give_the_same_survivor_in_any_order(corpus, sources):
+    documents = corpus([(1, "same text", source) for source in sources], "doc_id bigint, text string, source string")
+    assert_rows(drop_near_duplicates(documents).select("source"), [("a",)])
+
+
 def test_no_documents_make_no_groups(corpus):
     assert_rows(near_duplicate_groups(corpus([])), [])
 
