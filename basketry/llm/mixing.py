@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrays import run_offsets
 from basketry.llm.corpus import join_once, wrapped
-from basketry.operators.joins import lookup_join
+from basketry.operators.joins import lookup_join, shuffle_width
 from basketry.sources.scratch import Stored, checkpoint, store, workspace
 
 LEAF_DOCUMENTS = 4_096
@@ -62,14 +62,18 @@ def plan_mix(
         _fingerprint(text_column, source_column).alias("fingerprint"),
     )
     with workspace(documents.sparkSession) as space:
-        sized = space.store(sized.where("id IS NOT NULL")).frame
+        distinct = sized.where("id IS NOT NULL").groupBy(*sized.columns).agg(F.expr("count(*) AS copies"))
+        distinct = space.store(distinct, most="max(copies)")
+        # Equal rows are told apart by their number, or they would all meet in one leaf.
+        sized = _numbered_copies(distinct.frame, distinct.measures["most"])
+        draw = F.xxhash64(F.lit(seed), "id", "fingerprint", F.expr("nullif(copy_no, 1)"))
         sources = _source_targets(sized, weights, total_share, max_copies)
         due = F.expr(f"if(size = 0, 0, least(target / source_size, {max_copies}))")
         pending = lookup_join(sized, sources, ["key"]).withColumns(
             {
                 "whole": F.floor(due),
                 "parts": F.round(due % 1 * F.col("size") * _PARTS_PER_WORD).cast("bigint"),
-                "node": F.pmod(F.xxhash64(F.lit(seed), "id", "fingerprint"), F.ceil(F.col("n_rows") / LEAF_DOCUMENTS)),
+                "node": F.pmod(draw, F.ceil(F.col("n_rows") / LEAF_DOCUMENTS)),
             }
         )
         is_whole, settled = F.expr(f"parts IN (0, size * {_PARTS_PER_WORD})"), []
@@ -97,8 +101,8 @@ def apply_mix(
     totals = plan.groupBy(F.col(id_column).alias("id"), "fingerprint")
     totals = totals.agg(F.sum("copies").alias("copies"), F.expr("count(*) AS n_rows")).where("copies > 0")
     rows = wrapped(documents, id_column, fingerprint=_fingerprint(text_column, source_column))
-    taken = join_once(rows, store(totals), ["id", "fingerprint"], F.col("id"))
-    numbered = taken.selectExpr("document", "explode(sequence(1, int(copies))) AS copy_no")
+    totals = store(totals, most="max(copies)")
+    numbered = _numbered_copies(join_once(rows, totals, ["id", "fingerprint"]), totals.measures["most"])
     return numbered.select(F.col("document").withField("copy_no", F.col("copy_no")).alias("copy")).select("copy.*")
 
 
@@ -144,6 +148,17 @@ def _fingerprint(text_column: str, source_column: str) -> Column:
     return F.xxhash64(F.col(source_column).isNull(), source_column, text_column)
 
 
+def _numbered_copies(rows: DataFrame, most: int) -> DataFrame:
+    """Each row ``copies`` times, which is ``most`` at most, with its copy_no. Many copies are made by many tasks."""
+    runs = rows.where(f"copies <= {LEAF_DOCUMENTS}").selectExpr("*", "1L AS start")
+    if most > LEAF_DOCUMENTS:
+        starts = f"explode(sequence(1L, copies, {LEAF_DOCUMENTS}L)) AS start"
+        crowded = rows.where(f"copies > {LEAF_DOCUMENTS}").selectExpr("*", starts)
+        runs = runs.unionByName(crowded.repartition(shuffle_width(rows), "id", "start"))
+    numbers = f"explode(sequence(start, least(start + {LEAF_DOCUMENTS - 1}, copies))) AS copy_no"
+    return runs.selectExpr("* EXCEPT (start, copies)", numbers)
+
+
 def _source_targets(sized: DataFrame, weights: Weights, total_share: float, max_copies: int) -> Stored:
     """key, n_rows, source_size, target. The words per unit of weight rise until no further source reaches its cap."""
     sources = sized.groupBy("key").agg(F.expr("sum(size) AS source_size"), F.expr("count(*) AS n_rows"))

@@ -57,5 +57,21 @@ def test_the_plan_takes_effect_on_whole_rows(corpus):
     assert_rows(mixed.select("doc_id", "source", "size", "copy_no"), [(1, "up", "mine", copy) for copy in (1, 2, 3, 4)])
 
 
+def test_a_row_that_is_repeated_very_often_is_dealt_over_leaves_and_tasks(corpus, monkeypatch):
+    def bounded_round(parts, capacities, random):
+        if len(parts) > 100:
+            raise MemoryError("a leaf holds too many documents")
+        return pivotal_round(parts, capacities, random)
+
+    monkeypatch.setattr(mixing, "LEAF_DOCUMENTS", 40)
+    monkeypatch.setattr(mixing, "pivotal_round", bounded_round)
+    rows = [(1, "two words", "hot")] * 600 + [(number, "two words", "calm") for number in range(2, 302)]
+    documents = corpus(rows, SOURCED)
+    mixed = apply_mix(documents, plan_mix(documents, {"hot": 1, "calm": 1})).where("source = 'hot'")
+    copies = mixed.selectExpr("copy_no", "spark_partition_id() AS task").collect()
+    assert sorted(copy.copy_no for copy in copies) == list(range(1, 451))
+    assert len({copy.task for copy in copies}) > 1
+
+
 def test_no_documents_make_an_empty_plan(corpus):
     assert_rows(plan_mix(corpus([], SOURCED), cycling_weights), [])
