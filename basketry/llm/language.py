@@ -36,10 +36,15 @@ _MULTIPLIER = 0x9E3779B1
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """The sample holds about ``per_language`` texts of each language that has more, and at most ``sample_size``."""
+    """The sample holds about ``per_language`` texts of each language that has more, and at most ``sample_size``.
+
+    Texts are taken whole, from all languages in turn, and only until they could have ``sample_grams`` distinct n-grams
+    between them. An n-gram takes 8 bytes, so that bounds the sample's memory however long the texts are.
+    """
 
     per_language: int = 1_000
     sample_size: int = 10_000
+    sample_grams: int = 50_000_000
     steps: int = 600
     batch_size: int = 64
     learning_rate: float = 1.0
@@ -160,14 +165,16 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 def _sample(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
     """lang and the n-gram counts of each sampled text and then of its excerpts, in the order of their languages."""
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
-    draws = store(drawn.select("lang", "draw").distinct()).frame
+    most_grams = F.expr(f"least({LONGEST_GRAM}L * (length(text) + 2), {1 << FEATURE_BITS}) AS most_grams")
+    draws = store(drawn.select("lang", "draw", most_grams).distinct()).frame
     sizes = store(draws.groupBy("lang").count())
     if sizes.rows > MAX_LANGUAGES:
         raise ValueError(f"the documents state more than {MAX_LANGUAGES} languages")
     # Draws are uniform, so a draw tells its rank within its language without any language being sorted.
     rank = F.expr("(draw / pow(2, 64) + 0.5) * count")
     ranked = draws.join(F.broadcast(sizes.frame), "lang").where(rank <= training.per_language)
-    chosen = ranked.orderBy(rank, "lang").limit(training.sample_size).drop("count")
+    candidates = ranked.orderBy(rank, "lang").limit(training.sample_size).toArrow()
+    chosen = labelled.sparkSession.createDataFrame(_in_turns(candidates, training.sample_grams))
     texts = drawn.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
     excerpts = (
         f"substring(text, 1 + int(pmod(xxhash64(draw, {chars}), greatest(length(text) - {chars}, 1))), {chars})"
@@ -182,6 +189,15 @@ def _sample(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
     return sample.sort_by([(column, "ascending") for column in ("lang", "draw", "variant")])
 
 
+def _in_turns(candidates: pa.Table, grams: int) -> pa.Table:
+    """lang, draw of each language's first candidate, and then of its second and so on, until the n-grams are spent."""
+    candidates = candidates.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    turns = ranges(0, pc.value_counts(candidates["lang"]).field("counts").to_numpy())
+    order = np.argsort(turns, kind="stable")
+    fits = np.cumsum(candidates["most_grams"].to_numpy()[order]) <= grams
+    return candidates.take(order[fits | (turns[order] == 0)]).select(["lang", "draw"])
+
+
 def _follow_the_regularised_leader(
     rows: SparseRows, truth: np.ndarray, examples: np.ndarray, training: LanguageTraining
 ) -> np.ndarray:

@@ -46,6 +46,14 @@ def test_the_lasso_penalty_zeroes_weights_and_partitioning_changes_nothing(corpu
     assert np.array_equal(first, second)
 
 
+def test_long_texts_make_the_sample_smaller_and_leave_out_no_language(corpus, executed):
+    documents = corpus(written(range(40), 400), LABELLED)
+    model = fit_language_model(documents, LanguageTraining(steps=60, sample_grams=300_000))
+    (sample,) = (rows for rows in executed if "variant" in rows.columns)
+    assert 20 < sample.where("variant = 0").count() < 40
+    assert model.languages == tuple(SYLLABLES)
+
+
 def test_texts_without_a_letter_are_undetermined_and_rejected(corpus, language_model):
     documents = corpus([(1, None), (1, ""), (None, "12 ?! \U0001f34b\u0301"), (2, "kilo mulo"), (3, "дане")])
     judged = identify_language(documents, language_model).where("lang_pred = 'und' AND score = 0")
