@@ -19,6 +19,7 @@ _BLOCKS = _LAYOUT | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | {"blockquote", "p", "pre"}
+_CAPTIONS = _HEADINGS | {"caption", "th", "thead", "tr"}
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
 
@@ -37,7 +38,13 @@ _NAME_ENDING = re.compile(r"(?:area|bar|box|buttons|container|form|links|list|se
 # Class names that use such a word about the article itself, as "has-sidebar" and "post-header" do.
 _HARMLESS_NAME = re.compile(
     r"(?<!\S)(?:(?:has|with|without|no|tag|category)[-_]\S+|(?:article|entry|post|story)[-_]+header"
-    r"|(?:ads|comments)[-_](?:open|closed|enabled|disabled))"
+    r"|(?:ads|comments)[-_](?:open|closed|enabled|disabled)|content[-_]sidebar[-_]wrap\S*|layout[-_]sidebar[-_]\S+)"
+)
+# The word that labels an advert, in English, German, Spanish and French, alone or before a colon.
+_ADVERT_LABEL = re.compile(
+    r"\W*(?:advert|advertisement|sponsored(?: content| links?)?|anzeige|werbung|publicidad|publicité)"
+    r"(?:\W*$|(?P<colon> ?:))",
+    re.IGNORECASE,
 )
 # Headings under which readers write, in English, German, Spanish and French, with or without a count.
 _COMMENTS_HEADING = re.compile(
@@ -69,6 +76,7 @@ class Element:
     parent: Element | None = None
     is_furniture: bool = False
     is_link: bool = False
+    is_paid: bool = False
     # Within the header of an article or section, of which only the headings belong to the text.
     in_title: bool = False
     depth: int = 0
@@ -126,7 +134,7 @@ class _Reader:
         self._open, self._elements, self._open_tags = [root], [], Counter()
         self._lines: list[Line] = []
         self._parts: list[str] = []
-        self._linked, self._after_break = 0, False
+        self._linked, self._paid, self._after_break = 0, 0, False
 
     def text(self, text: str) -> None:
         element = self._open[-1]
@@ -136,6 +144,7 @@ class _Reader:
             text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text))
         self._parts.append(text)
         self._linked += len(text.strip()) if element.is_link else 0
+        self._paid += len(text.strip()) if element.is_paid else 0
         self._after_break = self._after_break and text.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
@@ -181,8 +190,14 @@ class _Reader:
         if tag in _HEADINGS:
             # A heading's id is made from its own words, and says nothing of its role.
             values.pop("id", None)
+        if tag == "span" and (self._open_tags["pre"] or self._open_tags["code"]):
+            # Highlighted code has classes such as "comment".
+            values.pop("class", None)
+        elif "class" in values and tag in _CAPTIONS and parent.content is not None:
+            values["class"] = values["class"].replace("header", "")
         element = Element(tag, values.get("class", ""), parent, depth=len(self._open), number=len(self._elements) + 1)
         element.is_link = parent.is_link or (tag == "a" and "href" in values)
+        element.is_paid = parent.is_paid or "sponsored" in values.get("rel", "")
         element.block = element if tag in _BLOCKS else parent.block
         is_main = tag == "main" or values.get("role") == "main"
         element.content = element if is_main or tag == "article" else parent.content
@@ -213,11 +228,16 @@ class _Reader:
             self._open_tags[element.tag] -= 1
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if (text := " ".join("".join(self._parts).split())) and not self._is_advert(text):
             block = self._open[-1].block
             block.lines, block.chars = block.lines + 1, block.chars + len(text)
             self._lines.append(Line(text, block, 2 * self._linked > len(text)))
-        self._parts, self._linked, self._after_break = [], 0, False
+        self._parts, self._linked, self._paid, self._after_break = [], 0, 0, False
+
+    def _is_advert(self, text: str) -> bool:
+        """Whether the line is mostly a paid link, an advert's label, or such a label before a link."""
+        label = self._open[-1].block.tag in ("p", "div") and _ADVERT_LABEL.match(text)
+        return 2 * self._paid > len(text) or bool(label and (self._linked or not label["colon"]))
 
 
 def _marks_furniture(values: dict[str, str]) -> bool:

@@ -39,6 +39,12 @@ LAYOUTS = {
     "state in a class": f'<div class="post comments-open">{ARTICLE.replace("h1>", "h2>")}</div><div>{NOTICE}</div>',
     "id made from the headline": "<article>" + ARTICLE.replace("<h1>", '<h1 id="social-life">'),
     "glued names": f"<article>{ARTICLE}<div class=sharebar>{NOTICE}</div><div id=commentlist>{COMMENTS}</div>",
+    "wrapper without a headline": f"<div class=content-sidebar-wrap><div>{ARTICLE.replace('h1>', 'h2>')}</div>"
+    f"<div class=sidebar>{NOTICE}</div></div>",
+    "paid link": "<article>" + ARTICLE.replace("<p>Short", '<p><a rel="nofollow sponsored" href=/>Buy</a>!<p>Short'),
+    "labelled advert": "<article>"
+    + ARTICLE.replace("<p>Short", "<p>- Advertisement -<p>Sponsored: <a href=/>Buy</a> it now<p>Short"),
+    "heading named header": "<article>" + ARTICLE.replace("h1>", "h2>").replace("<h2>", "<h2 class=section-header>"),
     "text for old browsers": f"<article>{ARTICLE}<video>{NOTICE}</video><script src=//site/>{NOTICE}</script>",
 }
 
@@ -71,6 +77,16 @@ def test_a_heading_that_only_mentions_comments_is_part_of_the_article():
     assert main_text(page) == "\n\n".join(["Comments", *PARTS[:2], "Comments on the draft", *PARTS[2:]])
 
 
+def test_code_comments_table_heads_and_paid_links_in_running_text_are_part_of_the_article():
+    page = (
+        f"<article>{FIRST}<pre>x = 1 <span class=hljs-comment># one</span><i hidden>no</i></pre>"
+        "<table><tr class=header><th>Head<tr><td>Cell</table>"
+        "<p>Sponsored walks are fun in <a rel=sponsored href=/>boots</a>."
+    )
+    blocks = [*PARTS[:2], "x = 1 # one", "Head", "Cell", "Sponsored walks are fun in boots."]
+    assert main_text(page) == "\n\n".join(blocks)
+
+
 def test_the_longer_surge_wins_on_a_page_without_any_mark():
     paragraphs = [prose(seed, 50) for seed in range(3)]
     page = f"<div>{NOTICE}</div><div>{'<br><br>'.join(paragraphs)}</div><div><p>One.</p><p>Two.</p></div>"
