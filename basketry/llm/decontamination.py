@@ -4,8 +4,8 @@ An n-gram of an item is a seed if chance would hardly produce it, going by how c
 corpus. Counting words and not the n-grams themselves keeps an item findable that has leaked a million times. Seeds
 join passages to items, and Smith-Waterman alignment of their words decides.
 
-Wording that many items share, such as an instruction, tells of none of them. It gives no seeds, so a document that
-holds it is not paired with all those items, and it is not enough for a leak.
+An instruction that many items share tells of none of them, and is not enough for a leak. Other shared wording, such as
+a reading passage or a problem that comes in many variants, is looked for in every item that holds it, however many do.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from basketry.sources.scratch import Stored, Workspace, checkpoint, store, works
 
 # Added to the size of the corpus, so that in a handful of documents not every word looks common.
 _PRIOR_WORDS = 100_000
+# Shared wording of any length is a template if it is at most this share of its items.
+_SMALL_SHARE = 0.25
 _MATCHES = "id bigint, item_id bigint, score bigint, similarity double, start_word bigint, end_word bigint"
 
 
@@ -38,11 +40,13 @@ class LeakRule:
     words. It must always reach that of ``least_words`` words, or be the whole item if that is shorter.
 
     Seeds have ``seed_words`` words and a chance of at most ``max_seed_chance`` at any position, multiplied by the
-    number of items that hold them. Where ``least_words`` words hold no such seed, their rarest n-gram is one. An n-gram
-    in more than ``template_items`` items is not rare, and is a seed only of an item that has none in fewer.
+    number of items that hold them. Where ``least_words`` words hold no such seed, their rarest n-gram is one.
 
-    ``least_words`` words in a row that so many items hold are a template. The limits then apply to an item's own words:
-    on top of the template's full score, or alone if there are at least ``least_words`` of them.
+    ``least_words`` words in a row are a template if one of the ``instructions`` holds them. So is wording that frames
+    more than ``template_items`` items: it is at most a quarter of each, or at most ``template_words`` words and
+    ``template_share`` of each. A copy of an item with a template must also owe ``min_similarity`` of the score of the
+    item's own words, or that of ``enough_words`` words, to them. Own words count alone too, if there are
+    ``least_words`` of them. An item without any needs a similarity halfway between ``min_similarity`` and 1.
     """
 
     min_similarity: float = 0.5
@@ -51,11 +55,16 @@ class LeakRule:
     seed_words: int = 3
     max_seed_chance: float = 1e-7
     template_items: int = 50
+    template_words: int = 40
+    template_share: float = 2 / 3
+    instructions: tuple[str, ...] = ()
 
-    def needed_scores(self, lengths: np.ndarray, template_words: np.ndarray) -> np.ndarray:
-        own = lengths - template_words
-        words = np.clip(self.min_similarity * own, self.least_words, self.enough_words)
-        return MATCH * (template_words + np.minimum(words, own))
+    def needed_scores(self, lengths: np.ndarray, own_words: np.ndarray) -> np.ndarray:
+        words = np.minimum(np.clip(self.min_similarity * lengths, self.least_words, self.enough_words), lengths)
+        return MATCH * np.where(own_words, words, np.maximum(words, (1 + self.min_similarity) / 2 * lengths))
+
+    def needed_gains(self, own_words: np.ndarray) -> np.ndarray:
+        return MATCH * np.minimum(self.min_similarity * own_words, self.enough_words)
 
 
 def find_leaks(
@@ -77,9 +86,9 @@ def find_leaks(
     with workspace(documents.sparkSession) as space:
         items = _with_templates(space, space.store(_items(benchmark, rule), words="sum(size(words))"), rule)
         seeds = space.store(_seeds(space, items, texts, rule))
-        wordings = items.select("item", "item_id", "words", "template_words")
+        wordings = items.select("item", "item_id", "words", "template", "own_words")
         passages = lookup_join(_passages(space, texts, seeds, rule), wordings, ["item"])
-        listed = F.expr("collect_list(struct(item_id, words, template_words, start, end)) AS passages")
+        listed = F.expr("collect_list(struct(item_id, words, template, own_words, start, end)) AS passages")
         suspects = lookup_join(texts, space.store(passages.groupBy("id").agg(listed)), ["id"])
         matches = map_slices(suspects, lambda rows: _aligned(rows, rule), _MATCHES)
         best = F.expr("min(struct(-score, start_word, end_word, score, similarity)) AS best")
@@ -149,26 +158,74 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _with_templates(space: Workspace, items: Stored, rule: LeakRule) -> Stored:
-    """Add item (a key) and template_words, and list a second time, with just their own words, items that have both."""
-    phrases = items.frame.selectExpr("origin", "posexplode(phrases) AS (place, phrase)").where("phrase != 0")
-    templates = space.store(_holders(phrases, "phrase").where(F.col("holders") > rule.template_items))
+    """Add item (a key), own_words (a count) and template: the words with 0 for each own one, or none if all are own.
+
+    An item with a template and enough own words has no n-grams within the template, and is listed again without it.
+    """
     whole = items.frame.drop("phrases").withColumn("item", F.col("origin"))
-    if not templates.rows:
-        return items.bounding(whole.withColumn("template_words", F.lit(0)))
-
-    covered = F.expr(f"flatten(collect_list(sequence(place, place + {rule.least_words - 1}))) AS covered")
-    covering = space.store(lookup_join(phrases, templates, ["phrase"], "semi").groupBy("origin").agg(covered))
-    own = F.expr("array_except(sequence(0, size(words) - 1), coalesce(covered, array()))")
-    whole = lookup_join(whole, covering, ["origin"], "left").withColumn("own", own)
-    bare = whole.where(f"covered IS NOT NULL AND size(own) >= {rule.least_words}").withColumns(
+    plain = {"template": F.expr("cast(array() AS array<bigint>)"), "own_words": F.size("words")}
+    covering = _template_places(space, items, rule)
+    if covering is None:
+        return items.bounding(whole.withColumns(plain))
+
+    own = F.expr("array_except(sequence(0, size(words) - 1), covered)")
+    template = F.expr("transform(words, (word, place) -> if(array_contains(covered, place), word, 0L))")
+    framed = lookup_join(whole, covering, ["origin"])
+    framed = framed.withColumns({"own": own, "template": template, "own_words": F.size(own)})
+    stands_alone = f"own_words >= {rule.least_words}"
+    bare = framed.where(stands_alone).withColumns(
         {
             "item": F.xxhash64("origin"),
             "words": F.expr("transform(own, place -> words[place])"),
             "grams": F.expr("transform(own, place -> grams[place])"),
         }
     )
-    both = whole.unionByName(bare).withColumn("template_words", F.expr("size(words) - size(own)"))
-    return space.store(both.drop("own", "covered"), words="sum(size(words))")
+    needless = f"{stands_alone} AND NOT array_contains(slice(template, place + 1, {rule.seed_words}), 0L)"
+    framed = framed.withColumn("grams", F.expr(f"transform(grams, (gram, place) -> if({needless}, 0L, gram))"))
+    unframed = lookup_join(whole, covering, ["origin"], "anti").unionByName(bare.select(*whole.columns))
+    listed = unframed.withColumns(plain).unionByName(framed.drop("own", "covered"))
+    return space.store(listed, words="sum(size(words))")
+
+
+def _template_places(space: Workspace, items: Stored, rule: LeakRule) -> Stored | None:
+    """origin and covered (the places of template words) of the items that have any, or None if no item can."""
+    phrases = _phrases(items.frame)
+    shared = space.store(_holders(phrases, "phrase").where(F.col("holders") > rule.template_items))
+    if not shared.rows and not rule.instructions:
+        return None
+
+    def covered(condition: str) -> str:
+        places = f"if({condition}, sequence(place, place + {rule.least_words - 1}), NULL)"
+        return f"array_distinct(flatten(collect_list({places})))"
+
+    def is_frame(places: str, share: float) -> str:
+        return f"size({places}) <= greatest({_SMALL_SHARE}D * length, least({rule.template_words}, {share}D * length))"
+
+    # An instruction is held more widely than the passages that it stands before, so it is measured without them.
+    most_holders = F.max("holders").over(Window.partitionBy("origin"))
+    widest = lookup_join(phrases, shared, ["phrase"]).withColumn("most", most_holders).where("2 * holders > most")
+    fits = F.expr(f"{is_frame(covered('true'), rule.template_share)} AS fits")
+    frames = widest.groupBy("origin", "length").agg(fits, F.collect_set("phrase").alias("phrases")).where("fits")
+    framing = _holders(frames.selectExpr("origin", "explode(phrases) AS phrase"), "phrase")
+    templates = framing.where(F.col("holders") > rule.template_items).select("phrase")
+    if rule.instructions:
+        texts = F.explode(F.lit(list(rule.instructions))).alias("text")
+        named = items.frame.sparkSession.range(1).select(F.col("id").alias("item_id"), texts)
+        templates = templates.union(_phrases(_items(named, rule)).select("phrase")).distinct()
+    templates = space.store(templates.withColumn("is_template", F.lit(True)))
+
+    # What else an item shares belongs to its template only if that too is a frame, and the lesser part of the item.
+    marked = lookup_join(lookup_join(phrases, shared, ["phrase"], "left"), templates, ["phrase"], "left")
+    known = covered("is_template")
+    rest = F.expr(f"array_except({covered('holders IS NOT NULL')}, {known}) AS rest")
+    parts = marked.groupBy("origin", "length").agg(F.expr(f"{known} AS known"), rest)
+    both = f"if({is_frame('rest', min(rule.template_share, 0.5))}, concat(known, rest), known) AS covered"
+    return space.store(parts.selectExpr("origin", both).where("size(covered) > 0"))
+
+
+def _phrases(items: DataFrame) -> DataFrame:
+    phrases = items.selectExpr("origin", "size(words) AS length", "posexplode(phrases) AS (place, phrase)")
+    return phrases.where("phrase != 0")
 
 
 def _holders(places: DataFrame, column: str) -> DataFrame:
@@ -197,7 +254,6 @@ def _seeds(space: Workspace, items: Stored, texts: DataFrame, rule: LeakRule) ->
     along, stretch = Window.partitionBy("item").orderBy("place"), max(rule.least_words - rule.seed_words, 0)
     log_share = F.log((F.col("n") + 1) / (counts.measures["words"] + _PRIOR_WORDS))
     log_chance = F.sum(log_share).over(along.rowsBetween(0, rule.seed_words - 1)) + F.log("holders")
-    most_holders = F.greatest(F.min("holders").over(Window.partitionBy("item")), F.lit(rule.template_items))
     starts_stretch = F.expr(f"place = 0 OR place + {rule.least_words} <= length")
     rarest_ahead = F.when(starts_stretch, F.min("log_chance").over(along.rowsBetween(0, stretch)))
     rarest_around = F.max("rarest_ahead").over(along.rowsBetween(-stretch, 0))
@@ -206,7 +262,7 @@ def _seeds(space: Workspace, items: Stored, texts: DataFrame, rule: LeakRule) ->
         places.fillna({"n": 0, "holders": 1})
         .withColumn("log_chance", log_chance)
         .where(f"place + {rule.seed_words} <= length")
-        .withColumn("log_chance", F.when(F.col("holders") <= most_holders, F.col("log_chance")))
+        .withColumn("log_chance", F.when(F.col("gram") != 0, F.col("log_chance")))
         .withColumn("rarest_ahead", rarest_ahead)
         .withColumn("is_seed", F.col("log_chance") <= limit)
         .where("is_seed")
@@ -245,9 +301,19 @@ def _aligned(rows: pa.RecordBatch, rule: LeakRule) -> list:
 
     item_words, item_offsets = arrays.flat_lists(passages.field("words"))
     item_bounds, lengths = np.column_stack([item_offsets[:-1], item_offsets[1:]]), np.diff(item_offsets)
-    in_slice = bounds + words.offsets[owners, None]
-    scores, starts, ends = align(item_words, item_bounds, words.hashes.view(np.int64), in_slice)
+    hashes, in_slice = words.hashes.view(np.int64), bounds + words.offsets[owners, None]
+    scores, starts, ends = align(item_words, item_bounds, hashes, in_slice)
+    own_words = passages.field("own_words").to_numpy()
+    is_leak = scores >= rule.needed_scores(lengths, own_words)
+
+    # The template is aligned with the same copy, so edits within it cost an item's own words nothing.
+    if len(framed := np.flatnonzero(is_leak & (own_words < lengths))):
+        templates, offsets = arrays.flat_lists(passages.field("template").take(framed))
+        copies = (in_slice[:, :1] + np.column_stack([starts, ends]))[framed]
+        template_scores, _, _ = align(templates, np.column_stack([offsets[:-1], offsets[1:]]), hashes, copies)
+        is_leak[framed] = scores[framed] - template_scores >= rule.needed_gains(own_words[framed])
+
     ids = rows["id"].take(owners), passages.field("item_id")
     figures = scores, scores / (MATCH * lengths), bounds[:, 0] + starts, bounds[:, 0] + ends
-    leaks = np.flatnonzero(scores >= rule.needed_scores(lengths, passages.field("template_words").to_numpy()))
+    leaks = np.flatnonzero(is_leak)
     return [column.take(leaks) for column in (*ids, *figures)]

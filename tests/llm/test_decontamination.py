@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketry.llm.alignment import align
-from basketry.llm.decontamination import drop_contaminated, find_leaks
+from basketry.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from tests.compare import assert_rows
 from tests.llm import brute
 from tests.llm.samples import edited, prose
@@ -75,6 +75,39 @@ def test_an_item_made_only_of_shared_wording_is_found_if_it_is_whole(corpus, fra
     assert_rows(find_leaks(documents, frame(items, BENCHMARK)).select("doc_id", "item_id"), [(1, 0)])
 
 
+def test_a_passage_is_a_leak_of_all_its_questions_and_their_instruction_of_none(corpus, frame, any_size):
+    instruction, groups = prose(70, 20), {1: range(100, 150), 2: range(200, 251), 3: range(300, 400)}
+    items = [(n, f"{instruction} {prose(seed, 300)} q{n} {prose(n, 9)}") for seed in groups for n in groups[seed]]
+    copies = {
+        1: (prose(1, 300), 1, 600),
+        2: (prose(2, 300), 2, 600),
+        3: (" ".join(prose(2, 300).split()[100:113]), 2, 26),
+        4: (edited(prose(3, 300), range(5, 295, 10)), 3, 513),
+    }
+    documents = corpus([*((number, copy[0]) for number, copy in copies.items()), (5, f"{instruction} {prose(9, 40)}")])
+    expected = [(number, item, score) for number, (_, seed, score) in copies.items() for item in groups[seed]]
+    assert_rows(find_leaks(documents, frame(items, BENCHMARK)).select("doc_id", "item_id", "score"), expected)
+
+
+def test_edited_copies_of_items_with_few_words_of_their_own_are_found(corpus, frame):
+    opening = prose(70, 30)
+    questions = {number: f"{opening} {prose(number, 20)}" for number in range(100, 160)}
+    short = {1: f"{opening} {prose(1, 6)}", 2: f"{opening} name", 3: f"{opening} {prose(3, 8)}"}
+    variants = {number: f"{prose(71, 15)} {number} {prose(72, 15)}" for number in range(200, 260)}
+    copies = [edited(short[1], {4, 32}), edited(short[2], {10, 28}), edited(short[3], {34}), edited(variants[200], {5})]
+    documents = corpus(list(enumerate([*copies, edited(opening, {4})], 1)))
+    found = find_leaks(documents, frame((questions | short | variants).items(), BENCHMARK))
+    assert_rows(found.select("doc_id", "item_id"), [(1, 1), (2, 2), (3, 3), *((4, number) for number in variants)])
+
+
+def test_a_named_instruction_is_no_leak_however_long(corpus, frame):
+    instruction = prose(70, 100)
+    items = [(number, f"{instruction} {prose(number, 10)}") for number in range(3)]
+    documents = corpus([(1, instruction), (2, edited(items[2][1], {50}))])
+    found = find_leaks(documents, frame(items, BENCHMARK), LeakRule(instructions=(instruction,)))
+    assert_rows(found.select("doc_id", "item_id"), [(2, 2)])
+
+
 @pytest.mark.parametrize("items", [[(None, prose(1, 40))], []], ids=["an item without id", "no items"])
 def test_clean_rows_stay_as_they_are(corpus, frame, items):
     documents = corpus([(1, prose(1, 40)), (2, None), (3, "clean"), (3, "clean")])
