@@ -43,7 +43,7 @@ def evaluate_completion(
     position: str,
     model: str,
     limit: int = 5,
-    min_support: float = 0.003,
+    min_support: float = 0.001,
     min_confidence: float = 0.02,
     max_length: float = math.inf,
 ) -> Evaluation:

@@ -65,6 +65,12 @@ def test_an_item_may_have_any_number_of_rules_and_a_rule_several_items(frame, tm
     assert_rows(evaluation.predictions, [(0, 99, [99], True), (1, 22, [22], True)])
 
 
+def test_a_pair_in_one_basket_of_a_thousand_gets_its_rule(frame, tmp_path):
+    training = [[0, 1]] * 2997 + [[7, 8]] * 3
+    evaluation = evaluate_completion(*as_scans(frame, training, [[7, 8]]), "receipt", "place", f"{tmp_path}/model")
+    assert_rows(evaluation.predictions, [(0, 8, [8], True)])
+
+
 def test_a_class_that_takes_four_features_to_tell_gets_such_a_rule(frame, tmp_path):
     training = [(list("abcd"), "all")] * 6 + [(list(three), "some") for three in ("abc", "abd", "acd", "bcd")] * 8
     held_out = frame([(1, list("abcd"), "all")], HELD_OUT)
