@@ -2,15 +2,15 @@
 
 Stripping the markup leaves a line for each block of text, and blank lines where the layout changes. The text lengths
 are summed over a sliding window of lines. That sum surges where running text begins and dives to nothing where it
-ends, and the lines between the two points are the article.
+ends, and the lines between the two points are the article. Of several surges the longest is taken, with more weight
+for one under a headline and for one in an article or main element.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ from basketry.llm.html_lines import Element, Line, text_lines
 
 # Text under the headline is the article even if something else, such as readers' comments, is this much longer.
 _HEADLINE_FACTOR = 8
+# Text that the page marks as its content counts only a little more, as teasers and comments are article elements too.
+_MARKED_FACTOR = 1.5
 _COPYRIGHT = re.compile(r"©|(?:copyright|\(c\))\W+(?:c\) )?[0-9]{4}", re.IGNORECASE)
 
 
@@ -43,13 +45,13 @@ def extract_main_text(
 
 def main_text(page: str, window_lines: int = 3, surge_chars: int = 100) -> str:
     """The article of one page."""
-    rises = list(_stretches(_spaced(_marked_content(text_lines(page)), window_lines), window_lines))
+    rises = list(_stretches(_spaced(text_lines(page), window_lines), window_lines))
     if not rises:
         return ""
     peaks, stretches = zip(*rises, strict=True)
     surge, headlines = min(surge_chars, max(peaks)), _headlines(stretches)
     scores = {
-        number: sum(map(_length, stretch)) * (_HEADLINE_FACTOR if number in headlines else 1)
+        number: sum(map(_weight, stretch)) * (_HEADLINE_FACTOR if number in headlines else 1)
         for number, stretch in enumerate(stretches)
         if peaks[number] >= surge or number in headlines
     }
@@ -62,36 +64,22 @@ def _length(line: Line | None) -> int:
     return 0 if line is None or (line.is_links and line.element.tag != "h1") else len(line.text)
 
 
-def _marked_content(lines: list[Line]) -> list[Line]:
-    """A page that marks its content is believed, if that holds the headline or a fair share of the text."""
-    marked = [line for line in lines if line.element.content is not None]
-    articles = [line for line in marked if line.element.content.tag == "article"]
-    if _stand_beside_the_story(articles, lines):
-        beside = {line.element.content for line in articles}
-        return _marked_content([line for line in lines if line.element.content not in beside])
-    for content in (articles, marked):
-        has_headline = any(line.element.tag == "h1" for line in content)
-        if has_headline or 4 * sum(map(_length, content)) > sum(map(_length, lines)):
-            above = [] if has_headline else lines[: lines.index(content[0])][-1:]
-            return [line for line in above if line.element.tag == "h1"] + content
-    return lines
-
-
-def _stand_beside_the_story(articles: list[Line], lines: list[Line]) -> bool:
-    """Teasers and comments are article elements too: several, and each shorter than the text under the headline."""
-    if len({line.element.content for line in articles}) < 2 or any(line.element.tag == "h1" for line in articles):
-        return False
-    sizes = Counter()
-    for line in lines:
-        sizes[line.element.container] += _length(line)
-    longest = max(sizes[line.element.content] for line in articles)
-    return any(line.element.tag == "h1" and sizes[line.element.container] > longest for line in lines)
+def _weight(line: Line) -> float:
+    return _length(line) * (1 if line.element.content is None else _MARKED_FACTOR)
 
 
 def _spaced(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with a window of blank ones wherever the layout changes, and at both ends."""
+    """The lines with a window of blank ones wherever the layout changes, and at both ends.
+
+    A headline right above marked content is set apart from what comes before it.
+    """
+    titles = {
+        line.element
+        for line, below in pairwise(lines)
+        if line.element.tag == "h1" and below.element.content not in (None, line.element.content)
+    }
     spaced: list[Line | None] = [None] * window
-    for _, together in groupby(lines, lambda line: line.element.container):
+    for _, together in groupby(lines, lambda line: line.element if line.element in titles else line.element.container):
         spaced += [*together, *[None] * window]
     return spaced
 
@@ -152,7 +140,7 @@ def _shares_box(own: Element, home: Element, frame: Element) -> bool:
 def _is_sibling_part(stretch: list[Line], home: Element, frame: Element) -> bool:
     """A sibling of the main container continues it if it is made the same way, or is more text under one headline."""
     own = stretch[0].element.container
-    if own.parent is not home.parent:
+    if own.parent is not home.parent or (own.tag == "article") != (home.tag == "article"):
         return False
     is_alike = (own.tag, own.classes) == (home.tag, home.classes)
     if is_alike and (own.classes or own.tag == "section"):

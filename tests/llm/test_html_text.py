@@ -35,6 +35,14 @@ LAYOUTS = {
     "comments above": f"<h3>Comments</h3><p>{NOTICE}</p><div>{ARTICLE}</div>",
     "teasers as articles": f"<div>{ARTICLE}</div><div>{TEASERS}</div>",
     "teasers as articles in main": f"<main><div>{ARTICLE}</div>{TEASERS}</main><div>{NOTICE}</div>",
+    "one teaser with a headline": f"<div>{ARTICLE}</div><article><h1>Next</h1><p>{NOTICE}</p></article>",
+    "one teaser above": f"<article><h1>Next</h1><p>{NOTICE}</p></article><div>{ARTICLE}</div>",
+    "one comment as an article": f"<div>{ARTICLE}</div><article><p>{prose(4, 90)}</p></article>",
+    "one comment as an article in main": f"<main><div>{ARTICLE}</div><article><p>{prose(4, 90)}</p></article></main>",
+    "one teaser and no headline": f"<div>{ARTICLE.replace('h1>', 'h2>')}</div><article><p>{NOTICE}</p></article>",
+    "story outside main": f"<div>{ARTICLE}</div><main><p>{NOTICE}</p></main>",
+    "headline above the article": "<p>Site<p>News" + ARTICLE.replace("</h1>", "</h1><article>"),
+    "article beside longer text": f"<article>{ARTICLE.replace('h1>', 'h2>')}</article><div>{prose(4, 80)}</div>",
     "no layout": f"<div>We use cookies. <a href=/ok>Fine</a></div>{MENU}{ARTICLE}<hr><p>Copyright &copy; 2020 Site",
     "state in a class": f'<div class="post comments-open">{ARTICLE.replace("h1>", "h2>")}</div><div>{NOTICE}</div>',
     "id made from the headline": "<article>" + ARTICLE.replace("<h1>", '<h1 id="social-life">'),
