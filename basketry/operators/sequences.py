@@ -1,17 +1,26 @@
-"""Sequential patterns: sets of items that the same customers take one after another."""
+"""Sequential patterns: sets of items that the same customers take one after another.
+
+Patterns grow by one item at a time (GSP, after Srikant and Agrawal). Joins make the candidates, every task counts
+them on bitmaps of the histories it reads, and Spark adds up the counts. So histories stay where they are, and an item
+that nearly everybody takes brings no more work to one task than to another.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+import math
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions import timelines
 from basketry.functions.thresholds import Threshold
 from basketry.operators.baskets import Baskets, gather_baskets
-from basketry.operators.joins import lookup_join
-from basketry.sources.scratch import store
+from basketry.operators.joins import fanout_join, lookup_join
+from basketry.operators.mining import mine
+from basketry.sources.scratch import Stored, store
 
-_ANY_LENGTH = 2**31 - 1
+PORTION_BYTES = 16 << 20
 
 
 def frequent_sequences(rows: DataFrame, key: str, time: str, threshold: Threshold) -> DataFrame:
@@ -22,22 +31,82 @@ def frequent_sequences(rows: DataFrame, key: str, time: str, threshold: Threshol
     of the pattern without its last set. Rows with a null are ignored.
 
     Histories are cut down to the frequent items first, so that even a very busy key is bounded by the times there are.
-    Spark's PrefixSpan does the rest.
     """
-    rows = rows.select(key, time, "item").dropna()
-    holders = Baskets(rows.select(key, "item").distinct(), [key])
-    frequent = lookup_join(rows, holders.shortlist(threshold).select("item"), ["item"], "semi")
-    in_order = F.sort_array(F.collect_list(F.struct(time, "items")))["items"].alias("sequence")
-    histories = gather_baskets(frequent, [key, time]).groupBy(key).agg(in_order).drop(key)
-    histories = store(histories, pairs="sum(pow(size(flatten(sequence)), 2))")
-
-    # PrefixSpan takes a share and rounds up, so half a history less than the demand gives exactly the demand.
-    share = min(1.0, max(threshold.count(holders.count) - 0.5, 0.5) / max(histories.rows, 1))
-    miner = PrefixSpan(minSupport=share, maxPatternLength=_ANY_LENGTH)
-    found = miner.findFrequentSequentialPatterns(histories.spread(histories.measures["pairs"]))
-    patterns = store(found.selectExpr("transform(sequence, items -> sort_array(items)) AS pattern", "freq"))
+    rows = rows.select(F.col(key).alias("holder"), F.col(time).alias("moment"), "item").dropna()
+    holders = Baskets(rows.select("holder", "item").distinct(), ["holder"])
+    demand = max(threshold.count(holders.count), 1)
+    codes = store(holders.shortlist(threshold).frame.selectExpr("item", "monotonically_increasing_id() AS code"))
+    patterns = _frequent_patterns(_histories(rows, codes), demand)
+
     longer = patterns.frame.where("size(pattern) > 1")
     longer = longer.selectExpr("*", "slice(pattern, 1, size(pattern) - 1) AS earlier")
-    return lookup_join(longer, patterns.select("pattern AS earlier", "freq AS earlier_count"), ["earlier"]).selectExpr(
-        "pattern", "freq AS support_count", f"freq / {holders.count}L AS support", "freq / earlier_count AS confidence"
+    compared = lookup_join(longer, patterns.select("pattern AS earlier", "support_count AS earlier_count"), ["earlier"])
+    shares = (f"support_count / {holders.count}L AS support", "support_count / earlier_count AS confidence")
+    return _decoded(compared.drop("earlier"), codes).selectExpr("pattern", "support_count", *shares)
+
+
+def _histories(rows: DataFrame, codes: Stored) -> Stored:
+    """The ``sequence`` of each holder's sets of codes."""
+    coded = lookup_join(rows, codes, ["item"]).selectExpr("holder", "moment", "code AS item")
+    in_order = F.expr("sort_array(collect_list(struct(moment, items))).items AS sequence")
+    histories = gather_baskets(coded, ["holder", "moment"]).groupBy("holder").agg(in_order).drop("holder")
+    return store(histories, pairs="sum(pow(size(flatten(sequence)), 2))")
+
+
+def _frequent_patterns(histories: Stored, demand: int) -> Stored:
+    """pattern, support_count for the patterns of one or more sets that ``demand`` histories contain."""
+    spread = histories.spread(histories.measures["pairs"])
+    ever_taken = Baskets(spread.selectExpr("array_distinct(flatten(sequence)) AS items"))
+    together = mine(ever_taken, Threshold.at_least(demand), max_length=2).itemsets.frame
+    singles, pairs = together.where("size(itemset) = 1"), together.where("size(itemset) = 2")
+    apart = "transform(itemset, code -> array(code))"
+    orders = pairs.selectExpr(f"explode(array(array(itemset), {apart}, reverse({apart}))) AS pattern")
+
+    levels = [singles.selectExpr("array(itemset) AS pattern", "support_count")]
+    candidates = store(orders.union(singles.selectExpr("array(itemset, itemset)")))
+    while candidates.rows:
+        level = _frequent_among(candidates, spread, demand)
+        levels.append(level.frame)
+        candidates = store(_grown(level))
+    return store(reduce(DataFrame.union, levels))
+
+
+def _frequent_among(candidates: Stored, histories: DataFrame, demand: int) -> Stored:
+    """Count all candidates. They go to every task, so a long list takes a scan for each portion of bounded size."""
+    portions, counted = math.ceil(candidates.size / PORTION_BYTES), []
+    for portion in range(portions):
+        listed = candidates.frame.where(f"pmod(xxhash64(pattern), {portions}) = {portion}")
+        patterns = listed.sortWithinPartitions("pattern").toArrow()["pattern"].combine_chunks()
+        counts = histories.mapInArrow(partial(timelines.count, patterns), timelines.COUNT_SCHEMA)
+        totals = counts.groupBy("pattern").agg(F.expr("sum(support_count) AS support_count"))
+        counted.append(store(totals.where(f"support_count >= {demand}")))
+    return counted[0] if portions == 1 else store(reduce(DataFrame.union, (part.frame for part in counted)))
+
+
+def _grown(level: Stored) -> DataFrame:
+    """The patterns of one more item that are in the ``level`` without their first, their last and their second item."""
+    first, last = "pattern[0][0]", "element_at(element_at(pattern, -1), -1)"
+    heads = level.spread(level.rows).selectExpr(
+        f"{_without('0', first)} AS overlap", f"array({first}) AS head", "size(pattern[0]) = 1 AS alone"
     )
+    tails = level.frame.selectExpr(f"{_without('size(pattern) - 1', last)} AS overlap", "pattern AS tail")
+    shared = "concat(array(concat(head, tail[0])), slice(tail, 2, size(tail)))"
+    joined = fanout_join(heads, level.bounding(tails, factor=2), ["overlap"])
+    joined = joined.selectExpr(f"if(alone, concat(array(head), tail), {shared}) AS pattern")
+    parts = joined.selectExpr("pattern", f"{_without('int(size(pattern[0]) = 1)', 'flatten(pattern)[1]')} AS part")
+    return lookup_join(parts, level.select("pattern AS part"), ["part"], "semi").select("pattern")
+
+
+def _without(place: str, code: str) -> str:
+    """SQL for ``pattern`` without one code of the set at a place, and without that set if nothing is left of it."""
+    reduced = f"transform(pattern, (codes, place) -> if(place = {place}, array_remove(codes, {code}), codes))"
+    return f"filter({reduced}, codes -> size(codes) > 0)"
+
+
+def _decoded(patterns: DataFrame, codes: Stored) -> DataFrame:
+    """The same rows, with sorted items in place of the codes of each ``pattern``."""
+    sets = patterns.selectExpr("*", "posexplode(pattern) AS (place, codes)")
+    members = lookup_join(sets.selectExpr("*", "explode(codes) AS code"), codes, ["code"])
+    in_order = F.expr("sort_array(collect_list(struct(place, items))).items AS sets")
+    spelled = gather_baskets(members, [*patterns.columns, "place"]).groupBy(*patterns.columns).agg(in_order)
+    return spelled.withColumn("pattern", F.col("sets")).drop("sets")
