@@ -20,6 +20,7 @@ BLOCK_ROWS = 1 << 14
 BLOCK_ITEMS = 1 << 15
 
 _WORDS_IN_CACHE = 1 << 15
+_CONDITIONS_PER_STEP = 1 << 9
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +83,7 @@ def count(levels: Sequence[np.ndarray], blocks: Iterable[pa.RecordBatch]) -> Ite
 
 
 class RuleBitmaps:
-    """Rules, with up to ``BLOCK_ITEMS`` items in all, as row numbers in the bitmaps of a block.
+    """Rules, with up to ``BLOCK_ITEMS`` different items, as row numbers in the bitmaps of a block.
 
     The last bitmap is that of every basket, and is one more condition of each rule, so an antecedent may be empty.
     The one before it is that of no basket, and stands for a null ``item``.
@@ -107,6 +108,32 @@ class RuleBitmaps:
         """For each rule, the words of the baskets that hold its antecedent and lack its item."""
         return np.bitwise_and.reduceat(held[self._conditions], self._first_condition) & ~held[self.outcomes]
 
+    def first_unmet(self, held: np.ndarray, limit: int) -> np.ndarray:
+        """Rows of rules, baskets and ranks from 1: each basket's first ``limit`` unmet rules for different items.
+
+        An item that a basket was given, and a basket that has enough, are masked before later matches are unpacked.
+        """
+        settled, given, found = held.copy(), np.zeros(64 * held.shape[1], np.int64), []
+        for start, words in self._met_in_steps(held):
+            outcomes = self.outcomes[start : start + len(words)]
+            wanting = np.packbits(given < limit, bitorder="little").view("<u8")
+            rules, rows = set_bits(words & wanting & ~settled[outcomes])
+            first = np.unique(rows * len(held) + outcomes[rules], return_index=True)[1]
+            first = first[np.lexsort((rules[first], rows[first]))]
+            rules, rows = rules[first], rows[first]
+            ranks = given[rows] + np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+            found.append(np.stack([start + rules, rows, ranks])[:, ranks <= limit])
+            np.add.at(given, rows, 1)
+            np.bitwise_or.at(settled, (outcomes[rules], rows // 64), np.uint64(1) << (rows % 64).astype(np.uint64))
+        return np.hstack(found)
+
+    def _met_in_steps(self, held: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For a few rules at a time, the number of the first and the words of the baskets that hold each antecedent."""
+        starts = np.unique(self._first_condition // _CONDITIONS_PER_STEP, return_index=True)[1]
+        conditions = np.split(self._conditions, self._first_condition[starts[1:]])
+        for start, firsts, wanted in zip(starts, np.split(self._first_condition, starts[1:]), conditions, strict=True):
+            yield start, np.bitwise_and.reduceat(held[wanted], firsts - firsts[0])
+
 
 def _by_weight(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     """A row that stands for several ``_copies`` goes into one block for each binary digit of their number."""

@@ -94,7 +94,7 @@ class ItemsetMatcher:
     def match(self, baskets: DataFrame) -> DataFrame:
         """A basket's columns other than ``items``, beside each row that it matches and that row's ``set_id``."""
         if self.bitmaps:
-            found = self._match_on_bitmaps(baskets, ["set_id"]).selectExpr("* EXCEPT (matches)", "inline(matches)")
+            found = self.match_lists(baskets, ["set_id"]).selectExpr("* EXCEPT (matches)", "inline(matches)")
             return lookup_join(found, self.sets, ["set_id"])
         met = self._anchored.match(baskets.withColumn("items", F.expr("array_distinct(array_compact(items))")))
         if self._lacking:
@@ -102,17 +102,10 @@ class ItemsetMatcher:
         return met.drop("items")
 
     def match_lists(self, baskets: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The columns other than ``items``, which must identify a basket, and its ``matches`` if it has any.
+        """The columns other than ``items``, and a basket's ``matches`` if it has any. Only on ``bitmaps``.
 
-        These are the set_id and ``columns`` of the matched rows, in their order. On bitmaps they take no shuffle.
+        These are the ``columns`` of the matched rows, in their order. They can be too many to shuffle.
         """
-        columns = ["set_id", *columns]
-        if self.bitmaps:
-            return self._match_on_bitmaps(baskets, columns)
-        matches = F.sort_array(F.collect_list(F.struct(*columns))).alias("matches")
-        return self.match(baskets).groupBy(*baskets.drop("items").columns).agg(matches)
-
-    def _match_on_bitmaps(self, baskets: DataFrame, columns: list[str]) -> DataFrame:
         bitmaps, listed = self.bitmaps, self._listed.select(columns).to_struct_array()
         step = max(1, _WORDS_PER_BATCH // len(listed))
 
@@ -148,9 +141,20 @@ def tag_baskets(baskets: DataFrame, basket_id: str, entries: DataFrame, entry_id
     """
     distinct = entries.groupBy("itemset").agg(F.expr("count(*) AS entries"), F.min(entry_id).alias("first_entry"))
     matcher = ItemsetMatcher(distinct, order=[F.size("itemset").desc(), "first_entry"])
-    return matcher.match_lists(baskets.select(basket_id, "items"), ["entries", "first_entry", "itemset"]).selectExpr(
+    baskets = baskets.select(basket_id, "items")
+    if not matcher.bitmaps:
+        return _summed_up(matcher.match(baskets), basket_id)
+    return matcher.match_lists(baskets, ["entries", "first_entry", "itemset"]).selectExpr(
         basket_id,
         "aggregate(matches.entries, 0L, (total, entries) -> total + entries) AS match_count",
         "matches[0].first_entry AS best_match",
         "size(array_distinct(flatten(matches.itemset))) AS covered_items",
     )
+
+
+def _summed_up(matches: DataFrame, basket_id: str) -> DataFrame:
+    """The tags from a row for each match. A basket is shuffled as its covered items, however many sets cover them."""
+    members = matches.selectExpr("*", "posexplode_outer(itemset) AS (place, member)")
+    figures = ("sum(if(place > 0, 0, entries)) AS found", "min_by(first_entry, set_id) AS entry", "min(set_id) AS best")
+    tags = ("sum(found) AS match_count", "min_by(entry, best) AS best_match", "int(count(member)) AS covered_items")
+    return members.groupBy(basket_id, "member").agg(*map(F.expr, figures)).groupBy(basket_id).agg(*map(F.expr, tags))

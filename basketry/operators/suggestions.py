@@ -5,10 +5,16 @@ The column ``basket_id`` must be unique.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
-from basketry.operators.containment import ItemsetMatcher
+from basketry.functions import blocks
+from basketry.operators.containment import ItemsetMatcher, numbered_sets
 
 
 class Suggester:
@@ -19,24 +25,43 @@ class Suggester:
 
     def suggest(self, baskets: DataFrame, basket_id: str) -> DataFrame:
         """``basket_id``, item, rule_id, confidence: each item a basket lacks, with the most confident rule for it."""
-        missing = _missing_items(self._matcher, baskets, basket_id, "rule_id").selectExpr(basket_id, "inline(missing)")
-        return missing.select(basket_id, "best.item", "best.rule_id", "best.confidence")
+        missing = _missing_items(self._matcher, baskets, basket_id, "rule_id")
+        return missing.select(basket_id, "item", "rule_id", "confidence")
 
 
 def broken_rules(baskets: DataFrame, basket_id: str, rules: DataFrame) -> DataFrame:
     """``basket_id``, item, rule_count, confidence: how many rules, and how strong at best, expect a missing item."""
-    missing = _missing_items(_matcher(rules), baskets, basket_id).selectExpr(basket_id, "inline(missing)")
-    return missing.select(basket_id, "best.item", "rule_count", "best.confidence")
+    return _missing_items(_matcher(rules), baskets, basket_id)
 
 
 def recommend(baskets: DataFrame, basket_id: str, rules: DataFrame, limit: int) -> DataFrame:
-    """``basket_id``, item_rank, item, score: up to ``limit`` missing items, by their best rule's confidence."""
-    ranked = "sort_array(transform(missing.best, rule -> struct(-rule.confidence AS doubt, rule.item)))"
-    return (
-        _missing_items(_matcher(rules), baskets, basket_id)
-        .selectExpr(basket_id, f"posexplode(slice({ranked}, 1, {limit})) AS (place, choice)")
-        .selectExpr(basket_id, "place + 1 AS item_rank", "choice.item", "-choice.doubt AS score")
-    )
+    """``basket_id``, item_rank, item, score: up to ``limit`` missing items, by their best rule's confidence.
+
+    Rules that fit into a task are tried best first where the baskets are read, so only the chosen items leave it.
+    More rules are joined.
+    """
+    baskets, rules = baskets.select(basket_id, "items"), rules.select("antecedent", "item", "confidence")
+    ranked = numbered_sets(rules.orderBy(F.desc("confidence"), "item"), "antecedent")
+    if ranked.rows and ranked.broadcastable and isinstance(rules.schema["item"].dataType, AtomicType):
+        (listed,) = ranked.frame.toArrow().sort_by("set_id").combine_chunks().to_batches()
+        bitmaps = blocks.RuleBitmaps(listed["antecedent"], listed["item"])
+        if len(bitmaps.vocabulary) <= blocks.BLOCK_ITEMS:
+            choose = partial(_choose_in_task, bitmaps, listed.select(["item", "confidence"]), basket_id, limit)
+            schema = StructType([baskets.schema[basket_id], rules.schema["item"], rules.schema["confidence"]])
+            chosen = baskets.mapInArrow(choose, schema.add("item_rank", "integer"))
+            return chosen.selectExpr(basket_id, "item_rank", "item", "confidence AS score")
+    rank = f"row_number() OVER (PARTITION BY {basket_id} ORDER BY confidence DESC, item) AS item_rank"
+    missing = _missing_items(_matcher(ranked.frame), baskets, basket_id)
+    return missing.selectExpr(basket_id, rank, "item", "confidence AS score").where(f"item_rank <= {limit}")
+
+
+def _choose_in_task(
+    rules: blocks.RuleBitmaps, outcomes: pa.RecordBatch, basket_id: str, limit: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in blocks.slices(batches):
+        chosen, rows, ranks = rules.first_unmet(rules.held(batch), limit)
+        choices = outcomes.take(chosen).add_column(0, basket_id, batch[basket_id].take(rows))
+        yield choices.append_column("item_rank", pa.array(ranks, pa.int32()))
 
 
 def _matcher(rules: DataFrame, *tie_breakers: str) -> ItemsetMatcher:
@@ -45,11 +70,20 @@ def _matcher(rules: DataFrame, *tie_breakers: str) -> ItemsetMatcher:
 
 
 def _missing_items(matcher: ItemsetMatcher, baskets: DataFrame, basket_id: str, *columns: str) -> DataFrame:
-    """``basket_id``, missing: the ``best`` rule and the rule_count for each item, whose rules stand together."""
+    """``basket_id``, item, rule_count, and the confidence and ``columns`` of the item's best rule.
+
+    On bitmaps an item's rules stand together in a basket's list. After a join they are merged before the shuffle.
+    """
+    baskets, of_best = baskets.select(basket_id, "items"), ["confidence", *columns]
+    if not matcher.bitmaps:
+        best = (F.min_by(name, "set_id").alias(name) for name in of_best)
+        return matcher.match(baskets).groupBy(basket_id, "item").agg(F.expr("count(*) AS rule_count"), *best)
     changes = "place = 0 OR matches[place].item != matches[place - 1].item"
     count = "bigint(coalesce(get(starts, run + 1), size(matches)) - start) AS rule_count"
     return (
-        matcher.match_lists(baskets.select(basket_id, "items"), ["item", "confidence", *columns])
+        matcher.match_lists(baskets, ["item", *of_best])
         .selectExpr("*", f"filter(sequence(0, size(matches) - 1), place -> {changes}) AS starts")
         .selectExpr(basket_id, f"transform(starts, (start, run) -> struct(matches[start] AS best, {count})) AS missing")
+        .selectExpr(basket_id, "inline(missing)")
+        .select(basket_id, "best.item", "rule_count", *(f"best.{name}" for name in of_best))
     )

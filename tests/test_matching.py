@@ -1,11 +1,12 @@
 """Looking for given itemsets and rules in baskets, on bitmaps and by joins."""
 
 import math
+import random
 
 from basketry.operators.closure import implied_items
 from basketry.operators.containment import tag_baskets
 from basketry.operators.rule_book import recheck_book, trusted_item_rules
-from basketry.operators.suggestions import Suggester
+from basketry.operators.suggestions import Suggester, broken_rules, recommend
 from basketry.operators.support import with_support
 from tests import brute
 from tests.compare import assert_rows
@@ -13,6 +14,34 @@ from tests.compare import assert_rows
 BASKETS = brute.random_baskets(9)
 WATCHED = [*map(list, ["a", "ab", "ab", "bcd", "cj", "abcdefghij", "abcdefghiq", "q"]), ["\uff5a", "\U0001f34b"]]
 BOOK = "rule_id bigint, antecedent array<string>, consequent array<string>, confidence double"
+ITEM_RULES = "antecedent array<string>, item string, confidence double"
+
+
+def random_rules(count: int) -> list[tuple]:
+    """Longer rules are more confident, and many tie."""
+    chance = random.Random(4)
+    itemsets = (chance.sample("abcdefghij", chance.randint(1, 6)) for _ in range(count))
+    return [(rest, item, (len(rest) + chance.randint(1, 3)) / 8) for item, *rest in itemsets]
+
+
+def unmet_confidences(items, rules) -> dict[str, list[float]]:
+    held, unmet = brute.as_set(items), {}
+    for antecedent, item, confidence in rules:
+        if item not in held and held.issuperset(antecedent):
+            unmet.setdefault(item, []).append(confidence)
+    return unmet
+
+
+def best_three(rules) -> list[tuple]:
+    expected = []
+    for key, items in enumerate(BASKETS):
+        ranked = sorted((-max(found), item) for item, found in unmet_confidences(items, rules).items())
+        expected += [(key, rank, item, -doubt) for rank, (doubt, item) in enumerate(ranked[:3], 1)]
+    return expected
+
+
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def test_given_itemsets_are_counted_however_rare(frame, basket_frame, any_size):
@@ -50,6 +79,31 @@ def test_the_most_confident_rule_suggests_each_missing_item(frame, basket_frame,
     assert_rows(suggested, [(0, "b", 1, 0.8), (0, "c", 1, 0.8), (1, "c", 2, 0.9)])
 
 
+def test_thousands_of_rules_recommend_without_a_shuffle(frame, basket_frame):
+    rules = random_rules(12_000)
+    recommended = recommend(basket_frame(BASKETS), "id", frame(rules, ITEM_RULES), 3)
+    assert_rows(recommended, best_three(rules))
+    assert "Exchange" not in plan_of(recommended)
+
+
+def test_joined_matches_are_merged_before_they_are_shuffled(frame, basket_frame, large):
+    rules = random_rules(150)
+    baskets, table = basket_frame(BASKETS), frame(rules, ITEM_RULES)
+    recommended, broken = recommend(baskets, "id", table, 3), broken_rules(baskets, "id", table)
+    assert_rows(recommended, best_three(rules))
+    unmet = [(key, *entry) for key, items in enumerate(BASKETS) for entry in unmet_confidences(items, rules).items()]
+    assert_rows(broken, [(key, item, len(found), max(found)) for key, item, found in unmet])
+
+    entries = frame(enumerate(map(list, ["", "a", "ab", "ab"])), "entry int, itemset array<string>")
+    tagged = tag_baskets(basket_frame([["a", "b", "c"], ["c"]]), "id", entries, "entry")
+    assert_rows(tagged, [(0, 4, 2, 2), (1, 1, 0, 0)])
+    assert not any("collect_list" in plan_of(result) for result in (recommended, broken, tagged))
+
+
+def test_no_rules_recommend_nothing(frame, basket_frame):
+    assert_rows(recommend(basket_frame(BASKETS), "id", frame([], ITEM_RULES), 3), [])
+
+
 def test_chains_and_rings_of_rules_are_followed_to_the_end(frame, basket_frame, any_size):
     rules = [(list(left), right) for left, right in [("a", "x"), ("a", "x"), ("xb", "y"), ("y", "a"), ("j", "y")]]
     implied = implied_items(basket_frame(BASKETS), "id", frame(rules, "antecedent array<string>, item string"))
