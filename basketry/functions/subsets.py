ordered_rules_from_itemset_table: split itemsets after the shuffle

Symptom: Once an itemset table was too large to broadcast, deriving its rules shuffled some forty times the bytes it read.
Evidence: On 1.5 million itemsets (100 times sf0.1), 548 of 908 MB were 12.2 million splits on their way to the antecedent join.
Fix: Send an itemset to one task for each of its items and list there only the antecedents that begin with that item, so the join needs no further shuffle. The number of tasks follows the splits, and a task that a common item would overload hands its splits to the salted join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 464 -> 489 s, shuffle 1.35 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1462 -> 1280 s, shuffle 8.42 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 302 -> 537 MB; with hot keys, at 1 GB of input CPU 482 -> 482 s, shuffle 1.35 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 109 MB.

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 _UNROLLED_CHECKS = 8
 
 
-def proper_subset_masks(items: str) -> Column:
-    """The masks of all non-empty proper subsets, or null for fewer than two items."""
-    return F.expr(f"if(size({items}) > 1, sequence(1L, shiftleft(1L, size({items})) - 2), null)")
+def proper_subset_masks(items: str, start: str | None = None) -> Column:
+    """The masks of all non-empty proper subsets, or null for fewer than two items.
+
+    With ``start``, a place in the list counted from 0, only of the subsets that begin with the item there.
+    """
+    lowest, step = ("1L", "1L") if start is None else (f"shiftleft(1L, {start})", f"shiftleft(2L, {start})")
+    return F.expr(f"if(size({items}) > 1, sequence({lowest}, shiftleft(1L, size({items})) - 2, {step}), null)")
 
 
 def picked(items: str, mask: str) -> Column:

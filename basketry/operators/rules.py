@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from basketry.functions.subsets import picked, proper_subset_masks
 from basketry.functions.thresholds import check_min_confidence
 from basketry.operators.containment import AnchoredSets, numbered_sets
-from basketry.operators.joins import lookup_join
-from basketry.sources.scratch import Stored, store
+from basketry.operators.joins import lookup_join, shuffle_width
+from basketry.sources.scratch import ROWS_PER_TASK, Stored, store
 
 RULE_COLUMNS = ("antecedent", "consequent", "confidence", "support_count", "support")
 ENUMERATED_LENGTH = 16
@@ -72,14 +72,21 @@ def known_splits(entries: Stored, known: Stored, by: Sequence[str] = ()) -> Data
     The subset is added as antecedent, with antecedent_count and antecedent_support. Short itemsets list their
     subsets and look them up. A long one has too many for that, and is searched for known itemsets like a basket.
     """
-    short = entries.where(f"size(itemset) <= {ENUMERATED_LENGTH}").spread(entries.measures["splits"])
-    return _looked_up(with_subsets(short, "itemset", "antecedent"), entries, known, by)
+    short = entries.where(f"size(itemset) <= {ENUMERATED_LENGTH}")
+    if known.broadcastable:
+        listed = with_subsets(short.spread(entries.measures["splits"]), "itemset", "antecedent")
+        return _looked_up(listed, entries, known, by)
+    antecedents = _as_antecedents(known, by)
+    return _with_long_entries(_splits_by_lead(short, antecedents, by), entries, antecedents, by)
 
 
 def _looked_up(listed: DataFrame, entries: Stored, known: Stored, by: Sequence[str]) -> DataFrame:
     """Those of the ``listed`` splits of short entries, and all splits of long ones, whose antecedent is known."""
     antecedents = _as_antecedents(known, by)
-    splits = lookup_join(listed, antecedents, [*by, "antecedent"])
+    return _with_long_entries(lookup_join(listed, antecedents, [*by, "antecedent"]), entries, antecedents, by)
+
+
+def _with_long_entries(splits: DataFrame, entries: Stored, antecedents: Stored, by: Sequence[str]) -> DataFrame:
     if entries.measures["longest"] <= ENUMERATED_LENGTH:
         return splits
     long = entries.frame.where(f"size(itemset) > {ENUMERATED_LENGTH}")
@@ -88,9 +95,50 @@ def _looked_up(listed: DataFrame, entries: Stored, known: Stored, by: Sequence[s
     return splits.unionByName(found.drop("set_id"))
 
 
-def with_subsets(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """One row for each non-empty proper subset of a short list."""
-    masked = rows.withColumn("_mask", F.explode(proper_subset_masks(column)))
+def _splits_by_lead(short: Stored, antecedents: Stored, by: Sequence[str]) -> DataFrame:
+    """The known splits of short entries, for antecedents that are too many to broadcast.
+
+    An antecedent goes to the task of its first item, its *lead*. An entry goes to the task of each of its items, and
+    lists only there the subsets that begin with it, so an entry of k items is shuffled k times instead of 2^k - 2.
+    Where common leads would give a task over twice its share, its splits are joined by their whole antecedent.
+    """
+    keys, splits = ["_task", *by, "antecedent"], short.measures["splits"]
+    tasks = max(shuffle_width(short.frame), (splits + antecedents.rows) // ROWS_PER_TASK)
+
+    def with_task(rows: DataFrame, lead: str) -> DataFrame:
+        return rows.withColumn("_task", F.pmod(F.hash(*by, F.expr(lead)), F.lit(tasks)))
+
+    def each_lead(entries: DataFrame) -> DataFrame:
+        placed = entries.where("size(itemset) > 1").selectExpr("*", "posexplode(itemset) AS (_place, _lead)")
+        return with_task(placed, "_lead").drop("_lead")
+
+    def listed(leads: DataFrame) -> DataFrame:
+        return with_subsets(leads, "itemset", "antecedent", start="_place").drop("_place")
+
+    leads, known = each_lead(short.frame), with_task(antecedents.frame, "get(antecedent, 0)")
+    crowded = _crowded_tasks(leads, known)
+    is_crowded = F.col("_task").isin(crowded)
+
+    # A join keeps partitions that were dealt by id, whereas it would shuffle hash partitions anew by all its keys.
+    dealt_leads, dealt_known = (side.where(~is_crowded).repartitionById(tasks, "_task") for side in (leads, known))
+    # No key of a task that is not crowded can be hot, so there is nothing to sample.
+    found = lookup_join(listed(dealt_leads), antecedents.bounding(dealt_known), keys, keys_from=known.limit(0))
+    if crowded:
+        rest = listed(each_lead(short.spread(splits)).where(is_crowded))
+        found = found.unionByName(lookup_join(rest, antecedents.bounding(known.where(is_crowded)), keys))
+    return found.drop("_task")
+
+
+def _crowded_tasks(leads: DataFrame, known: DataFrame) -> list[int]:
+    """The tasks that would get over twice their share of splits and known itemsets."""
+    splits = leads.selectExpr("_task", "shiftleft(1L, size(itemset) - _place - 1) AS _rows")
+    work = splits.union(known.selectExpr("_task", "1L")).groupBy("_task").agg(F.expr("sum(_rows) AS _rows"))
+    return [task for task, _ in work.where(f"_rows > {2 * ROWS_PER_TASK}").collect()]
+
+
+def with_subsets(rows: DataFrame, column: str, name: str, start: str | None = None) -> DataFrame:
+    """One row for each non-empty proper subset of a short list, or for each that begins at the place ``start``."""
+    masked = rows.withColumn("_mask", F.explode(proper_subset_masks(column, start)))
     return masked.withColumn(name, picked(column, "_mask")).drop("_mask")
 
 

@@ -47,6 +47,21 @@ def assert_scalable_plan(result: DataFrame) -> None:
     assert not [name for name in _SLOW_OPERATORS if name in plan], f"a step that does not scale in {plan}"
 
 
+def shuffled_rows(steps: list[DataFrame]) -> list[int]:
+    """The number of rows that each shuffle of these executed frames wrote."""
+
+    def written(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [rows for place in range(children.size()) for rows in written(children.apply(place))]
+
+    return [rows for step in steps for rows in written(step._jdf.queryExecution().executedPlan())]
+
+
 def assert_profile_fits(profile, baskets) -> None:
     sizes = [len(items) for items in brute.filled(baskets)]
     assert (profile.basket_count, profile.max_size) == (len(sizes), max(sizes))

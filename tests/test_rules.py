@@ -16,7 +16,7 @@ from basketry.operators.significance import beyond_chance, log_tail
 from basketry.operators.supplied import audit_supplied, supplied_rules
 from basketry.sources.scratch import store
 from tests import brute
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, shuffled_rows
 
 SUPPLIED = f"entry_id bigint, {ITEMSETS.schema}"
 
@@ -48,6 +48,39 @@ def test_an_itemset_table_is_cleaned_and_its_contradictions_are_set_aside(spark,
     assert_rows(association_rules(numbers, 1), [([9], [10], 1.0, 1, 0.5)])
 
 
+def test_itemsets_are_shuffled_once_for_each_item_and_not_for_each_split(frame, large, executed):
+    itemsets = [list(items) for length in range(1, 8) for items in combinations("abcdefg", length)]
+    rules = association_rules(frame([(items, 1, 0.5) for items in itemsets], ITEMSETS.schema), 1)
+    assert len(set(rows_of(rules))) == 3**7 - 2**8 + 1
+    assert len(itemsets) <= max(shuffled_rows(executed)) <= sum(map(len, itemsets))
+
+
+def test_an_item_that_leads_most_itemsets_is_not_left_to_one_task(spark, large, monkeypatch):
+    monkeypatch.setattr("basketry.operators.rules.ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    others = [f"item{number}" for number in range(300)]
+    entries = [(["bag"], 2, 0.5), (["item7"], 1, 0.25), *((["bag", other], 1, 0.25) for other in others)]
+    rules = association_rules(session.createDataFrame(entries, ITEMSETS.schema), 0.5)
+    assert_rows(rules, [(["item7"], ["bag"], 1.0, 1, 0.25), *((["bag"], [other], 0.5, 1, 0.25) for other in others)])
+    assert rules.selectExpr("spark_partition_id() AS task").groupBy("task").count().where("count > 200").isEmpty()
+
+
+def test_odd_entries_and_null_groups_give_no_rule(frame, any_size):
+    entries = [
+        *((store_id, ["b", None, "a", "a"], 2, 0.2) for store_id in (1, 1, 2, 3, None)),
+        *((store_id, ["a"], 4, support) for store_id, support in [(1, 0.4), (2, 0.8), (3, 0.0), (None, 0.4)]),
+        (1, ["b"], None, 0.4),
+        (2, ["b"], 4, None),
+        (1, [], 4, 0.4),
+        (1, None, 4, 0.4),
+    ]
+    table = frame(entries, f"store_id int, {ITEMSETS.schema}")
+    expected = [(1, ["a"], ["b"], 0.5, 2, 0.2), (2, ["a"], ["b"], 0.25, 2, 0.2)]
+    assert_rows(association_rules(table, 0, by=["store_id"]), expected)
+    assert_rows(association_rules(table.limit(0), 0, by=["store_id"]), [])
+
+
 def test_pruning_by_confidence_loses_no_rule(basket_frame, large):
     baskets = [list("abcdefgh")] * 3 + [list("abcdef"), list("abcd"), list("ab"), ["h"]]
     assert_rows(mine_rules(basket_frame(baskets), 3, 0.7), brute.rules(baskets, 3, 0.7))
