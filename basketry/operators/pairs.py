@@ -2,19 +2,27 @@
 
 A basket of up to ``LONG_BASKET`` items is expanded where it is read, and its pairs are summed inside that task, so
 only partial counts are shuffled. Longer baskets count in full too, but are not expanded: see ``_with_long_baskets``.
+Where rare items make many pairs, these are counted in the task of the item instead: see ``_rare_pairs``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import fanout_join, lookup_join, pairs_within, with_row_id
+from basketry.operators.joins import fanout_join, lookup_join, pairs_within, shuffle_width, with_row_id
+from basketry.operators.lookup import can_inline
 from basketry.sources.scratch import Stored, checkpoint, store
 
 LONG_BASKET = 500
+# So many items make under half a million pairs in a task, and no other item has over a thousandth of the rows.
+COMMON_ITEMS = 1000
+PAIRS_PER_TASK = 1_000_000
+# Fewer pairs do not repay the job that finds the common items.
+WORTH_DEALING_PAIRS = 5_000_000
 
 
 class PairCounter:
@@ -48,7 +56,7 @@ class PairCounter:
         """first, second, support_count for the pairs in at least ``min_count`` baskets, the smaller item first."""
         limit = f"{min_count}L AS min_count"
         short = self._short.spread(self._short.measures["pairs"]).selectExpr("*", limit)
-        counted = _total(expand_pairs(short, "codes"), ["min_count"])
+        counted = self._short_pairs(short)
         if self._long_members is not None:
             counted = _with_long_baskets(counted, self._long_members.selectExpr("*", limit), ["min_count"])
         return counted.where("support_count >= min_count").drop("min_count")
@@ -62,9 +70,23 @@ class PairCounter:
         if limit is not None:
             rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("support_count"), "companion"))
             directed = directed.withColumn("companion_rank", rank).where(f"companion_rank <= {limit}")
-        counted = lookup_join(directed, store(self.items()), ["item"])
+        counted = lookup_join(directed, self._item_counts, ["item"])
         return counted.selectExpr("* EXCEPT (item_count)", "support_count / item_count AS confidence")
 
+    @cached_property
+    def _item_counts(self) -> Stored:
+        return store(self.items())
+
+    def _short_pairs(self, baskets: DataFrame) -> DataFrame:
+        """min_count, first, second, support_count for every pair of the short baskets."""
+        pairs = self._short.measures["pairs"]
+        if pairs <= WORTH_DEALING_PAIRS or not can_inline(baskets.schema["codes"].dataType.elementType):
+            return _total(expand_pairs(baskets, "codes"), ["min_count"])
+        common = [row.item for row in self._item_counts.frame.orderBy(F.desc("item_count"), "item").take(COMMON_ITEMS)]
+        baskets = baskets.withColumn("common", F.filter("codes", lambda item: item.isin(common)))
+        among_common = _total(expand_pairs(baskets, "common"), ["min_count"])
+        return among_common.unionByName(_rare_pairs(baskets, max(shuffle_width(baskets), pairs // PAIRS_PER_TASK)))
+
 
 def pairs_of(baskets: Stored) -> DataFrame:
     """``frequent_code_pairs`` of stored, merged baskets."""
@@ -101,6 +123,22 @@ def both_ways(one: str, other: str) -> str:
     return f"stack(2, first, second, second, first) AS ({one}, {other})"
 
 
+def _rare_pairs(baskets: DataFrame, tasks: int) -> DataFrame:
+    """The counts of the pairs of ``codes`` that are not both among their basket's ``common`` ones.
+
+    Such a pair seldom comes twice in a task, so partial counts would shuffle nearly a row for each time it occurs.
+    Instead a rare item takes the list of its partners to its own task, where its pairs are counted in full.
+    """
+    partners = (
+        baskets.withColumn("rare", F.array_except("codes", "common"))
+        .selectExpr("*", "posexplode_outer(rare) AS (place, first)")
+        .selectExpr("min_count", "weight", "first", "concat(slice(rare, place + 2, size(rare)), common) AS partners")
+        .where("first IS NOT NULL")
+    )
+    counted = _total(partners.repartition(tasks, "first").withColumn("second", F.explode("partners")), ["min_count"])
+    return counted.withColumns({"first": F.least("first", "second"), "second": F.greatest("first", "second")})
+
+
 def _with_long_baskets(short_counts: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     """Add the long baskets, given as one row per ``member``, to the counts of all pairs that can be frequent.
 
