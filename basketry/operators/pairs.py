top_companions_per_product: leave gathered baskets where they lie

Symptom: Listing companions shuffled 113 MB for 39 MB of till rows, and moved the baskets three times before pairing them.
Evidence: After 21 MB to gather the baskets, 14.5 MB went on merging equal ones, which removed only a fifth of them, and 13.9 MB on spreading eight even partitions over six cores.
Fix: Merge equal baskets only if over half of them are repeats, as estimated while they are stored, and keep the partitions of the grouping if they occupy the cores. pair_support shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 277 s, shuffle 0.82 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 336 -> 108 MB; at 6 GB of input CPU 1691 -> 970 s, shuffle 3.71 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 63 -> 8 s, peak JVM execution memory of a task 805 -> 268 MB; with hot keys, at 1 GB of input CPU 498 -> 439 s, shuffle 0.75 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators.joins import fanout_join, lookup_join, pairs_within, shuffle_width, with_row_id
 from basketry.operators.lookup import can_inline
-from basketry.sources.scratch import Stored, checkpoint, store
+from basketry.sources.scratch import Grouped, Stored, checkpoint, store
 
 LONG_BASKET = 500
 # So many items make under half a million pairs in a task, and no other item has over a thousandth of the rows.
@@ -28,8 +28,8 @@ WORTH_DEALING_PAIRS = 5_000_000
 class PairCounter:
     """Item and pair counts of long-form rows (``key``, item), for thresholds so low that they rule out few items.
 
-    Baskets are sized first. Only the short ones are gathered into arrays, equal ones into one with a weight; the
-    long ones stay one row per item.
+    Baskets are sized first. Only the short ones are gathered into arrays; the long ones stay one row per item. If
+    most arrays are repeats, which makes it worth a shuffle, equal ones merge into one with a weight.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -41,8 +41,11 @@ class PairCounter:
             self._long_members = checkpoint(of_long.selectExpr("*", "1L AS weight"))
             members = lookup_join(members, long, ["basket"], "anti")
         short = members.groupBy("basket").agg(F.expr("sort_array(collect_set(member)) AS codes"))
-        merged = short.groupBy("codes").agg(F.expr("count(*) AS weight"))
-        self._short = store(merged, baskets="sum(weight)", pairs="sum(pow(size(codes), 2) / 2)")
+        measures = {"baskets": "sum(weight)", "pairs": "sum(pow(size(codes), 2) / 2)"}
+        stored = store(short.selectExpr("codes", "1L AS weight"), different="approx_count_distinct(codes)", **measures)
+        if 2 * stored.measures["different"] < stored.rows:
+            stored = store(stored.frame.groupBy("codes").agg(F.expr("count(*) AS weight")), **measures)
+        self._short = Grouped.of(stored)
         self.basket_count = self._short.measures["baskets"] + long.rows
 
     def items(self) -> DataFrame:

@@ -77,6 +77,21 @@ class Stored:
         return self.frame.repartition(tasks) if needed > 1 else self.frame.coalesce(1)
 
 
+class Grouped(Stored):
+    """The stored result of a grouping, whose shuffle has dealt the rows out evenly."""
+
+    @classmethod
+    def of(cls, stored: Stored) -> Grouped:
+        return cls(stored.frame, stored.rows, stored.size, stored.measures)
+
+    def spread(self, work: float) -> DataFrame:
+        """Keeps partitions that occupy the cores already, since another shuffle would deal the rows no better."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        if work > ROWS_PER_TASK and self.frame.rdd.getNumPartitions() >= cores:
+            return self.frame
+        return super().spread(work)
+
+
 def store(frame: DataFrame, **measures: str) -> Stored:
     """Checkpoint a frame and measure it in the same job. Measures are SQL aggregates; they are 0 without rows."""
     observed, observation = _observed(frame, measures)

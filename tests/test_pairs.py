@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -60,6 +61,26 @@ def test_companions_are_ranked_across_common_and_rare_items(frame, many_pairs):
     assert_rows(found.select("item", "companion", "support_count", "companion_rank", "confidence"), expected)
 
 
+def test_different_baskets_are_not_shuffled_again_once_gathered(spark, executed, monkeypatch):
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    baskets = list(combinations(range(12), 6))
+    counter = PairCounter(session.createDataFrame(scans_of(baskets), "receipt int, item int"), "receipt")
+    assert {row.support_count for row in counter.companions(2, limit=5).collect()} == {210}
+    # One shuffle sizes the baskets and one gathers them.
+    assert sum(rows >= len(baskets) for rows in shuffled_rows(executed)) == 2
+
+
+def test_baskets_that_are_mostly_repeats_merge_before_they_are_paired(frame, many_pairs, executed):
+    baskets = [list(range(20)), list(range(10, 30))] * 50
+    counter = PairCounter(frame(scans_of(baskets), "receipt int, item int"), "receipt")
+    executed.clear()
+    assert counter.basket_count == len(baskets)
+    assert_rows(counter.pairs(2), counted_pairs(baskets, 2))
+    assert max(shuffled_rows(executed)) < len(baskets)
+
+
 @pytest.mark.parametrize("baskets", [[], [[None]], [[1], [2, 2]]])
 def test_rows_without_two_items_in_a_basket_make_no_pairs(frame, many_pairs, baskets):
     assert_rows(PairCounter(frame(scans_of(baskets), "receipt int, item int"), "receipt").pairs(1), [])
