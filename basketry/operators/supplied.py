ordered_rules_from_itemset_table: split cleaned itemsets where they lie

Symptom: With a table small enough to broadcast, the cleaned itemsets were shuffled a second time before they were split.
Evidence: At 10 times sf0.1, 5.8 of 36 MB went on dealing six even partitions out over six cores.
Fix: Keep the partitions of the grouping that reconciles the itemsets if they occupy the cores.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 464 -> 489 s, shuffle 1.35 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 1462 -> 1280 s, shuffle 8.42 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 302 -> 537 MB; with hot keys, at 1 GB of input CPU 482 -> 482 s, shuffle 1.35 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 117 -> 109 MB.

@@ -14,7 +14,7 @@ from basketry.functions.rendering import RULES
 from basketry.functions.subsets import if_at_least
 from basketry.functions.thresholds import check_min_confidence
 from basketry.operators.rules import RULE_COLUMNS, derive_rules, known_splits, store_itemsets
-from basketry.sources.scratch import Stored
+from basketry.sources.scratch import Grouped, Stored
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def association_rules(
         log.warning("%d itemsets are stated with differing figures and are set aside", stored.measures["set_aside"])
     if rejects is not None:
         stored.frame.where("is_contradictory").select(*by, "itemset", "entry_count").write.parquet(rejects)
-    usable = stored.where("NOT is_contradictory")
+    usable = Grouped.of(stored).where("NOT is_contradictory")
     rules = derive_rules(usable, usable, min_confidence, by).select(*by, *RULE_COLUMNS)
     return RULES.in_order(rules, by) if ordered else rules
 

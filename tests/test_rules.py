@@ -55,6 +55,16 @@ def test_itemsets_are_shuffled_once_for_each_item_and_not_for_each_split(frame,
     assert len(itemsets) <= max(shuffled_rows(executed)) <= sum(map(len, itemsets))
 
 
+def test_itemsets_that_occupy_the_cores_are_not_shuffled_again_to_be_split(spark, executed, monkeypatch):
+    monkeypatch.setattr("basketry.sources.scratch.ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    entries = [(list(items), 1, 0.5) for length in range(1, 7) for items in combinations("abcdef", length)]
+    rules = association_rules(session.createDataFrame(entries, ITEMSETS.schema), 1)
+    assert len(set(rows_of(rules))) == 3**6 - 2**7 + 1
+    assert shuffled_rows(executed) == [len(entries)]
+
+
 def test_an_item_that_leads_most_itemsets_is_not_left_to_one_task(spark, large, monkeypatch):
     monkeypatch.setattr("basketry.operators.rules.ROWS_PER_TASK", 100)
     session = spark.newSession()
